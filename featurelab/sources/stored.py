@@ -1,0 +1,126 @@
+"""Parquet tables that jobs add to or upsert into, exactly once per labelled change.
+
+Every change is a folder that appears atomically and carries its label in its name. A change
+whose label is present is skipped, so a replayed micro-batch or a repeated delivery does no harm,
+and a writer that stops halfway leaves the table as it was. A table has one writer at a time.
+"""
+
+import re
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from featurelab.operators.cleaning import dedupe_by_key
+from featurelab.operators.joins import broadcast_if_small, join_null_safe
+from featurelab.sources import files
+from featurelab.sources.tables import scan, small_table
+
+
+def checked_label(label: str) -> str:
+    """The label, provided that it is safe as part of a folder name."""
+    if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
+        raise ValueError(f"a label consists of letters, digits, '_', '.' and '-', not {label!r}")
+    return label
+
+
+@dataclass(frozen=True)
+class AppendTable:
+    """A table that only grows. Any Parquet reader can read its folder."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def append(self, rows: DataFrame, label: str) -> bool:
+        """Add rows. Return False, without reading them, if this label was added before."""
+        folder = f"{self.path}/batch={checked_label(label)}"
+        return files.publish_once(self.spark, folder, rows.select(*self.schema.names).write.parquet)
+
+    def read(self) -> DataFrame:
+        """All rows added so far."""
+        if not files.list_names(self.spark, self.path):
+            return small_table(self.spark, [], self.schema)
+        return scan(self.spark, self.path, self.schema)
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per key, where null keys match each other.
+
+    An upsert writes only the changed rows, as `<number>-changes-<label>`, and `read` lays them
+    over the last `<number>-full-<label>`. After `max_pending` upserts a new full copy is written,
+    which bounds the cost of reading. Superseded folders are left for the owner to archive.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    keys: Sequence[str]
+    max_pending: int = 16
+
+    def has(self, label: str) -> bool:
+        """Whether the change with this label is part of the table."""
+        return any(name.split("-", 2)[2] == label for name in self._folders())
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        live = self._live_folders()
+        if not live:
+            return small_table(self.spark, [], self.schema)
+        full = scan(self.spark, live[0], self.schema)
+        if len(live) == 1:
+            return full
+        changes = self.spark.read.schema(self.schema).parquet(*live[1:])
+        unchanged = join_null_safe(full, changes.select(*self.keys), self.keys, "left_anti")
+        if len(live) > 2:
+            numbered = changes.withColumn("_file", F.col("_metadata.file_path"))
+            changes = dedupe_by_key(numbered, self.keys, [F.desc("_file")]).drop("_file")
+        return unchanged.unionByName(changes)
+
+    def upsert(self, rows: DataFrame, label: str) -> bool:
+        """Replace or add rows, at most one per key. Return False if the label was applied."""
+        if self.has(checked_label(label)):
+            return False
+        live = self._live_folders()
+        if len(live) > self.max_pending:
+            self._add("full", self.read(), f"before-{label}")
+        self._add("changes" if live else "full", rows, label)
+        return True
+
+    def accumulate(
+        self, rows: DataFrame, label: str, merge: Callable[[DataFrame], DataFrame]
+    ) -> bool:
+        """Upsert what `merge` makes of the rows together with the stored rows of their keys."""
+        if self.has(label):
+            return False
+        if not self._folders():
+            return self.upsert(rows, label)
+        rows.persist()
+        try:
+            changed_keys = broadcast_if_small(rows.select(*self.keys))
+            stored = join_null_safe(self.read(), changed_keys, self.keys, "left_semi")
+            return self.upsert(merge(stored.unionByName(rows)), label)
+        finally:
+            rows.unpersist()
+
+    def _folders(self) -> list[str]:
+        return files.list_names(self.spark, self.path)
+
+    def _live_folders(self) -> list[str]:
+        """The last full copy and the changes after it."""
+        live: list[str] = []
+        for name in self._folders():
+            if name.split("-")[1] == "full":
+                live.clear()
+            live.append(f"{self.path}/{name}")
+        return live
+
+    def _add(self, kind: str, rows: DataFrame, label: str) -> None:
+        names = self._folders()
+        number = int(names[-1].split("-")[0]) + 1 if names else 0
+        folder = f"{self.path}/{number:010d}-{kind}-{label}"
+        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+        files.publish_once(self.spark, folder, typed.write.parquet)
