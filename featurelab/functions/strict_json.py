@@ -1,4 +1,14 @@
-"""Reading JSON objects as RFC 8259 defines them, with each field's kind preserved."""
+"""Reading JSON objects as RFC 8259 defines them, with each field's kind preserved.
+
+`from_json` alone falls short in two ways, and the text is prepared to make up for both.
+
+- Read as text, `7` and `"7"` come out alike. A space is therefore put after every double quote.
+  Outside a string that is mere white space, while every string now starts with a space, which no
+  other value does. Reading the fields as variants would cost three times as much.
+- It ignores whatever follows the first value. The text is therefore parsed as the first item of a
+  list whose second item is an end marker, which the parser only finds there if the text is exactly
+  one value. The text cannot imitate the marker, since all its names start with a space.
+"""
 
 from collections.abc import Sequence
 
@@ -8,49 +18,50 @@ from pyspark.sql import functions as F
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_unreadable",
+    "columnNameOfCorruptRecord": "unreadable",
 }
+_MARK = " "
+_QUOTE_BY_CODE = "\\u0022"
+_UNESCAPED_QUOTE_BY_CODE = r"(?<!\\)((?:\\\\)*+)\\u0022"
 
 
 def parse_envelope(text: Column, fields: Sequence[str]) -> Column:
-    """Parse the text once; `object_in` takes the object out of the result.
-
-    `from_json` ignores whatever follows the first value. The text is therefore parsed as the
-    first item of a list whose second item is the text's own checksum: the parser only gets
-    there if the text is exactly one value.
-    """
-    members = "".join(f"`{name}` variant, " for name in fields)
-    wrapped = F.concat(
-        F.lit('{"_items":['),
-        text,
-        F.lit(',{"_checksum":'),
-        F.xxhash64(text).cast("string"),
-        F.lit("}]}"),
+    """Parse the text once; `object_in` takes the object out of the result."""
+    # With one spelling for a quote inside a string, each is marked and can be unmarked again.
+    respelled = F.regexp_replace(text, _UNESCAPED_QUOTE_BY_CODE, r'$1\\"')
+    uniform = F.when(text.contains(_QUOTE_BY_CODE), respelled).otherwise(text)
+    marked = F.replace(uniform, F.lit('"'), F.lit(f'"{_MARK}'))
+    members = "".join(f"`{_MARK}{name}` string, " for name in fields)
+    return F.from_json(
+        F.concat(F.lit('{"items":['), marked, F.lit(',{"is_end":true}]}')),
+        f"items array<struct<{members}is_end boolean>>, unreadable string",
+        _OPTIONS,
     )
-    schema = f"_items array<struct<{members}_checksum string>>, _unreadable string"
-    return F.from_json(wrapped, schema, _OPTIONS)
 
 
-def object_in(envelope: Column, text: Column) -> Column:
-    """A struct of variants, one per field, or null if the text is not exactly one object.
+def object_in(envelope: Column) -> Column:
+    """The object, for use with `member`; null if the text is not exactly one object."""
+    items = envelope["items"]
+    return F.when(envelope["unreadable"].isNull() & F.get(items, 1)["is_end"], F.get(items, 0))
+
 
-    An absent field is SQL null, while JSON null is a variant. Of a repeated name the last counts.
-    """
-    items = envelope["_items"]
-    complete = F.get(items, 1)["_checksum"] == F.xxhash64(text).cast("string")
-    return F.when(envelope["_unreadable"].isNull() & complete, F.get(items, 0))
+def member(json_object: Column, name: str) -> Column:
+    """A field for the `as_` functions; null if absent or null. Of a repeated name, the last."""
+    return json_object[f"{_MARK}{name}"]
 
 
 def as_integer(field: Column) -> Column:
     """An integer literal that fits 64 bits; null for anything else, such as `7.0` or `"7"`."""
-    return F.when(F.schema_of_variant(field) == "BIGINT", field.try_cast("bigint"))
+    return F.when(~field.startswith(_MARK), field.try_cast("bigint"))
 
 
 def as_number(field: Column) -> Column:
     """A JSON number as a double; null for anything else, such as `true` or `"7"`."""
-    return F.when(~F.schema_of_variant(field).isin("STRING", "BOOLEAN"), field.try_cast("double"))
+    # The parser spells a number beyond the range of doubles as a quoted infinity.
+    return F.when(~field.startswith(_MARK), F.btrim(field, F.lit('"')).try_cast("double"))
 
 
 def as_string(field: Column) -> Column:
     """A JSON string's text; null for anything else."""
-    return F.when(F.schema_of_variant(field) == "STRING", field.try_cast("string"))
+    unmarked = F.replace(F.substr(field, F.lit(2)), F.lit(f'"{_MARK}'), F.lit('"'))
+    return F.when(field.startswith(_MARK), unmarked)

@@ -65,6 +65,11 @@ class ForestModel:
         return cls(PipelineModel.load(folder))
 
 
+def spread_evenly(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all tasks. A forest costs far more per row than file splits allow for."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def fit_forest(
     rows: DataFrame,
     features: Sequence[str],
@@ -92,8 +97,6 @@ def fit_forest(
     # Declaring the classes keeps a score for one that the rows happen to lack.
     nominal = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
     data = rows.select(*features, F.col(LABEL).cast("double").alias(LABEL, metadata=nominal))
-    # Fitting is far costlier per byte than scanning, so rows are spread over all tasks. Sorting
-    # gives a partition that is rebuilt after a lost executor the same bootstrap draws.
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    data = data.repartition(n_tasks).sortWithinPartitions(data.columns)
+    # Sorting gives a partition that is rebuilt after a lost executor the same bootstrap draws.
+    data = spread_evenly(data).sortWithinPartitions(data.columns)
     return ForestModel(Pipeline(stages=[assembler, forest]).fit(data))

@@ -102,8 +102,8 @@ def score_with_models(
     def margin(label: int) -> Column:
         table = [m.raw_coefficients(label) if label in m.coefficients else None for m in models]
         chosen = F.get(F.from_json(F.lit(json.dumps(table)), "array<array<double>>"), index)
-        terms = (chosen[i] * F.col(name) for i, name in enumerate(models[0].features, start=1))
-        return sum(terms, start=chosen[0])
+        terms = (F.get(chosen, i) * F.col(name) for i, name in enumerate(models[0].features, 1))
+        return sum(terms, start=F.get(chosen, 0))
 
     margins = [F.col(f"_margin_{position}") for position in range(len(classes))]
     weights = [F.col(f"_weight_{position}") for position in range(len(classes))]

@@ -6,7 +6,7 @@ in decimal; text is ordered by code point. No step needs a dictionary to fit on
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -18,6 +18,8 @@ from featurelab.sources.workspace import checkpoint
 DICTIONARY = schema_of(column_name=STRING, value_text=STRING, code=BIGINT, n_rows=BIGINT)
 DICTIONARY_KEY = ("column_name", "value_text")
 
+_VALUE_ORDER = ("value_number", "value_text")
+
 
 def count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`n_rows` per `column_name` and `value_text`, with `value_number` for integer columns."""
@@ -41,9 +43,16 @@ def count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def fit_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The dictionaries of `columns`, with codes from 0 without gaps."""
-    return _number_values(count_values(rows, columns))
+def fit_codes(rows: DataFrame, columns: Sequence[str], is_small: bool = False) -> DataFrame:
+    """The dictionaries of `columns`, with codes from 0 without gaps.
+
+    If the caller has measured that `rows` is small, each column is numbered by a single task.
+    """
+    values = count_values(rows, columns)
+    if not is_small:
+        return _number_values(values)
+    position = F.row_number().over(Window.partitionBy("column_name").orderBy(*_VALUE_ORDER))
+    return values.withColumn("code", position - 1).to(DICTIONARY)
 
 
 def new_codes(dictionary: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -65,14 +74,9 @@ def new_codes(dictionary: DataFrame, rows: DataFrame, columns: Sequence[str]) ->
 
 
 def code_lookups(
-    dictionary: DataFrame, rows: DataFrame, columns: Sequence[str], is_small: bool | None = None
+    dictionary: DataFrame, rows: DataFrame, columns: Sequence[str], is_small: bool
 ) -> list[Lookup]:
-    """Lookups that add `<column>_idx` to tables typed like `rows`; null for an unseen value.
-
-    The dictionary is measured unless the caller has already settled `is_small`.
-    """
-    if is_small is None:
-        is_small = fits_broadcast(dictionary.filter(F.col("column_name").isin(*columns)))
+    """Lookups that add `<column>_idx` to tables typed like `rows`; null for an unseen value."""
     lookups = []
     for name in columns:
         entries = dictionary.filter(F.col("column_name") == name).select(
@@ -83,14 +87,13 @@ def code_lookups(
     return lookups
 
 
-def ordinal_encode(
-    rows: DataFrame, columns: Sequence[str], is_small: bool | None = None
-) -> DataFrame:
-    """Add `<column>_idx`, the codes fitted on these same rows."""
-    return attach(rows, *code_lookups(fit_codes(rows, columns), rows, columns, is_small))
+def ordinal_encode(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add `<column>_idx`, the codes fitted on these same stored rows."""
+    dictionary = checkpoint(fit_codes(rows, columns))
+    return attach(rows, *code_lookups(dictionary, rows, columns, fits_broadcast(dictionary)))
 
 
 def _number_values(values: DataFrame) -> DataFrame:
-    order = F.struct("value_number", "value_text")
+    order = F.struct(*_VALUE_ORDER)
     ranked = running_totals(checkpoint(values), order, Sums(["column_name"], {"rank": F.lit(1)}))
     return ranked.withColumn("code", F.col("rank") - 1).select(*DICTIONARY.names)

@@ -1,14 +1,16 @@
 """Whole-group aggregates attached to every row of the group."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
 
 from featurelab.functions.columns import named
-from featurelab.operators.joins import join_null_safe
-from featurelab.operators.skew import balance_sample, hot_keys, piece_count, row_salt
+from featurelab.operators.joins import Lookup, attach
+from featurelab.operators.skew import HotKeys, find_hot_keys
+from featurelab.sources.workspace import checkpoint
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 class Grouping(NamedTuple):
@@ -22,63 +24,36 @@ class Grouping(NamedTuple):
         return rows.groupBy(*self.keys).agg(*named(self.aggregates))
 
 
-def group_features(rows: DataFrame, *groupings: Grouping) -> DataFrame:
-    """Add each grouping's aggregates to the rows, as whole-partition windows would.
-
-    Ordinary groups do use windows. Hot groups are aggregated beforehand and broadcast, which
-    frees their rows to spread over all tasks. Neither the plan nor the broadcast grows with the
-    number of keys. A grouping that refines the one before it, such as user and month after user,
-    shares its shuffle and sort. `rows` are scanned several times and should be stored.
-    """
-    sample = balance_sample(rows)
-    result = rows
-    for nest in _nests(groupings):
-        hot_totals = [_hot_totals(rows, sample, grouping) for grouping in nest]
-        result = _attach_nest(result, nest, hot_totals)
-    return result
-
-
-def _nests(groupings: Sequence[Grouping]) -> list[list[Grouping]]:
-    """Runs of groupings in which each one refines the one before."""
-    nests: list[list[Grouping]] = []
-    for grouping in groupings:
-        if nests and set(nests[-1][-1].keys) <= set(grouping.keys):
-            nests[-1].append(grouping)
-        else:
-            nests.append([grouping])
-    return nests
-
-
-def _hot_totals(rows: DataFrame, sample: DataFrame, grouping: Grouping) -> DataFrame:
-    """The hot groups' aggregates in the struct `_totals`; bounded like `hot_keys`."""
-    hot = F.broadcast(hot_keys(sample, grouping.keys))
-    totals = grouping.table(join_null_safe(rows, hot, grouping.keys, "left_semi"))
-    return totals.select(*grouping.keys, F.struct(*grouping.aggregates).alias("_totals"))
+def group_features(
+    rows: DataFrame,
+    *groupings: Grouping,
+    hot: HotKeys | None = None,
+    before: Step = lambda rows: rows,
+    after: Step = lambda rows: rows,
+) -> DataFrame:
+    """Add the aggregates of a grouping, and of any that refine it, to each of the stored rows.
 
+    Ordinary groups are shuffled once and use windows. The rows of `hot` groups, which would
+    swamp a task, stay where they are: their aggregates are computed in parts and sent to them.
 
-def _attach_nest(
-    rows: DataFrame, nest: Sequence[Grouping], hot_totals: Sequence[DataFrame]
-) -> DataFrame:
-    finest_keys = nest[-1].keys
-    piece = F.xxhash64(*finest_keys, row_salt(rows, F.lit(piece_count(rows.sparkSession))))
-    features: dict[str, Column] = {}
-    marked = rows
-    # From fine to coarse, so that a row travels with the coarsest of its groups that is not hot.
-    for level in reversed(range(len(nest))):
-        keys, aggregates = nest[level]
-        totals = f"_totals_{level}"
-        known = F.broadcast(hot_totals[level].withColumnRenamed("_totals", totals))
-        marked = join_null_safe(marked, known, keys)
-        is_ordinary = F.col(totals).isNull()
-        piece = F.when(is_ordinary, F.xxhash64(*keys)).otherwise(piece)
-        group = Window.partitionBy("_piece", *keys)
-        features = {
-            name: F.when(is_ordinary, aggregate.over(group)).otherwise(F.col(totals)[name])
-            for name, aggregate in aggregates.items()
-        } | features
-    return (
-        marked.withColumn("_piece", piece)
-        .repartition("_piece")
-        .sortWithinPartitions("_piece", *finest_keys)
-        .select(*rows.columns, *named(features))
-    )
+    `before` and `after` are steps that work within the first grouping's groups, such as dropping
+    duplicates. Run here, they share its shuffle instead of needing their own.
+    """
+    keys = groupings[0].keys
+    if not all(set(keys) <= set(grouping.keys) for grouping in groupings):
+        raise ValueError(f"every grouping must include the keys {keys}")
+    if hot is None:
+        [hot] = find_hot_keys(rows, keys)
+
+    ordinary = before((rows.filter(~hot.is_hot()) if hot else rows).repartition(*keys))
+    # Finest first, so that its sort serves the coarser windows too.
+    for grouping in reversed(groupings):
+        group = Window.partitionBy(*grouping.keys)
+        windowed = {name: aggregate.over(group) for name, aggregate in grouping.aggregates.items()}
+        ordinary = ordinary.withColumns(windowed)
+    if not hot:
+        return after(ordinary)
+
+    crowded = checkpoint(before(rows.filter(hot.is_hot())))
+    totals = [Lookup.measured(checkpoint(g.table(crowded)), g.keys) for g in groupings]
+    return after(ordinary).unionByName(after(attach(crowded, *totals)))

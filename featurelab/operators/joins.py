@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featurelab.operators.skew import balance_sample, hot_keys, row_salt
+from featurelab.operators.skew import HotKeys, find_hot_keys, row_salt
+from featurelab.schemas import BIGINT, schema_of
+from featurelab.sources.tables import small_table
 
 BROADCAST_LIMIT_SETTING = "spark.featurelab.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
@@ -20,17 +22,16 @@ def join_null_safe(
 ) -> DataFrame:
     """An equi-join in which null matches null, keeping the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's measured, uncompressed size is within the broadcast limit."""
-    row_bytes = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
-    for column in table.schema:
-        if not isinstance(column.dataType, _FIXED_WIDTH):
-            row_bytes += F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    variable = [f.name for f in table.schema if not isinstance(f.dataType, _FIXED_WIDTH)]
+    lengths = [F.sum(F.octet_length(F.col(name).cast("string"))) for name in variable]
+    n_rows, *text_bytes = table.agg(F.count("*"), *lengths).first()
+    size = n_rows * 8 * (len(table.columns) + 1) + sum(filter(None, text_bytes))
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     return size <= int(limit)
 
@@ -60,24 +61,28 @@ def attach(rows: DataFrame, *lookups: Lookup, key_source: DataFrame | None = Non
     A small lookup is broadcast. A large one is joined by shuffle, with hot keys salted. They are
     looked for in `key_source`, a table with the same keys that is cheaper to scan than `rows`.
     """
-    sample = None
-    if not all(lookup.is_small for lookup in lookups):
-        sample = balance_sample(rows if key_source is None else key_source)
+    large = [lookup.keys for lookup in lookups if not lookup.is_small]
+    hot_keys = iter(find_hot_keys(rows if key_source is None else key_source, *large))
     for lookup in lookups:
         if lookup.is_small:
             rows = join_null_safe(rows, F.broadcast(lookup.table), lookup.keys)
+        elif hot := next(hot_keys):
+            rows = _salted_join(rows, lookup.table, hot)
         else:
-            rows = _salted_join(rows, lookup, hot_keys(sample, lookup.keys))
+            rows = join_null_safe(rows, lookup.table, lookup.keys)
     return rows
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, hot: DataFrame) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys) -> DataFrame:
     """Spread each hot key's rows over its pieces, and copy its lookup row to every piece."""
-    # Both sides must agree on the hot keys, so their bounded list is computed once and pinned.
-    hot = F.broadcast(hot.sparkSession.createDataFrame(hot.toArrow(), hot.schema))
-    n_pieces = F.coalesce("n_pieces", F.lit(1))
-    every_piece = F.explode(F.sequence(F.lit(0), n_pieces - 1))
-    left = join_null_safe(rows, hot, lookup.keys).withColumn("_salt", row_salt(rows, n_pieces))
-    right = join_null_safe(lookup.table, hot, lookup.keys).withColumn("_salt", every_piece)
-    joined = join_null_safe(left.drop("n_pieces"), right.drop("n_pieces"), [*lookup.keys, "_salt"])
-    return joined.drop("_salt")
+    entries = [{"_hash": key_hash, "_pieces": count} for key_hash, count in hot.pieces.items()]
+    pieces = small_table(rows.sparkSession, entries, schema_of(_hash=BIGINT, _pieces=BIGINT))
+    n_pieces = F.coalesce("_pieces", F.lit(1))
+    salts = (row_salt(rows, n_pieces), F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    left, right = (
+        side.withColumn("_hash", F.xxhash64(*hot.keys))
+        .join(F.broadcast(pieces), "_hash", "left")
+        .select(*side.columns, salt.alias("_salt"))
+        for side, salt in zip((rows, table), salts)
+    )
+    return join_null_safe(left, right, [*hot.keys, "_salt"]).drop("_salt")

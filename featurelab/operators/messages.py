@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from featurelab.functions.numeric import finite_or_null
-from featurelab.functions.strict_json import as_integer, as_number, as_string
+from featurelab.functions.strict_json import as_integer, as_number, as_string, member
 from featurelab.functions.times import calendar_features, format_event_time, parse_event_time
 from featurelab.operators.parsing import with_json_object
 from featurelab.schemas import DOUBLE, EVENT, STRING, TIMESTAMP
@@ -37,7 +37,7 @@ def decode_events(messages: DataFrame) -> DataFrame:
     return with_json_object(texts, "_event", "_text", EVENT.names).select(
         *messages.columns,
         F.when(event.isNull(), MALFORMED).otherwise(OK).alias("status"),
-        *[_from_wire(event[field.name], field).alias(field.name) for field in EVENT],
+        *[_from_wire(member(event, field.name), field).alias(field.name) for field in EVENT],
     )
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from featurelab.functions.columns import all_of, named
 from featurelab.functions.numeric import is_finite, round_half_even
 from featurelab.functions.scores import best_class
-from featurelab.operators.ordered import SLICE, Slicer, Sums, running_totals
+from featurelab.operators.ordered import Sums, running_totals
 from featurelab.operators.skew import balance_sample
+from featurelab.operators.slices import PIECE, SLICE, Slicer, fit_slicers, is_on_cut, with_pieces
 from featurelab.operators.splitting import SPLIT, TEST, TRAIN
 from featurelab.schemas import CLASSES, LABEL
 from featurelab.sources.workspace import stage
@@ -68,17 +69,16 @@ def class_metrics(
     """Per run and class: confusion counts, precision, recall, F1 and exact AUC.
 
     The AUC counts the pairs in which the positive row outscores the negative one, ties as half.
-    Equal scores are merged first, and a large run's scores are cut into slices. Pairs are then
-    counted within each slice and between slices, so no task holds a whole run.
     """
     keys = [*by, "class_id"]
+    sample = balance_sample(scored)
+    if sample is not None:
+        sample = _one_against_rest(sample, by, classes)
+    [slicer] = fit_slicers(sample, F.col("score"), keys)
     rows = _one_against_rest(scored, by, classes)
-    sample = _one_against_rest(balance_sample(scored), by, classes)
-    by_score = _count_ties(rows, [*keys, "score"])
-    sliced = Slicer(sample, keys, F.col("score")).assign(by_score)
-    by_slice = _merge_in_order(sliced, [*keys, SLICE])
+    counts = _count_wins_by_slice(rows, slicer) if slicer else _count_wins(rows, keys)
     tp, fp, n_positive = F.col("tp"), F.col("fp"), F.col("n_positive")
-    return _merge_in_order(by_slice, keys).select(
+    return counts.select(
         *keys,
         tp,
         fp,
@@ -152,8 +152,8 @@ def binned_auc(
     """
     keys = [*by, "class_id"]
     rows = _one_against_rest(scored, by, classes)
-    bins = _count_ties(rows.withColumn("score", F.floor(F.col("score") * n_bins)), [*keys, "score"])
-    return _merge_in_order(bins, keys).select(
+    bins = _count(rows.withColumn("score", F.floor(F.col("score") * n_bins)), [*keys, "score"])
+    return _merge_in_order(bins.withColumn("wins", _tied_wins()), keys).select(
         *keys, "n_positive", "n_negative", _auc().alias("approx_auc")
     )
 
@@ -167,28 +167,48 @@ def _one_against_rest(scored: DataFrame, by: Sequence[str], classes: Sequence[in
     return scored.select(*by, LABEL, "prediction", F.inline(F.array(*entries)))
 
 
-def _count(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _count(rows: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     positive = F.col(LABEL) == F.col("class_id")
     predicted = F.col("prediction") == F.col("class_id")
     conditions = (positive, ~positive, predicted & positive, predicted & ~positive)
     counts = [F.count_if(condition).alias(name) for name, condition in zip(_COUNTS, conditions)]
-    return rows.groupBy(*keys).agg(*counts)
+    return rows.groupBy(*keys).agg(*counts, *more)
 
 
-def _count_ties(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Counts for groups of tied rows, in which positives win half of the pairs."""
-    return _count(rows, keys).withColumn("wins", F.col("n_positive") * 0.5 * F.col("n_negative"))
+def _tied_wins() -> Column:
+    """Among rows with one score, positives win half of the pairs."""
+    return F.col("n_positive") * 0.5 * F.col("n_negative")
+
+
+def _count_wins(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Counts, lowest score and the pairs that positives win, from the sum of their mean ranks."""
+    by_score = Window.partitionBy(*keys).orderBy("score")
+    ranked = rows.withColumn("rank", (F.rank().over(by_score) + F.count("*").over(by_score)) / 2)
+    rank_sum = F.sum(F.when(F.col(LABEL) == F.col("class_id"), F.col("rank")).otherwise(0))
+    counts = _count(ranked, keys, F.min("score").alias("score"), rank_sum.alias("rank_sum"))
+    among_themselves = F.col("n_positive") * 0.5 * (F.col("n_positive") + 1)
+    return counts.withColumn("wins", F.col("rank_sum") - among_themselves)
+
+
+def _count_wins_by_slice(rows: DataFrame, slicer: Slicer) -> DataFrame:
+    """The same as `_count_wins`, counted within and then between slices of the large runs."""
+    placed = with_pieces(slicer.assign(rows), slicer.keys)
+    pieces = _count_wins(placed, [PIECE, SLICE, *slicer.keys])
+    slices = _add_up(pieces, [*slicer.keys, SLICE])
+    wins = F.when(is_on_cut(), _tied_wins()).otherwise(F.col("wins"))
+    return _merge_in_order(slices.withColumn("wins", wins), slicer.keys)
+
+
+def _add_up(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in (*_COUNTS, "wins")]
+    return parts.groupBy(*keys).agg(F.min("score").alias("score"), *sums)
 
 
 def _merge_in_order(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge parts with disjoint score ranges: positives also beat all negatives of lower parts."""
     lower = Window.partitionBy(*keys).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     beaten = F.zeroifnull(F.sum("n_negative").over(lower)).cast("double")
-    return (
-        parts.withColumn("wins", F.col("wins") + F.col("n_positive") * beaten)
-        .groupBy(*keys)
-        .agg(F.min("score").alias("score"), *[F.sum(n).alias(n) for n in (*_COUNTS, "wins")])
-    )
+    return _add_up(parts.withColumn("wins", F.col("wins") + F.col("n_positive") * beaten), keys)
 
 
 def _auc() -> Column:

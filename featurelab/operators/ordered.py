@@ -13,15 +13,8 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.columns import named
 from featurelab.operators.joins import join_null_safe
-from featurelab.operators.parsing import evaluate_once
-from featurelab.operators.skew import (
-    SAMPLED_ROWS_PER_PIECE,
-    balance_sample,
-    piece_count,
-    row_salt,
-)
-
-SLICE = "_slice"
+from featurelab.operators.skew import balance_sample
+from featurelab.operators.slices import PIECE, SLICE, Slicer, fit_slicers, with_pieces
 
 
 class Sums(NamedTuple):
@@ -31,82 +24,23 @@ class Sums(NamedTuple):
     terms: Mapping[str, Column]
 
 
-class Slicer:
-    """Cut points along `order` for the groups that a `balance_sample` shows to be large."""
-
-    def __init__(self, sample: DataFrame, keys: Sequence[str], order: Column) -> None:
-        spark = sample.sparkSession
-        self._keys = keys
-        self._order = order
-        self._n_pieces = piece_count(spark)
-        sampled = F.sort_array(F.collect_list(order))
-        step = SAMPLED_ROWS_PER_PIECE
-        cuts = F.array_distinct(F.filter(sampled, lambda _, index: index % step == step - 1))
-        table = sample.groupBy(*keys).agg(cuts.alias("_cuts")).filter(F.size("_cuts") > 0)
-        # Every pass must see the same cuts. There is about one per piece, so they are pinned.
-        self._cuts = spark.createDataFrame(table.toArrow(), table.schema)
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add `SLICE`, which never falls as the order rises and is null in an uncut group.
-
-        Rows equal to a cut point have an odd slice to themselves.
-        """
-        passed = F.col("_passed")
-        rows = join_null_safe(rows, F.broadcast(self._cuts), self._keys)
-        rows = rows.withColumn("_passed", F.when(F.col("_cuts").isNotNull(), 0))
-        # A binary search for the number of cuts at or below the row, unrolled for code generation.
-        for bit in reversed(range(self._n_pieces.bit_length())):
-            further = passed + 2**bit
-            reached = F.get("_cuts", further - 1) <= self._order
-            rows = rows.withColumn("_passed", F.when(reached, further).otherwise(passed))
-        on_cut = F.when(F.get("_cuts", passed - 1) == self._order, 1).otherwise(0)
-        # A filter pushed through the search would triple in size at every step.
-        return evaluate_once(rows, SLICE, 2 * passed - on_cut).drop("_cuts", "_passed")
-
-    def with_carry(
-        self, rows: DataFrame, source: DataFrame, terms: Mapping[str, Column]
-    ) -> DataFrame:
-        """Assign slices, and add the sums of `source` over `_earlier` slices and the `_whole`.
-
-        Both are structs with a field per term, and null in an uncut group.
-        """
-        by_slice = (
-            self.assign(source)
-            .filter(F.col(SLICE).isNotNull())
-            .groupBy(*self._keys, SLICE)
-            .agg(*[F.sum(term).alias(name) for name, term in terms.items()])
-        )
-        slices = Window.partitionBy(*self._keys).orderBy(SLICE)
-
-        def sums_up_to(last: int) -> Column:
-            frame = slices.rowsBetween(Window.unboundedPreceding, last)
-            return F.struct(*[F.sum(name).over(frame).alias(name) for name in terms])
-
-        carry = by_slice.select(
-            *self._keys,
-            SLICE,
-            sums_up_to(-1).alias("_earlier"),
-            sums_up_to(Window.unboundedFollowing).alias("_whole"),
-        )
-        # At most three rows per cut point.
-        return join_null_safe(self.assign(rows), F.broadcast(carry), [*self._keys, SLICE])
-
-
 def running_totals(rows: DataFrame, order: Column, sums: Sums) -> DataFrame:
     """Add each term's sum up to and including the row, and over the group as `<name>_total`.
 
     `order` may have any sortable type and must not be null. Rows that tie in it stay in one
     task, so aggregate them first.
     """
-    keys, terms = sums
-    sliced = Slicer(balance_sample(rows), keys, order).with_carry(rows, rows, terms)
-    so_far = Window.partitionBy(*keys, SLICE).orderBy(order)
+    [slicer] = fit_slicers(balance_sample(rows), order, sums.keys)
+    so_far = Window.partitionBy(*sums.keys, *([SLICE] if slicer else [])).orderBy(order)
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = {}
-    for name, term in terms.items():
-        totals[name] = F.zeroifnull(F.col("_earlier")[name]) + F.sum(term).over(so_far)
-        totals[f"{name}_total"] = F.coalesce(F.col("_whole")[name], F.sum(term).over(whole))
-    return sliced.select(*rows.columns, *named(totals))
+    for name, term in sums.terms.items():
+        running, total = F.sum(term).over(so_far), F.sum(term).over(whole)
+        if slicer:
+            running += F.zeroifnull(f"_earlier_{name}")
+            total = F.coalesce(f"_whole_{name}", total)
+        totals |= {name: running, f"{name}_total": total}
+    return _with_carry(rows, rows, slicer, sums).select(*rows.columns, *named(totals))
 
 
 def totals_before(rows: DataFrame, time: str, *histories: Sums) -> DataFrame:
@@ -115,22 +49,41 @@ def totals_before(rows: DataFrame, time: str, *histories: Sums) -> DataFrame:
     `time` must not be null. Rows of one instant do not see each other, so even a crowded
     instant is spread over many tasks. Each history costs one shuffle of the rows.
     """
-    sample = balance_sample(rows)
-    instant = F.unix_micros(time)
-    on_cut = F.col(SLICE) % 2 == 1
-    salt = F.when(on_cut, row_salt(rows, F.lit(piece_count(rows.sparkSession))))
+    rows = rows.withColumn("_instant", F.unix_micros(time))
+    slicers = fit_slicers(balance_sample(rows), F.col("_instant"), *[h.keys for h in histories])
     result = rows
-    for keys, terms in histories:
-        sliced = Slicer(sample, keys, instant).with_carry(result, rows, terms)
-        earlier = (
-            Window.partitionBy("_piece", *keys, SLICE)
-            .orderBy("_instant")
-            .rangeBetween(Window.unboundedPreceding, -1)
-        )
-        totals = {
-            name: F.zeroifnull(F.col("_earlier")[name]) + F.zeroifnull(F.sum(term).over(earlier))
-            for name, term in terms.items()
-        }
-        placed = sliced.withColumns({"_piece": F.xxhash64(*keys, SLICE, salt), "_instant": instant})
+    for history, slicer in zip(histories, slicers):
+        placed, group = _with_carry(result, rows, slicer, history), history.keys
+        if slicer:
+            placed, group = with_pieces(placed, group), [PIECE, SLICE, *group]
+        in_time = Window.partitionBy(*group).orderBy("_instant")
+        earlier = in_time.rangeBetween(Window.unboundedPreceding, -1)
+        totals = {}
+        for name, term in history.terms.items():
+            totals[name] = F.zeroifnull(F.sum(term).over(earlier))
+            if slicer:
+                totals[name] += F.zeroifnull(f"_earlier_{name}")
         result = placed.select(*result.columns, *named(totals))
-    return result
+    return result.drop("_instant")
+
+
+def _with_carry(rows: DataFrame, source: DataFrame, slicer: Slicer | None, sums: Sums) -> DataFrame:
+    """Add each row's slice, and the terms' sums over the `_earlier` slices and the `_whole` group.
+
+    They are taken from `source`, which holds the same rows and is cheaper to scan.
+    """
+    if slicer is None:
+        return rows
+    slices = Window.partitionBy(*sums.keys).orderBy(SLICE)
+    frames = {
+        "earlier": slices.rowsBetween(Window.unboundedPreceding, -1),
+        "whole": slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    totals = {
+        f"_{extent}_{name}": F.sum(F.sum(term)).over(frame)
+        for name, term in sums.terms.items()
+        for extent, frame in frames.items()
+    }
+    carry = slicer.assign(source, "inner").groupBy(*sums.keys, SLICE).agg(*named(totals))
+    # There are at most three slices per cut point.
+    return join_null_safe(slicer.assign(rows), F.broadcast(carry), [*sums.keys, SLICE])

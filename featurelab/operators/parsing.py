@@ -14,13 +14,11 @@ def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     The optimizer copies a projected expression into every filter on it. It does not do so with
     a generator's output, so the value passes through a one-element `explode`.
     """
-    return rows.withColumn(name, F.explode(F.array(costly)))
+    # Only a projection shares common subexpressions, so the generator gets the finished value.
+    return rows.withColumn(name, costly).withColumn(name, F.explode(F.array(name)))
 
 
 def with_json_object(rows: DataFrame, name: str, text: str, fields: Sequence[str]) -> DataFrame:
-    """Add the `fields` of the strict JSON object in the column `text`, as a struct of variants.
-
-    The struct is null where the text is anything other than exactly one object.
-    """
-    parsed = evaluate_once(rows, name, parse_envelope(F.col(text), fields))
-    return parsed.withColumn(name, object_in(F.col(name), F.col(text)))
+    """Add the `fields` of the strict JSON object in the column `text`; null if there is none."""
+    envelopes = evaluate_once(rows, name, parse_envelope(F.col(text), fields))
+    return evaluate_once(envelopes, name, object_in(F.col(name)))

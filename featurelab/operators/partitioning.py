@@ -14,7 +14,8 @@ DEFAULT_PARTITIONS = 8
 
 def partition_by_key(rows: DataFrame, n_partitions: int, key: str = "user_id") -> DataFrame:
     """Add a partition number that depends on the key alone. Null counts as one key."""
-    return _numbered(rows, F.xxhash64(key), n_partitions)
+    # Spark shuffles by the same hash, so rows already shuffled by the key make few, large files.
+    return _numbered(rows, F.hash(key), n_partitions)
 
 
 def rebalance(rows: DataFrame, n_partitions: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.columns import all_of
 from featurelab.functions.numeric import finite_or_null, parse_decimal
-from featurelab.functions.strict_json import as_number, as_string
+from featurelab.functions.strict_json import as_number, as_string, member
 from featurelab.operators.parsing import evaluate_once, with_json_object
 from featurelab.schemas import FLOWER_MEASURES
 
@@ -22,18 +22,17 @@ def validate_records(requests: DataFrame, fields: Sequence[str] = FLOWER_MEASURE
     """
     body, record, numbers = F.col("body"), F.col("_record"), F.col("_numbers")
     parsed = with_json_object(requests, "_record", "body", fields)
-    typed = evaluate_once(
-        parsed, "_numbers", F.struct(*[_number(record[name]).alias(name) for name in fields])
-    )
+    values = F.struct(*[_number(member(record, name)).alias(name) for name in fields])
+    absent = F.array_except(F.lit(list(fields)), F.json_object_keys(body))
     valid = all_of(numbers[name].isNotNull() for name in fields)
     error = (
         F.when(valid, None)
         .when(body.isNull() | body.rlike(_BLANK_OR_NO_FIELDS), "empty")
         .when(record.isNull(), "malformed")
-        .when(all_of(record[name].isNotNull() for name in fields), "bad_value")
-        .otherwise("missing_field")
+        .when(F.size(absent) > 0, "missing_field")
+        .otherwise("bad_value")
     )
-    return typed.select(
+    return evaluate_once(parsed, "_numbers", values).select(
         *[name for name in requests.columns if name != "body"],
         error.alias("error"),
         *[F.when(valid, numbers[name]).alias(name) for name in fields],

@@ -7,6 +7,9 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+# A column's least and greatest value; both None if it has no values.
+Range = tuple[float | None, float | None]
+
 
 class Spread(NamedTuple):
     """A column's range, mean and population standard deviation; all None without values."""
@@ -63,12 +66,8 @@ class Scaler:
         return {name: spread._asdict() for name, spread in self.spreads.items()}
 
     def minmax_scale(self, rows: DataFrame) -> DataFrame:
-        """Add `<column>_norm`, which is `(x - min) / (max - min)`."""
-        scaled = {
-            f"{name}_norm": _rescale(name, low, None if low is None else high - low)
-            for name, (low, high, _, _) in self.spreads.items()
-        }
-        return rows.withColumns(scaled)
+        """Add `<column>_norm` by the fitted ranges."""
+        return minmax_scale(rows, {name: spread[:2] for name, spread in self.spreads.items()})
 
     def standardize(self, rows: DataFrame) -> DataFrame:
         """Replace each column by `(x - mean) / population standard deviation`."""
@@ -79,7 +78,16 @@ class Scaler:
         return rows.withColumns(scaled)
 
 
+def minmax_scale(rows: DataFrame, ranges: Mapping[str, Range]) -> DataFrame:
+    """Add `<column>_norm`, which is `(x - min) / (max - min)`, or 0 for a constant column."""
+    scaled = {
+        f"{name}_norm": _rescale(name, low, None if low is None else high - low)
+        for name, (low, high) in ranges.items()
+    }
+    return rows.withColumns(scaled)
+
+
 def _rescale(name: str, origin: float | None, unit: float | None) -> Column:
     if unit is None:
         return F.lit(None).cast("double")
-    return (F.col(name) - origin) / unit if unit else F.lit(0.0)
+    return (F.col(name) - float(origin)) / float(unit) if unit else F.lit(0.0)

@@ -5,45 +5,78 @@ bounded size tells which groups fill a piece or more. It only steers where rows
 operator gives the same result whichever groups the sample reports.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+# A group below this many rows is never split, since any task handles it in a moment.
+MIN_PIECE_SETTING = "spark.featurelab.minPieceRows"
+DEFAULT_MIN_PIECE_ROWS = 100_000
+
 SAMPLED_ROWS_PER_PIECE = 32
-MIN_ROWS_PER_PIECE = 1_000
-MIN_PIECES = 128
+MIN_PIECES = 64
 MAX_PIECES = 65_536
 
 
 def piece_count(spark: SparkSession) -> int:
-    """The number of pieces, which bounds the size of every table of hot groups."""
+    """The number of pieces, which bounds the length of every list of hot groups."""
     wanted = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     return min(max(wanted, MIN_PIECES), MAX_PIECES)
 
 
-def balance_sample(rows: DataFrame) -> DataFrame:
-    """About `SAMPLED_ROWS_PER_PIECE` rows per piece; none if the table is below one piece.
+def balance_sample(rows: DataFrame) -> DataFrame | None:
+    """About `SAMPLED_ROWS_PER_PIECE` rows per piece; None if the table is at most one piece.
 
     This counts `rows` and scans them again, so they should be stored rather than computed.
     """
+    spark = rows.sparkSession
     n_rows = rows.count()
-    if n_rows <= MIN_ROWS_PER_PIECE:
-        return rows.limit(0)
-    rows_per_piece = max(n_rows / piece_count(rows.sparkSession), MIN_ROWS_PER_PIECE)
+    smallest = int(spark.conf.get(MIN_PIECE_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
+    rows_per_piece = max(n_rows / piece_count(spark), smallest, SAMPLED_ROWS_PER_PIECE)
+    if n_rows <= rows_per_piece:
+        return None
     return rows.sample(SAMPLED_ROWS_PER_PIECE / rows_per_piece, seed=0)
 
 
-def hot_keys(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The groups that fill at least a piece, with their `n_pieces`. At most `piece_count` rows."""
-    return (
-        sample.groupBy(*keys)
-        .agg((F.count("*") / SAMPLED_ROWS_PER_PIECE).alias("n_pieces"))
-        .filter(F.col("n_pieces") >= 1)
-        .orderBy(F.desc("n_pieces"))
-        .limit(piece_count(sample.sparkSession))
-        .withColumn("n_pieces", F.ceil("n_pieces"))
-    )
+def sampled_groups(sample: DataFrame, key_sets: Sequence[Sequence[str]]) -> GroupedData:
+    """The sample grouped by each key set at once: by its position `key_set`, and `key_hash`."""
+    hashes = F.posexplode(F.array(*[F.xxhash64(*keys) for keys in key_sets]))
+    return sample.select("*", hashes.alias("key_set", "key_hash")).groupBy("key_set", "key_hash")
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The groups that fill a piece or more: the hash of each one's `keys`, and its pieces.
+
+    It is false if there are none.
+    """
+
+    keys: Sequence[str]
+    pieces: Mapping[int, int]
+
+    def __bool__(self) -> bool:
+        return bool(self.pieces)
+
+    def is_hot(self) -> Column:
+        """Whether a row belongs to a hot group."""
+        columns = ", ".join(f"`{key}`" for key in self.keys)
+        # As text, a list of thousands reaches the JVM in one call.
+        return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{h}L' for h in self.pieces)})")
+
+
+def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
+    """The hot groups of each key set, from one sample of stored rows."""
+    found: list[dict[int, int]] = [{} for _ in key_sets]
+    sample = balance_sample(rows) if key_sets else None
+    if sample is not None:
+        sizes = sampled_groups(sample, key_sets).count()
+        # A table has room for only about `piece_count` groups of a piece each.
+        hot = sizes.filter(F.col("count") >= SAMPLED_ROWS_PER_PIECE).collect()
+        for key_set, key_hash, n_sampled in hot:
+            found[key_set][key_hash] = n_sampled // SAMPLED_ROWS_PER_PIECE + 1
+    return [HotKeys(keys, pieces) for keys, pieces in zip(key_sets, found)]
 
 
 def row_salt(rows: DataFrame, n_salts: Column) -> Column:

@@ -2,21 +2,25 @@
 
 import logging
 import time
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from fractions import Fraction
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelab.functions.columns import named
 from featurelab.functions.numeric import interaction, smoothed_ratio
-from featurelab.operators.encoding import ordinal_encode
+from featurelab.operators.encoding import code_lookups, fit_codes
 from featurelab.operators.groups import Grouping, group_features
 from featurelab.operators.joins import Lookup, attach, fits_broadcast
 from featurelab.operators.ordered import Sums, totals_before
 from featurelab.operators.partitioning import DEFAULT_PARTITIONS, PARTITION, partition_by_key
-from featurelab.operators.scaling import Scaler
+from featurelab.operators.scaling import Range, minmax_scale
+from featurelab.operators.skew import find_hot_keys
+from featurelab.operators.summaries import Summary, count_of, max_of, min_of
 from featurelab.plans.clicks.cleaning import clean_columns, cleaned_click_log
 from featurelab.schemas import CLICK, CLICK_CATEGORIES, CLICK_KEY, CLICK_MEASURES
 from featurelab.sources import files
@@ -89,39 +93,62 @@ def with_interactions(clicks: DataFrame) -> DataFrame:
     )
 
 
-def category_counts(clicks: DataFrame) -> Lookup:
-    """Click counts per device and category, and per category.
-
-    A few of these groups hold nearly all rows, so they are counted before any shuffle.
-    """
-    by_pair = Grouping(CLICK_CATEGORIES, {"device_cat_click_count": F.count("click_ts")})
-    by_category = Grouping(
-        ["product_category"], {"category_click_count": F.sum("device_cat_click_count")}
-    )
-    pairs = checkpoint(by_pair.table(clicks))
+def _category_lookup(pairs: DataFrame) -> Lookup:
+    """Stored click counts per device and category, with those of the whole category added."""
+    pairs = pairs.select(*CLICK_CATEGORIES, "device_cat_click_count")
+    total = {"category_click_count": F.sum("device_cat_click_count")}
+    by_category = Grouping(["product_category"], total)
     # Tables derived from the pairs have no more rows, so one measurement covers them all.
     is_small = fits_broadcast(pairs)
     categories = Lookup(by_category.table(pairs), by_category.keys, is_small)
     return Lookup(attach(pairs, categories), CLICK_CATEGORIES, is_small)
 
 
-def build_features(clicks: DataFrame) -> DataFrame:
-    """The feature table of cleaned, stored clicks: a row per click, equal rows once.
+def _table_wide_figures(clicks: DataFrame) -> tuple[Lookup, dict[str, Range], int]:
+    """From one pass over cleaned clicks: category counts and codes, ranges and the row count.
 
-    Rows are shuffled by user, by product and for the final distinct. Everything else reaches
-    them as literals or as lookups of checked size.
+    A few devices and categories hold nearly all rows, so they are counted before any shuffle.
     """
-    counts = category_counts(clicks)
-    encoded = ordinal_encode(counts.table, CLICK_CATEGORIES, counts.is_small)
-    scaler = Scaler.fit(clicks, CLICK_MEASURES)
-    return (
-        group_features(clicks, by_user(), by_user_month(), by_product())
-        .transform(attach, Lookup(encoded, counts.keys, counts.is_small), key_source=clicks)
-        .transform(scaler.minmax_scale)
-        .transform(with_interactions)
-        .select(*FEATURE_COLUMNS)
-        .distinct()
-    )
+    measures = {
+        "device_cat_click_count": count_of("click_ts"),
+        "n_rows": count_of(),
+        **{f"min_{name}": min_of(name) for name in CLICK_MEASURES},
+        **{f"max_{name}": max_of(name) for name in CLICK_MEASURES},
+    }
+    pairs = checkpoint(Summary(CLICK_CATEGORIES, measures).of(clicks))
+    overall = Summary([], measures).merge(pairs).first()
+    ranges = {name: (overall[f"min_{name}"], overall[f"max_{name}"]) for name in CLICK_MEASURES}
+    counts = _category_lookup(pairs)
+    dictionary = fit_codes(pairs, CLICK_CATEGORIES, counts.is_small)
+    codes = code_lookups(dictionary, pairs, CLICK_CATEGORIES, counts.is_small)
+    return replace(counts, table=attach(counts.table, *codes)), ranges, overall.n_rows or 0
+
+
+class FeatureTable(NamedTuple):
+    """The feature rows, and the number of cleaned clicks behind them."""
+
+    rows: DataFrame
+    n_clicks: int
+
+
+def build_features(raw: DataFrame) -> FeatureTable:
+    """The feature table of stored raw clicks: a row per cleaned click, equal rows once.
+
+    A click is shuffled twice. The shuffle by product serves cleaning and the product features,
+    and the one by user serves the user features and the final distinct. Everything else reaches
+    the rows as literals or as lookups of checked size.
+    """
+    hot_users, hot_products = find_hot_keys(raw, ["user_id"], ["product_id"])
+    cleaning = partial(clean_columns, columns=FEATURE_INPUTS)
+    clicks = checkpoint(group_features(raw, by_product(), hot=hot_products, before=cleaning))
+    categories, ranges, n_clicks = _table_wide_figures(clicks)
+
+    def finish(rows: DataFrame) -> DataFrame:
+        encoded = minmax_scale(attach(rows, categories, key_source=clicks), ranges)
+        return with_interactions(encoded).select(*FEATURE_COLUMNS).distinct()
+
+    features = group_features(clicks, by_user(), by_user_month(), hot=hot_users, after=finish)
+    return FeatureTable(features, n_clicks)
 
 
 @dataclass(frozen=True)
@@ -155,14 +182,14 @@ def run_feature_job(
     started = time.monotonic()
     files.require_apart(spark, input_path, output_path)
     raw = read_parquet(spark, input_path, CLICK)
-    clicks = stage(clean_columns(raw, FEATURE_INPUTS))
-    raw_rows, kept_rows = raw.count(), clicks.count()
+    features, kept_rows = build_features(raw)
+    raw_rows = raw.count()
     removed_rows = raw_rows - kept_rows
     removed_pct = float(round(Fraction(100 * removed_rows, raw_rows), 2))
     logger.info("kept %d clicks, removed %d (%.2f%%)", kept_rows, removed_rows, removed_pct)
 
-    features = partition_by_key(build_features(clicks), n_partitions)
-    stored = write_parquet(features, output_path, [PARTITION]).drop(PARTITION)
+    numbered = partition_by_key(features, n_partitions)
+    stored = write_parquet(numbered, output_path, [PARTITION]).drop(PARTITION)
     output_rows = stored.count()
     runtime = time.monotonic() - started
     report = FeatureJobReport(
@@ -220,7 +247,8 @@ def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lookup table of click counts per device and category, and per category."""
     clicks = cleaned_click_log(spark, data_dir, ["click_ts", *CLICK_CATEGORIES])
-    return category_counts(clicks).table
+    by_pair = Grouping(CLICK_CATEGORIES, {"device_cat_click_count": F.count("click_ts")})
+    return _category_lookup(checkpoint(by_pair.table(clicks))).table
 
 
 def build_point_in_time_features(clicks: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.models.forest import ForestModel, ForestSettings, fit_forest
+from featurelab.models.forest import ForestModel, ForestSettings, fit_forest, spread_evenly
 from featurelab.models.logistic import fit_logistic
 from featurelab.models.scoring import score_with_saved_model
 from featurelab.operators.labelled import prepare_labelled
@@ -33,7 +33,7 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the serving forest, and score its training rows with the saved copy."""
     folder = new_folder(spark, "forest")
     run_forest_job(spark, table_path(data_dir, "flower_samples"), folder)
-    scored = score_with_saved_model(load_usable_samples(spark, data_dir), folder)
+    scored = score_with_saved_model(spread_evenly(load_usable_samples(spark, data_dir)), folder)
     probabilities = [F.get("class_scores", label).alias(f"proba_{label}") for label in CLASSES]
     return scored.select(SAMPLE_ID, LABEL, "prediction", "confidence", *probabilities)
 

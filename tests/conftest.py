@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from featurelab.operators.skew import MIN_PIECE_SETTING
 from featurelab.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
@@ -17,6 +18,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Half an hour off UTC and with summer time, to expose any use of the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
+        # So small that the hot keys of the test tables are split, as they would be on a cluster.
+        MIN_PIECE_SETTING: "1000",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
