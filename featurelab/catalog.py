@@ -56,9 +56,11 @@ from featurelab.plans.scoring.requests import (
 from featurelab.plans.scoring.samples import backtest_model_versions, predict_class_probabilities
 from featurelab.plans.training.coefficients import train_logistic, train_multinomial
 from featurelab.plans.training.experiments import (
+    compare_solvers,
     cross_validate_logistic,
     sweep_regularization,
     train_and_evaluate,
+    train_on_delivered_csv,
 )
 from featurelab.plans.training.forests import compare_forest_with_logistic, train_forest
 from featurelab.plans.training.spend import train_on_click_features
@@ -82,7 +84,11 @@ from featurelab.streaming.messages import (
     publish_event_stream,
     stream_clean_clicks,
 )
-from featurelab.streaming.serving import score_request_stream, stream_scoring_monitor
+from featurelab.streaming.serving import (
+    score_request_stream,
+    stream_forest_answers,
+    stream_scoring_monitor,
+)
 from featurelab.streaming.training import stream_confusion_counts, stream_scaler_statistics
 
 QUERIES = {
@@ -139,7 +145,9 @@ QUERIES = {
         train_logistic,
         train_multinomial,
         train_and_evaluate,
+        train_on_delivered_csv,
         sweep_regularization,
+        compare_solvers,
         cross_validate_logistic,
         train_forest,
         compare_forest_with_logistic,
@@ -159,6 +167,7 @@ QUERIES = {
         stream_clean_clicks,
         audit_message_topic,
         score_request_stream,
+        stream_forest_answers,
         stream_scoring_monitor,
         stream_confusion_counts,
         stream_scaler_statistics,

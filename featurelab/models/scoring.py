@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from featurelab.models.forest import ForestModel
 from featurelab.models.linear import MODEL_FILE, LinearModel
+from featurelab.models.project import REGISTRY_FOLDER, Project
+from featurelab.models.registry import PRODUCTION, model_in_stage
 from featurelab.schemas import BIGINT, BOOLEAN, DOUBLE, INT, schema_of
 from featurelab.sources import files
+from featurelab.sources.tables import table_path
 
 Model = LinearModel | ForestModel
 
@@ -14,9 +17,19 @@ ANSWER = schema_of(request_id=BIGINT, is_valid=BOOLEAN, prediction=INT, confiden
 
 
 def load_model(spark: SparkSession, folder: str) -> Model:
-    """Load whichever model an earlier job saved in the folder; an error if there is none."""
-    family = LinearModel if files.exists(spark, f"{folder}/{MODEL_FILE}") else ForestModel
-    return family.load(spark, folder)
+    """The model saved in a folder, or the Production model of a project or data folder."""
+    if files.exists(spark, f"{folder}/{MODEL_FILE}"):
+        return LinearModel.load(spark, folder)
+    if files.exists(spark, f"{folder}/{REGISTRY_FOLDER}"):
+        model = Project(spark, folder).production_model()
+    elif files.exists(spark, table_path(folder, "model_versions")):
+        production = model_in_stage(spark, folder, PRODUCTION)
+        model = production and production.model
+    else:
+        return ForestModel.load(spark, folder)
+    if model is None:
+        raise LookupError(f"{folder} has no model in {PRODUCTION}")
+    return model
 
 
 def score_with_saved_model(rows: DataFrame, folder: str) -> DataFrame:

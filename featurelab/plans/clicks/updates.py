@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from featurelab.operators.cleaning import dedupe_by_key, keep_valid_measures
-from featurelab.operators.joins import broadcast_if_small, join_null_safe
+from featurelab.operators.joins import join_null_safe
 from featurelab.operators.messages import with_click_columns
 from featurelab.operators.summaries import Measure, Summary, count_of, sum_of
 from featurelab.plans.clicks.cleaning import clean_columns, cleaned_click_log
@@ -54,9 +54,8 @@ class ClickStore:
         ]
         candidates = with_click_columns(keep_valid_measures(events))
         winners = checkpoint(dedupe_by_key(candidates, CLICK_KEY, latest_first).select(CLICK.names))
-        winning_keys = broadcast_if_small(winners.select(*CLICK_KEY))
-        stored_keys = self.read().select(*CLICK_KEY, F.lit("updated").alias("merge_action"))
-        replaced = join_null_safe(stored_keys, winning_keys, CLICK_KEY, "left_semi")
+        updated = F.lit("updated").alias("merge_action")
+        replaced = self._table.rows_for(winners).select(*CLICK_KEY, updated)
         changes = join_null_safe(winners, replaced, CLICK_KEY).fillna({"merge_action": "inserted"})
         self._table.upsert(changes, label)
 

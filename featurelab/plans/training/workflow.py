@@ -11,16 +11,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.models.registry import ModelRegistry
-from featurelab.models.runs import Parameters, RunStore, new_run_id
+from featurelab.models.project import Project
+from featurelab.models.runs import Parameters, new_run_id
 from featurelab.operators.gate import THRESHOLDS
 from featurelab.operators.labelled import prepare_labelled
 from featurelab.plans.labelled.preparation import save_prepared
 from featurelab.plans.labelled.samples import SAMPLE_ID, usable_samples
 from featurelab.plans.runs.logged import gate_failures
 from featurelab.plans.training.experiments import run_experiments
+from featurelab.schemas import CLASSES
 from featurelab.sources import files
-from featurelab.sources.snapshots import read_snapshot
 from featurelab.sources.stored import checked_label
 from featurelab.sources.tables import load_table
 from featurelab.sources.workspace import new_folder
@@ -59,56 +59,53 @@ class StepJournal:
                 time.sleep(self.retry_delay_seconds)
 
 
-def project_registry(spark: SparkSession, project: str) -> ModelRegistry:
-    """The registry of a project folder."""
-    return ModelRegistry(spark, f"{project}/registry")
+def register_run(project: Project, run_id: int, description: str | None = None) -> int:
+    """Put a recorded run's model into Staging, once, and return its version."""
+    figures = project.runs.figures(run_id)
+    default = f"logistic regression, C={figures['reg_c']}, solver {figures['solver']}"
+    metrics = {name: figures[name] for name in THRESHOLDS}
+    return project.registry.register(run_id, metrics, description or default)
 
 
 def run_training_workflow(
     samples: DataFrame,
-    project: str,
+    project: Project,
     execution: str,
     parameters: Parameters = Parameters(),
     retry_delay_seconds: float = 0.0,
 ) -> dict[str, Any]:
     """Take labelled samples to a model in Staging, provided that it passes the quality gate.
 
-    The `project` folder keeps snapshots, runs and the registry. Calling again with the same
-    `execution` name resumes after the last finished step, and never registers a second version.
-    Return the run's figures, its gate `failures` and its `model_version`, if it got one.
+    Calling again with the same `execution` name resumes after the last finished step, and never
+    registers a second version. Return the run's figures, its gate `failures` and its
+    `model_version`, if it got one.
     """
-    spark = samples.sparkSession
-    snapshots = f"{project}/snapshots"
-    journal_folder = f"{project}/executions/{checked_label(execution)}"
-    journal = StepJournal(spark, journal_folder, retry_delay_seconds)
+    journal_folder = f"{project.folder}/executions/{checked_label(execution)}"
+    journal = StepJournal(project.spark, journal_folder, retry_delay_seconds)
 
     def prepare() -> str:
-        return save_prepared(prepare_labelled(usable_samples(samples), [SAMPLE_ID]), snapshots)
+        prepared = prepare_labelled(usable_samples(samples), [SAMPLE_ID])
+        return save_prepared(prepared, project.snapshots)
 
     def train() -> dict[str, Any]:
-        snapshot = read_snapshot(spark, snapshots, data_version)
-        runs = run_experiments(snapshot, RunStore(spark, project), [parameters], run_ids=[run_id])
-        return runs[0].figures()
-
-    def register() -> int:
-        description = f"logistic regression, C={figures['reg_c']}, solver {figures['solver']}"
-        metrics = {name: figures[name] for name in THRESHOLDS}
-        return project_registry(spark, project).register(run_id, metrics, description)
+        [run] = run_experiments(project, [parameters], version, classes=CLASSES, run_ids=[run_id])
+        return run.figures()
 
     # The id is fixed first, so that a repeated step finds what its earlier attempt stored.
     run_id = journal.run("start", new_run_id)
-    data_version = journal.run("prepare", prepare)
+    version = journal.run("prepare", prepare)
     figures = journal.run("train", train)
-    failures = journal.run("gate", lambda: gate_failures(spark, project, run_id))
-    model_version = None if failures else journal.run("register", register)
+    failures = journal.run("gate", lambda: gate_failures(project.spark, project.folder, run_id))
+    model_version = None
+    if not failures:
+        model_version = journal.run("register", lambda: register_run(project, run_id))
     return {**figures, "failures": failures, "model_version": model_version}
 
 
 def prepare_train_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the workflow against a copy of the registry, and return its versions afterwards."""
-    project = new_folder(spark, "training-project")
-    registry = project_registry(spark, project)
-    registry.start_from(load_table(spark, data_dir, "model_versions"))
+    project = Project(spark, new_folder(spark, "training-project"))
+    project.registry.start_from(load_table(spark, data_dir, "model_versions"))
     outcome = run_training_workflow(load_table(spark, data_dir, "flower_samples"), project, "first")
     is_new = F.col("run_id").eqNullSafe(outcome["run_id"]).alias("is_new")
-    return registry.read().select("model_version", "stage", is_new, *THRESHOLDS)
+    return project.registry.read().select("model_version", "stage", is_new, *THRESHOLDS)

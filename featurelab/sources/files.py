@@ -40,7 +40,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
+    # Joined in the JVM, so that a long listing takes one call and not several per entry.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    names = (path.rpartition("/")[2] for path in listing.splitlines())
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
@@ -99,7 +102,10 @@ def publish_once(spark: SparkSession, folder: str, fill: Callable[[str], None])
     return True
 
 
-def discard_on_exit(spark: SparkSession, own_folder: str) -> None:
-    """Remove a folder that this application created itself, once the application ends."""
-    system, location = _locate(spark, own_folder)
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new folder below `parent` that is removed when this application ends."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
     system.deleteOnExit(location)
+    return folder

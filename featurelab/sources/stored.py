@@ -73,12 +73,24 @@ class KeyedTable:
         full = scan(self.spark, live[0], self.schema)
         if len(live) == 1:
             return full
-        changes = self.spark.read.schema(self.schema).parquet(*live[1:])
+        changes = self._versions(live[1:])
         unchanged = join_null_safe(full, changes.select(*self.keys), self.keys, "left_anti")
-        if len(live) > 2:
-            numbered = changes.withColumn("_file", F.col("_metadata.file_path"))
-            changes = dedupe_by_key(numbered, self.keys, [F.desc("_file")]).drop("_file")
-        return unchanged.unionByName(changes)
+        return unchanged.unionByName(self._latest(changes, len(live) - 1))
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that have a key of `wanted`, which should be stored or cached.
+
+        Only the range of the first key that `wanted` spans is read, so put a time first.
+        """
+        live = self._live_folders()
+        if not live:
+            return self.read()
+        first = F.col(self.keys[0])
+        low, high = wanted.agg(F.min(first), F.max(first)).toArrow().to_pylist()[0].values()
+        in_range = self._versions(live).filter(first.isNull() | first.between(low, high))
+        keys = broadcast_if_small(wanted.select(*self.keys))
+        versions = join_null_safe(in_range, keys, self.keys, "left_semi")
+        return self._latest(versions, len(live))
 
     def upsert(self, rows: DataFrame, label: str) -> bool:
         """Replace or add rows, at most one per key. Return False if the label was applied."""
@@ -86,7 +98,7 @@ class KeyedTable:
             return False
         live = self._live_folders()
         if len(live) > self.max_pending:
-            self._add("full", self.read(), f"before-{label}")
+            self._add("full", self.read().sortWithinPartitions(self.keys[0]), f"before-{label}")
         self._add("changes" if live else "full", rows, label)
         return True
 
@@ -100,12 +112,20 @@ class KeyedTable:
             return self.upsert(rows, label)
         rows.persist()
         try:
-            changed_keys = broadcast_if_small(rows.select(*self.keys))
-            stored = join_null_safe(self.read(), changed_keys, self.keys, "left_semi")
-            return self.upsert(merge(stored.unionByName(rows)), label)
+            return self.upsert(merge(self.rows_for(rows).unionByName(rows)), label)
         finally:
             rows.unpersist()
 
+    def _versions(self, folders: Sequence[str]) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        return rows.withColumn("_file", F.col("_metadata.file_path"))
+
+    def _latest(self, versions: DataFrame, n_folders: int) -> DataFrame:
+        """Of `_versions` from several folders, each key's from the highest-numbered one."""
+        if n_folders > 1:
+            versions = dedupe_by_key(versions, self.keys, [F.desc("_file")])
+        return versions.drop("_file")
+
     def _folders(self) -> list[str]:
         return files.list_names(self.spark, self.path)
 

@@ -36,9 +36,8 @@ def stage(rows: DataFrame) -> DataFrame:
     Later passes read only the columns they need, and counting reads only the footers.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "staged")
-    rows.write.parquet(folder)
-    files.discard_on_exit(spark, folder)
+    folder = files.make_temporary_folder(spark, shared_folder(spark))
+    rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -70,7 +70,7 @@ def track_sessions(events: DataFrame, run: StreamRun, gap: int = SESSION_GAP) ->
     }
     known = distinct_valid_events(events.filter(F.col("user_id").isNotNull()))
     timed = known.withColumn("period", period_start(F.col("producer_ts"), gap))
-    spans = run.accumulate(timed, "session_spans", Summary(["user_id", "period"], measures))
+    spans = run.accumulate(timed, "session_spans", Summary(["period", "user_id"], measures))
 
     in_time = Window.partitionBy("user_id").orderBy("period")
     pause = seconds_between(F.lag("session_end").over(in_time), F.col("session_start"))

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.times import HOUR, period_start
 from featurelab.models.registry import PRODUCTION, model_in_stage
-from featurelab.models.scoring import ANSWER, Model, answers, rejections
+from featurelab.models.scoring import ANSWER, Model, answers, load_model, rejections
 from featurelab.operators.requests import validate_records
 from featurelab.operators.summaries import Summary, count_of, sum_of
+from featurelab.plans.training.forests import run_forest_job
 from featurelab.schemas import BIGINT, DOUBLE, INT, TIMESTAMP, schema_of
-from featurelab.sources.tables import small_table, stream_table
+from featurelab.sources.tables import small_table, stream_table, table_path
+from featurelab.sources.workspace import new_folder
 from featurelab.streaming.arrivals import first_arrivals
 from featurelab.streaming.runner import StreamRun
 
@@ -53,6 +55,15 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_stream(requests, production.model, StreamRun.in_workspace(spark, "serving"))[0]
 
 
+def stream_forest_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the forest, then answer each request as it arrives from the saved model."""
+    folder = new_folder(spark, "forest")
+    run_forest_job(spark, table_path(data_dir, "flower_samples"), folder)
+    requests = stream_table(spark, data_dir, "scoring_requests")
+    run = StreamRun.in_workspace(spark, "forest-serving")
+    return score_stream(requests, load_model(spark, folder), run)[0]
+
+
 def stream_scoring_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production model's mix of classes, their confidence and the rejects, by hour."""
     production = model_in_stage(spark, data_dir, PRODUCTION)

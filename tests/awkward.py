@@ -13,7 +13,7 @@ from tests.support import utc
 
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 # The last two sort one way by code point and the other way in UTF-16.
-ODD_TEXT = [None, "", " pc", "Mobile", "é", "é", "x" * 1200, "～", "\U0001f600"]
+ODD_TEXT = [None, "", " pc", "Mobile", "\u00e9", "e\u0301", "x" * 1200, "\uff5e", "\U0001f600"]
 HOT_USER = 5_000_000_007
 HOT_INSTANT = utc("2024-03-10 06:00:00")
 FEED_START = utc("2025-02-01 22:00:00")
@@ -148,10 +148,11 @@ def _samples(rng):
 
 def _csv_lines(rng):
     odd_fields = ["", "NA", "N/A", "nan", "NULL", '""', ' "5" ', "5e0", "+.5", "5.", "-0"]
-    odd_fields += ['"5,1"', "5cm", "1e999", "Infinity", "1d", "\t5", "٥", "9" * 19]
+    odd_fields += ['"5,1"', "5cm", "1e999", "Infinity", "1d", "\t5", "٥"]
     odd_lines = ["", "   ", "1,2,3", "1,2,3,4,5,", '1,2,"3,4,5', ",,,,", "5,3,1,0,0", "5.0,3,1,0,0.0"]
     header = ",".join([*FLOWER_MEASURES, "target"])
-    files = {1: [], 2: [], 3: ["1,2,3.5,4,0", "-1,,3,+4,1"], 4: ["  ", '"1'], 5: []}
+    whole_numbers = ["1,2,3.5,4,0", f"-1,,3,+4,{'9' * 19}"]
+    files = {1: [], 2: [], 3: whole_numbers, 4: ["  ", '"1'], 5: []}
     for _ in range(600):
         target = rng.randrange(3)
         fields = [*map(str, flower(rng, target).values()), str(target)]

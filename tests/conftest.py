@@ -21,6 +21,10 @@ def spark(tmp_path_factory):
         # So small that the hot keys of the test tables are split, as they would be on a cluster.
         MIN_PIECE_SETTING: "1000",
         "spark.driver.memory": "4g",
+        # The tables are too small for the optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
