@@ -24,6 +24,7 @@ from featurelab.plans.clicks.cleaning import run_cleaning_job
 from featurelab.plans.clicks.features import run_feature_job
 from featurelab.plans.clicks.generation import run_generation_job
 from featurelab.plans.clicks.profiles import inspect_click_folder
+from featurelab.plans.labelled.deliveries import run_delivery_check
 from featurelab.plans.labelled.preparation import run_preparation_job
 from featurelab.plans.runs.logged import gate_failures
 from featurelab.plans.scoring.requests import run_scoring_job
@@ -77,6 +78,11 @@ def _features(spark: SparkSession, args: Namespace) -> None:
     _report(asdict(report))
 
 
+def _check_csv(spark: SparkSession, args: Namespace) -> None:
+    """Tell the complete, incomplete and unreadable lines of delivered CSV files apart."""
+    _report(run_delivery_check(spark, args.input, args.output))
+
+
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Turn labelled CSV files into a new standardized snapshot."""
     snapshots = Project(spark, args.project).snapshots
@@ -200,6 +206,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("features", _features, "input", "output", "metrics")
     sub.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS)
 
+    command("check-csv", _check_csv, "input", "output")
     command("prepare", _prepare, "input", "project")
     sub = command("train", _train, "project")
     sub.add_argument("--data-version", help="the snapshot to train on; by default the latest")

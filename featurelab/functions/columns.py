@@ -1,10 +1,10 @@
-"""Small helpers for lists of columns."""
+"""Small helpers for naming, combining and adding columns."""
 
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,3 +16,13 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))
+
+
+def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Like `withColumn`, for an expression that must not be repeated.
+
+    The optimizer copies a projected expression into every filter on it. It does not do so with
+    a generator's output, so the value passes through a one-element `explode`.
+    """
+    # Only a projection shares common subexpressions, so the generator gets the finished value.
+    return rows.withColumn(name, costly).withColumn(name, F.explode(F.array(name)))

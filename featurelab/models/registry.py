@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from featurelab.models.linear import LinearModel
 from featurelab.operators.gate import THRESHOLDS
+from featurelab.operators.upserts import KeyedTable
 from featurelab.schemas import BIGINT, DOUBLE, MODEL_VERSION, STRING, schema_of
-from featurelab.sources.stored import KeyedTable
 from featurelab.sources.tables import load_table, small_table
 
 STAGING = "Staging"

@@ -1,7 +1,7 @@
 """Attaching lookup tables to rows, with null keys matching and hot keys spread."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +37,13 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """The table, marked for broadcast if it fits the limit."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+    """The table, marked for broadcast if it fits the limit and for a shuffle join if not."""
+    return F.broadcast(table) if fits_broadcast(table) else _never_broadcast(table)
+
+
+def _never_broadcast(table: DataFrame) -> DataFrame:
+    """Spark judges by compressed file size, which can be a small part of the measured one."""
+    return table.hint("merge")
 
 
 @dataclass(frozen=True)
@@ -54,6 +59,14 @@ class Lookup:
         """Measure a stored table once, for any number of later joins."""
         return cls(table, keys, fits_broadcast(table))
 
+    def narrowed_to(self, batch: DataFrame) -> "Lookup":
+        """Only the entries that a small batch needs, so that the others are not shuffled."""
+        wanted = batch.select(*self.keys)
+        if self.is_small or not fits_broadcast(wanted):
+            return self
+        needed = join_null_safe(self.table, F.broadcast(wanted), self.keys, "left_semi")
+        return replace(self, table=needed)
+
 
 def attach(rows: DataFrame, *lookups: Lookup, key_source: DataFrame | None = None) -> DataFrame:
     """Add each lookup's columns to the rows; a row without a match gets nulls.
@@ -69,7 +82,7 @@ def attach(rows: DataFrame, *lookups: Lookup, key_source: DataFrame | None = Non
         elif hot := next(hot_keys):
             rows = _salted_join(rows, lookup.table, hot)
         else:
-            rows = join_null_safe(rows, lookup.table, lookup.keys)
+            rows = join_null_safe(rows, _never_broadcast(lookup.table), lookup.keys)
     return rows
 
 
@@ -85,4 +98,4 @@ def _salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys) -> DataFrame:
         .select(*side.columns, salt.alias("_salt"))
         for side, salt in zip((rows, table), salts)
     )
-    return join_null_safe(left, right, [*hot.keys, "_salt"]).drop("_salt")
+    return join_null_safe(left, _never_broadcast(right), [*hot.keys, "_salt"]).drop("_salt")

@@ -2,22 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurelab.functions.columns import evaluate_once
 from featurelab.functions.strict_json import object_in, parse_envelope
 
 
-def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Like `withColumn`, for an expression that must not be repeated.
-
-    The optimizer copies a projected expression into every filter on it. It does not do so with
-    a generator's output, so the value passes through a one-element `explode`.
-    """
-    # Only a projection shares common subexpressions, so the generator gets the finished value.
-    return rows.withColumn(name, costly).withColumn(name, F.explode(F.array(name)))
-
-
 def with_json_object(rows: DataFrame, name: str, text: str, fields: Sequence[str]) -> DataFrame:
     """Add the `fields` of the strict JSON object in the column `text`; null if there is none."""
     envelopes = evaluate_once(rows, name, parse_envelope(F.col(text), fields))

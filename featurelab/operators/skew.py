@@ -26,13 +26,13 @@ def piece_count(spark: SparkSession) -> int:
     return min(max(wanted, MIN_PIECES), MAX_PIECES)
 
 
-def balance_sample(rows: DataFrame) -> DataFrame | None:
+def balance_sample(rows: DataFrame, n_rows: int | None = None) -> DataFrame | None:
     """About `SAMPLED_ROWS_PER_PIECE` rows per piece; None if the table is at most one piece.
 
-    This counts `rows` and scans them again, so they should be stored rather than computed.
+    This counts `rows`, unless `n_rows` is known, and scans them again, so they should be stored.
     """
     spark = rows.sparkSession
-    n_rows = rows.count()
+    n_rows = rows.count() if n_rows is None else n_rows
     smallest = int(spark.conf.get(MIN_PIECE_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
     rows_per_piece = max(n_rows / piece_count(spark), smallest, SAMPLED_ROWS_PER_PIECE)
     if n_rows <= rows_per_piece:
@@ -66,10 +66,12 @@ class HotKeys:
         return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{h}L' for h in self.pieces)})")
 
 
-def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
+def find_hot_keys(
+    rows: DataFrame, *key_sets: Sequence[str], n_rows: int | None = None
+) -> list[HotKeys]:
     """The hot groups of each key set, from one sample of stored rows."""
     found: list[dict[int, int]] = [{} for _ in key_sets]
-    sample = balance_sample(rows) if key_sets else None
+    sample = balance_sample(rows, n_rows) if key_sets else None
     if sample is not None:
         sizes = sampled_groups(sample, key_sets).count()
         # A table has room for only about `piece_count` groups of a piece each.

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.operators.parsing import evaluate_once
+from featurelab.functions.columns import evaluate_once
 from featurelab.operators.skew import SAMPLED_ROWS_PER_PIECE, sampled_groups
 
 SLICE = "_slice"

@@ -1,11 +1,8 @@
-"""Parquet tables that jobs add to or upsert into, exactly once per labelled change.
+"""A Parquet table that jobs upsert into, exactly once per labelled change.
 
-Every change is a folder that appears atomically and carries its label in its name. A change
-whose label is present is skipped, so a replayed micro-batch or a repeated delivery does no harm,
-and a writer that stops halfway leaves the table as it was. A table has one writer at a time.
+As in an `AppendTable`, a change appears atomically and is skipped if its label is present.
 """
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -16,36 +13,10 @@ from pyspark.sql.types import StructType
 from featurelab.operators.cleaning import dedupe_by_key
 from featurelab.operators.joins import broadcast_if_small, join_null_safe
 from featurelab.sources import files
+from featurelab.sources.appends import checked_label
 from featurelab.sources.tables import scan, small_table
 
 
-def checked_label(label: str) -> str:
-    """The label, provided that it is safe as part of a folder name."""
-    if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
-        raise ValueError(f"a label consists of letters, digits, '_', '.' and '-', not {label!r}")
-    return label
-
-
-@dataclass(frozen=True)
-class AppendTable:
-    """A table that only grows. Any Parquet reader can read its folder."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-
-    def append(self, rows: DataFrame, label: str) -> bool:
-        """Add rows. Return False, without reading them, if this label was added before."""
-        folder = f"{self.path}/batch={checked_label(label)}"
-        return files.publish_once(self.spark, folder, rows.select(*self.schema.names).write.parquet)
-
-    def read(self) -> DataFrame:
-        """All rows added so far."""
-        if not files.list_names(self.spark, self.path):
-            return small_table(self.spark, [], self.schema)
-        return scan(self.spark, self.path, self.schema)
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, where null keys match each other.
@@ -85,9 +56,10 @@ class KeyedTable:
         live = self._live_folders()
         if not live:
             return self.read()
-        first = F.col(self.keys[0])
-        low, high = wanted.agg(F.min(first), F.max(first)).toArrow().to_pylist()[0].values()
-        in_range = self._versions(live).filter(first.isNull() | first.between(low, high))
+        leading = F.col(self.keys[0])
+        # Arrow returns instants with their zone, where `first` would give ambiguous local times.
+        low, high = wanted.agg(F.min(leading), F.max(leading)).toArrow().to_pylist()[0].values()
+        in_range = self._versions(live).filter(leading.isNull() | leading.between(low, high))
         keys = broadcast_if_small(wanted.select(*self.keys))
         versions = join_null_safe(in_range, keys, self.keys, "left_semi")
         return self._latest(versions, len(live))

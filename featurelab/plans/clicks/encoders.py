@@ -23,7 +23,7 @@ from featurelab.schemas import (
     schema_of,
 )
 from featurelab.sources import files
-from featurelab.sources.stored import AppendTable
+from featurelab.sources.appends import AppendTable
 from featurelab.sources.tables import load_table, scan, write_parquet
 from featurelab.sources.workspace import new_folder, stage
 

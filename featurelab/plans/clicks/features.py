@@ -125,10 +125,11 @@ def _table_wide_figures(clicks: DataFrame) -> tuple[Lookup, dict[str, Range], in
 
 
 class FeatureTable(NamedTuple):
-    """The feature rows, and the number of cleaned clicks behind them."""
+    """The feature rows, and the numbers of raw and cleaned clicks behind them."""
 
     rows: DataFrame
-    n_clicks: int
+    n_raw: int
+    n_clean: int
 
 
 def build_features(raw: DataFrame) -> FeatureTable:
@@ -138,17 +139,18 @@ def build_features(raw: DataFrame) -> FeatureTable:
     and the one by user serves the user features and the final distinct. Everything else reaches
     the rows as literals or as lookups of checked size.
     """
-    hot_users, hot_products = find_hot_keys(raw, ["user_id"], ["product_id"])
+    n_raw = raw.count()
+    hot_users, hot_products = find_hot_keys(raw, ["user_id"], ["product_id"], n_rows=n_raw)
     cleaning = partial(clean_columns, columns=FEATURE_INPUTS)
     clicks = checkpoint(group_features(raw, by_product(), hot=hot_products, before=cleaning))
-    categories, ranges, n_clicks = _table_wide_figures(clicks)
+    categories, ranges, n_clean = _table_wide_figures(clicks)
 
     def finish(rows: DataFrame) -> DataFrame:
         encoded = minmax_scale(attach(rows, categories, key_source=clicks), ranges)
         return with_interactions(encoded).select(*FEATURE_COLUMNS).distinct()
 
     features = group_features(clicks, by_user(), by_user_month(), hot=hot_users, after=finish)
-    return FeatureTable(features, n_clicks)
+    return FeatureTable(features, n_raw, n_clean)
 
 
 @dataclass(frozen=True)
@@ -181,9 +183,7 @@ def run_feature_job(
     """
     started = time.monotonic()
     files.require_apart(spark, input_path, output_path)
-    raw = read_parquet(spark, input_path, CLICK)
-    features, kept_rows = build_features(raw)
-    raw_rows = raw.count()
+    features, raw_rows, kept_rows = build_features(read_parquet(spark, input_path, CLICK))
     removed_rows = raw_rows - kept_rows
     removed_pct = float(round(Fraction(100 * removed_rows, raw_rows), 2))
     logger.info("kept %d clicks, removed %d (%.2f%%)", kept_rows, removed_rows, removed_pct)

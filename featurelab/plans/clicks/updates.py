@@ -11,6 +11,7 @@ from featurelab.operators.cleaning import dedupe_by_key, keep_valid_measures
 from featurelab.operators.joins import join_null_safe
 from featurelab.operators.messages import with_click_columns
 from featurelab.operators.summaries import Measure, Summary, count_of, sum_of
+from featurelab.operators.upserts import KeyedTable
 from featurelab.plans.clicks.cleaning import clean_columns, cleaned_click_log
 from featurelab.schemas import (
     BIGINT,
@@ -23,7 +24,6 @@ from featurelab.schemas import (
     STRING,
     schema_of,
 )
-from featurelab.sources.stored import KeyedTable
 from featurelab.sources.tables import load_table
 from featurelab.sources.workspace import checkpoint, new_folder
 

@@ -16,8 +16,8 @@ from featurelab.operators.metrics import (
     usable_scores,
 )
 from featurelab.operators.splitting import SPLIT, TEST
+from featurelab.operators.upserts import KeyedTable
 from featurelab.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, schema_of
-from featurelab.sources.stored import KeyedTable
 from featurelab.sources.tables import load_table
 from featurelab.sources.workspace import new_folder, stage
 

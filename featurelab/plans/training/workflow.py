@@ -21,7 +21,7 @@ from featurelab.plans.runs.logged import gate_failures
 from featurelab.plans.training.experiments import run_experiments
 from featurelab.schemas import CLASSES
 from featurelab.sources import files
-from featurelab.sources.stored import checked_label
+from featurelab.sources.appends import checked_label
 from featurelab.sources.tables import load_table
 from featurelab.sources.workspace import new_folder
 

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Sketches are kept for a few hundred groups; beyond this many Spark sorts its input instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # A job compiles a few hundred classes, and a stream or a fit needs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each expression costs several JVM calls per operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -29,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def require(spark: SparkSession, path: str) -> None:
+    """Refuse a path at which there is nothing."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"not found: {path}")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file."""
     system, location = _locate(spark, path)
@@ -60,9 +66,8 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one small JSON document."""
+    require(spark, path)
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        raise FileNotFoundError(f"no such file: {path}")
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

@@ -35,8 +35,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
     Jobs overwrite their output, so a wrong path must not pass for an empty table.
     """
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"input not found: {path}")
+    files.require(spark, path)
     if not files.list_names(spark, path):
         raise ValueError(f"input is empty: {path}")
     rows = spark.read.parquet(path)
@@ -61,8 +60,7 @@ def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, infer_types: bool = True
 ) -> DataFrame:
     """Read CSV files with a header. Without a schema or inference, every column is text."""
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"input not found: {path}")
+    files.require(spark, path)
     return spark.read.csv(
         path, schema, header=True, inferSchema=infer_types, escape='"', enforceSchema=False
     )
@@ -75,6 +73,7 @@ def stream_parquet(
     options: Mapping[str, str] = DEFAULT_BATCH_LIMIT,
 ) -> DataFrame:
     """Follow a Parquet folder as a stream, or read a single file as one."""
+    files.require(spark, path)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, but not a plain file name.
         parent, separator, name = path.rpartition("/")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from featurelab.schemas import MESSAGE
 from featurelab.sources import files
-from featurelab.sources.stored import AppendTable, checked_label
+from featurelab.sources.appends import AppendTable, checked_label
 from featurelab.sources.tables import DEFAULT_BATCH_LIMIT, scan, stream_parquet
 
 DEFAULT_TOPIC = "ml_stream"

@@ -40,7 +40,8 @@ def enrich_events(events: DataFrame, features_folder: str, run: StreamRun) -> Da
     products = Lookup.measured(spark.read.parquet(f"{features_folder}/products"), ["product_id"])
 
     def enrich(batch: DataFrame) -> DataFrame:
-        joined = attach(encoder.transform(batch), users, products, key_source=batch)
+        lookups = (users.narrowed_to(batch), products.narrowed_to(batch))
+        joined = attach(encoder.transform(batch), *lookups, key_source=batch)
         counted = joined.fillna(0, ["user_click_count", "product_click_count"])
         return counted.select(*ENRICHED_COLUMNS)
 

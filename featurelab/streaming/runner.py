@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from featurelab.operators.summaries import Summary
+from featurelab.operators.upserts import KeyedTable
 from featurelab.sources import files
-from featurelab.sources.stored import AppendTable, KeyedTable
+from featurelab.sources.appends import AppendTable
 from featurelab.sources.tables import small_table
 from featurelab.sources.workspace import new_folder
 

@@ -48,7 +48,7 @@ def _click_values(rng):
         "product_id": 9 if rng.random() < 0.4 else _mostly(rng, rng.randrange(6_000), [None, -1]),
         "product_category": _mostly(rng, rng.choice(["electronics"] * 3 + ["food"]), ODD_TEXT),
         "device_type": _mostly(rng, rng.choice(["mobile", "pc"]), ODD_TEXT),
-        "click_duration": _mostly(rng, rng.randrange(1, 9) / 2, [*NOT_FINITE, 0.0, -0.0, -1.0, 1e9]),
+        "click_duration": _mostly(rng, rng.randrange(1, 9) / 2, [*NOT_FINITE, 0.0, -0.0, -1, 1e9]),
         "page_views": _mostly(rng, rng.randrange(4), [None, -1, 2**31 - 1]),
         "purchase_amt": _mostly(rng, rng.randrange(1, 40) / 4, [*NOT_FINITE, 0.0, -2.0, 1e7]),
     }
@@ -93,10 +93,8 @@ def _events(rng, clicks):
     events += [{**events[0], "click_duration": 1.0, "purchase_amt": 1.0, "page_views": 1}] * 500
     rng.shuffle(events)
     delays = [-1.5, 0, 600, 600.000001, 80_000]
-    return [
-        {**e, "arrived_ts": e["producer_ts"] + timedelta(seconds=_mostly(rng, rng.random(), delays))}
-        for e in events
-    ]
+    waits = [timedelta(seconds=_mostly(rng, rng.random(), delays)) for _ in events]
+    return [{**e, "arrived_ts": e["producer_ts"] + wait} for e, wait in zip(events, waits)]
 
 
 def _messages(rng, events):
@@ -136,7 +134,8 @@ def _samples(rng):
     for _ in range(1_500):
         target = rng.choice([0, 0, 1, 1, 2])
         measures = {k: _mostly(rng, v, NOT_FINITE, 0.01) for k, v in flower(rng, target).items()}
-        rows.append({**measures, "target": _mostly(rng, float(target), [*NOT_FINITE, 1.5, 3.0, 0.0])})
+        label = _mostly(rng, float(target), [*NOT_FINITE, 1.5, 3.0, 0.0])
+        rows.append({**measures, "target": label})
     rows += rng.choices(rows, k=200)
     rng.shuffle(rows)
     added = [utc("2024-02-01"), utc("2024-06-30 23:59:59"), utc("2024-07-01"), utc("2025-03-01")]
@@ -149,7 +148,8 @@ def _samples(rng):
 def _csv_lines(rng):
     odd_fields = ["", "NA", "N/A", "nan", "NULL", '""', ' "5" ', "5e0", "+.5", "5.", "-0"]
     odd_fields += ['"5,1"', "5cm", "1e999", "Infinity", "1d", "\t5", "٥"]
-    odd_lines = ["", "   ", "1,2,3", "1,2,3,4,5,", '1,2,"3,4,5', ",,,,", "5,3,1,0,0", "5.0,3,1,0,0.0"]
+    odd_lines = ["", "   ", "1,2,3", "1,2,3,4,5,", '1,2,"3,4,5', ",,,,"]
+    odd_lines += ["5,3,1,0,0", "5.0,3,1,0,0.0"]
     header = ",".join([*FLOWER_MEASURES, "target"])
     whole_numbers = ["1,2,3.5,4,0", f"-1,,3,+4,{'9' * 19}"]
     files = {1: [], 2: [], 3: whole_numbers, 4: ["  ", '"1'], 5: []}
@@ -246,8 +246,8 @@ def _model_versions():
         (2**40, "Production", utc("2025-01-31")),
     ]
     return [
-        {"model_version": v, "stage": stage, "registered_ts": utc("2025-01-01"), "promoted_ts": when}
-        for v, stage, when in history
+        {"model_version": v, "stage": stage, "registered_ts": utc("2025-01-01"), "promoted_ts": at}
+        for v, stage, at in history
     ]
 
 

@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # The tables are too small for the optimizing compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }

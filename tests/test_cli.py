@@ -29,7 +29,8 @@ def test_generated_clicks_can_be_previewed_and_cleaned(run, tmp_path):
     run(f"generate --output {tmp_path}/raw --rows 400 --partitions 4 --skew-ratio 0.5")
     assert len(list(tmp_path.glob("raw/*.snappy.parquet"))) == 4
     assert "total_rows" in run(f"preview --input {tmp_path}/raw")
-    assert 390 <= run(f"clean --input {tmp_path}/raw --output {tmp_path}/clean")["output_rows"] <= 400
+    report = run(f"clean --input {tmp_path}/raw --output {tmp_path}/clean")
+    assert 390 <= report["output_rows"] <= 400
 
 
 def test_events_travel_through_the_topic_into_features(run, sample_dir, tmp_path):
@@ -54,6 +55,7 @@ def test_csv_files_become_a_served_model(spark, run, tmp_path):
     ]
     source = add_file(tmp_path / "requests", "scoring_requests", requests)
 
+    assert run(f"check-csv --input {tmp_path}/flowers.csv --output {tmp_path}/check") == {"ok": 297}
     project = f"{tmp_path}/project"
     prepared = run(f"prepare --input {tmp_path}/flowers.csv --project {project}")
     [trained] = run(f"train --project {project} --reg-c 10")
@@ -67,7 +69,8 @@ def test_csv_files_become_a_served_model(spark, run, tmp_path):
     assert "no model in Production" in run(score, BAD_INPUT)
     run(f"promote --project {project} --model-version 1")
     assert run(score) == {"requests": 2, "rejected": 1}
-    run(f"serve --source {source} --model {project} --output {tmp_path}/live --progress {tmp_path}/p")
+    stream = f"--output {tmp_path}/live --progress {tmp_path}/progress"
+    run(f"serve --source {source} --model {project} {stream}")
     answers = tuples(spark.read.parquet(f"{tmp_path}/live/answers"))
     assert [answer[:3] for answer in answers] == [(0, True, 2), (1, False, None)]
 

@@ -97,7 +97,8 @@ def test_final_distinct_shares_the_shuffle_by_user(spark, sample_dir, set_conf):
 def test_a_survivor_with_bad_views_takes_its_key_along(spark):
     rows = [click(1, 1, "2024-01-01", 1.0, -1, 1.0), click(1, 1, "2024-01-01", 2.0, 5, 1.0)]
     rows += [click(2, 1, "2024-01-01", 1.0, None, 1.0), click(2, 1, "2024-01-01", 1.0, 5, 1.0)]
-    assert tuples(clean(small_table(spark, rows, CLICK)).select("user_id", "page_views")) == [(2, 5)]
+    cleaned = clean(small_table(spark, rows, CLICK))
+    assert tuples(cleaned.select("user_id", "page_views")) == [(2, 5)]
 
 
 def test_a_saved_encoder_neither_clips_nor_invents_codes(spark, tmp_path):
@@ -128,8 +129,8 @@ def test_merging_the_same_events_again_changes_no_click(spark, awkward_dir, tmp_
 
 def test_deliveries_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     clicks = load_table(spark, awkward_dir, "click_log")
-    clicked = F.col("click_ts")
-    period = F.when(clicked < utc("2024-07-01"), 1).when(clicked < utc("2025-01-01"), 2).otherwise(3)
+    time = F.col("click_ts")
+    period = F.when(time < utc("2024-07-01"), 1).when(time < utc("2025-01-01"), 2).otherwise(3)
     applied = [
         UserFeatureStore(spark, str(tmp_path)).apply(clicks.filter(period == number), str(number))
         for number in (3, 1, 3, 2)

@@ -10,7 +10,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from featurelab.operators.labelled import parse_lines
+from featurelab.operators.labelled import number_lines, parse_lines
 from featurelab.operators.messages import decode_events, encode_events
 from featurelab.operators.requests import validate_records
 from featurelab.schemas import DOUBLE, EVENT, INT, STRING, TIMESTAMP
@@ -44,7 +44,8 @@ def documents(first, second):
     rng = random.Random(1)
     intact = [f'{{"{first}": {value}, "{second}": 2}}' for value in TRICKY_VALUES]
     repeated = [f'{{"{first}": 1, "{second}": 2, "{first}": {value}}}' for value in TRICKY_VALUES]
-    return intact + repeated + [damaged(rng.choice(intact), rng, '"\\{}[],: e.') for _ in range(300)]
+    broken = [damaged(rng.choice(intact), rng, '"\\{}[],: e.') for _ in range(300)]
+    return intact + repeated + broken
 
 
 def strict_object(text):
@@ -127,7 +128,8 @@ def test_events_survive_encoding_and_decoding(spark, awkward, awkward_dir):
         return value.replace(microsecond=0) if hasattr(value, "microsecond") else value
 
     messages = encode_events(load_table(spark, awkward_dir, "click_events")).select("msg_value")
-    expected = [{name: on_the_wire(e[name]) for name in EVENT.names} for e in awkward["click_events"]]
+    events = awkward["click_events"]
+    expected = [{name: on_the_wire(event[name]) for name in EVENT.names} for event in events]
     assert_same_rows(decode_events(messages).select(EVENT.names), expected)
 
 
@@ -164,3 +166,11 @@ def test_csv_lines_are_read_as_a_character_by_character_reader_would(spark):
     for row in result:
         line = lines[row["line_no"] - 2]
         assert (row["status"], row["a"], row["b"], row["c"]) == expected_line(line), line
+
+
+def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "2000")
+    for name, length in (("long.csv", 3_000), ("short.csv", 2)):
+        (tmp_path / name).write_text("\r\n".join(str(n + 1) for n in range(length)))
+    lines = records(number_lines(spark.read.text(str(tmp_path))))
+    assert len(lines) == 3_002 and all(int(row["line_text"]) == row["line_no"] for row in lines)

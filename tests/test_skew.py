@@ -87,6 +87,13 @@ def test_a_hot_key_without_a_match_is_spread_too(spark, skewed):
     assert_same_and_spread(attached, join_null_safe(skewed, table, ["key"]))
 
 
+def test_a_large_lookup_is_narrowed_to_a_small_batch(spark, skewed):
+    lookup = Lookup(skewed.groupBy("key").count(), ["key"], is_small=False)
+    batch = frame(spark, "key bigint", [(0,), (0,), (None,), (-1,)])
+    assert lookup.narrowed_to(batch).table.count() == 2
+    assert_same_rows(attach(batch, lookup.narrowed_to(batch)), attach(batch, lookup))
+
+
 def test_long_text_counts_towards_the_broadcast_limit(spark, set_conf):
     set_conf(BROADCAST_LIMIT_SETTING, "1000")
     assert fits_broadcast(frame(spark, "text string", [("x",), (None,)]))
@@ -96,9 +103,9 @@ def test_long_text_counts_towards_the_broadcast_limit(spark, set_conf):
 
 def test_running_totals_equal_an_ordered_window(skewed):
     order = F.col("id").cast("string")
-    group = Window.partitionBy("key")
+    group, total = Window.partitionBy("key"), F.sum("amount")
     expected = skewed.withColumns(
-        {"sum": F.sum("amount").over(group.orderBy(order)), "sum_total": F.sum("amount").over(group)}
+        {"sum": total.over(group.orderBy(order)), "sum_total": total.over(group)}
     )
     totals = running_totals(skewed, order, Sums(["key"], {"sum": F.col("amount")}))
     assert_same_and_spread(totals, expected)

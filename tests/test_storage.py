@@ -6,10 +6,11 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from featurelab.operators.upserts import KeyedTable
 from featurelab.schemas import BIGINT, CLICK, MESSAGE, STRING, schema_of
 from featurelab.sources import files
+from featurelab.sources.appends import AppendTable
 from featurelab.sources.snapshots import read_snapshot, write_snapshot
-from featurelab.sources.stored import AppendTable, KeyedTable
 from featurelab.sources.tables import read_csv, read_parquet, write_parquet
 from featurelab.sources.topics import (
     FolderTopic,

@@ -171,8 +171,8 @@ def test_an_empty_feed_publishes_nothing(spark, empty_dir):
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
     def sessions_after(*minutes):
         valid = {"user_id": 1, "click_duration": 1.0, "page_views": 1, "purchase_amt": 1.0}
-        times = [utc("2025-02-01") + timedelta(minutes=minute) for minute in minutes]
-        source = add_file(tmp_path / "in", "click_events", [{**valid, "producer_ts": t} for t in times])
+        sent = [{**valid, "producer_ts": utc("2025-02-01") + timedelta(minutes=m)} for m in minutes]
+        source = add_file(tmp_path / "source", "click_events", sent)
         stream = stream_parquet(spark, source, TABLES["click_events"])
         run = StreamRun(f"{tmp_path}/output", f"{tmp_path}/progress")
         return [row[3] for row in tuples(activity.track_sessions(stream, run))]

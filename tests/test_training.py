@@ -122,7 +122,7 @@ def test_fits_cope_with_missing_classes_and_constant_features(spark, labels):
     [apart] = fit_logistic(rows, ["x", "zero"])
     assert joint.model.classes == sorted(set(labels))
     assert [fit.n_positive for fit in apart.outcomes.values()] == [*map(labels.count, range(3))]
-    assert np.isfinite([*joint.model.coefficients.values(), *apart.model.coefficients.values()]).all()
+    assert all(np.isfinite(list(fit.model.coefficients.values())).all() for fit in (joint, apart))
 
 
 def test_the_iteration_limit_holds_and_bad_features_are_refused(spark):
@@ -209,7 +209,8 @@ def test_recorded_runs_can_be_gated_and_score_raw_rows(spark, awkward_dir, flowe
 def test_forest_beats_the_nearest_mean(spark, awkward, awkward_dir):
     ids, x, y = brute_force.usable(awkward["flower_samples"], distinct=False)
     names = ("sample_id", "prediction", "confidence", "proba_0", "proba_1", "proba_2")
-    seen, prediction, confidence, *scores = columns(train_forest(spark, awkward_dir), names[0], *names)
+    result = train_forest(spark, awkward_dir)
+    seen, prediction, confidence, *scores = columns(result, "sample_id", *names)
     assert list(seen) == list(ids) and np.sum(scores, axis=0) == pytest.approx(1)
     assert (prediction == np.argmax(scores, axis=0)).all()
     assert (confidence == np.max(scores, axis=0)).all()
@@ -293,7 +294,8 @@ def test_a_model_trained_on_noise_is_not_registered(spark, sample_dir, tmp_path)
 
 
 def test_a_failing_step_is_retried_logged_and_resumed(spark, medium_dir, tmp_path, monkeypatch):
-    samples, project = load_table(spark, medium_dir, "flower_samples"), Project(spark, str(tmp_path))
+    samples = load_table(spark, medium_dir, "flower_samples")
+    project = Project(spark, str(tmp_path))
     register_run = workflow.register_run
 
     def register_then_fail(*arguments):
