@@ -16,7 +16,7 @@ from featurelab.functions.numeric import is_finite, round_half_even
 from featurelab.functions.scores import best_class
 from featurelab.operators.ordered import Sums, running_totals
 from featurelab.operators.skew import balance_sample
-from featurelab.operators.slices import PIECE, SLICE, Slicer, fit_slicers, is_on_cut, with_pieces
+from featurelab.operators.slices import SLICE, Slicer, deal_slices, fit_slicers, is_on_cut
 from featurelab.operators.splitting import SPLIT, TEST, TRAIN
 from featurelab.schemas import CLASSES, LABEL
 from featurelab.sources.workspace import stage
@@ -192,9 +192,8 @@ def _count_wins(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _count_wins_by_slice(rows: DataFrame, slicer: Slicer) -> DataFrame:
     """The same as `_count_wins`, counted within and then between slices of the large runs."""
-    placed = with_pieces(slicer.assign(rows), slicer.keys)
-    pieces = _count_wins(placed, [PIECE, SLICE, *slicer.keys])
-    slices = _add_up(pieces, [*slicer.keys, SLICE])
+    parts = _count_wins(*deal_slices(slicer.assign(rows), slicer.keys, split_ties=True))
+    slices = _add_up(parts, [*slicer.keys, SLICE])
     wins = F.when(is_on_cut(), _tied_wins()).otherwise(F.col("wins"))
     return _merge_in_order(slices.withColumn("wins", wins), slicer.keys)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from featurelab.functions.columns import named
 from featurelab.operators.joins import join_null_safe
 from featurelab.operators.skew import balance_sample
-from featurelab.operators.slices import PIECE, SLICE, Slicer, fit_slicers, with_pieces
+from featurelab.operators.slices import SLICE, Slicer, deal_slices, fit_slicers
 
 
 class Sums(NamedTuple):
@@ -31,7 +31,10 @@ def running_totals(rows: DataFrame, order: Column, sums: Sums) -> DataFrame:
     task, so aggregate them first.
     """
     [slicer] = fit_slicers(balance_sample(rows), order, sums.keys)
-    so_far = Window.partitionBy(*sums.keys, *([SLICE] if slicer else [])).orderBy(order)
+    placed, group = rows, sums.keys
+    if slicer:
+        placed, group = deal_slices(_with_carry(rows, rows, slicer, sums), group, split_ties=False)
+    so_far = Window.partitionBy(*group).orderBy(order)
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = {}
     for name, term in sums.terms.items():
@@ -40,7 +43,7 @@ def running_totals(rows: DataFrame, order: Column, sums: Sums) -> DataFrame:
             running += F.zeroifnull(f"_earlier_{name}")
             total = F.coalesce(f"_whole_{name}", total)
         totals |= {name: running, f"{name}_total": total}
-    return _with_carry(rows, rows, slicer, sums).select(*rows.columns, *named(totals))
+    return placed.select(*rows.columns, *named(totals))
 
 
 def totals_before(rows: DataFrame, time: str, *histories: Sums) -> DataFrame:
@@ -53,9 +56,10 @@ def totals_before(rows: DataFrame, time: str, *histories: Sums) -> DataFrame:
     slicers = fit_slicers(balance_sample(rows), F.col("_instant"), *[h.keys for h in histories])
     result = rows
     for history, slicer in zip(histories, slicers):
-        placed, group = _with_carry(result, rows, slicer, history), history.keys
+        placed, group = result, history.keys
         if slicer:
-            placed, group = with_pieces(placed, group), [PIECE, SLICE, *group]
+            carried = _with_carry(result, rows, slicer, history)
+            placed, group = deal_slices(carried, group, split_ties=True)
         in_time = Window.partitionBy(*group).orderBy("_instant")
         earlier = in_time.rangeBetween(Window.unboundedPreceding, -1)
         totals = {}
@@ -67,13 +71,11 @@ def totals_before(rows: DataFrame, time: str, *histories: Sums) -> DataFrame:
     return result.drop("_instant")
 
 
-def _with_carry(rows: DataFrame, source: DataFrame, slicer: Slicer | None, sums: Sums) -> DataFrame:
+def _with_carry(rows: DataFrame, source: DataFrame, slicer: Slicer, sums: Sums) -> DataFrame:
     """Add each row's slice, and the terms' sums over the `_earlier` slices and the `_whole` group.
 
     They are taken from `source`, which holds the same rows and is cheaper to scan.
     """
-    if slicer is None:
-        return rows
     slices = Window.partitionBy(*sums.keys).orderBy(SLICE)
     frames = {
         "earlier": slices.rowsBetween(Window.unboundedPreceding, -1),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # A group below this many rows is never split, since any task handles it in a moment.
 MIN_PIECE_SETTING = "spark.featurelab.minPieceRows"
-DEFAULT_MIN_PIECE_ROWS = 100_000
+DEFAULT_MIN_PIECE_ROWS = 50_000
 
 SAMPLED_ROWS_PER_PIECE = 32
 MIN_PIECES = 64

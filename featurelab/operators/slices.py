@@ -11,7 +11,6 @@ from featurelab.functions.columns import evaluate_once
 from featurelab.operators.skew import SAMPLED_ROWS_PER_PIECE, sampled_groups
 
 SLICE = "_slice"
-PIECE = "_piece"
 
 
 @dataclass(frozen=True)
@@ -71,12 +70,21 @@ def is_on_cut() -> Column:
     return F.col(SLICE) % 2 == 1
 
 
-def with_pieces(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `PIECE`, to partition windows by: one per slice, but many for a slice of tied rows.
+def deal_slices(
+    sliced: DataFrame, keys: Sequence[str], split_ties: bool
+) -> tuple[DataFrame, list[str]]:
+    """Deal a group's slices to the tasks in turn; return the rows and their windows' partition.
 
-    No cut can divide tied rows, and there may be any number of them. They need no sorting
-    either, so they stay as divided as they arrive.
+    Hashing the slices instead would leave some tasks with several times their share. No cut can
+    divide tied rows, and there may be any number of them: with `split_ties`, they stay as divided
+    as they arrive, so that a window sees only a part of them.
     """
-    return sliced.withColumn(
-        PIECE, F.xxhash64(*keys, SLICE, F.when(is_on_cut(), F.spark_partition_id()))
-    )
+    n_tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.when(is_on_cut() & F.lit(split_ties), F.spark_partition_id()).otherwise(0)
+    turn = F.hash(*keys).cast("bigint") + F.zeroifnull(F.shiftright(SLICE, 1)) + part
+    # The hash comes first because the sort can then tell two windows apart by one number.
+    places = {
+        "_window": F.xxhash64(*keys, SLICE, part),
+        "_task": F.pmod(turn, F.lit(n_tasks)).cast("int"),
+    }
+    return sliced.withColumns(places).repartitionById(n_tasks, "_task"), [*places, SLICE, *keys]

@@ -121,7 +121,10 @@ def _table_wide_figures(clicks: DataFrame) -> tuple[Lookup, dict[str, Range], in
     counts = _category_lookup(pairs)
     dictionary = fit_codes(pairs, CLICK_CATEGORIES, counts.is_small)
     codes = code_lookups(dictionary, pairs, CLICK_CATEGORIES, counts.is_small)
-    return replace(counts, table=attach(counts.table, *codes)), ranges, overall.n_rows or 0
+    table = attach(counts.table, *codes, key_source=pairs)
+    if not counts.is_small:
+        table = checkpoint(table)
+    return replace(counts, table=table), ranges, overall.n_rows or 0
 
 
 class FeatureTable(NamedTuple):
