@@ -175,6 +175,13 @@ def _report(document: object) -> None:
     print(json.dumps(document, indent=2))
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
 def _first_line(function: Callable) -> str:
     return function.__doc__.partition("\n")[0]
 
@@ -183,6 +190,9 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands; each sets `handler`."""
     parser = argparse.ArgumentParser(prog="featurelab")
     parser.add_argument("--master", help="the Spark master, such as local[4]")
+    parser.add_argument(
+        "--set", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, handler: Handler, *locations: str) -> argparse.ArgumentParser:
@@ -261,7 +271,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("featurelab").setLevel(logging.INFO)
-    session = spark or build_session(args.master)
+    session = spark or build_session(args.master, dict(args.set))
     try:
         return args.handler(session, args) or 0
     except (OSError, LookupError, ValueError) as error:

@@ -23,7 +23,7 @@ def is_positive(value: Column) -> Column:
 
 def finite_or_null(value: Column) -> Column:
     """The value, with NaN and the infinities replaced by null."""
-    return F.when(is_finite(value), value)
+    return F.when(F.abs(value) < math.inf, value)
 
 
 def parse_decimal(text: Column) -> Column:
@@ -31,7 +31,7 @@ def parse_decimal(text: Column) -> Column:
 
     Stricter than a cast, which also takes spaces, `NaN`, `Infinity`, `1d` and `0x1p3`.
     """
-    return finite_or_null(F.when(text.rlike(_DECIMAL), text.try_cast("double")))
+    return F.when(text.rlike(_DECIMAL), finite_or_null(text.try_cast("double")))
 
 
 def round_half_even(value: Column, places: int) -> Column:

@@ -65,3 +65,8 @@ def as_string(field: Column) -> Column:
     """A JSON string's text; null for anything else."""
     unmarked = F.replace(F.substr(field, F.lit(2)), F.lit(f'"{_MARK}'), F.lit('"'))
     return F.when(field.startswith(_MARK), unmarked)
+
+
+def as_numeral(field: Column) -> Column:
+    """Text that spells a number if the field is a number or a string that spells one."""
+    return F.substr(field, field.startswith(_MARK).cast("int") + 1)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from featurelab.functions.columns import all_of
 from featurelab.functions.draws import DEFAULT_SEED
 from featurelab.schemas import CLASSES, LABEL
+from featurelab.session import task_count
 from featurelab.sources import files
 
 
@@ -67,7 +68,7 @@ class ForestModel:
 
 def spread_evenly(rows: DataFrame) -> DataFrame:
     """Deal rows out to all tasks. A forest costs far more per row than file splits allow for."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(task_count(rows.sparkSession))
 
 
 def fit_forest(

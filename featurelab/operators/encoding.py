@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegralType
 from featurelab.operators.joins import Lookup, attach, fits_broadcast, join_null_safe
 from featurelab.operators.ordered import Sums, running_totals
 from featurelab.schemas import BIGINT, STRING, schema_of
-from featurelab.sources.workspace import checkpoint
+from featurelab.sources.workspace import stage
 
 DICTIONARY = schema_of(column_name=STRING, value_text=STRING, code=BIGINT, n_rows=BIGINT)
 DICTIONARY_KEY = ("column_name", "value_text")
@@ -89,11 +89,11 @@ def code_lookups(
 
 def ordinal_encode(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add `<column>_idx`, the codes fitted on these same stored rows."""
-    dictionary = checkpoint(fit_codes(rows, columns))
+    dictionary = stage(fit_codes(rows, columns))
     return attach(rows, *code_lookups(dictionary, rows, columns, fits_broadcast(dictionary)))
 
 
 def _number_values(values: DataFrame) -> DataFrame:
     order = F.struct(*_VALUE_ORDER)
-    ranked = running_totals(checkpoint(values), order, Sums(["column_name"], {"rank": F.lit(1)}))
+    ranked = running_totals(stage(values), order, Sums(["column_name"], {"rank": F.lit(1)}))
     return ranked.withColumn("code", F.col("rank") - 1).select(*DICTIONARY.names)

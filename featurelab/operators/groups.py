@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from featurelab.functions.columns import named
 from featurelab.operators.joins import Lookup, attach
 from featurelab.operators.skew import HotKeys, find_hot_keys
-from featurelab.sources.workspace import checkpoint
+from featurelab.sources.workspace import stage
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -54,6 +54,6 @@ def group_features(
     if not hot:
         return after(ordinary)
 
-    crowded = checkpoint(before(rows.filter(hot.is_hot())))
-    totals = [Lookup.measured(checkpoint(g.table(crowded)), g.keys) for g in groupings]
+    crowded = stage(before(rows.filter(hot.is_hot())))
+    totals = [Lookup.measured(stage(g.table(crowded)), g.keys) for g in groupings]
     return after(ordinary).unionByName(after(attach(crowded, *totals)))

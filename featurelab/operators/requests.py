@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.functions.columns import all_of
-from featurelab.functions.numeric import finite_or_null, parse_decimal
-from featurelab.functions.strict_json import as_number, as_string, member
-from featurelab.operators.parsing import evaluate_once, with_json_object
+from featurelab.functions.columns import all_of, evaluate_once
+from featurelab.functions.numeric import parse_decimal
+from featurelab.functions.strict_json import as_numeral, member
+from featurelab.operators.parsing import with_json_object
 from featurelab.schemas import FLOWER_MEASURES
 
 _BLANK_OR_NO_FIELDS = r"\A(?:\s*+|[ \t\r\n]*+\{[ \t\r\n]*+\}[ \t\r\n]*+)\z"
@@ -22,7 +22,7 @@ def validate_records(requests: DataFrame, fields: Sequence[str] = FLOWER_MEASURE
     """
     body, record, numbers = F.col("body"), F.col("_record"), F.col("_numbers")
     parsed = with_json_object(requests, "_record", "body", fields)
-    values = F.struct(*[_number(member(record, name)).alias(name) for name in fields])
+    values = [parse_decimal(as_numeral(member(record, name))).alias(name) for name in fields]
     absent = F.array_except(F.lit(list(fields)), F.json_object_keys(body))
     valid = all_of(numbers[name].isNotNull() for name in fields)
     error = (
@@ -32,12 +32,8 @@ def validate_records(requests: DataFrame, fields: Sequence[str] = FLOWER_MEASURE
         .when(F.size(absent) > 0, "missing_field")
         .otherwise("bad_value")
     )
-    return evaluate_once(parsed, "_numbers", values).select(
+    return evaluate_once(parsed, "_numbers", F.struct(*values)).select(
         *[name for name in requests.columns if name != "body"],
         error.alias("error"),
         *[F.when(valid, numbers[name]).alias(name) for name in fields],
     )
-
-
-def _number(field: Column) -> Column:
-    return F.coalesce(finite_or_null(as_number(field)), parse_decimal(as_string(field)))

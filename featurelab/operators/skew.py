@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from featurelab.session import task_count
+
 # A group below this many rows is never split, since any task handles it in a moment.
 MIN_PIECE_SETTING = "spark.featurelab.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 50_000
@@ -22,8 +24,7 @@ MAX_PIECES = 65_536
 
 def piece_count(spark: SparkSession) -> int:
     """The number of pieces, which bounds the length of every list of hot groups."""
-    wanted = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(wanted, MIN_PIECES), MAX_PIECES)
+    return min(max(2 * task_count(spark), MIN_PIECES), MAX_PIECES)
 
 
 def balance_sample(rows: DataFrame, n_rows: int | None = None) -> DataFrame | None:

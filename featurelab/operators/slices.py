@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.columns import evaluate_once
 from featurelab.operators.skew import SAMPLED_ROWS_PER_PIECE, sampled_groups
+from featurelab.session import task_count
 
 SLICE = "_slice"
 
@@ -79,7 +80,7 @@ def deal_slices(
     divide tied rows, and there may be any number of them: with `split_ties`, they stay as divided
     as they arrive, so that a window sees only a part of them.
     """
-    n_tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = task_count(sliced.sparkSession)
     part = F.when(is_on_cut() & F.lit(split_ties), F.spark_partition_id()).otherwise(0)
     turn = F.hash(*keys).cast("bigint") + F.zeroifnull(F.shiftright(SLICE, 1)) + part
     # The hash comes first because the sort can then tell two windows apart by one number.

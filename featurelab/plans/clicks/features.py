@@ -23,9 +23,10 @@ from featurelab.operators.skew import find_hot_keys
 from featurelab.operators.summaries import Summary, count_of, max_of, min_of
 from featurelab.plans.clicks.cleaning import clean_columns, cleaned_click_log
 from featurelab.schemas import CLICK, CLICK_CATEGORIES, CLICK_KEY, CLICK_MEASURES
+from featurelab.session import SHUFFLE_PARTITIONS_SETTING
 from featurelab.sources import files
 from featurelab.sources.tables import read_parquet, table_path, write_parquet
-from featurelab.sources.workspace import checkpoint, new_folder, stage
+from featurelab.sources.workspace import new_folder, stage
 
 logger = logging.getLogger(__name__)
 
@@ -115,7 +116,7 @@ def _table_wide_figures(clicks: DataFrame) -> tuple[Lookup, dict[str, Range], in
         **{f"min_{name}": min_of(name) for name in CLICK_MEASURES},
         **{f"max_{name}": max_of(name) for name in CLICK_MEASURES},
     }
-    pairs = checkpoint(Summary(CLICK_CATEGORIES, measures).of(clicks))
+    pairs = stage(Summary(CLICK_CATEGORIES, measures).of(clicks))
     overall = Summary([], measures).merge(pairs).first()
     ranges = {name: (overall[f"min_{name}"], overall[f"max_{name}"]) for name in CLICK_MEASURES}
     counts = _category_lookup(pairs)
@@ -123,7 +124,7 @@ def _table_wide_figures(clicks: DataFrame) -> tuple[Lookup, dict[str, Range], in
     codes = code_lookups(dictionary, pairs, CLICK_CATEGORIES, counts.is_small)
     table = attach(counts.table, *codes, key_source=pairs)
     if not counts.is_small:
-        table = checkpoint(table)
+        table = stage(table)
     return replace(counts, table=table), ranges, overall.n_rows or 0
 
 
@@ -145,7 +146,7 @@ def build_features(raw: DataFrame) -> FeatureTable:
     n_raw = raw.count()
     hot_users, hot_products = find_hot_keys(raw, ["user_id"], ["product_id"], n_rows=n_raw)
     cleaning = partial(clean_columns, columns=FEATURE_INPUTS)
-    clicks = checkpoint(group_features(raw, by_product(), hot=hot_products, before=cleaning))
+    clicks = stage(group_features(raw, by_product(), hot=hot_products, before=cleaning))
     categories, ranges, n_clean = _table_wide_figures(clicks)
 
     def finish(rows: DataFrame) -> DataFrame:
@@ -204,7 +205,7 @@ def run_feature_job(
         runtime_seconds=round(runtime, 2),
         rows_per_second=round(output_rows / runtime, 2),
         n_partitions=n_partitions,
-        shuffle_partitions=int(spark.conf.get("spark.sql.shuffle.partitions")),
+        shuffle_partitions=int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)),
         parallelism=spark.sparkContext.defaultParallelism,
         finished_at=datetime.now(UTC).isoformat(timespec="seconds"),
     )
@@ -251,7 +252,7 @@ def category_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lookup table of click counts per device and category, and per category."""
     clicks = cleaned_click_log(spark, data_dir, ["click_ts", *CLICK_CATEGORIES])
     by_pair = Grouping(CLICK_CATEGORIES, {"device_cat_click_count": F.count("click_ts")})
-    return _category_lookup(checkpoint(by_pair.table(clicks))).table
+    return _category_lookup(stage(by_pair.table(clicks))).table
 
 
 def build_point_in_time_features(clicks: DataFrame) -> DataFrame:

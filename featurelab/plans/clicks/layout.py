@@ -11,7 +11,7 @@ from featurelab.operators.partitioning import (
 )
 from featurelab.operators.splitting import SPLIT, split_by_key
 from featurelab.sources.tables import load_table, write_parquet
-from featurelab.sources.workspace import checkpoint, new_folder
+from featurelab.sources.workspace import new_folder, stage
 
 
 def write_by_user(
@@ -42,7 +42,7 @@ def partition_clicks_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebalance_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite raw clicks into evenly filled partitions, and report the size of each."""
     stored = write_evenly(load_table(spark, data_dir, "click_log"), new_folder(spark, "rebalanced"))
-    sizes = checkpoint(
+    sizes = stage(
         stored.groupBy(PARTITION).agg(
             F.count("*").alias("n_rows"), F.sum("page_views").alias("views")
         )

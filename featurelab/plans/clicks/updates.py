@@ -25,7 +25,7 @@ from featurelab.schemas import (
     schema_of,
 )
 from featurelab.sources.tables import load_table
-from featurelab.sources.workspace import checkpoint, new_folder
+from featurelab.sources.workspace import new_folder, stage
 
 # A backfill loads the click log in the periods that these instants separate.
 BACKFILL_BOUNDARIES = (datetime(2024, 7, 1, tzinfo=UTC), datetime(2025, 1, 1, tzinfo=UTC))
@@ -53,7 +53,7 @@ class ClickStore:
             *map(F.asc_nulls_last, (*CLICK_MEASURES, *CLICK_CATEGORIES)),
         ]
         candidates = with_click_columns(keep_valid_measures(events))
-        winners = checkpoint(dedupe_by_key(candidates, CLICK_KEY, latest_first).select(CLICK.names))
+        winners = stage(dedupe_by_key(candidates, CLICK_KEY, latest_first).select(CLICK.names))
         updated = F.lit("updated").alias("merge_action")
         replaced = self._table.rows_for(winners).select(*CLICK_KEY, updated)
         changes = join_null_safe(winners, replaced, CLICK_KEY).fillna({"merge_action": "inserted"})

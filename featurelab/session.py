@@ -8,6 +8,8 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -17,7 +19,6 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # A job compiles a few hundred classes, and a stream or a fit needs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each expression costs several JVM calls per operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,3 +32,19 @@ def build_session(
     if master:
         conf.setMaster(master)
     return SparkSession.builder.appName("featurelab").config(conf=conf).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to give a shuffle that Spark cannot resize as it runs, such as a stream's.
+
+    That is the session's setting. Where there is none, it follows the number of cores.
+    """
+    if chosen := spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None):
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)))

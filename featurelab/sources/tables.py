@@ -14,6 +14,11 @@ from featurelab.sources import files
 # Without a limit, a backlog of any size would become a single micro-batch.
 DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(16 * 2**30)}
 
+# Parsing a row of these tables costs many times more than reading or shuffling it.
+_TEXT_TABLES = ("click_messages", "flower_csv_lines", "scoring_requests")
+_BYTES_WORTH_A_TASK = 128 * 2**10
+_BYTES_THAT_FILL_A_CORE = 16 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table `name`, as one file or as a folder of files."""
@@ -27,7 +32,9 @@ def scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables of `schemas.TABLES` from a data folder."""
-    return scan(spark, table_path(data_dir, name), schemas.TABLES[name])
+    path = table_path(data_dir, name)
+    rows = scan(spark, path, schemas.TABLES[name])
+    return _spread_if_small(rows, path) if name in _TEXT_TABLES else rows
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -83,7 +90,18 @@ def stream_parquet(
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables of `schemas.TABLES` from a data folder, as a stream."""
-    return stream_parquet(spark, table_path(data_dir, name), schemas.TABLES[name])
+    path = table_path(data_dir, name)
+    rows = stream_parquet(spark, path, schemas.TABLES[name])
+    return _spread_if_small(rows, path) if name in _TEXT_TABLES else rows
+
+
+def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out a table whose few row groups would leave cores idle. A large one is not shuffled."""
+    spark = rows.sparkSession
+    size, cores = files.total_bytes(spark, path), spark.sparkContext.defaultParallelism
+    n_tasks = min(size // _BYTES_WORTH_A_TASK, cores)
+    is_small = size < cores * _BYTES_THAT_FILL_A_CORE
+    return rows.repartition(n_tasks) if is_small and n_tasks > 1 else rows
 
 
 def small_table(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.schemas import MESSAGE
+from featurelab.session import task_count
 from featurelab.sources import files
 from featurelab.sources.appends import AppendTable, checked_label
 from featurelab.sources.tables import DEFAULT_BATCH_LIMIT, scan, stream_parquet
@@ -96,6 +97,8 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "maxOffsetsPerTrigger": str(self.max_records_per_batch),
+            # A busy key overfills its partition; this lets several tasks share one.
+            "minPartitions": str(task_count(self.spark)),
         }
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 

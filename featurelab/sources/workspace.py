@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featurelab.session import is_local
 from featurelab.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="featurelab-"))
     return context.getCheckpointDir()
@@ -31,20 +32,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute a large table once and keep it as Parquet until the application ends.
+    """Compute a table once and keep it as Parquet until the application ends.
 
-    Later passes read only the columns they need, and counting reads only the footers.
+    Unlike with a checkpoint, later passes read only the columns they need, counting reads only
+    the footers, and nothing is left behind.
     """
     spark = rows.sparkSession
     folder = files.make_temporary_folder(spark, shared_folder(spark))
     rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute a table once as a reliable checkpoint: cheaper than `stage` for narrow tables."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()

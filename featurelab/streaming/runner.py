@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from featurelab.operators.summaries import Summary
 from featurelab.operators.upserts import KeyedTable
+from featurelab.session import SHUFFLE_PARTITIONS_SETTING, task_count
 from featurelab.sources import files
 from featurelab.sources.appends import AppendTable
 from featurelab.sources.tables import small_table
@@ -119,9 +120,10 @@ def _schema_after(shape: Shape, stream: DataFrame) -> StructType:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in state settings that the session leaves open. A query copies them as it starts."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = {**_STATE_DEFAULTS, SHUFFLE_PARTITIONS_SETTING: str(task_count(spark))}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from featurelab.operators.upserts import KeyedTable
 from featurelab.schemas import BIGINT, CLICK, MESSAGE, STRING, schema_of
+from featurelab.session import task_count
 from featurelab.sources import files
 from featurelab.sources.appends import AppendTable
 from featurelab.sources.snapshots import read_snapshot, write_snapshot
@@ -77,6 +78,15 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         shared_folder(cluster)
 
 
+@pytest.mark.parametrize(
+    ("master", "chosen", "expected"), [("local[4]", None, 4), ("yarn", None, 200), ("yarn", "3", 3)]
+)
+def test_task_count_follows_the_setting_or_else_the_cores(master, chosen, expected):
+    session = Mock(**{"sparkContext.master": master, "sparkContext.defaultParallelism": 4})
+    session.conf.get = lambda key, default="200": chosen or default
+    assert task_count(session) == expected
+
+
 def test_appends_count_once_per_label_and_only_when_complete(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), PAIR)
     assert tuples(table.read()) == []
