@@ -23,6 +23,7 @@ from featurelab.operators.partitioning import DEFAULT_PARTITIONS
 from featurelab.plans.clicks.cleaning import run_cleaning_job
 from featurelab.plans.clicks.features import run_feature_job
 from featurelab.plans.clicks.generation import run_generation_job
+from featurelab.plans.clicks.layout import write_by_user, write_evenly, write_train_and_test
 from featurelab.plans.clicks.profiles import inspect_click_folder
 from featurelab.plans.labelled.deliveries import run_delivery_check
 from featurelab.plans.labelled.preparation import run_preparation_job
@@ -35,6 +36,7 @@ from featurelab.session import build_session
 from featurelab.sources import files
 from featurelab.sources.tables import read_parquet, stream_parquet, write_parquet
 from featurelab.sources.topics import DEFAULT_TOPIC, open_topic
+from featurelab.streaming import activity, delivery, training
 from featurelab.streaming.messages import land_clean_clicks, land_events, publish_events
 from featurelab.streaming.runner import StreamRun
 from featurelab.streaming.serving import score_stream
@@ -55,6 +57,20 @@ _LOCATIONS = {
     "progress": "the folder in which the stream keeps its position and state",
     "data": "a folder with the tables, each as <name>.parquet",
 }
+_LAYOUTS = {"by-user": write_by_user, "even": write_evenly, "train-test": write_train_and_test}
+# Each streaming job, and the table whose schema its source has.
+_TRACKERS = {
+    "distinct-events": (activity.land_distinct_events, "click_events"),
+    "users": (activity.track_users, "click_events"),
+    "categories": (activity.track_categories, "click_events"),
+    "devices": (activity.track_devices, "click_events"),
+    "sessions": (activity.track_sessions, "click_events"),
+    "late-events": (delivery.route_late_events, "click_events"),
+    "delays": (delivery.watch_delays, "click_events"),
+    "bursts": (delivery.watch_bursts, "click_messages"),
+    "confusion": (training.track_confusion, "run_scores"),
+    "spreads": (training.track_spreads, "flower_samples"),
+}
 
 
 def _generate(spark: SparkSession, args: Namespace) -> None:
@@ -72,6 +88,13 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
     _report({"output_rows": run_cleaning_job(spark, args.input, args.output).count()})
 
 
+def _rewrite(spark: SparkSession, args: Namespace) -> None:
+    """Store raw clicks by user, in even partitions, or as a train and a test side."""
+    files.require_apart(spark, args.input, args.output)
+    stored = _LAYOUTS[args.layout](read_parquet(spark, args.input, schemas.CLICK), args.output)
+    _report({"output_rows": stored.count()})
+
+
 def _features(spark: SparkSession, args: Namespace) -> None:
     """Clean raw clicks and write the 18-column feature table."""
     _, report = run_feature_job(spark, args.input, args.output, args.metrics, args.partitions)
@@ -162,6 +185,13 @@ def _consume(spark: SparkSession, args: Namespace) -> None:
     land(messages, StreamRun(args.output, args.progress, args.interval))
 
 
+def _track(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live feature table or monitor current, and show where it stands."""
+    job, table = _TRACKERS[args.subject]
+    source = stream_parquet(spark, args.source, schemas.TABLES[table])
+    job(source, StreamRun(args.output, args.progress, args.interval)).show()
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a query on a data folder, and show or write its result."""
     if args.output:
@@ -213,6 +243,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("preview", _preview, "input")
     command("clean", _clean, "input", "output")
+    command("rewrite", _rewrite, "input", "output").add_argument("layout", choices=_LAYOUTS)
     sub = command("features", _features, "input", "output", "metrics")
     sub.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS)
 
@@ -257,6 +288,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("consume", _consume, "broker", "output", "progress")
     sub.add_argument("--topic", default=DEFAULT_TOPIC)
     sub.add_argument("--as-clicks", action="store_true", help="write input for the feature job")
+    sub = command("track", _track, "source", "output", "progress")
+    sub.add_argument("subject", choices=_TRACKERS)
 
     sub = command("query", _query, "data")
     sub.add_argument("name", choices=QUERIES, metavar="name")

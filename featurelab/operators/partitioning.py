@@ -8,6 +8,8 @@ a user with a third of all rows lies in one partition, yet is written by many ta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featurelab.sources.tables import check_partition_count
+
 PARTITION = "partition_no"
 DEFAULT_PARTITIONS = 8
 
@@ -25,6 +27,5 @@ def rebalance(rows: DataFrame, n_partitions: int) -> DataFrame:
 
 
 def _numbered(rows: DataFrame, number: Column, n_partitions: int) -> DataFrame:
-    if n_partitions < 1:
-        raise ValueError(f"at least one partition is needed, got {n_partitions}")
+    check_partition_count(n_partitions)
     return rows.withColumn(PARTITION, F.pmod(number, F.lit(n_partitions)).cast("int"))

@@ -22,8 +22,9 @@ class KeyedTable:
     """A table with one row per key, where null keys match each other.
 
     An upsert writes only the changed rows, as `<number>-changes-<label>`, and `read` lays them
-    over the last `<number>-full-<label>`. After `max_pending` upserts a new full copy is written,
-    which bounds the cost of reading. Superseded folders are left for the owner to archive.
+    over the last `<number>-full-<label>`. To bound the cost of reading, `max_pending` changes are
+    combined into one, and into a new full copy once they reach half its size. Superseded folders
+    are left for the owner to archive. There is one writer at a time.
     """
 
     spark: SparkSession
@@ -70,7 +71,7 @@ class KeyedTable:
             return False
         live = self._live_folders()
         if len(live) > self.max_pending:
-            self._add("full", self.read().sortWithinPartitions(self.keys[0]), f"before-{label}")
+            self._combine(live, f"before-{label}")
         self._add("changes" if live else "full", rows, label)
         return True
 
@@ -88,6 +89,14 @@ class KeyedTable:
         finally:
             rows.unpersist()
 
+    def _combine(self, live: Sequence[str], label: str) -> None:
+        full_bytes, *change_bytes = (files.total_bytes(self.spark, folder) for folder in live)
+        if 2 * sum(change_bytes) >= full_bytes:
+            kind, rows = "full", self.read()
+        else:
+            kind, rows = "combined", self._latest(self._versions(live[1:]), len(change_bytes))
+        self._add(kind, rows.sortWithinPartitions(self.keys[0]), label)
+
     def _versions(self, folders: Sequence[str]) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(*folders)
         return rows.withColumn("_file", F.col("_metadata.file_path"))
@@ -105,8 +114,11 @@ class KeyedTable:
         """The last full copy and the changes after it."""
         live: list[str] = []
         for name in self._folders():
-            if name.split("-")[1] == "full":
+            kind = name.split("-")[1]
+            if kind == "full":
                 live.clear()
+            elif kind == "combined":
+                del live[1:]
             live.append(f"{self.path}/{name}")
         return live
 

@@ -25,7 +25,7 @@ from featurelab.plans.clicks.cleaning import clean_columns, cleaned_click_log
 from featurelab.schemas import CLICK, CLICK_CATEGORIES, CLICK_KEY, CLICK_MEASURES
 from featurelab.session import SHUFFLE_PARTITIONS_SETTING
 from featurelab.sources import files
-from featurelab.sources.tables import read_parquet, table_path, write_parquet
+from featurelab.sources.tables import check_partition_count, read_parquet, table_path, write_parquet
 from featurelab.sources.workspace import new_folder, stage
 
 logger = logging.getLogger(__name__)
@@ -186,6 +186,7 @@ def run_feature_job(
     The output folder is replaced, and holds each user's rows in one of `n_partitions` partitions.
     """
     started = time.monotonic()
+    check_partition_count(n_partitions)
     files.require_apart(spark, input_path, output_path)
     features, raw_rows, kept_rows = build_features(read_parquet(spark, input_path, CLICK))
     removed_rows = raw_rows - kept_rows

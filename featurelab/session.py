@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # A job compiles a few hundred classes, and a stream or a fit needs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes at run time, and a class loader per session slows every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of each expression costs several JVM calls per operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -14,6 +14,7 @@ from featurelab.functions.draws import (
     uniform_int,
 )
 from featurelab.functions.times import calendar_features, epoch_to_timestamp
+from featurelab.sources.tables import check_partition_count
 
 # What generated clicks range over. Upper ends are excluded, and skew favours the first category.
 USER_IDS = (1, 100_000)
@@ -37,10 +38,9 @@ def synthetic_clicks(
 
     A positive `skew_ratio` is the first category's share; the others split the rest evenly.
     """
+    check_partition_count(n_partitions)
     if n_rows < 0:
         raise ValueError(f"the row count cannot be negative, got {n_rows}")
-    if n_partitions < 1:
-        raise ValueError(f"at least one partition is needed, got {n_partitions}")
     if not 0 <= skew_ratio <= 1:
         raise ValueError(f"the skew ratio must lie between 0 and 1, got {skew_ratio}")
 

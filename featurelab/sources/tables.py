@@ -55,6 +55,12 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return rows
 
 
+def check_partition_count(n_partitions: int) -> None:
+    """Refuse a number of output partitions that no table can have."""
+    if n_partitions < 1:
+        raise ValueError(f"at least one partition is needed, got {n_partitions}")
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a folder's content with Snappy Parquet, and return the table as stored."""
     rows.write.option("partitionOverwriteMode", "static").parquet(

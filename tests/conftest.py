@@ -10,6 +10,9 @@ from featurelab.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+# The tables are too small for the optimizing compiler or a concurrent collector to pay off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,8 +24,7 @@ def spark(tmp_path_factory):
         # So small that the hot keys of the test tables are split, as they would be on a cluster.
         MIN_PIECE_SETTING: "1000",
         "spark.driver.memory": "4g",
-        # The tables are too small for the optimizing compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -31,6 +31,7 @@ def test_generated_clicks_can_be_previewed_and_cleaned(run, tmp_path):
     assert "total_rows" in run(f"preview --input {tmp_path}/raw")
     report = run(f"clean --input {tmp_path}/raw --output {tmp_path}/clean")
     assert 390 <= report["output_rows"] <= 400
+    assert run(f"rewrite even --input {tmp_path}/clean --output {tmp_path}/even") == report
 
 
 def test_events_travel_through_the_topic_into_features(run, sample_dir, tmp_path):
@@ -38,6 +39,8 @@ def test_events_travel_through_the_topic_into_features(run, sample_dir, tmp_path
     publish = f"publish --source {sample_dir}/click_events.parquet {topic} --progress {tmp_path}/p"
     assert [run(publish)["published"] for _ in range(2)] == [600, 0]
     run(f"consume {topic} --as-clicks --output {tmp_path}/landed --progress {tmp_path}/c")
+    tracked = f"--source {tmp_path}/broker/shop --output {tmp_path}/rate --progress {tmp_path}/t"
+    assert "|       600|" in run(f"track bursts {tracked}")
     outputs = f"--output {tmp_path}/features --metrics {tmp_path}/metrics.json"
     report = run(f"features --input {tmp_path}/landed/clicks {outputs}")
     assert report["removed_rows"] == 0 and 400 < report["output_rows"] <= report["kept_rows"] < 600
@@ -75,6 +78,14 @@ def test_csv_files_become_a_served_model(spark, run, tmp_path):
     assert [answer[:3] for answer in answers] == [(0, True, 2), (1, False, None)]
 
 
+def test_both_model_families_train_from_sample_files(run, awkward_dir, tmp_path):
+    samples = f"--input {awkward_dir}/flower_samples.parquet"
+    outcome = run(f"workflow {samples} --project {tmp_path}/project --execution a --solver lbfgs")
+    assert (outcome["solver"], outcome["model_version"]) == ("lbfgs", 1)
+    run(f"train-forest {samples} --model {tmp_path}/forest --trees 2 --max-depth 2")
+    assert (tmp_path / "forest" / "metadata").exists()
+
+
 def test_any_query_can_be_written_out(spark, run, sample_dir, tmp_path):
     run(f"query column_ranges --data {sample_dir} --output {tmp_path}")
     assert spark.read.parquet(str(tmp_path)).count() == 3

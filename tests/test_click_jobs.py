@@ -166,9 +166,11 @@ def test_rebalancing_evens_out_copies_in_uneven_files(spark, tmp_path, file_size
     assert (set(total_rows), set(total_views)) == ({total}, {2 * total})
 
 
-def test_generated_clicks_follow_their_distributions(spark, medium_dir):
-    table = generate_clicks(spark, medium_dir).toArrow()
-    clicks, n = table.to_pandas(), load_table(spark, medium_dir, "click_log").count()
+@pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
+def test_generated_clicks_follow_their_distributions(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    table = generate_clicks(spark, data_dir).toArrow()
+    clicks, n = table.to_pandas(), load_table(spark, data_dir, "click_log").count()
     assert table.column_names == CLICK.names and len(clicks.dropna()) == n
 
     # Each of these is uniform between 0 and 1, at the values that the column can take.
@@ -197,9 +199,8 @@ def test_generated_rows_depend_on_the_seed_alone(spark):
     assert tuples(synthetic_clicks(spark, 500, 1, seed=43)) != rows
 
 
-def test_skew_sets_the_first_categorys_share(spark, sample_dir):
-    result = records(generate_skewed_clicks(spark, sample_dir))
-    n = load_table(spark, sample_dir, "click_log").count()
+def test_skew_sets_the_first_categorys_share(spark, awkward, awkward_dir):
+    result, n = records(generate_skewed_clicks(spark, awkward_dir)), len(awkward["click_log"])
     assert sum(row["n_rows"] for row in result) == n and len(result) == 5
     for row in result:
         p = 0.9 if row["product_category"] == "electronics" else 0.025

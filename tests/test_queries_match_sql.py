@@ -8,7 +8,7 @@ from featurelab.plans.labelled import sql as labelled_sql
 from featurelab.plans.runs import sql as runs_sql
 from featurelab.plans.scoring import sql as scoring_sql
 from featurelab.streaming import sql as streaming_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, write_tables
 
 STATEMENTS = {
     name: getattr(module, name.upper())
@@ -39,3 +39,9 @@ def test_on_empty_tables(spark, empty_dir, name):
             QUERIES[name](spark, empty_dir)
     else:
         assert_matches_sql(spark, empty_dir, name)
+
+
+@pytest.mark.parametrize("name", [n for n, sql in STATEMENTS.items() if "model_versions" in sql])
+def test_before_any_model_is_promoted(spark, awkward, tmp_path, name):
+    staged = [{**row, "stage": "Staging", "promoted_ts": None} for row in awkward["model_versions"]]
+    assert_matches_sql(spark, write_tables(tmp_path, **awkward | {"model_versions": staged}), name)

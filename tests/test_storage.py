@@ -118,6 +118,17 @@ def test_upserts_equal_a_dictionary_across_full_copies(spark, tmp_path):
     assert not table.has("interrupted")
 
 
+def test_small_changes_are_combined_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], max_pending=2)
+    table.upsert(spark.range(5_000).selectExpr("string(id) AS key", "0 AS value"), "first")
+    for number, key in enumerate(["7", "7", "8", "new"], start=1):
+        table.upsert(pairs(spark, (key, number)), f"change-{number}")
+    assert tuples(table.read().filter("value > 0")) == [("7", 2), ("8", 3), ("new", 4)]
+    wanted = pairs(spark, ("7", 0), ("9", 0), (None, 0))
+    assert tuples(table.rows_for(wanted)) == [("7", 2), ("9", 0)]
+    assert table.read().count() == 5_001 and len(list(tmp_path.glob("*-full-*"))) == 1
+
+
 def test_snapshots_are_exact_immutable_and_latest_only_when_complete(spark, tmp_path):
     root = str(tmp_path)
     values = [(None, None), (-1, 5e-324), (2**62, 0.1 + 0.2)]

@@ -2,8 +2,10 @@
 
 import json
 import math
+import time
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -179,3 +181,24 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path):
 
     assert sessions_after(0, 60, 90.01) == [1, 1, 1]
     assert sessions_after(30) == [3, 1]
+
+
+def test_with_an_interval_a_job_follows_its_source_until_stopped(spark, tmp_path):
+    source = add_file(tmp_path / "source", "click_events", [{"event_id": 1}])
+    stream = stream_parquet(spark, source, TABLES["click_events"])
+    run = StreamRun(f"{tmp_path}/output", f"{tmp_path}/progress", interval="100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(activity.land_distinct_events, stream, run)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(tmp_path / "incoming", "click_events", [{"event_id": 1}, {"event_id": 2}])
+            next((tmp_path / "incoming").iterdir()).rename(f"{source}/later.parquet")
+            # The first call may be answered by a listing from just before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(job.result().select("event_id")) == [(1,), (2,)]

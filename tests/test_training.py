@@ -35,7 +35,7 @@ from featurelab.sources.synthetic import synthetic_clicks
 from featurelab.sources.tables import load_table
 from featurelab.streaming.serving import stream_forest_answers
 from tests import brute_force
-from tests.support import assert_same_rows, frame, records, run_sql, tuples
+from tests.support import assert_same_rows, frame, records, run_sql, tuples, write_tables
 
 COEFFICIENTS = ["intercept", *[f"w_{name}" for name in FLOWER_MEASURES]]
 
@@ -45,6 +45,11 @@ def flowers(awkward):
     return brute_force.usable(awkward["flower_samples"])
 
 
+@pytest.fixture(params=["awkward_dir", "medium_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def columns(table, order, *names):
     data = table.orderBy(order).toArrow()
     return [np.array(data[name].to_pylist()) for name in names]
@@ -244,11 +249,11 @@ def test_forest_answers_exactly_the_valid_requests(spark, awkward, awkward_dir,
     assert (prediction[valid] == brute_force.nearest_mean(x, y, asked)).mean() > 0.9
 
 
-def test_both_families_do_well_on_held_out_rows(spark, medium_dir):
-    ids, raw, y = brute_force.usable(records(run_sql(medium_dir, "FROM flower_samples")))
+def test_both_families_do_well_on_held_out_rows(spark, any_dir):
+    ids, raw, y = brute_force.usable(records(run_sql(any_dir, "FROM flower_samples")))
     x, held_out = brute_force.design(raw, raw), brute_force.buckets(ids) < 20
     baseline = brute_force.nearest_mean(x[~held_out], y[~held_out], x[held_out]) == y[held_out]
-    result = compare_forest_with_logistic(spark, medium_dir)
+    result = compare_forest_with_logistic(spark, any_dir)
     seen, *guesses = columns(result, "sample_id", "sample_id", "forest_class", "logistic_class")
     assert list(seen) == list(ids[held_out])
     assert all((guess == y[held_out]).mean() >= baseline.mean() - 0.02 for guess in guesses)
@@ -267,6 +272,19 @@ def test_spend_model_ranks_later_clicks_as_well_as_product_means(spark, medium_d
     assert brute_force.auc(scored.score.to_numpy(), high) >= brute_force.auc(baseline, high) - 0.01
 
 
+def test_spend_model_finds_a_planted_pattern_among_awkward_clicks(spark, awkward, tmp_path):
+    def with_pattern(row):
+        usual = row["purchase_amt"] is not None and 0 < row["purchase_amt"] < math.inf
+        amount = 20.0 if row["product_category"] in ("food", None) else 2.0
+        return {**row, "purchase_amt": amount} if usual else row
+
+    data_dir = write_tables(tmp_path, click_log=map(with_pattern, awkward["click_log"]))
+    result = train_on_click_features(spark, data_dir).toArrow()
+    later = run_sql(data_dir, clicks_sql.TRANSFORM_LATER_CLICKS)
+    assert_same_rows(result.select(CLICK_KEY), later.select(CLICK_KEY))
+    assert brute_force.auc(result["score"].to_numpy(), result["high_spend"].to_numpy()) > 0.99
+
+
 def test_a_saved_spend_model_is_blind_to_the_scored_amount(spark, tmp_path):
     clicks = synthetic_clicks(spark, 300, 2).withColumn("product_id", F.col("product_id") % 5)
     fitted = SpendModel.fit(clicks, str(tmp_path))
@@ -276,9 +294,9 @@ def test_a_saved_spend_model_is_blind_to_the_scored_amount(spark, tmp_path):
     assert tuples(reloaded.drop("high_spend")) == tuples(fitted.score(later).drop("high_spend"))
 
 
-def test_a_passing_model_replaces_the_one_in_staging(spark, medium_dir):
-    before = dict(tuples(run_sql(medium_dir, "SELECT model_version, stage FROM model_versions")))
-    *old, new = tuples(workflow.prepare_train_register(spark, medium_dir))
+def test_a_passing_model_replaces_the_one_in_staging(spark, awkward_dir):
+    before = dict(tuples(run_sql(awkward_dir, "SELECT model_version, stage FROM model_versions")))
+    *old, new = tuples(workflow.prepare_train_register(spark, awkward_dir))
     archived = {version: stage.replace("Staging", "Archived") for version, stage in before.items()}
     assert old == [(version, stage, False, None, None, None) for version, stage in archived.items()]
     assert new[:3] == (max(before) + 1, "Staging", True) and min(new[3:]) >= 0.9
