@@ -115,7 +115,8 @@ def model_in_stage(spark: SparkSession, data_dir: str, stage: str) -> Registered
 def production_history(spark: SparkSession, data_dir: str) -> list[tuple[int, int, LinearModel]]:
     """Time in epoch microseconds, version and model of each promotion, oldest first."""
     promoted = load_table(spark, data_dir, "model_versions").dropna(subset="promoted_ts")
-    models = dict(registered_models(load_table(spark, data_dir, "model_weights")))
+    weights = load_table(spark, data_dir, "model_weights")
+    models = dict(registered_models(weights.join(promoted, "model_version", "left_semi")))
     promotions = sorted(_load(promoted.select(F.unix_micros("promoted_ts"), "model_version")))
     return [(when, version, models[version]) for when, version in promotions if version in models]
 

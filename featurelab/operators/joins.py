@@ -42,7 +42,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def _never_broadcast(table: DataFrame) -> DataFrame:
-    """Spark judges by compressed file size, which can be a small part of the measured one."""
+    """Spark goes by compressed file size, which can be a small part of the measured one."""
     return table.hint("merge")
 
 

@@ -109,13 +109,11 @@ def holdout_metrics(
 def evaluate(scored: DataFrame, by: Sequence[str], classes: Sequence[int] = CLASSES) -> DataFrame:
     """Per run: both row counts, the metrics of its test rows and the loss on its train rows."""
     on_test = holdout_metrics(scored.filter(F.col(SPLIT) == TEST), by, classes)
-    others = scored.filter(F.col(SPLIT) != TEST)
-    on_train = train_loss(others, [*by, SPLIT]).groupBy(*by).agg(
-        *[
-            F.max(F.when(F.col(SPLIT) == TRAIN, F.col(name))).alias(name)
-            for name in ("n_train", "train_loss")
-        ]
-    )
+    # Rows of any third split count for nothing, but their run is still listed.
+    by_split = train_loss(scored.filter(F.col(SPLIT) != TEST), [*by, SPLIT])
+    is_train = F.col(SPLIT) == TRAIN
+    figures = {name: F.max(F.when(is_train, F.col(name))) for name in ("n_train", "train_loss")}
+    on_train = by_split.groupBy(*by).agg(*named(figures))
     both = on_train.join(on_test, list(by), "full").fillna(0, ["n_train", "n_test"])
     return both.select(*by, "n_train", "n_test", *METRIC_NAMES)
 

@@ -92,7 +92,10 @@ def ordinal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extend_ordinal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add codes for values that only the live events have, leaving the clicks' codes alone."""
+    """Add codes for values that only the live events have, leaving the clicks' codes alone.
+
+    Refitting would renumber the values in order, and so break every model trained on the old codes.
+    """
     columns = (*CLICK_CATEGORIES, "product_id")
     book = CodeBook(spark, new_folder(spark, "code-book"), columns)
     book.extend(cleaned_click_log(spark, data_dir, columns), "click_log")
@@ -112,6 +115,10 @@ def transform_later_clicks(
 
 
 def event_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare live events with the clicks that scaling was fitted on, measure by measure."""
+    """Compare live events with the clicks that scaling was fitted on, measure by measure.
+
+    A large `mean_shift`, or many values below or above the fitted range, is the sign to refit.
+    Every valid event row counts, resends included.
+    """
     scaler = Scaler.fit(cleaned_click_log(spark, data_dir, CLICK_MEASURES), CLICK_MEASURES)
     return drift(scaler, keep_valid_measures(load_table(spark, data_dir, "click_events")))

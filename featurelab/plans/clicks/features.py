@@ -278,7 +278,11 @@ def build_point_in_time_features(clicks: DataFrame) -> DataFrame:
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group features as they stood just before each click, so training never sees ahead."""
+    """The group features as they stood just before each click, so training never sees ahead.
+
+    Clicks of one instant do not see each other. Without any history, counts and sums are 0 and
+    means are null.
+    """
     columns = [*CLICK_KEY, "page_views", "purchase_amt", "product_category"]
     timed = cleaned_click_log(spark, data_dir, columns).filter(F.col("click_ts").isNotNull())
     return build_point_in_time_features(stage(timed))

@@ -96,7 +96,10 @@ def hot_key_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct users and products per category, by month and overall."""
+    """Estimate distinct users and products per category, by month and overall.
+
+    Feature tables and partitions can be sized from these without shuffling every id.
+    """
     counted = {"approx_users": "user_id", "approx_products": "product_id"}
     clicks = load_table(spark, data_dir, "click_log")
     return distinct_estimates(clicks, "product_category", "click_month", counted).select(

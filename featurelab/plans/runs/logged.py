@@ -30,7 +30,11 @@ def gate_failures(
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every run's logged metrics against the thresholds and list each failure."""
+    """Check every run's logged metrics against the thresholds and list each failure.
+
+    A metric's value is the one logged last. One that is missing or not finite counts as 0, so a
+    run that died fails rather than slipping through.
+    """
     return _gated_runs(spark, data_dir).select("run_id", *THRESHOLDS, "passed", "failures")
 
 
@@ -46,7 +50,11 @@ def compare_logged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_run_per_data_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each data version, the best passing run as the candidate to register."""
+    """For each data version, the best passing run as the candidate to register.
+
+    Runs are ranked by accuracy, then macro F1, then AUC. Where none passes, the run's columns are
+    null.
+    """
     # The bitwise complement reverses the order of ids, so that the lowest wins a tie.
     merit = F.when(F.col("passed"), F.struct(*THRESHOLDS, F.bitwise_not("run_id")))
     best = F.max_by(F.struct("run_id", "reg_c", "solver", *THRESHOLDS), merit).alias("best")

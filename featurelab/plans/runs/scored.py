@@ -41,7 +41,11 @@ def _test_scores(scores: DataFrame) -> DataFrame:
 
 
 def evaluate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy, macro F1, exact one-against-rest AUC and training loss of every run."""
+    """Accuracy, macro F1, exact one-against-rest AUC and training loss of every run.
+
+    Repeated rows count once. Rows without a known class or without three finite scores are left
+    out.
+    """
     return evaluate(stage(_distinct_scores(load_table(spark, data_dir, "run_scores"))), RUN)
 
 
@@ -83,5 +87,8 @@ def record_verdicts(scores: DataFrame, path: str) -> DataFrame:
 
 
 def gate_scored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take every run from its row scores to a stored verdict per metric."""
+    """Take every run from its row scores to a stored verdict per metric.
+
+    Metrics are gated at the four places at which they are logged, and an undefined one is 0.
+    """
     return record_verdicts(load_table(spark, data_dir, "run_scores"), new_folder(spark, "verdicts"))

@@ -71,7 +71,11 @@ def score_requests_as_served(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_staging_with_production(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count valid requests by the pair of classes that production and staging give them."""
+    """Count valid requests by the pair of classes that production and staging give them.
+
+    The rows with two different classes are the answers that a promotion would change. There are no
+    rows unless both stages have a model.
+    """
     rows = _valid_requests(spark, data_dir)
     for stage_name in (PRODUCTION, STAGING):
         found = model_in_stage(spark, data_dir, stage_name)

@@ -19,7 +19,7 @@ WITH parsed AS (
     SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body::JSON END AS document
     FROM scoring_requests
 ),
-judged AS (
+checked AS (
     SELECT *, [{_NUMBERS}] AS numbers,
         CASE WHEN body IS NULL OR regexp_full_match(body, '\s*(\{{\s*\}}\s*)?') THEN 'empty'
             WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
@@ -27,7 +27,7 @@ judged AS (
             WHEN list_count(numbers) < 4 THEN 'bad_value' END AS error
     FROM parsed
 )
-SELECT request_id, received_ts, error, {_VALUES} FROM judged
+SELECT request_id, received_ts, error, {_VALUES} FROM checked
 """
 
 VALIDATE_REQUESTS = f"SELECT * EXCLUDE (received_ts) FROM ({VALIDATED})"

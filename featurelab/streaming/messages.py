@@ -58,11 +58,11 @@ def land_events(messages: DataFrame, run: StreamRun) -> list[DataFrame]:
 def land_clean_clicks(messages: DataFrame, run: StreamRun) -> list[DataFrame]:
     """Append each valid click once to `clicks`, and list the other messages in `rejected`."""
     is_rejected = F.col("reason").isNotNull()
-    judged = with_click_columns(decode_events(messages)).withColumn("reason", _rejection_reason())
+    checked = with_click_columns(decode_events(messages)).withColumn("reason", _rejection_reason())
     # Only a rejected message keeps its position, which makes it a key of its own.
     positions = [F.when(is_rejected, F.col(name)).alias(name) for name in POSITION]
     return run.route(
-        first_arrivals(judged.select(*CLICK.names, "reason", *positions), [*CLICK_KEY, *POSITION]),
+        first_arrivals(checked.select(*CLICK.names, "reason", *positions), [*CLICK_KEY, *POSITION]),
         clicks=lambda batch: batch.filter(~is_rejected).select(*CLICK.names),
         rejected=lambda batch: batch.filter(is_rejected).select(*POSITION, "reason"),
     )
@@ -126,5 +126,9 @@ def audit_messages(messages: DataFrame) -> DataFrame:
 
 
 def audit_message_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the event topic per partition: balance, unreadable messages, wrong keys, resends."""
+    """Check the event topic per partition: balance, unreadable messages, wrong keys, resends.
+
+    A key is wrong if it is not the message's user id, which would split that user's events over
+    partitions. A resend repeats another value in its partition byte for byte.
+    """
     return audit_messages(load_table(spark, data_dir, "click_messages"))

@@ -90,7 +90,7 @@ def expected_field(value, kind):
     return value if type(value) is int and -limit <= value < limit else None
 
 
-def test_requests_are_judged_as_a_strict_parser_would(spark):
+def test_requests_are_checked_as_a_strict_parser_would(spark):
     bodies = [None, *TRICKY_DOCUMENTS, *documents("a", "b")]
     requests = frame(spark, "text string, body string", [(body, body) for body in bodies])
     result = records(validate_records(requests, ["a", "b"]))

@@ -14,6 +14,7 @@ from featurelab.models.multinomial import fit_multinomial
 from featurelab.models.project import Project
 from featurelab.models.runs import MULTINOMIAL, Parameters
 from featurelab.models.scoring import load_model, score_with_saved_model
+from featurelab.operators.cleaning import distinct_rows
 from featurelab.operators.labelled import prepare_labelled
 from featurelab.operators.scaling import Scaler
 from featurelab.operators.splitting import split_exactly
@@ -95,6 +96,19 @@ def test_any_numeric_csv_can_be_prepared(spark, tmp_path):
     assert tuples(snapshot.rows) == [(-1.0, 0.0), (1.0, 1.0)]
 
 
+def test_a_text_column_does_not_yield_an_empty_latest_snapshot(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text("name,size,target\nfern,1,0\n")
+    with pytest.raises(ValueError, match="no row with a number in every column"):
+        run_preparation_job(spark, str(tmp_path / "rows.csv"), str(tmp_path / "snapshots"))
+    assert not (tmp_path / "snapshots").exists()
+
+
+@pytest.mark.parametrize("ids", [[], ["a"], ["a", "b"]])
+def test_both_zeros_are_the_same_value(spark, ids):
+    rows = frame(spark, "a int, b int, x double", [(2, 1, 0.0), (1, 2, -0.0), (3, 0, 0.0)])
+    assert tuples(distinct_rows(rows.select(*ids, "x"), ids)) == [(*(1, 2)[: len(ids)], 0.0)]
+
+
 def test_one_against_rest_reaches_the_minimum(spark, awkward_dir, flowers):
     _, raw, y = flowers
     x = brute_force.design(raw, raw)
