@@ -2,14 +2,22 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurelab.session import is_local
+from featurelab.session import is_local, using_settings
 from featurelab.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffles behind it again. Left alone, their files
+# would fill the executors' disks until a garbage collection happens to notice.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -38,6 +46,18 @@ def stage(rows: DataFrame) -> DataFrame:
     the footers, and nothing is left behind.
     """
     spark = rows.sparkSession
-    folder = files.make_temporary_folder(spark, shared_folder(spark))
-    rows.write.parquet(folder, mode="append")
+    return _store(rows, files.make_temporary_folder(spark, shared_folder(spark)))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like `stage`, whose tables are removed when the block is left."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        yield lambda rows: _store(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    with using_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
