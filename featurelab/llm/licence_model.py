@@ -15,6 +15,9 @@ from featurelab.llm.texts import Texts
 
 _SCREEN_BITS = np.uint64(2**16 - 1)
 
+_STEPS = 120
+_L2_PENALTY = 1e-4
+
 _EXAMPLES_PER_FAMILY = 240
 _GARBLED_SHARE = 0.08
 _VERSIONS = ("", "", "2.0", "3.0", "4.0", "version 2", "version 3")
@@ -33,8 +36,8 @@ class Templates:
         present = self._dense(self.features(texts))
         n_families = sum(present[self._owners == one].any(axis=0) for one in range(len(wordings)))
         # What many families share, such as "licensed under", says little about any of them.
-        weights = present / n_families
-        self._shares = weights / weights.sum(axis=1, keepdims=True)
+        views = (present, present / n_families)
+        self._shares = [weights / weights.sum(axis=1, keepdims=True) for weights in views]
 
     @property
     def n_features(self) -> int:
@@ -50,8 +53,11 @@ class Templates:
         return Sets(numbers, offsets_by_row(rows, len(paragraphs)))
 
     def similarity(self, features: Sets, families: np.ndarray | None = None) -> np.ndarray:
-        """The greatest weighted share of one template, of the given family, in each paragraph."""
-        contained = self._dense(features) @ self._shares.T
+        """The greatest share of one template, of the given family, that each paragraph holds.
+
+        It is the lesser of two shares: of all the template's features, and of its telling ones.
+        """
+        contained = np.minimum(*[self._dense(features) @ shares.T for shares in self._shares])
         if families is not None:
             contained *= families[:, None] == self._owners
         return np.minimum(contained.max(axis=1), 1)
@@ -92,12 +98,14 @@ def fit_licence_model(
     examples, labels = _examples(templates, look_alikes, background, random)
     held_out, used = np.split(random.permutation(len(labels)), [len(labels) // 4])
     features, n_classes = _stack(examples, used), len(templates.families) + 1
-    model = LicenceModel(templates, np.zeros((templates.n_features, n_classes)), np.zeros(n_classes))
-    optimizer, rows = Adam([model.weights, model.bias]), rows_of(features.offsets)
-    for rate in np.linspace(0.3, 0.01, 120):
+    n_features, rows = templates.n_features, rows_of(features.offsets)
+    model = LicenceModel(templates, np.zeros((n_features, n_classes)), np.zeros(n_classes))
+    optimizer = Adam([model.weights, model.bias])
+    for rate in np.linspace(0.3, 0.01, _STEPS):
         errors = (model.probabilities(features) - np.eye(n_classes)[labels[used]]) / len(used)
-        by_class = [np.bincount(features.tokens, own[rows], templates.n_features) for own in errors.T]
-        optimizer.update([np.column_stack(by_class) + 1e-4 * model.weights, errors.sum(axis=0)], rate)
+        by_class = [np.bincount(features.tokens, own[rows], n_features) for own in errors.T]
+        by_weight = np.column_stack(by_class) + _L2_PENALTY * model.weights
+        optimizer.update([by_weight, errors.sum(axis=0)], rate)
     return _calibrated(model, _stack(examples, held_out), labels[held_out])
 
 
@@ -110,7 +118,8 @@ def _calibrated(model: LicenceModel, features: Sets, labels: np.ndarray) -> Lice
     )
 
     def loss(variant: LicenceModel) -> float:
-        return -np.log(variant.probabilities(features)[np.arange(len(labels)), labels] + 1e-12).sum()
+        of_truth = variant.probabilities(features)[np.arange(len(labels)), labels]
+        return -np.log(of_truth + 1e-12).sum()
 
     return min(variants, key=loss)
 
@@ -147,7 +156,7 @@ def _stack(examples: list[np.ndarray], chosen: np.ndarray) -> Sets:
 
 
 def _grams(paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words and word pairs, regardless of case and punctuation, and their rows."""
+    """The hashes of all words and word pairs, without case or punctuation, and their rows."""
     texts = Texts(pc.ascii_lower(paragraphs))
     starts, ends, offsets = texts.bare_words()
     words, rows = texts.hashes(starts, ends), rows_of(offsets)

@@ -20,6 +20,7 @@ NOTICES = {
     "// SPDX-License-Identifier: BSD-3-Clause": ["BSD"],
     "He lost his driving license in Apache County.": [],
     "The bird was released under the old bridge.": [],
+    "The tickets are sold by ND Rail.": [],
     "Licensed under the Imaginary Frog License.": [],
 }
 
@@ -39,14 +40,16 @@ def test_a_notice_is_located_at_the_end_of_a_very_long_text(spark, model):
     text = "Un été ordinaire.\n" * 30_000 + "Released under the MIT License."
     [row] = records(scan_licences(documents(spark, [(1, text)]), model))
     [finding] = row["findings"]
-    assert text.encode()[finding["start"] :][: finding["length"]] == b"Released under the MIT License."
+    paragraph = text.encode()[finding["start"] :][: finding["length"]]
+    assert paragraph == b"Released under the MIT License."
     assert finding["similarity"] == pytest.approx(1) and row["probability"] > 0.9
 
 
 def test_odd_rows_are_unknown(spark, model):
     rows = [*enumerate(ODD_TEXTS), (0, None), (None, "no id")]
     found = records(scan_licences(documents(spark, rows), model))
-    assert [(row["licence"], row["probability"]) for row in found] == [("unknown", None)] * len(rows)
+    verdicts = [(row["licence"], row["probability"]) for row in found]
+    assert verdicts == [("unknown", None)] * len(rows)
     assert records(scan_licences(documents(spark, []), model)) == []
 
 
