@@ -143,16 +143,19 @@ def _found_at(ids: np.ndarray, places: np.ndarray, wanted: Ragged) -> np.ndarray
     return np.diff(offsets_of(differs)[offsets]) == 0
 
 
-def _encode_shared_chunks(docs: DataFrame, tokenizer: SharedTokenizer, chunk_bytes: int) -> DataFrame:
+def _encode_shared_chunks(
+    docs: DataFrame, tokenizer: SharedTokenizer, chunk_bytes: int
+) -> DataFrame:
     """For each document that has recurring chunks, `reused`: their numbers in it and their ids."""
 
     def digest(batch: pa.RecordBatch) -> Columns:
         texts = Texts(batch["text"])
         starts, ends, offsets = cut_into_chunks(texts, chunk_bytes)
         data, rows = memoryview(texts.data), rows_of(offsets)
-        digests = [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-        numbers = np.arange(len(rows)) - offsets[rows]
-        return [batch["doc_id"].take(rows), numbers, starts - texts.offsets[rows], ends - starts, digests]
+        spans = zip(starts.tolist(), ends.tolist())
+        digests = [xxhash.xxh3_128_digest(data[start:end]) for start, end in spans]
+        places = [np.arange(len(rows)) - offsets[rows], starts - texts.offsets[rows]]
+        return [batch["doc_id"].take(rows), *places, ends - starts, digests]
 
     def encode(batch: pa.RecordBatch) -> Columns:
         texts, owned = Texts(batch["text"]), batch["owned"].flatten()
@@ -170,5 +173,6 @@ def _encode_shared_chunks(docs: DataFrame, tokenizer: SharedTokenizer, chunk_byt
         owners = store(shared.groupBy("first.doc_id").agg(spans.alias("owned")))
         encoded = store(map_texts(join_few(docs, owners), encode, "digest binary, ids array<int>"))
         places = chunks.select("doc_id", "chunk", "digest")
-        served = attach(places, Lookup(encoded, ["digest"], is_small=False)).filter("ids IS NOT NULL")
-        return stage(served.groupBy("doc_id").agg(F.collect_list(F.struct("chunk", "ids")).alias("reused")))
+        served = attach(places, Lookup(encoded, ["digest"], is_small=False)).dropna()
+        reused = F.collect_list(F.struct("chunk", "ids")).alias("reused")
+        return stage(served.groupBy("doc_id").agg(reused))

@@ -37,7 +37,8 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     while not _are_stars(links):
         both_ways = links.union(links.select("root", "node"))
         larger = _with_least_neighbour(both_ways, store).filter("root > node")
-        links = store(larger.select("root", F.least("least", "node")).toDF("node", "root").distinct())
+        rewired = larger.select("root", F.least("least", "node")).toDF("node", "root")
+        links = store(rewired.distinct())
         moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
         smaller = _with_least_neighbour(links, store).select(moved, "least").toDF("node", "root")
         links = store(_flatten_batches(smaller).distinct())

@@ -55,8 +55,8 @@ def one_row_per_id(rows: DataFrame, id_col: str = "doc_id") -> DataFrame:
     plain = rows.toDF(*[f"c{position}" for position in range(len(rows.columns))])
     # Maps have no order of their own, so nested values are compared as text.
     order = [
-        F.col(field.name).cast(field.dataType if isinstance(field.dataType, T.AtomicType) else STRING)
-        for field in plain.schema
+        F.col(one.name).cast(one.dataType if isinstance(one.dataType, T.AtomicType) else STRING)
+        for one in plain.schema
     ]
     copies = Window.partitionBy(plain.columns[rows.columns.index(id_col)])
     place = F.row_number().over(copies.orderBy(*[value.asc_nulls_last() for value in order]))
@@ -64,7 +64,7 @@ def one_row_per_id(rows: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
 
 def distinct_documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """`doc_id` and `text`, once per id: the least text of a repeated id, and no row of a null id."""
+    """`doc_id` and `text`, once per id: a repeated id has its least text, and null is no id."""
     return one_row_per_id(id_and_text(docs, id_col, text_col))
 
 
@@ -78,9 +78,7 @@ def table_of(columns: Columns, schema: pa.Schema) -> pa.Table:
     return pa.table(list(columns), names=schema.names).cast(schema)
 
 
-def map_texts(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], ddl: str
-) -> DataFrame:
+def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], ddl: str) -> DataFrame:
     """Apply `compute` to slices of whole rows that hold about `SLICE_BYTES` in column `text`."""
     schema = arrow_schema(ddl)
 

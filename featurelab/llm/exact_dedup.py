@@ -59,7 +59,8 @@ def find_exact_duplicates(
 
 
 def _groups(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    figures = (F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    return rows.groupBy(*keys).agg(*figures)
 
 
 def _split_collisions(grouped: DataFrame, texts: DataFrame, store: Store) -> DataFrame:

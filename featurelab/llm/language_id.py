@@ -1,5 +1,6 @@
 """Language identification by a byte convolutional network, applied to every window of a text."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,8 +51,11 @@ def train_language_model(
 
     def excerpt(batch: pa.RecordBatch) -> Columns:
         windows, _, offsets = _windows(Texts(batch["text"]))
-        spread = (np.linspace(a, b - 1, min(b - a, _WINDOWS_PER_DOCUMENT)) for a, b in zip(offsets, offsets[1:]))
-        return [batch["lang"], batch["draw"], [windows[rows.astype(int)].tobytes() for rows in spread]]
+        spread = [
+            own[:: math.ceil(len(own) / _WINDOWS_PER_DOCUMENT)].tobytes()
+            for own in np.split(windows, offsets[1:-1])
+        ]
+        return [batch["lang"], batch["draw"], spread]
 
     with scratch_tables(docs.sparkSession) as store:
         sizes = store(labelled.groupBy("lang").count())
@@ -69,7 +73,8 @@ def train_language_model(
     content = Texts(sample["windows"])
     labels = np.repeat(classes, np.diff(content.offsets) // WINDOW_BYTES)
     windows = content.data.reshape(-1, WINDOW_BYTES)
-    return LanguageModel(tuple(languages), train_byte_cnn(windows, labels, seed=seed, **network_options))
+    network = train_byte_cnn(windows, labels, seed=seed, **network_options)
+    return LanguageModel(tuple(languages), network)
 
 
 def identify_languages(

@@ -52,7 +52,8 @@ def train_licence_model(
 
     texts = docs.select(text_of(text_col))
     place = (F.xxhash64("text", F.lit(seed)) / 2.0**64 + 0.5) * docs.count()
-    described = map_texts(texts.filter(place <= max_paragraphs), describe, "draw long, has array<long>")
+    drawn = texts.filter(place <= max_paragraphs)
+    described = map_texts(drawn, describe, "draw long, has array<long>")
     sample = described.distinct().orderBy("draw").limit(max_paragraphs).toArrow()
     features = Sets(*from_lists(sample["has"]))
     ordinary = np.flatnonzero(templates.similarity(features) < _DOUBTFUL_SIMILARITY)
@@ -92,7 +93,8 @@ def scan_licences(
         texts = Texts(batch["text"])
         starts, ends, offsets = _paragraphs(texts)
         paragraphs = texts.slices(starts, ends)
-        steps = [judge(paragraphs, first) for first in range(0, len(starts) + 1, _PARAGRAPHS_PER_STEP)]
+        firsts = range(0, len(starts) + 1, _PARAGRAPHS_PER_STEP)
+        steps = [judge(paragraphs, first) for first in firsts]
         found, families, chances, similarity = map(np.concatenate, zip(*steps))
         rows = rows_of(offsets)[found]
         span = [starts[found] - texts.offsets[rows], (ends - starts)[found]]
@@ -103,7 +105,7 @@ def scan_licences(
     finding = ", ".join(f"{name}: {kind}" for name, kind in _FINDING.items())
     columns = f"doc_id long, findings array<struct<{finding}>>"
     confirmed = F.filter("findings", lambda one: one["similarity"] >= min_similarity)
-    best = F.array_max(F.transform(confirmed, lambda one: F.struct(one["probability"], one["family"])))
+    best = F.array_max(F.transform(confirmed, lambda one: F.struct(one.probability, one.family)))
     return map_texts(id_and_text(docs, id_col, text_col), scan, columns).select(
         "doc_id",
         F.coalesce(best["family"], F.lit(UNKNOWN)).alias("licence"),

@@ -103,7 +103,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _match(due: DataFrame, gaps: DataFrame, shortest: int, capacity: int, lane_rows: int) -> DataFrame:
+def _match(
+    due: DataFrame, gaps: DataFrame, shortest: int, capacity: int, lane_rows: int
+) -> DataFrame:
     """One round: the places of the due items, and all gaps afterwards."""
     room = capacity - F.col("offset")
     offers = gaps.filter(room >= shortest).select("sequence_id", room, F.lit(1))
@@ -129,7 +131,7 @@ def _sweep(lane: pa.Table, capacity: int) -> Columns:
     sizes: list[int] = []
     sequences_with: dict[int, list[int]] = defaultdict(list)
     places = []
-    for key, size, step in zip(*(np.asarray(lane[name]).tolist() for name in ("id", "size", "step"))):
+    for key, size, step in np.column_stack([lane["id"], lane["size"], lane["step"]]).tolist():
         sequence, room = key, size
         if step < 0:
             room, successor = capacity, bisect_left(sizes, size)

@@ -35,8 +35,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in recurring passages, and a digest of the others."""
     cleaned = remove_repeated_passages(load(spark, data_dir, "documents"))
-    kept_words = F.trim(squeeze_spaces(F.col("kept_text")))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    digest = F.sha2(F.trim(squeeze_spaces(F.col("kept_text"))), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,7 +93,9 @@ class InvertedSets:
     def _postings(self, lists: np.ndarray) -> np.ndarray:
         return self._holders[ranges(self._starts[lists], self._lengths[lists])]
 
-    def _count_pairs(self, rows: np.ndarray, lists: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    def _count_pairs(
+        self, rows: np.ndarray, lists: np.ndarray, shape: tuple[int, int]
+    ) -> np.ndarray:
         counts, lengths = np.zeros(shape[0] * shape[1], np.int64), self._lengths[lists]
         for part in bounded_slices(lengths, _PAIRS_PER_STEP):
             cells = np.repeat(rows[part] * shape[1], lengths[part]) + self._postings(lists[part])

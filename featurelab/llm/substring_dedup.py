@@ -144,7 +144,8 @@ def _under_recurring_anchors(anchors: DataFrame, store: Store) -> DataFrame:
     places = anchors.select("doc_id", F.posexplode("anchors").alias("stretch", "anchor"))
     recurring = store(places.groupBy("anchor").count().filter("count > 1"))
     suspects = attach(places, Lookup.measured(recurring, ["anchor"])).filter("count > 1")
-    return suspects.groupBy("doc_id").agg(F.sort_array(F.collect_list("stretch")).alias("stretches"))
+    stretches = F.sort_array(F.collect_list("stretch"))
+    return suspects.groupBy("doc_id").agg(stretches.alias("stretches"))
 
 
 def _candidate_passages(suspects: DataFrame, width: int, shard: Column) -> DataFrame:
@@ -183,11 +184,10 @@ def _confirmed_phrases(candidates: DataFrame, width: int, store: Store) -> DataF
         return [batch["digest"], to_lists(phrases, offsets_by_row(rows, len(batch)))]
 
     columns = "anchor long, hash long, copies long, passage long, place int"
-    counts = (
-        map_texts(passages.drop("digest"), fingerprint, columns)
-        .groupBy("anchor", "hash")
-        .agg(*[F.min(name).alias(name) for name in ("passage", "place")], F.sum("copies").alias("n"))
-    )
+    by_window = map_texts(passages.drop("digest"), fingerprint, columns).groupBy("anchor", "hash")
+    # Where a window occurs once, the least of its places is its place.
+    location = [F.min(name).alias(name) for name in ("passage", "place")]
+    counts = by_window.agg(*location, F.sum("copies").alias("n"))
     lone = counts.filter("n = 1").groupBy("passage").agg(F.collect_list("place").alias("lone"))
     judged = passages.join(lone.hint("merge"), "passage", "left").select("digest", "text", "lone")
     phrases = map_texts(judged, trim, "digest binary, phrases array<string>")

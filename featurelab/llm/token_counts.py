@@ -69,7 +69,8 @@ class TokenLedger:
                 removed = nothing if deletes is None else store(deletes.select("doc_id"))
                 changes = added
                 if commits:
-                    changes = store(_net(added.union(_reversals(history, added, removed)), "doc_id"))
+                    signed = added.union(_reversals(history, added, removed))
+                    changes = store(_net(signed, "doc_id"))
                 entries = _net(history.union(changes), "doc_id") if settles else changes
                 write_parquet(entries, f"{folder}/entries")
                 write_parquet(_net(before.union(changes.drop("doc_id"))), f"{folder}/totals")
@@ -130,5 +131,5 @@ def _reversals(history: DataFrame, added: DataFrame, removed: DataFrame) -> Data
 
 def _net(entries: DataFrame, *leading_keys: str) -> DataFrame:
     """Sum signed entries, and leave out the groups that cancel."""
-    sums = entries.groupBy(*leading_keys, *KEYS).agg(*[F.sum(name).alias(name) for name in MEASURES])
-    return sums.filter("n_docs != 0 OR n_tokens != 0")
+    sums = [F.sum(name).alias(name) for name in MEASURES]
+    return entries.groupBy(*leading_keys, *KEYS).agg(*sums).filter("n_docs != 0 OR n_tokens != 0")

@@ -8,6 +8,7 @@ copied so that several tasks share them.
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -58,10 +59,11 @@ class TokenGroups:
     store: Store
 
     @classmethod
-    def build(cls, sets: DataFrame, threshold: Fraction, group_size: int, store: Store) -> "TokenGroups":
+    def build(cls, sets: DataFrame, threshold: Fraction, group_size: int, store: Store) -> Self:
         """Group stored sets by the most popular of their keys, in parts of about `group_size`."""
         weight = F.greatest(F.size("tokens"), F.lit(_LEAST_WEIGHT)).alias("weight")
-        offers = store(sets.select("doc_id", weight, F.explode(_keys()).alias("key")))
+        key = F.explode(F.slice("tokens", 1, _KEYS_PER_SET)).alias("key")
+        offers = store(sets.select("doc_id", weight, key))
         popularity = Lookup.measured(store(offers.groupBy("key").count()), ["key"])
         choices = attach(offers, popularity).groupBy("doc_id", "weight")
         best = F.min_by("key", F.struct(-F.col("count"), "key")).alias("key")
@@ -70,7 +72,8 @@ class TokenGroups:
         crowded = store(chosen.groupBy("key").agg(n_parts).filter("n_parts > 1"))
         part = F.pmod(F.xxhash64("doc_id"), F.coalesce("n_parts", F.lit(1)))
         placed = attach(chosen, Lookup.measured(crowded, ["key"]))
-        members = store(placed.select("doc_id", "keys", _group_id(F.col("key"), part).alias("group")))
+        group = _group_id(F.col("key"), part)
+        members = store(placed.select("doc_id", "keys", group.alias("group")))
 
         union = F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("tokens")
         unions = store(sets.join(members, "doc_id").groupBy("group").agg(union))
@@ -185,10 +188,6 @@ class TokenGroups:
         return in_order.mapInArrow(lambda batches: _receive(batches, host, schema), ddl)
 
 
-def _keys() -> Column:
-    return F.slice("tokens", 1, _KEYS_PER_SET)
-
-
 def _group_id(key: Column, part: Column) -> Column:
     """Two parts that happen to get the same number are simply one group."""
     return F.xxhash64(key, part.cast("long"))

@@ -132,6 +132,7 @@ def _keeps_words_apart(definition: dict) -> bool:
         return any(all(step.get(key) == value for key, value in kind.items()) for kind in kinds)
 
     splitter, *later = steps("pre_tokenizer", "pretokenizers") or [{}]
+    others = steps("normalizer", "normalizers") + later
     odd_tokens = [
         token
         for token in definition.get("added_tokens", [])
@@ -140,6 +141,6 @@ def _keeps_words_apart(definition: dict) -> bool:
     ]
     return (
         is_among(splitter, _SPLITTING_STEPS)
-        and all(is_among(step, _NEUTRAL_STEPS) for step in steps("normalizer", "normalizers") + later)
+        and all(is_among(step, _NEUTRAL_STEPS) for step in others)
         and not odd_tokens
     )

@@ -34,10 +34,8 @@ def quantize(
     A component x becomes floor(scale * x), and zeros are not stored. A vector that is null, or
     holds a null or non-finite component, is left out. An empty one has no terms.
     """
-    dense = vectors.select(
-        F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("x")
-    )
-    usable = dense.filter(F.forall("x", lambda x: F.abs(x) < math.inf))
+    dense = vectors.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<double>"))
+    usable = dense.toDF("vec_id", "x").filter(F.forall("x", lambda x: F.abs(x) < math.inf))
     scaled = usable.select("vec_id", F.transform("x", lambda x: F.floor(x * scale)).alias("x"))
     positions = F.transform("x", lambda x, position: F.when(x != 0, position))
     return scaled.select(

@@ -96,7 +96,8 @@ def _count_uses(rows: DataFrame) -> DataFrame:
         families = np.full(len(batch), np.iinfo(np.int64).max)
         np.minimum.at(families, docs, phrasings)
         in_toxic = np.asarray(batch["is_toxic"])[docs[firsts]]
-        toxic, (clean, n_clean) = firsts[in_toxic], np.unique(codes[firsts[~in_toxic]], return_counts=True)
+        toxic = firsts[in_toxic]
+        clean, n_clean = np.unique(codes[firsts[~in_toxic]], return_counts=True)
         return [
             coded.dictionary.take(np.concatenate([codes[toxic], clean])),
             np.pad(families[docs[toxic]], (0, len(clean))),

@@ -76,10 +76,8 @@ def score_toxicity(
         by_row = to_lists(hits, offsets_by_row(rows, len(batch)))
         return [batch["doc_id"], scores, (scores >= threshold).astype(np.int32), by_row]
 
-    columns = (
-        "doc_id long, score double, predicted int,"
-        " hits array<struct<position: long, word: string, term: string, distance: int, score: double>>"
-    )
+    hit = "struct<position: long, word: string, term: string, distance: int, score: double>"
+    columns = f"doc_id long, score double, predicted int, hits array<{hit}>"
     return map_texts(id_and_text(docs, id_col, text_col), score, columns)
 
 

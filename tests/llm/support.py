@@ -143,5 +143,6 @@ def library_ids(name, text):
 def run_corpus_sql(data_dir, statement):
     with duckdb.connect() as database:
         for name in TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{Path(data_dir) / name}.parquet')")
+            path = Path(data_dir) / f"{name}.parquet"
+            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
         return database.sql(statement).to_arrow_table()

@@ -58,7 +58,8 @@ def test_joins_are_repaired_for_tokenizers_that_cannot_go_word_by_word(change):
     definition["pre_tokenizer"] |= change
     codec, rng = Codec(json.dumps(definition)), random.Random(0)
     column = ["".join(rng.choices(FRAGMENTS[:-1], k=400)) for _ in range(40)]
-    assert encode_in_chunks(codec, column, 48) == to_lists(*codec.encode(pa.array(column))).to_pylist()
+    whole = to_lists(*codec.encode(pa.array(column)))
+    assert encode_in_chunks(codec, column, 48) == whole.to_pylist()
 
 
 def test_a_shared_passage_is_cut_alike_wherever_it_stands():

@@ -39,7 +39,9 @@ def test_query_matches_sql(spark, sample_dir, query, statement):
     assert_same_rows(query(spark, sample_dir), run_corpus_sql(sample_dir, statement))
 
 
-@pytest.mark.parametrize("find", [find_exact_duplicates, remove_repeated_passages, find_near_duplicates])
+@pytest.mark.parametrize(
+    "find", [find_exact_duplicates, remove_repeated_passages, find_near_duplicates]
+)
 def test_an_empty_table_gives_no_rows(spark, find):
     assert find(documents(spark, [])).collect() == []
 
@@ -59,7 +61,9 @@ def test_exact_groups_are_right_even_when_hashes_collide(spark, hash_bytes):
     assert tuples(found) == sorted(expected)
 
 
-@pytest.mark.parametrize(("window", "shard_bytes", "limit"), [(35, 20_000, "0"), (3, 2**20, "9999999")])
+@pytest.mark.parametrize(
+    ("window", "shard_bytes", "limit"), [(35, 20_000, "0"), (3, 2**20, "9999999")]
+)
 def test_repeated_passages_match_brute_force(spark, set_conf, window, shard_bytes, limit):
     set_conf(BROADCAST_LIMIT_SETTING, limit)
     rows, texts = with_odd_rows(tangled_corpus())
@@ -78,7 +82,8 @@ def test_automata_match_whole_words_within_one_document(monkeypatch):
     monkeypatch.setattr(phrase_automata, "_WORDS_PER_AUTOMATON", 2)
     monkeypatch.setattr(phrase_automata, "_WORDS_PER_SCAN", 3)
     words = pa.array("xa b a b c a b b c".split(), pa.large_string())
-    covered = phrase_automata.covered_words(words, np.array([0, 6, 6, 9]), pa.array(["a b", "b\nc"]))
+    phrases = pa.array(["a b", "b\nc"])
+    covered = phrase_automata.covered_words(words, np.array([0, 6, 6, 9]), phrases)
     assert np.flatnonzero(covered).tolist() == [2, 3, 4, 7, 8]
 
 
@@ -92,7 +97,9 @@ def test_near_duplicates_of_the_given_documents_match_brute_force(spark, sample_
     ("width", "percent", "count_links", "group_size"),
     [(5, 80, False, 4), (5, 80, True, 16), (2, 50, True, 512)],
 )
-def test_no_link_is_lost_between_groups(spark, monkeypatch, width, percent, count_links, group_size):
+def test_no_link_is_lost_between_groups(
+    spark, monkeypatch, width, percent, count_links, group_size
+):
     monkeypatch.setattr(token_groups, "_VISITORS_PER_TASK", 20)
     # Their 8, 10 and 7 shingles put one pair exactly on the threshold and one just below it.
     edge, other = (prose(random.Random(seed), 14) for seed in (8, 9))
@@ -110,6 +117,7 @@ def test_components_of_long_chains_spread_over_many_batches(spark, set_conf):
     nodes = rng.sample(range(-500, 500), 120)
     chains = [nodes[:100], nodes[100:]]
     links = [pair for chain in chains for pair in zip(chain, chain[1:])] + [(900, 900)]
-    found = connected_components(frame(spark, "node long, root long", rng.sample(links, 119)), stage)
+    rng.shuffle(links)
+    found = connected_components(frame(spark, "node long, root long", links), stage)
     expected = [(node, min(chain)) for chain in chains for node in chain if node != min(chain)]
     assert tuples(found) == sorted(expected)

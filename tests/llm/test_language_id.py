@@ -37,7 +37,8 @@ def test_gradients_match_finite_differences():
 def test_held_out_accuracy(spark, medium_dir):
     truth = by_id(load(spark, medium_dir, "documents"))
     found = by_id(document_languages(spark, medium_dir))
-    right = [row["lang_pred"] == truth[key]["lang"] for key, row in found.items() if row["held_out"]]
+    held_out = [key for key, row in found.items() if row["held_out"]]
+    right = [found[key]["lang_pred"] == truth[key]["lang"] for key in held_out]
     assert found.keys() == truth.keys() and all(0 <= row["score"] <= 1 for row in found.values())
     assert len(right) > 200 and np.mean(right) > 0.97
 

@@ -18,7 +18,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     docs, kept = documents(spark, with_odd_rows(texts)[0]).withColumn("lang", F.lit("w")), []
     for _, apply in corpus_pipeline.STAGES[:-1]:
         docs = stage(apply(spark, docs, "unused"))
-        assert docs.dtypes == [(one.name, one.dataType.simpleString()) for one in TABLES["documents"]]
+        assert docs.schema == TABLES["documents"]
         kept.append(sorted(by_id(docs)))
     assert kept == [list(range(8)), [0, 2, 3, 4, 5, 6, 7], [0, 3, 4, 5, 6, 7], [0, 3, 4, 6, 7]]
     final = {0: story, 3: f"{first}\n", 4: second, 6: long, 7: texts[-1]}

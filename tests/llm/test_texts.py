@@ -5,7 +5,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from featurelab.llm import corpus
 from featurelab.llm.texts import Texts, WordMemo
@@ -33,7 +32,7 @@ def test_bare_words_leave_out_punctuation_of_any_width():
 @pytest.mark.parametrize("hashes_collide", [False, True])
 def test_memo_stays_right_when_it_overflows(monkeypatch, hashes_collide):
     if hashes_collide:
-        monkeypatch.setattr(Texts, "hashes", lambda _, starts, ends: (ends - starts).view(np.uint64))
+        monkeypatch.setattr(Texts, "hashes", lambda _, start, end: (end - start).view(np.uint64))
     memo = WordMemo(lambda words: pa.array([w[::-1] for w in words.to_pylist()], pa.string()), 900)
     rng = random.Random(0)
     for _ in range(30):
@@ -43,10 +42,10 @@ def test_memo_stays_right_when_it_overflows(monkeypatch, hashes_collide):
 
 @pytest.mark.parametrize("bitmap_words", [1, corpus.BITMAP_WORDS])
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_join_few_equals_a_plain_join_however_full_its_bitmap(spark, monkeypatch, how, bitmap_words):
+def test_join_few_is_exact_however_full_its_bitmap(spark, monkeypatch, how, bitmap_words):
     monkeypatch.setattr(corpus, "BITMAP_WORDS", bitmap_words)
     docs = documents(spark, [*enumerate(ODD_TEXTS * 10, start=-9), (None, "no id"), (3, "again")])
-    few = spark.range(-30, 90, 3).select(F.col("id").alias("doc_id"), (F.col("id") * 2).alias("twice"))
+    few = spark.range(-30, 90, 3).selectExpr("id AS doc_id", "2 * id AS twice")
     assert tuples(corpus.join_few(docs, few, how)) == tuples(docs.join(few, "doc_id", how))
 
 

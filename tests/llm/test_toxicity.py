@@ -44,7 +44,7 @@ def edit_distance(a, b):
     st.lists(st.text("abéx", max_size=13), max_size=12),
 )
 def test_automata_find_the_nearest_term(terms, words):
-    words = words + [term[1:] + "a" for term in terms] + [f"{term[:3]}x{term[4:]}" for term in terms]
+    words = words + [near for term in terms for near in (f"{term[1:]}a", f"{term[:3]}x{term[4:]}")]
     expected = []
     for word in words:
         distances = [(edit_distance(word, term), index) for index, term in enumerate(terms)]
