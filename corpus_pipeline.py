@@ -32,7 +32,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = train_language_model(docs)
     if not model.languages:
         return docs
-    return _without(docs, identify_languages(docs, model).filter(F.col("score") < MIN_LANGUAGE_SCORE))
+    unclear = identify_languages(docs, model).filter(F.col("score") < MIN_LANGUAGE_SCORE)
+    return _without(docs, unclear)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,11 +87,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _documents(docs: DataFrame) -> DataFrame:
     """The columns of `documents`, null where the input lacks one, once per id."""
-    columns = [
-        (F.col(one.name) if one.name in docs.columns else F.lit(None)).cast(one.dataType).alias(one.name)
-        for one in TABLES["documents"]
-    ]
-    return one_row_per_id(docs.select(columns))
+    schema = TABLES["documents"]
+    docs = docs.select("*", *[F.lit(None).alias(n) for n in schema.names if n not in docs.columns])
+    return one_row_per_id(docs.select([F.col(one.name).cast(one.dataType) for one in schema]))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
