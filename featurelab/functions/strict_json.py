@@ -1,6 +1,6 @@
 """Reading JSON objects as RFC 8259 defines them, with each field's kind preserved.
 
-`from_json` alone falls short in two ways, and the text is prepared to make up for both.
+`from_json` alone falls short in three ways, and the text is prepared to make up for them.
 
 - Read as text, `7` and `"7"` come out alike. A space is therefore put after every double quote.
   Outside a string that is mere white space, while every string now starts with a space, which no
@@ -8,6 +8,8 @@
 - It ignores whatever follows the first value. The text is therefore parsed as the first item of a
   list whose second item is an end marker, which the parser only finds there if the text is exactly
   one value. The text cannot imitate the marker, since all its names start with a space.
+- It refuses very long names, and no option lifts that limit. No field that is read has such a
+  name, so they are emptied.
 """
 
 from collections.abc import Sequence
@@ -19,11 +21,32 @@ _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
 _MARK = " "
 _QUOTE_BY_CODE = "\\u0022"
 _UNESCAPED_QUOTE_BY_CODE = r"(?<!\\)((?:\\\\)*+)\\u0022"
 
+_LONG_NAME = 10_000
+_VALID_CHARACTER = r'[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4}'
+# Matches every string in turn, and captures the content of all but the long names.
+_STRING = rf'"(?:(?:{_VALID_CHARACTER}){{{_LONG_NAME},}}+(?="\s*+:)|((?:[^"\\]++|\\.)*+))("?)'
+
+
+def nulls_as_true(text: Column) -> Column:
+    """The text with `true` for every null member, so that only an absent one is read as null.
+
+    What was valid JSON stays so and nothing else becomes so, but strings with a colon may change.
+    """
+    replaced = F.regexp_replace(text, r"(:\s*+)null", "$1true")
+    return F.when(text.contains("null"), replaced).otherwise(text)
+
+
+def without_long_names(text: Column) -> Column:
+    """The text with its overlong member names emptied."""
+    shortened = F.regexp_replace(text, _STRING, '"$1$2')
+    return F.when(F.octet_length(text) > _LONG_NAME, shortened).otherwise(text)
+
 
 def parse_envelope(text: Column, fields: Sequence[str]) -> Column:
     """Parse the text once; `object_in` takes the object out of the result."""

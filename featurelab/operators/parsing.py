@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.functions.columns import evaluate_once
-from featurelab.functions.strict_json import object_in, parse_envelope
+from featurelab.functions.strict_json import object_in, parse_envelope, without_long_names
 
 
 def with_json_object(rows: DataFrame, name: str, text: str, fields: Sequence[str]) -> DataFrame:
     """Add the `fields` of the strict JSON object in the column `text`; null if there is none."""
-    envelopes = evaluate_once(rows, name, parse_envelope(F.col(text), fields))
+    readable = rows.withColumn(name, without_long_names(F.col(text)))
+    envelopes = evaluate_once(readable, name, parse_envelope(F.col(name), fields))
     return evaluate_once(envelopes, name, object_in(F.col(name)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.columns import all_of, evaluate_once
 from featurelab.functions.numeric import parse_decimal
-from featurelab.functions.strict_json import as_numeral, member
+from featurelab.functions.strict_json import as_numeral, member, nulls_as_true
 from featurelab.operators.parsing import with_json_object
 from featurelab.schemas import FLOWER_MEASURES
 
@@ -21,15 +21,16 @@ def validate_records(requests: DataFrame, fields: Sequence[str] = FLOWER_MEASURE
     'missing_field' or 'bad_value' (neither a finite number nor a string that spells one).
     """
     body, record, numbers = F.col("body"), F.col("_record"), F.col("_numbers")
-    parsed = with_json_object(requests, "_record", "body", fields)
+    texts = requests.withColumn("_text", nulls_as_true(body))
+    parsed = with_json_object(texts, "_record", "_text", fields)
     values = [parse_decimal(as_numeral(member(record, name))).alias(name) for name in fields]
-    absent = F.array_except(F.lit(list(fields)), F.json_object_keys(body))
+    complete = all_of(member(record, name).isNotNull() for name in fields)
     valid = all_of(numbers[name].isNotNull() for name in fields)
     error = (
         F.when(valid, None)
         .when(body.isNull() | body.rlike(_BLANK_OR_NO_FIELDS), "empty")
         .when(record.isNull(), "malformed")
-        .when(F.size(absent) > 0, "missing_field")
+        .when(~complete, "missing_field")
         .otherwise("bad_value")
     )
     return evaluate_once(parsed, "_numbers", F.struct(*values)).select(
