@@ -1,130 +1,133 @@
-"""A Parquet table that jobs upsert into, exactly once per labelled change.
+"""Stored tables with one row per key, changed exactly once per label.
 
-As in an `AppendTable`, a change appears atomically and is skipped if its label is present.
+A change costs what its own rows cost: it is stored beside the earlier ones, and reading lays them
+over each other. When `max_pending` have gathered, they are merged. Null keys match each other.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from featurelab.functions.times import DAY
 from featurelab.operators.cleaning import dedupe_by_key
 from featurelab.operators.joins import broadcast_if_small, join_null_safe
-from featurelab.sources import files
-from featurelab.sources.appends import checked_label
-from featurelab.sources.tables import scan, small_table
+from featurelab.operators.summaries import Summary
+from featurelab.schemas import INT
+from featurelab.sources.parts import PartList
+
+DEFAULT_MAX_PENDING = 16
+
+_DAY_NUMBER = "epoch_day"
 
 
-@dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, where null keys match each other.
+    """A table in which a later row replaces the one with its key.
 
-    An upsert writes only the changed rows, as `<number>-changes-<label>`, and `read` lays them
-    over the last `<number>-full-<label>`. To bound the cost of reading, `max_pending` changes are
-    combined into one, and into a new full copy once they reach half its size. Superseded folders
-    are left for the owner to archive. There is one writer at a time.
+    If `time_key` names one of the keys, the bulk of the table lies in a folder per UTC day.
+    Without a `schema`, an existing table is opened.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    keys: Sequence[str]
-    max_pending: int = 16
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None,
+        keys: Sequence[str],
+        max_pending: int = DEFAULT_MAX_PENDING,
+        time_key: str | None = None,
+    ) -> None:
+        self._keys, self._max_pending, self._time_key = keys, max_pending, time_key
+        self._folders = [_DAY_NUMBER] if time_key else []
+        days = [StructField(name, INT) for name in self._folders]
+        self.parts = PartList(spark, path, schema and StructType([*schema, *days]))
 
     def has(self, label: str) -> bool:
         """Whether the change with this label is part of the table."""
-        return any(name.split("-", 2)[2] == label for name in self._folders())
+        return self.parts.has(label)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        live = self._live_folders()
-        if not live:
-            return small_table(self.spark, [], self.schema)
-        full = scan(self.spark, live[0], self.schema)
-        if len(live) == 1:
-            return full
-        changes = self._versions(live[1:])
-        unchanged = join_null_safe(full, changes.select(*self.keys), self.keys, "left_anti")
-        return unchanged.unionByName(self._latest(changes, len(live) - 1))
+        return self._overlay(self.parts.read()).drop(*self._folders)
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows that have a key of `wanted`, which should be stored or cached.
 
-        Only the range of the first key that `wanted` spans is read, so put a time first.
+        With a `time_key`, only the days that `wanted` touches are read.
         """
-        live = self._live_folders()
-        if not live:
-            return self.read()
-        leading = F.col(self.keys[0])
-        # Arrow returns instants with their zone, where `first` would give ambiguous local times.
-        low, high = wanted.agg(F.min(leading), F.max(leading)).toArrow().to_pylist()[0].values()
-        in_range = self._versions(live).filter(leading.isNull() | leading.between(low, high))
-        keys = broadcast_if_small(wanted.select(*self.keys))
-        versions = join_null_safe(in_range, keys, self.keys, "left_semi")
-        return self._latest(versions, len(live))
+        parts = self.parts.read()
+        if self._time_key:
+            dated = self._with_day(wanted).select(_DAY_NUMBER)
+            days = [day for (day,) in dated.distinct().collect()]
+            touched = F.col(_DAY_NUMBER).isin(days) | (F.isnull(_DAY_NUMBER) & F.lit(None in days))
+            parts = [part.filter(touched) for part in parts]
+        keys = broadcast_if_small(wanted.select(*self._keys))
+        versions = join_null_safe(_numbered_union(parts), keys, self._keys, "left_semi")
+        return self._latest(versions, len(parts)).drop(*self._folders)
 
     def upsert(self, rows: DataFrame, label: str) -> bool:
         """Replace or add rows, at most one per key. Return False if the label was applied."""
-        if self.has(checked_label(label)):
+        if self.has(label):
             return False
-        live = self._live_folders()
-        if len(live) > self.max_pending:
-            self._combine(live, f"before-{label}")
-        self._add("changes" if live else "full", rows, label)
+        self.parts.compact(self._max_pending, self._overlay, self._folders)
+        # Until it is merged, a change is too small to be worth a folder per day.
+        self.parts.add(self._with_day(rows), label, self._folders if self.parts.is_new() else ())
         return True
 
-    def accumulate(
-        self, rows: DataFrame, label: str, merge: Callable[[DataFrame], DataFrame]
-    ) -> bool:
-        """Upsert what `merge` makes of the rows together with the stored rows of their keys."""
-        if self.has(label):
+    def _overlay(self, parts: Sequence[DataFrame]) -> DataFrame:
+        oldest, *changes = parts
+        if not changes:
+            return oldest
+        versions = _numbered_union(changes)
+        unchanged = join_null_safe(oldest, versions.select(*self._keys), self._keys, "left_anti")
+        return unchanged.unionByName(self._latest(versions, len(changes)))
+
+    def _latest(self, versions: DataFrame, n_parts: int) -> DataFrame:
+        if n_parts > 1:
+            versions = dedupe_by_key(versions, self._keys, [F.desc("_part")])
+        return versions.drop("_part")
+
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        if not self._time_key:
+            return rows
+        return rows.withColumn(_DAY_NUMBER, F.floor(F.unix_seconds(self._time_key) / DAY).cast(INT))
+
+
+class SummaryTable:
+    """A table of mergeable measures, to which each change adds its own partial `summary`.
+
+    Without a `schema`, an existing table is opened.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        summary: Summary,
+        schema: StructType | None = None,
+        max_pending: int = DEFAULT_MAX_PENDING,
+    ) -> None:
+        self._summary, self._max_pending = summary, max_pending
+        self.parts = PartList(spark, path, schema)
+
+    def read(self) -> DataFrame:
+        """The summary of all rows added so far."""
+        return self._merge(self.parts.read())
+
+    def add(self, rows: DataFrame, label: str) -> bool:
+        """Summarize rows into the table. Return False if the label was applied."""
+        if self.parts.has(label):
             return False
-        if not self._folders():
-            return self.upsert(rows, label)
-        rows.persist()
-        try:
-            return self.upsert(merge(self.rows_for(rows).unionByName(rows)), label)
-        finally:
-            rows.unpersist()
-
-    def _combine(self, live: Sequence[str], label: str) -> None:
-        full_bytes, *change_bytes = (files.total_bytes(self.spark, folder) for folder in live)
-        if 2 * sum(change_bytes) >= full_bytes:
-            kind, rows = "full", self.read()
-        else:
-            kind, rows = "combined", self._latest(self._versions(live[1:]), len(change_bytes))
-        self._add(kind, rows.sortWithinPartitions(self.keys[0]), label)
-
-    def _versions(self, folders: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        return rows.withColumn("_file", F.col("_metadata.file_path"))
-
-    def _latest(self, versions: DataFrame, n_folders: int) -> DataFrame:
-        """Of `_versions` from several folders, each key's from the highest-numbered one."""
-        if n_folders > 1:
-            versions = dedupe_by_key(versions, self.keys, [F.desc("_file")])
-        return versions.drop("_file")
-
-    def _folders(self) -> list[str]:
-        return files.list_names(self.spark, self.path)
-
-    def _live_folders(self) -> list[str]:
-        """The last full copy and the changes after it."""
-        live: list[str] = []
-        for name in self._folders():
-            kind = name.split("-")[1]
-            if kind == "full":
-                live.clear()
-            elif kind == "combined":
-                del live[1:]
-            live.append(f"{self.path}/{name}")
-        return live
-
-    def _add(self, kind: str, rows: DataFrame, label: str) -> None:
-        names = self._folders()
-        number = int(names[-1].split("-")[0]) + 1 if names else 0
-        folder = f"{self.path}/{number:010d}-{kind}-{label}"
-        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        files.publish_once(self.spark, folder, typed.write.parquet)
+        self.parts.compact(self._max_pending, self._merge)
+        self.parts.add(self._summary.of(rows), label)
+        return True
+
+    def _merge(self, parts: Sequence[DataFrame]) -> DataFrame:
+        return self._summary.merge(reduce(DataFrame.union, parts)) if len(parts) > 1 else parts[0]
+
+
+def _numbered_union(parts: Sequence[DataFrame]) -> DataFrame:
+    numbered = [part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts)]
+    return reduce(DataFrame.union, numbered)

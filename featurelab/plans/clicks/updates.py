@@ -11,7 +11,7 @@ from featurelab.operators.cleaning import dedupe_by_key, keep_valid_measures
 from featurelab.operators.joins import join_null_safe
 from featurelab.operators.messages import with_click_columns
 from featurelab.operators.summaries import Measure, Summary, count_of, sum_of
-from featurelab.operators.upserts import KeyedTable
+from featurelab.operators.upserts import KeyedTable, SummaryTable
 from featurelab.plans.clicks.cleaning import clean_columns, cleaned_click_log
 from featurelab.schemas import (
     BIGINT,
@@ -36,7 +36,7 @@ class ClickStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = StructType([*CLICK, *schema_of(merge_action=STRING)])
-        self._table = KeyedTable(spark, path, schema, CLICK_KEY)
+        self._table = KeyedTable(spark, path, schema, CLICK_KEY, time_key="click_ts")
 
     def read(self) -> DataFrame:
         """All clicks. `merge_action` is what the last merge to touch one did, or else 'kept'."""
@@ -47,7 +47,10 @@ class ClickStore:
         self._table.upsert(clicks.withColumn("merge_action", F.lit("kept")), "initial")
 
     def merge(self, events: DataFrame, label: str) -> None:
-        """Let each key's latest valid event replace or add a click. Only those are written."""
+        """Let each key's latest valid event replace or add a click.
+
+        Only those clicks are written, and only their days are read.
+        """
         latest_first = [
             F.desc("producer_ts"),
             *map(F.asc_nulls_last, (*CLICK_MEASURES, *CLICK_CATEGORIES)),
@@ -76,10 +79,6 @@ class UserFeatureStore:
             n_clicks=BIGINT,
             n_deliveries=INT,
         )
-        self._table = KeyedTable(spark, path, schema, ["user_id"])
-
-    def apply(self, delivery: DataFrame, name: str) -> bool:
-        """Fold a delivery in. Return False, and change nothing, if that name was applied."""
         measures = {
             "views": sum_of("page_views"),
             "spend": sum_of("purchase_amt"),
@@ -87,9 +86,11 @@ class UserFeatureStore:
             "n_clicks": count_of("click_ts"),
             "n_deliveries": Measure(F.lit(1), F.sum),
         }
-        per_user = Summary(["user_id"], measures)
-        clicks = clean_columns(delivery, [*CLICK_KEY, *CLICK_MEASURES])
-        return self._table.accumulate(per_user.of(clicks), name, per_user.merge)
+        self._table = SummaryTable(spark, path, Summary(["user_id"], measures), schema)
+
+    def apply(self, delivery: DataFrame, name: str) -> bool:
+        """Fold a delivery in. Return False, and change nothing, if that name was applied."""
+        return self._table.add(clean_columns(delivery, [*CLICK_KEY, *CLICK_MEASURES]), name)
 
     def read(self) -> DataFrame:
         """The current features of every user."""
@@ -98,7 +99,7 @@ class UserFeatureStore:
             F.col("views").alias("user_total_views"),
             (F.col("spend") / F.col("n_rows")).alias("user_avg_purchase"),
             F.col("n_clicks").alias("user_click_count"),
-            "n_deliveries",
+            F.col("n_deliveries").cast("int"),
         )
 
 

@@ -114,6 +114,29 @@ def publish_once(spark: SparkSession, folder: str, fill: Callable[[str], None])
     return True
 
 
+class OwnFolders:
+    """Creates folders, and can remove those and no others."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._made = spark, set()
+
+    def create(self, folder: str) -> str:
+        """Make a folder that must not exist yet, and return its path."""
+        system, location = _locate(self._spark, folder)
+        if system.exists(location):
+            raise FileExistsError(folder)
+        system.mkdirs(location)
+        self._made.add(folder)
+        return folder
+
+    def remove_if_own(self, folder: str) -> None:
+        """Delete the folder if this object made it."""
+        if folder in self._made:
+            system, location = _locate(self._spark, folder)
+            system.delete(location, True)
+            self._made.remove(folder)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a new folder below `parent` that is removed when this application ends."""
     folder = f"{parent}/temporary-{uuid.uuid4().hex}"

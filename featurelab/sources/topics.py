@@ -8,14 +8,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.schemas import MESSAGE
 from featurelab.session import task_count
 from featurelab.sources import files
 from featurelab.sources.appends import AppendTable, checked_label
-from featurelab.sources.tables import DEFAULT_BATCH_LIMIT, scan, stream_parquet
+from featurelab.sources.tables import DEFAULT_BATCH_LIMIT, stream_parquet
 
 DEFAULT_TOPIC = "ml_stream"
 KAFKA_SCHEME = "kafka://"
@@ -45,19 +45,22 @@ class FolderTopic:
     read_options: Mapping[str, str] = field(default_factory=lambda: DEFAULT_BATCH_LIMIT)
 
     def publish(self, messages: DataFrame, label: str) -> bool:
-        batches = files.list_names(self.spark, self.path)
-        if any(name.partition("-")[2] == label for name in batches):
-            return False
-        first_offset = self._offset_after(batches[-1]) if batches else 0
-        records = messages.withColumns(
-            {
-                "msg_offset": F.monotonically_increasing_id() + first_offset,
+        head = f"{self.path}/_next_offset.json"
+
+        def fill(folder: str) -> None:
+            first = files.read_json(self.spark, head) if files.exists(self.spark, head) else 0
+            positions = {
+                "msg_offset": F.monotonically_increasing_id() + first,
                 "msg_partition": F.pmod(F.xxhash64("msg_key"), F.lit(self.n_partitions)),
                 "broker_ts": F.current_timestamp(),
             }
-        )
-        folder = f"{self.path}/batch={first_offset:019d}-{checked_label(label)}"
-        return files.publish_once(self.spark, folder, records.write.parquet)
+            written = Observation()
+            records = messages.withColumns(positions)
+            records.observe(written, F.max("msg_offset").alias("last")).write.parquet(folder)
+            # Offsets are used up before the batch appears, so a crash in between leaves only a gap.
+            files.write_json(self.spark, head, (written.get.get("last") or first) + 1)
+
+        return files.publish_once(self.spark, f"{self.path}/batch={checked_label(label)}", fill)
 
     def read_stream(self) -> DataFrame:
         options = {**self.read_options, "recursiveFileLookup": "true"}
@@ -67,11 +70,6 @@ class FolderTopic:
         """All records published so far."""
         return AppendTable(self.spark, self.path, MESSAGE).read()
 
-    def _offset_after(self, batch: str) -> int:
-        first = int(batch.removeprefix("batch=").partition("-")[0])
-        records = scan(self.spark, f"{self.path}/{batch}", MESSAGE)
-        return (records.agg(F.max("msg_offset")).first()[0] or first) + 1
-
 
 @dataclass(frozen=True)
 class KafkaTopic:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,14 +39,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a table once and keep it as Parquet until the application ends.
 
     Unlike with a checkpoint, later passes read only the columns they need, counting reads only
     the footers, and nothing is left behind.
     """
     spark = rows.sparkSession
-    return _store(rows, files.make_temporary_folder(spark, shared_folder(spark)))
+    return _store(rows, files.make_temporary_folder(spark, shared_folder(spark)), partition_by)
 
 
 @contextmanager
@@ -56,8 +56,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: _store(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
+def _store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     with using_settings(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(folder, mode="append")
+        rows.write.parquet(folder, mode="append", partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(folder)

@@ -1,16 +1,15 @@
 """Running a stream into stored tables, exactly once."""
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from featurelab.operators.summaries import Summary
-from featurelab.operators.upserts import KeyedTable
-from featurelab.session import SHUFFLE_PARTITIONS_SETTING, task_count
+from featurelab.operators.upserts import KeyedTable, SummaryTable
+from featurelab.session import SHUFFLE_PARTITIONS_SETTING, task_count, using_settings
 from featurelab.sources import files
 from featurelab.sources.appends import AppendTable
 from featurelab.sources.tables import small_table
@@ -48,7 +47,7 @@ class StreamRun:
         folder = new_folder(spark, purpose)
         return cls(f"{folder}/output", f"{folder}/progress")
 
-    def route(self, stream: DataFrame, **shapes: Shape) -> list[DataFrame]:
+    def route(self, stream: DataFrame, *, cache: bool = False, **shapes: Shape) -> list[DataFrame]:
         """Append what each function makes of a batch to the table of its name; return these."""
         tables = [
             AppendTable(stream.sparkSession, f"{self.output}/{name}", _schema_after(shape, stream))
@@ -58,7 +57,7 @@ class StreamRun:
         def appending(table: AppendTable, shape: Shape) -> Sink:
             return lambda batch, label: table.append(shape(batch), label)
 
-        self.execute(stream, *map(appending, tables, shapes.values()))
+        self.execute(stream, *map(appending, tables, shapes.values()), cache=cache)
         return [table.read() for table in tables]
 
     def upsert(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
@@ -67,26 +66,25 @@ class StreamRun:
         self.execute(aggregate, table.upsert)
         return table.read()
 
-    def accumulate(self, stream: DataFrame, name: str, summary: Summary) -> DataFrame:
-        """Merge each batch's summary into a table; return it.
+    def accumulate(self, stream: DataFrame, name: str, summary: Summary) -> None:
+        """Add each batch's summary to a table.
 
-        This aggregates a stream that is already an aggregate, which Spark itself would only allow
-        with a watermark.
+        The totals live in the table, so they need no stream state and no watermark.
         """
         schema = _schema_after(summary.of, stream)
-        table = KeyedTable(stream.sparkSession, f"{self.output}/{name}", schema, summary.keys)
-        self.execute(
-            stream, lambda batch, label: table.accumulate(summary.of(batch), label, summary.merge)
-        )
-        return table.read()
+        table = SummaryTable(stream.sparkSession, f"{self.output}/{name}", summary, schema)
+        self.execute(stream, table.add)
+
+    def execute(self, stream: DataFrame, *sinks: Sink, cache: bool = False) -> None:
+        """Hand every micro-batch to the sinks. A replayed batch has the same label as before.
 
-    def execute(self, stream: DataFrame, *sinks: Sink) -> None:
-        """Hand every micro-batch to the sinks. A replayed batch has the same label as before."""
+        The source is read once: a batch is cached for several sinks, or for one that asks.
+        """
         spark = stream.sparkSession
         writer_id = self._writer_id(spark)
 
         def deliver(batch: DataFrame, batch_id: int) -> None:
-            if len(sinks) > 1:
+            if cache or len(sinks) > 1:
                 batch.persist()
             try:
                 was_read = [sink(batch, f"{writer_id}-{batch_id}") for sink in sinks]
@@ -98,7 +96,7 @@ class StreamRun:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(deliver).trigger(**trigger)
-        with _state_defaults(spark):
+        with using_settings(spark, _state_defaults(spark)):
             query = writer.option("checkpointLocation", self.progress).start()
         try:
             query.awaitTermination()
@@ -117,15 +115,7 @@ def _schema_after(shape: Shape, stream: DataFrame) -> StructType:
     return shape(small_table(stream.sparkSession, [], stream.schema)).schema
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in state settings that the session leaves open. A query copies them as it starts."""
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """The state settings that the session leaves open. A query copies them as it starts."""
     defaults = {**_STATE_DEFAULTS, SHUFFLE_PARTITIONS_SETTING: str(task_count(spark))}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -6,11 +6,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from featurelab.operators.upserts import KeyedTable
+from featurelab.operators.summaries import Summary, sum_of
+from featurelab.operators.upserts import KeyedTable, SummaryTable
 from featurelab.schemas import BIGINT, CLICK, MESSAGE, STRING, schema_of
 from featurelab.session import task_count
 from featurelab.sources import files
 from featurelab.sources.appends import AppendTable
+from featurelab.sources.parts import PartList
 from featurelab.sources.snapshots import read_snapshot, write_snapshot
 from featurelab.sources.tables import read_csv, read_parquet, write_parquet
 from featurelab.sources.topics import (
@@ -109,7 +111,7 @@ def test_upserts_equal_a_dictionary_across_full_copies(spark, tmp_path):
         assert table.upsert(pairs(spark, *change.items()), f"change-{number}")
         expected |= change
         assert sorted(tuples(table.read()), key=str) == sorted(expected.items(), key=str)
-    assert len(list(tmp_path.glob("*-full-*"))) == 2
+    assert len(table.parts.read()) <= 3
 
     assert not table.upsert(pairs(spark, ("a", 99)), "change-0")
     with pytest.raises(Exception, match="stopped"):
@@ -121,12 +123,60 @@ def test_upserts_equal_a_dictionary_across_full_copies(spark, tmp_path):
 def test_small_changes_are_combined_without_rewriting_a_large_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], max_pending=2)
     table.upsert(spark.range(5_000).selectExpr("string(id) AS key", "0 AS value"), "first")
+    bulk = table.parts.read()[0].inputFiles()
     for number, key in enumerate(["7", "7", "8", "new"], start=1):
         table.upsert(pairs(spark, (key, number)), f"change-{number}")
     assert tuples(table.read().filter("value > 0")) == [("7", 2), ("8", 3), ("new", 4)]
     wanted = pairs(spark, ("7", 0), ("9", 0), (None, 0))
     assert tuples(table.rows_for(wanted)) == [("7", 2), ("9", 0)]
-    assert table.read().count() == 5_001 and len(list(tmp_path.glob("*-full-*"))) == 1
+    assert table.read().count() == 5_001 and table.parts.read()[0].inputFiles() == bulk
+
+
+def test_small_batches_do_not_read_the_stored_sums_or_pile_up(spark, tmp_path, monkeypatch):
+    totals = Summary(["key"], {"value": sum_of("value")})
+    table = SummaryTable(spark, str(tmp_path), totals, PAIR, max_pending=4)
+    table.add(spark.range(50_000).selectExpr("string(id) AS key", "0 AS value"), "history")
+    [bulk], scanned, scan = files.list_names(spark, str(tmp_path)), [], PartList._scan
+    with monkeypatch.context() as patch:
+        patch.setattr(PartList, "_scan", lambda own, name: scanned.append(name) or scan(own, name))
+        patch.setattr(files, "list_names", None)
+        for batch in range(50):
+            assert table.add(pairs(spark, (str(batch % 2), 1)), f"stream-{batch}")
+            assert len(list(tmp_path.glob("rows-*"))) <= 10
+    assert scanned and bulk not in scanned
+    assert not table.add(pairs(spark, ("0", 1)), "stream-7")
+    assert (tmp_path / "_manifest.json").stat().st_size < 1_000 and len(table.parts.unused()) <= 5
+    reader = SummaryTable(spark, str(tmp_path), totals)
+    assert tuples(reader.read().filter("value > 0")) == [("0", 25), ("1", 25)]
+
+
+def test_only_folders_of_the_same_run_are_removed(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), PAIR, ["key"]).upsert(pairs(spark, ("a", 0)), "earlier")
+    [earlier] = tmp_path.glob("rows-*")
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], max_pending=1)
+    for number in range(3):
+        table.upsert(pairs(spark, ("a", number)), f"change-{number}")
+    assert str(earlier) in table.parts.unused() and tuples(table.read()) == [("a", 2)]
+
+
+def test_a_change_to_one_day_reads_only_that_day(spark, tmp_path):
+    times = [utc("2024-01-01"), utc("2024-01-02T23:59:59"), utc("2024-01-03"), None]
+    rows = frame(spark, "at timestamp, value bigint", zip(times, range(4)))
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["at"], time_key="at")
+    table.upsert(rows, "first")
+    # The other days' files are corrupted on purpose, so that reading one would fail.
+    for day in (19723, 19725):
+        [path] = tmp_path.glob(f"*/epoch_day={day}/part-*")
+        path.write_bytes(b"not Parquet")
+    wanted = rows.filter("value IN (1, 3)")
+    assert tuples(table.rows_for(wanted)) == tuples(wanted)
+
+
+def test_snapshots_keep_text_and_times_exactly(spark, tmp_path):
+    times = [None, utc("2024-03-01T01:02:03.456789"), utc("1900-01-01")]
+    values = list(zip([" ", "#a\nb\\", "É\t"], times))
+    write_snapshot(frame(spark, "name string, at timestamp", values), str(tmp_path))
+    assert tuples(read_snapshot(spark, str(tmp_path)).rows) == values
 
 
 def test_snapshots_are_exact_immutable_and_latest_only_when_complete(spark, tmp_path):
