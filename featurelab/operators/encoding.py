@@ -87,10 +87,20 @@ def code_lookups(
     return lookups
 
 
-def ordinal_encode(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add `<column>_idx`, the codes fitted on these same stored rows."""
-    dictionary = stage(fit_codes(rows, columns))
-    return attach(rows, *code_lookups(dictionary, rows, columns, fits_broadcast(dictionary)))
+def ordinal_encode(
+    rows: DataFrame, columns: Sequence[str], values: DataFrame | None = None, is_small: bool = False
+) -> DataFrame:
+    """Add `<column>_idx`, the codes fitted on these same stored rows.
+
+    They are taken from `values` if that is given: a stored table with the same values that is
+    cheaper to scan. `is_small` says that it was measured to fit a broadcast.
+    """
+    values = rows if values is None else values
+    dictionary = fit_codes(values, columns, is_small)
+    if not is_small:
+        dictionary = stage(dictionary)
+        is_small = fits_broadcast(dictionary)
+    return attach(rows, *code_lookups(dictionary, rows, columns, is_small), key_source=values)
 
 
 def _number_values(values: DataFrame) -> DataFrame:

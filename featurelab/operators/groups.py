@@ -24,12 +24,16 @@ class Grouping(NamedTuple):
         return rows.groupBy(*self.keys).agg(*named(self.aggregates))
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def group_features(
     rows: DataFrame,
     *groupings: Grouping,
     hot: HotKeys | None = None,
-    before: Step = lambda rows: rows,
-    after: Step = lambda rows: rows,
+    before: Step = _unchanged,
+    after: Step = _unchanged,
 ) -> DataFrame:
     """Add the aggregates of a grouping, and of any that refine it, to each of the stored rows.
 
@@ -54,6 +58,8 @@ def group_features(
     if not hot:
         return after(ordinary)
 
-    crowded = stage(before(rows.filter(hot.is_hot())))
+    crowded = rows.filter(hot.is_hot())
+    if before is not _unchanged:
+        crowded = stage(before(crowded))
     totals = [Lookup.measured(stage(g.table(crowded)), g.keys) for g in groupings]
     return after(ordinary).unionByName(after(attach(crowded, *totals)))

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from featurelab.operators.skew import HotKeys, find_hot_keys, row_salt
 from featurelab.schemas import BIGINT, schema_of
-from featurelab.sources.tables import small_table
+from featurelab.sources.tables import small_table, write_parquet
 
 BROADCAST_LIMIT_SETTING = "spark.featurelab.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
@@ -59,13 +59,29 @@ class Lookup:
         """Measure a stored table once, for any number of later joins."""
         return cls(table, keys, fits_broadcast(table))
 
-    def narrowed_to(self, batch: DataFrame) -> "Lookup":
-        """Only the entries that a small batch needs, so that the others are not shuffled."""
-        wanted = batch.select(*self.keys)
-        if self.is_small or not fits_broadcast(wanted):
-            return self
-        needed = join_null_safe(self.table, F.broadcast(wanted), self.keys, "left_semi")
-        return replace(self, table=needed)
+
+def narrow(lookups: Sequence[Lookup], batch: DataFrame) -> list[Lookup]:
+    """Cut large lookups down to what a small, cached batch needs, so the rest is not shuffled.
+
+    The range of the batch's first keys is pushed to the scans, which suits `write_lookup`.
+    """
+    keys = sorted({key for lookup in lookups if not lookup.is_small for key in lookup.keys})
+    if not (keys and fits_broadcast(batch.select(keys))):
+        return list(lookups)
+    spans = batch.agg(*[F.array(F.min(key), F.max(key)).alias(key) for key in keys])
+    [ranges] = spans.toArrow().to_pylist()
+
+    def needed(lookup: Lookup) -> Lookup:
+        leading, wanted = F.col(lookup.keys[0]), F.broadcast(batch.select(*lookup.keys))
+        in_range = lookup.table.filter(leading.isNull() | leading.between(*ranges[lookup.keys[0]]))
+        return replace(lookup, table=join_null_safe(in_range, wanted, lookup.keys, "left_semi"))
+
+    return [lookup if lookup.is_small else needed(lookup) for lookup in lookups]
+
+
+def write_lookup(table: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
+    """Store a lookup table in key order, so that reading a range of keys skips the other files."""
+    return write_parquet(table.orderBy(*keys), path)
 
 
 def attach(rows: DataFrame, *lookups: Lookup, key_source: DataFrame | None = None) -> DataFrame:

@@ -38,23 +38,6 @@ def usable_scores(rows: DataFrame, classes: Sequence[int] = CLASSES) -> DataFram
     return rows.filter(usable).withColumn("prediction", best_class(scores, classes))
 
 
-def accuracy(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The share of rows predicted correctly."""
-    correct = (F.col("prediction") == F.col(LABEL)).cast("int")
-    return scored.groupBy(*by).agg(F.avg(correct).alias("accuracy"))
-
-
-def f1_macro(scored: DataFrame, by: Sequence[str], classes: Sequence[int] = CLASSES) -> DataFrame:
-    """The unweighted mean F1 over the classes seen as target or prediction."""
-    per_class = _count(_one_against_rest(scored, by, classes), [*by, "class_id"])
-    return per_class.groupBy(*by).agg(F.avg(_f1()).alias("f1_macro"))
-
-
-def auc_ovr(scored: DataFrame, by: Sequence[str], classes: Sequence[int] = CLASSES) -> DataFrame:
-    """The unweighted mean of the classes' exact one-against-rest AUC."""
-    return holdout_metrics(scored, by, classes).select(*by, "auc_ovr")
-
-
 def train_loss(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """`n_train`, and the mean squared difference between predicted and true class number."""
     miss = (F.col("prediction") - F.col(LABEL)).cast("double")

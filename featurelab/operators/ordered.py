@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurelab.functions.columns import named
-from featurelab.operators.joins import join_null_safe
+from featurelab.operators.joins import Lookup, attach, join_null_safe
 from featurelab.operators.skew import balance_sample
 from featurelab.operators.slices import SLICE, Slicer, deal_slices, fit_slicers
+from featurelab.sources.workspace import stage
+
+_INSTANTS_IN_PLAN = 100
 
 
 class Sums(NamedTuple):
@@ -71,6 +74,36 @@ def totals_before(rows: DataFrame, time: str, *histories: Sums) -> DataFrame:
     return result.drop("_instant")
 
 
+def running_total(rows: DataFrame, order: Column, name: str, term: Column) -> DataFrame:
+    """`running_totals` of one term over the whole table."""
+    # Spark would fold a literal key away, and then join the slices by nested loops.
+    one_group = rows.withColumn("_all", F.hash(order) % 1)
+    return running_totals(one_group, order, Sums(["_all"], {name: term})).drop("_all")
+
+
+def numbered(rows: DataFrame, order: Column, name: str) -> DataFrame:
+    """Add each row's position from 1 along an `order` without ties."""
+    return running_total(rows, order, name, F.lit(1)).drop(f"{name}_total")
+
+
+def count_until(rows: DataFrame, time: str, instants: DataFrame, name: str) -> DataFrame:
+    """Add how many of the stored `instants`, one column of times, are not after each row's `time`.
+
+    That is the position of the latest such instant, which makes an as-of join an equi-join. A few
+    instants become part of the plan; many are sorted in among the rows' distinct times.
+    """
+    marks = instants.select(F.unix_micros(instants.columns[0]), F.lit(1)).toDF("_at", "_step")
+    timed = rows.withColumn("_at", F.unix_micros(time))
+    if len(few := marks.take(_INSTANTS_IN_PLAN + 1)) <= _INSTANTS_IN_PLAN:
+        passed = "".join(f" + if(_at >= {at}L, 1, 0)" for at, _ in few)
+        return timed.select(*rows.columns, F.expr(f"0L{passed}").alias(name))
+    times = marks.union(timed.select("_at", F.lit(0)).dropna()).groupBy("_at")
+    steps = stage(times.agg(F.sum("_step").alias("_step")))
+    counts = running_total(steps, F.col("_at"), name, F.col("_step"))
+    joined = attach(timed, Lookup(counts.select("_at", name), ["_at"], is_small=False))
+    return joined.select(*rows.columns, F.zeroifnull(name).alias(name))
+
+
 def _with_carry(rows: DataFrame, source: DataFrame, slicer: Slicer, sums: Sums) -> DataFrame:
     """Add each row's slice, and the terms' sums over the `_earlier` slices and the `_whole` group.
 

@@ -1,31 +1,58 @@
 """Assigning rows to the numbered partitions of a stored table.
 
-A stored partition is a folder, `partition_no=<k>`, to which every task adds its own files. Rows
-therefore need no shuffle to get there, and the number of partitions does not limit parallelism:
-a user with a third of all rows lies in one partition, yet is written by many tasks.
+A stored partition is a folder, `partition_no=<k>`, to which many tasks add files. The number of
+partitions therefore does not limit parallelism: a user with a third of all rows lies in one
+partition, yet is written by many tasks.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurelab.operators.joins import Lookup, attach
+from featurelab.operators.ordered import running_total
+from featurelab.session import task_count
 from featurelab.sources.tables import check_partition_count
+from featurelab.sources.workspace import stage
 
 PARTITION = "partition_no"
 DEFAULT_PARTITIONS = 8
 
+# The low bits of `monotonically_increasing_id` count a task's rows.
+_ROWS_PER_TASK = 2**33
+
 
 def partition_by_key(rows: DataFrame, n_partitions: int, key: str = "user_id") -> DataFrame:
     """Add a partition number that depends on the key alone. Null counts as one key."""
+    check_partition_count(n_partitions)
     # Spark shuffles by the same hash, so rows already shuffled by the key make few, large files.
-    return _numbered(rows, F.hash(key), n_partitions)
+    return rows.withColumn(PARTITION, F.pmod(F.hash(key), F.lit(n_partitions)))
 
 
-def rebalance(rows: DataFrame, n_partitions: int) -> DataFrame:
-    """Add a partition number by dealing rows out in turn, each task starting at its own place."""
-    start = F.abs(F.hash(F.spark_partition_id()).cast("bigint"))
-    return _numbered(rows, F.monotonically_increasing_id() + start, n_partitions)
+def cluster_by_key(rows: DataFrame, n_partitions: int, key: str = "user_id") -> DataFrame:
+    """Like `partition_by_key`, and arranged so that each key's rows lie together in a file.
 
+    Keys are hashed into about one slot per task, each within one partition, so a slot makes one
+    file. Spark splits a slot that a hot key overfills among several tasks.
+    """
+    numbered = partition_by_key(rows, n_partitions, key)
+    n_slots = n_partitions * math.ceil(task_count(rows.sparkSession) / n_partitions)
+    slotted = numbered.withColumn("_slot", F.pmod(F.hash(key), F.lit(n_slots)))
+    return slotted.hint("rebalance", "_slot").drop("_slot").sortWithinPartitions(PARTITION, key)
+
+
+def rebalance(rows: DataFrame, n_partitions: int) -> DataFrame:
+    """Add a partition number by cutting the stored rows, as they lie, into equally long runs.
 
-def _numbered(rows: DataFrame, number: Column, n_partitions: int) -> DataFrame:
+    A first pass counts each task's rows. None is shuffled, and most tasks write a single file.
+    """
     check_partition_count(n_partitions)
-    return rows.withColumn(PARTITION, F.pmod(number, F.lit(n_partitions)).cast("int"))
+    turn = F.monotonically_increasing_id() % _ROWS_PER_TASK
+    placed = rows.withColumns({"_task": F.spark_partition_id(), "_turn": turn})
+    sizes = stage(placed.groupBy("_task").count())
+    ends = running_total(sizes, F.col("_task"), "_rows", F.col("count"))
+    starts = ends.select("_task", "_rows_total", (F.col("_rows") - F.col("count")).alias("_start"))
+    number = F.expr(f"(_start + _turn) * {n_partitions} div _rows_total").cast("int")
+    located = attach(placed, Lookup.measured(starts, ["_task"]))
+    return located.select(*rows.columns, number.alias(PARTITION))

@@ -10,6 +10,11 @@ _HLL_PRECISION = 15
 # Quantile ranks are off by at most one part in this many.
 _QUANTILE_ACCURACY = 5_000
 
+# The scan tasks' sketches of one group are first merged by this many tasks.
+_MERGE_FAN = 1024
+# The fewest tasks to build sketches with, for a cluster that has yet to grow.
+_MIN_SKETCH_TASKS = 256
+
 
 def distinct_estimates(
     rows: DataFrame, group: str, period: str, counted: Mapping[str, str]
@@ -18,7 +23,8 @@ def distinct_estimates(
 
     `counted` maps output names to columns. The overall figures merge the periods' sketches.
     """
-    sketches = rows.groupBy(group, period).agg(
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _MERGE_FAN)
+    sketches = salted.groupBy(group, period, "_salt").agg(
         F.count("*").alias("n_rows"),
         *[F.hll_sketch_agg(column, _HLL_PRECISION).alias(name) for name, column in counted.items()],
     )
@@ -36,7 +42,7 @@ def heavy_hitters(rows: DataFrame, keys: Sequence[str], min_share: float) -> Dat
     value. A second pass counts only those, so the reported counts are exact.
     """
     total = rows.count()
-    candidates = rows.freqItems(list(keys), min_share / 2).first()
+    candidates = _one_task_per_core(rows).freqItems(list(keys), min_share / 2).first()
     watched = rows.select(
         *[
             F.when(F.col(key).isin(values), F.col(key)).alias(key)
@@ -58,7 +64,7 @@ def quantile_estimates(
 ) -> DataFrame:
     """A row per group, `column_name` and `pct`, with the estimate and the group's `n_rows`."""
     levels = [percent / 100 for percent in percents]
-    estimates = rows.groupBy(group).agg(
+    estimates = _one_task_per_core(rows).groupBy(group).agg(
         F.count("*").alias("n_rows"),
         *[
             F.percentile_approx(F.col(name).cast("double"), levels, _QUANTILE_ACCURACY).alias(name)
@@ -71,3 +77,8 @@ def quantile_estimates(
         .select("*", F.explode(by_percent).alias("pct", "approx_value"))
         .select(group, "column_name", "pct", "n_rows", "approx_value")
     )
+
+
+def _one_task_per_core(rows: DataFrame) -> DataFrame:
+    """For sketches that merge in one step: their number follows the cluster, not the input."""
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, _MIN_SKETCH_TASKS))

@@ -6,12 +6,13 @@ operator gives the same result whichever groups the sample reports.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.session import task_count
+from featurelab.sources.workspace import stage
 
 # A group below this many rows is never split, since any task handles it in a moment.
 MIN_PIECE_SETTING = "spark.featurelab.minPieceRows"
@@ -56,16 +57,29 @@ class HotKeys:
 
     keys: Sequence[str]
     pieces: Mapping[int, int]
+    flag: str | None = None
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
     def is_hot(self) -> Column:
         """Whether a row belongs to a hot group."""
+        if self.flag:
+            return F.col(self.flag)
         columns = ", ".join(f"`{key}`" for key in self.keys)
         # As text, a list of thousands reaches the JVM in one call.
         return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{h}L' for h in self.pieces)})")
 
+    def stage_apart(self, rows: DataFrame) -> tuple[DataFrame, "HotKeys"]:
+        """Stage hot and other rows in separate folders, so that either is read without the other.
+
+        Return the rows, with one more column, and the hot keys as told by that `flag`.
+        """
+        if not self:
+            return stage(rows), self
+        flag = "in_hot_group"
+        return stage(rows.withColumn(flag, self.is_hot()), [flag]), replace(self, flag=flag)
+
 
 def find_hot_keys(
     rows: DataFrame, *key_sets: Sequence[str], n_rows: int | None = None

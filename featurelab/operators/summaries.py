@@ -6,14 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.operators.skew import piece_count
-
 
 class Measure(NamedTuple):
     """An aggregate over some rows, and the aggregate that merges several of its results."""
 
     partial: Column
-    merge: Callable[[str], Column]
+    merge: Callable[[Column | str], Column]
 
 
 def count_of(value: Column | str = "*") -> Measure:
@@ -26,11 +24,6 @@ def count_where(condition: Column) -> Measure:
     return Measure(F.count_if(condition), F.sum)
 
 
-def distinct_count_of(value: Column | str) -> Measure:
-    """The number of distinct values. It merges only if no value occurs in two parts."""
-    return Measure(F.count_distinct(value), F.sum)
-
-
 def sum_of(value: Column | str) -> Measure:
     """The sum of the values."""
     return Measure(F.sum(value), F.sum)
@@ -63,13 +56,22 @@ class Summary(NamedTuple):
         return parts.groupBy(*self.keys).agg(*merged)
 
 
-def salted_aggregate(
-    rows: DataFrame, summary: Summary, salt_by: str, n_salts: int | None = None
-) -> DataFrame:
-    """The same result as `summary.of(rows)`, with each group's work split over `n_salts` tasks.
+def salted_aggregate(rows: DataFrame, summary: Summary, distinct: Mapping[str, str]) -> DataFrame:
+    """`summary.of(rows)` with the exact `distinct` counts of some columns, given by output name.
 
-    The salt is a hash of `salt_by`, so distinct counts of that column stay exact.
+    The counted values are the salt: a row goes to one part of its group for each of them, so the
+    parts spread over all tasks, and counting them counts the values. That takes one scan and two
+    shuffles, both of partial aggregates.
     """
-    salt = F.pmod(F.xxhash64(salt_by), F.lit(n_salts or piece_count(rows.sparkSession)))
-    by_salt = Summary([*summary.keys, "_salt"], summary.measures)
-    return summary.merge(by_salt.of(rows.withColumn("_salt", salt)))
+    columns = list(distinct.values())
+    turn = F.col("_turn")
+    salts = {f"_salt_{i}": F.when(turn == i, F.col(name)) for i, name in enumerate(columns)}
+    copies = rows.withColumn("_turn", F.explode(F.lit(list(range(len(columns))))))
+    by_salt = Summary([*summary.keys, "_turn", *salts], summary.measures)
+    parts = by_salt.of(copies.withColumns(salts))
+    merged = [
+        measure.merge(F.when(turn == 0, F.col(name))).alias(name)
+        for name, measure in summary.measures.items()
+    ]
+    counts = [F.count(salt).alias(name) for name, salt in zip(distinct, salts)]
+    return parts.groupBy(*summary.keys).agg(*merged, *counts)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.columns import named
 from featurelab.functions.numeric import interaction, smoothed_ratio
-from featurelab.operators.encoding import code_lookups, fit_codes
+from featurelab.operators.encoding import ordinal_encode
 from featurelab.operators.groups import Grouping, group_features
 from featurelab.operators.joins import Lookup, attach, fits_broadcast
 from featurelab.operators.ordered import Sums, totals_before
@@ -120,9 +120,7 @@ def _table_wide_figures(clicks: DataFrame) -> tuple[Lookup, dict[str, Range], in
     overall = Summary([], measures).merge(pairs).first()
     ranges = {name: (overall[f"min_{name}"], overall[f"max_{name}"]) for name in CLICK_MEASURES}
     counts = _category_lookup(pairs)
-    dictionary = fit_codes(pairs, CLICK_CATEGORIES, counts.is_small)
-    codes = code_lookups(dictionary, pairs, CLICK_CATEGORIES, counts.is_small)
-    table = attach(counts.table, *codes, key_source=pairs)
+    table = ordinal_encode(counts.table, CLICK_CATEGORIES, pairs, counts.is_small)
     if not counts.is_small:
         table = stage(table)
     return replace(counts, table=table), ranges, overall.n_rows or 0
@@ -146,7 +144,8 @@ def build_features(raw: DataFrame) -> FeatureTable:
     n_raw = raw.count()
     hot_users, hot_products = find_hot_keys(raw, ["user_id"], ["product_id"], n_rows=n_raw)
     cleaning = partial(clean_columns, columns=FEATURE_INPUTS)
-    clicks = stage(group_features(raw, by_product(), hot=hot_products, before=cleaning))
+    cleaned = group_features(raw, by_product(), hot=hot_products, before=cleaning)
+    clicks, hot_users = hot_users.stage_apart(cleaned)
     categories, ranges, n_clean = _table_wide_figures(clicks)
 
     def finish(rows: DataFrame) -> DataFrame:
@@ -157,6 +156,11 @@ def build_features(raw: DataFrame) -> FeatureTable:
     return FeatureTable(features, n_raw, n_clean)
 
 
+def write_features(rows: DataFrame, path: str, n_partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
+    """Replace a folder by feature rows, each user's in one partition, and return what is stored."""
+    return write_parquet(partition_by_key(rows, n_partitions), path, [PARTITION]).drop(PARTITION)
+
+
 @dataclass(frozen=True)
 class FeatureJobReport:
     """The figures of one run of the feature job."""
@@ -193,8 +197,7 @@ def run_feature_job(
     removed_pct = float(round(Fraction(100 * removed_rows, raw_rows), 2))
     logger.info("kept %d clicks, removed %d (%.2f%%)", kept_rows, removed_rows, removed_pct)
 
-    numbered = partition_by_key(features, n_partitions)
-    stored = write_parquet(numbered, output_path, [PARTITION]).drop(PARTITION)
+    stored = write_features(features, output_path, n_partitions)
     output_rows = stored.count()
     runtime = time.monotonic() - started
     report = FeatureJobReport(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from featurelab.operators.partitioning import (
     DEFAULT_PARTITIONS,
     PARTITION,
-    partition_by_key,
+    cluster_by_key,
     rebalance,
 )
 from featurelab.operators.splitting import SPLIT, split_by_key
@@ -17,8 +17,8 @@ from featurelab.sources.workspace import new_folder, stage
 def write_by_user(
     clicks: DataFrame, path: str, n_partitions: int = DEFAULT_PARTITIONS
 ) -> DataFrame:
-    """Store clicks with each user's rows in one partition, and return what is stored."""
-    return write_parquet(partition_by_key(clicks, n_partitions), path, [PARTITION])
+    """Store clicks with each user's rows together in one partition, and return what is stored."""
+    return write_parquet(cluster_by_key(clicks, n_partitions), path, [PARTITION])
 
 
 def write_evenly(clicks: DataFrame, path: str, n_partitions: int = DEFAULT_PARTITIONS) -> DataFrame:

@@ -9,17 +9,9 @@ from featurelab.functions.columns import all_of
 from featurelab.functions.numeric import is_positive
 from featurelab.functions.times import calendar_features
 from featurelab.operators.cleaning import keep_valid_measures
-from featurelab.operators.joins import join_null_safe
 from featurelab.operators.profiling import key_shares, preview, profile_numbers
 from featurelab.operators.sketches import distinct_estimates, heavy_hitters, quantile_estimates
-from featurelab.operators.summaries import (
-    Summary,
-    count_of,
-    distinct_count_of,
-    max_of,
-    salted_aggregate,
-    sum_of,
-)
+from featurelab.operators.summaries import Summary, count_of, max_of, salted_aggregate, sum_of
 from featurelab.schemas import CLICK, CLICK_CATEGORIES, CLICK_MEASURES
 from featurelab.sources.tables import load_table, read_parquet, table_path
 
@@ -74,16 +66,13 @@ def hot_key_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = {
         "n_rows": count_of(),
         "click_count": count_of("click_ts"),
-        "n_users": distinct_count_of("user_id"),
         "total_views": sum_of(F.greatest("page_views", F.lit(0))),
         "spend": sum_of(amount),
         "n_purchases": count_of(amount),
         "max_purchase": max_of(amount),
     }
-    totals = salted_aggregate(clicks, Summary(category, measures), salt_by="user_id")
-    reach = Summary(category, {"n_products": distinct_count_of("product_id")})
-    products = salted_aggregate(clicks, reach, salt_by="product_id")
-    return join_null_safe(totals, products, category).select(
+    distinct = {"n_users": "user_id", "n_products": "product_id"}
+    return salted_aggregate(clicks, Summary(category, measures), distinct).select(
         *category,
         "n_rows",
         "click_count",

@@ -91,8 +91,8 @@ GROUP BY {CLICK_KEY}
 HAVING count(*) > 1
 """
 
-CLICK_FEATURES = f"""
-WITH fitted AS ({CLEAN_CLICKS})
+# The feature table of the cleaned clicks in the table `fitted`.
+FEATURES_OF_FITTED = f"""
 SELECT DISTINCT user_id, product_id, {ENCODED},
     (sum(page_views) OVER by_user)::BIGINT AS user_total_views,
     avg(purchase_amt) OVER by_user AS user_avg_purchase,
@@ -109,6 +109,8 @@ WINDOW by_user AS (PARTITION BY user_id), by_month AS (PARTITION BY user_id, cli
     by_product AS (PARTITION BY product_id)
 """
 
+CLICK_FEATURES = f"WITH fitted AS ({CLEAN_CLICKS}) {FEATURES_OF_FITTED}"
+
 USER_MONTH_FEATURES = f"""
 SELECT DISTINCT ON (user_id, click_month) user_id, click_month,
     (sum(page_views) OVER by_month)::BIGINT AS user_month_views,

@@ -1,12 +1,14 @@
 """What the click jobs write, and the click queries whose result is not fixed."""
 
 import json
+import logging
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,7 +26,12 @@ from featurelab.plans.clicks.layout import (
     write_evenly,
     write_train_and_test,
 )
-from featurelab.plans.clicks.profiles import approx_hot_keys, approx_measure_quantiles, approx_reach
+from featurelab.plans.clicks.profiles import (
+    approx_hot_keys,
+    approx_measure_quantiles,
+    approx_reach,
+    preview_clicks,
+)
 from featurelab.plans.clicks.replay import replay_clicks, replay_clicks_as_messages
 from featurelab.plans.clicks.updates import ClickStore, UserFeatureStore
 from featurelab.schemas import CLICK, CLICK_KEY, CLICK_MEASURES, EVENT
@@ -146,6 +153,28 @@ def test_rewriting_keeps_every_row(spark, awkward_dir, tmp_path, write):
     assert_same_rows(write(clicks, str(tmp_path)).select(CLICK.names), clicks)
 
 
+def test_many_input_files_make_few_output_files(spark, tmp_path, set_conf):
+    user = F.when(F.col("product_id") % 3 > 0, F.col("user_id")).otherwise(7)
+    synthetic_clicks(spark, 48_000, 64).withColumn("user_id", user).write.parquet(f"{tmp_path}/in")
+    set_conf("spark.sql.files.maxPartitionBytes", "1m")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "640k")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    clicks = spark.read.parquet(f"{tmp_path}/in")
+    assert 64 <= len(write_evenly(clicks, f"{tmp_path}/even").inputFiles()) < 64 + 8
+    write_by_user(clicks, f"{tmp_path}/by-user")
+    users = [pq.read_table(p)["user_id"].to_pylist() for p in tmp_path.glob("by-user/*/part-*")]
+    assert len(users) <= 16 and all(ids == sorted(ids) for ids in users)
+    assert sum(7 in ids for ids in users) > 1
+
+
+@pytest.mark.parametrize("query", [generate_clicks, preview_clicks])
+def test_the_size_and_schema_are_reported(spark, awkward, awkward_dir, caplog, query):
+    with caplog.at_level(logging.INFO, "featurelab"):
+        query(spark, awkward_dir)
+    assert f"{len(awkward['click_log'])} rows" in caplog.text
+    assert all(f"{name}: " in caplog.text for name in CLICK.names)
+
+
 def test_each_user_has_one_partition_whatever_the_row_order(spark, awkward, awkward_dir, tmp_path):
     result = records(partition_clicks_by_user(spark, awkward_dir))
     sizes = Counter(row["user_id"] for row in awkward["click_log"])
@@ -162,7 +191,7 @@ def test_rebalancing_evens_out_copies_in_uneven_files(spark, tmp_path, file_size
     total = sum(file_sizes)
     numbers, sizes, total_rows, total_views = zip(*tuples(rebalance_clicks(spark, str(tmp_path))))
     assert numbers == tuple(range(8))
-    assert sum(sizes) == total and max(sizes) - min(sizes) <= len(file_sizes)
+    assert sum(sizes) == total and max(sizes) - min(sizes) <= 1
     assert (set(total_rows), set(total_views)) == ({total}, {2 * total})
 
 

@@ -24,9 +24,8 @@ def test_metrics_of_a_worked_example(spark):
     predictions = {0: [0.8, 0.1, 0.1], 1: [0.1, 0.8, 0.1], 2: [0.1, 0.1, 0.8]}
     pairs = [(0, 0), (0, 2), (1, 1), (2, 2)]
     rows = scored(spark, [(1, target, predictions[guess]) for target, guess in pairs])
-    assert tuples(metrics.accuracy(rows, ["run"])) == [(1, 0.75)]
-    assert tuples(metrics.f1_macro(rows, ["run"])) == [(1, pytest.approx(7 / 9))]
-    assert tuples(metrics.auc_ovr(rows, ["run"])) == [(1, pytest.approx((3 / 4 + 1 + 5 / 6) / 3))]
+    expected = (1, 4, 0.75, 7 / 9, (3 / 4 + 1 + 5 / 6) / 3)
+    assert tuples(metrics.holdout_metrics(rows, ["run"])) == [pytest.approx(expected)]
     assert tuples(metrics.train_loss(rows, ["run"])) == [(1, 4, 1.0)]
 
 

@@ -12,10 +12,11 @@ from featurelab.operators.joins import (
     attach,
     fits_broadcast,
     join_null_safe,
+    narrow,
 )
-from featurelab.operators.ordered import Sums, running_totals, totals_before
+from featurelab.operators.ordered import Sums, count_until, running_totals, totals_before
 from featurelab.operators.skew import find_hot_keys
-from featurelab.operators.summaries import Summary, distinct_count_of, salted_aggregate, sum_of
+from featurelab.operators.summaries import Summary, salted_aggregate, sum_of
 from featurelab.sources.workspace import stage
 from tests.support import assert_same_rows, frame, physical_plan, tuples
 
@@ -69,6 +70,21 @@ def test_group_features_equal_whole_partition_windows(skewed):
     assert_same_and_spread(group_features(skewed, coarse, fine), expected)
 
 
+def test_hot_rows_that_were_staged_apart_are_not_copied_again(skewed):
+    rows, hot = find_hot_keys(skewed, ["key"])[0].stage_apart(skewed)
+    featured = group_features(rows, Grouping(["key"], {"total": F.sum("amount")}), hot=hot)
+    assert physical_plan(featured).count(f"PartitionFilters: [isnotnull({hot.flag}") == 2
+    expected = skewed.withColumn("total", F.sum("amount").over(Window.partitionBy("key")))
+    assert_same_rows(featured.drop(hot.flag), expected)
+
+
+@pytest.mark.parametrize("step", [2500, 10])
+def test_instants_are_counted_alike_whether_few_or_many(spark, skewed, step):
+    instants = spark.range(step, 10_001, step).select(F.timestamp_seconds("id"))
+    expected = skewed.withColumn("n", F.expr(f"unix_seconds(at) div {step}"))
+    assert_same_rows(count_until(skewed, "at", instants.toDF("since"), "n"), expected)
+
+
 def test_groupings_must_refine_the_first(skewed):
     with pytest.raises(ValueError, match="must include"):
         group_features(skewed, Grouping(["key"], {}), Grouping(["part"], {}))
@@ -90,8 +106,9 @@ def test_a_hot_key_without_a_match_is_spread_too(spark, skewed):
 def test_a_large_lookup_is_narrowed_to_a_small_batch(spark, skewed):
     lookup = Lookup(skewed.groupBy("key").count(), ["key"], is_small=False)
     batch = frame(spark, "key bigint", [(0,), (0,), (None,), (-1,)])
-    assert lookup.narrowed_to(batch).table.count() == 2
-    assert_same_rows(attach(batch, lookup.narrowed_to(batch)), attach(batch, lookup))
+    [narrowed] = narrow([lookup], batch)
+    assert narrowed.table.count() == 2
+    assert_same_rows(attach(batch, narrowed), attach(batch, lookup))
 
 
 def test_long_text_counts_towards_the_broadcast_limit(spark, set_conf):
@@ -118,9 +135,13 @@ def test_totals_before_spread_even_a_crowded_instant(skewed):
     assert_same_and_spread(totals, skewed.withColumn("before", F.zeroifnull(earlier)))
 
 
-def test_salted_aggregate_equals_the_plain_one(skewed):
-    summary = Summary(["key"], {"total": sum_of("amount"), "instants": distinct_count_of("at")})
-    assert_same_rows(salted_aggregate(skewed, summary, salt_by="at"), summary.of(skewed))
+def test_salted_aggregate_equals_the_plain_one_in_one_scan(skewed):
+    summary = Summary(["key"], {"total": sum_of("amount")})
+    distinct = {"instants": "at", "parts": "part"}
+    counts = [F.count_distinct(column).alias(name) for name, column in distinct.items()]
+    salted = salted_aggregate(skewed, summary, distinct)
+    assert [physical_plan(salted).count(step) for step in ("FileScan", "Exchange")] == [1, 2]
+    assert_same_rows(salted, skewed.groupBy("key").agg(F.sum("amount").alias("total"), *counts))
 
 
 def test_codes_follow_value_order_and_not_frequency(spark):
