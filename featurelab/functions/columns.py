@@ -18,6 +18,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def first_unmet(requirements: Mapping[str, Column]) -> Column:
+    """The name of the first requirement that is false or null; null if all are met."""
+    return F.coalesce(*[F.when(met, None).otherwise(name) for name, met in requirements.items()])
+
+
 def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Like `withColumn`, for an expression that must not be repeated.
 

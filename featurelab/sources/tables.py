@@ -14,6 +14,9 @@ from featurelab.sources import files
 # Without a limit, a backlog of any size would become a single micro-batch.
 DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(16 * 2**30)}
 
+# By default Spark skips a file dated over a week before the newest, as one of a backfill may be.
+_ANY_FILE_AGE = {"maxFileAge": "365000d"}
+
 # Parsing a row of these tables costs many times more than reading or shuffling it.
 _TEXT_TABLES = ("click_messages", "flower_csv_lines", "scoring_requests")
 _BYTES_WORTH_A_TASK = 128 * 2**10
@@ -47,14 +50,18 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
         raise ValueError(f"input is empty: {path}")
     rows = spark.read.parquet(path)
     if schema is not None:
-        if absent := [name for name in schema.names if name not in rows.columns]:
-            raise ValueError(f"input {path} lacks the columns {', '.join(absent)}")
+        _require_columns(rows, schema, path)
         rows = scan(spark, path, schema)
     if rows.isEmpty():
         raise ValueError(f"input is empty: {path}")
     return rows
 
 
+def _require_columns(rows: DataFrame, schema: StructType, path: str) -> None:
+    if absent := [name for name in schema.names if name not in rows.columns]:
+        raise ValueError(f"input {path} lacks the columns {', '.join(absent)}")
+
+
 def check_partition_count(n_partitions: int) -> None:
     """Refuse a number of output partitions that no table can have."""
     if n_partitions < 1:
@@ -69,14 +76,15 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return scan(rows.sparkSession, path, rows.schema)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, infer_types: bool = True
-) -> DataFrame:
-    """Read CSV files with a header. Without a schema or inference, every column is text."""
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read well-formed CSV files with a header, by a schema or else with inferred types.
+
+    A declared text column may hold quoted line breaks, so each such file is read by one task.
+    """
     files.require(spark, path)
-    return spark.read.csv(
-        path, schema, header=True, inferSchema=infer_types, escape='"', enforceSchema=False
-    )
+    has_text = any(field.dataType == schemas.STRING for field in schema or ())
+    options = {"header": True, "escape": '"', "enforceSchema": False, "multiLine": has_text}
+    return spark.read.csv(path, schema, inferSchema=schema is None, **options)
 
 
 def stream_parquet(
@@ -85,8 +93,14 @@ def stream_parquet(
     schema: StructType,
     options: Mapping[str, str] = DEFAULT_BATCH_LIMIT,
 ) -> DataFrame:
-    """Follow a Parquet folder as a stream, or read a single file as one."""
+    """Follow a Parquet folder as a stream, or read a single file as one.
+
+    Every file is read, however old. A source whose files lack a column is refused.
+    """
     files.require(spark, path)
+    options = {**_ANY_FILE_AGE, **options}
+    if files.list_names(spark, path):
+        _require_columns(spark.read.options(**options).parquet(path), schema, path)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, but not a plain file name.
         parent, separator, name = path.rpartition("/")
@@ -96,9 +110,7 @@ def stream_parquet(
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables of `schemas.TABLES` from a data folder, as a stream."""
-    path = table_path(data_dir, name)
-    rows = stream_parquet(spark, path, schemas.TABLES[name])
-    return _spread_if_small(rows, path) if name in _TEXT_TABLES else rows
+    return stream_parquet(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
 def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:

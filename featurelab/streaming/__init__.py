@@ -4,5 +4,6 @@ No job sets a watermark: a row counts however late it comes, and results depend
 order nor on batch sizes. Every job resumes after a stop with nothing lost or counted twice.
 
 Jobs take a stream and a `StreamRun`. The queries beside them take `(spark, data_dir)`, stream a
-table of that folder to its end, and return what the job stored.
+table of that folder to its end, and return what the job stored. Where a job stores partial figures,
+its `read_` function gives the finished ones from the output folder, also while the job runs.
 """

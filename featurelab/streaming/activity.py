@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from featurelab.functions.times import MINUTE, period_start, seconds_between
 from featurelab.operators.cleaning import keep_valid_measures
 from featurelab.operators.summaries import Measure, Summary, count_of, max_of, min_of, sum_of
+from featurelab.operators.upserts import KeyedTable, SummaryTable
 from featurelab.schemas import CLICK_CATEGORIES, EVENT
 from featurelab.sources.tables import stream_table
 from featurelab.streaming.arrivals import distinct_valid_events, first_arrivals
@@ -14,6 +15,8 @@ from featurelab.streaming.runner import StreamRun
 CATEGORY_PERIOD = 10 * MINUTE
 SESSION_GAP = 30 * MINUTE
 
+_DEVICE_KEYS = ("window_start", *CLICK_CATEGORIES)
+
 
 def land_distinct_events(events: DataFrame, run: StreamRun) -> DataFrame:
     """Append each event once to `events`. Different events that share an id all stay."""
@@ -22,12 +25,13 @@ def land_distinct_events(events: DataFrame, run: StreamRun) -> DataFrame:
 
 def track_users(events: DataFrame, run: StreamRun) -> DataFrame:
     """Keep each user's activity and spend current in `users`."""
-    measures = {
-        **_activity(),
-        "user_click_count": count_of("business_ts"),
-        "last_producer_ts": max_of("producer_ts"),
-    }
-    users = run.accumulate(distinct_valid_events(events), "users", Summary(["user_id"], measures))
+    run.accumulate(distinct_valid_events(events), "users", _per_user())
+    return read_users(events.sparkSession, run.output)
+
+
+def read_users(spark: SparkSession, output: str) -> DataFrame:
+    """The user features that `track_users` has stored so far."""
+    users = SummaryTable(spark, f"{output}/users", _per_user()).read()
     return users.select(
         "user_id",
         F.col("total_views").alias("user_total_views"),
@@ -39,11 +43,16 @@ def track_users(events: DataFrame, run: StreamRun) -> DataFrame:
 
 def track_categories(events: DataFrame, run: StreamRun, period: int = CATEGORY_PERIOD) -> DataFrame:
     """Keep each category's activity per `period` seconds in `categories`."""
-    keys = ["window_start", "product_category"]
     start = period_start(F.col("producer_ts"), period)
     timed = distinct_valid_events(events).withColumn("window_start", start)
-    periods = run.accumulate(timed, "categories", Summary(keys, _activity()))
-    return periods.select(*keys, "n_events", "total_views", _mean_spend().alias("avg_purchase"))
+    run.accumulate(timed, "categories", _per_category())
+    return read_categories(events.sparkSession, run.output)
+
+
+def read_categories(spark: SparkSession, output: str) -> DataFrame:
+    """The periods that `track_categories` has stored so far."""
+    periods = SummaryTable(spark, f"{output}/categories", _per_category()).read()
+    return periods.withColumn("avg_purchase", _mean_spend()).drop("spend")
 
 
 def track_devices(events: DataFrame, run: StreamRun) -> DataFrame:
@@ -53,7 +62,12 @@ def track_devices(events: DataFrame, run: StreamRun) -> DataFrame:
     )
     figures = hours.agg(F.count("*").alias("n_rows"), F.avg("click_duration").alias("avg_duration"))
     activity = figures.select(F.col("window.start").alias("window_start"), *figures.columns[1:])
-    return run.upsert(activity, "devices", ["window_start", *CLICK_CATEGORIES])
+    return run.upsert(activity, "devices", _DEVICE_KEYS)
+
+
+def read_devices(spark: SparkSession, output: str) -> DataFrame:
+    """The hours that `track_devices` has stored so far."""
+    return KeyedTable(spark, f"{output}/devices", None, _DEVICE_KEYS).read()
 
 
 def track_sessions(events: DataFrame, run: StreamRun, gap: int = SESSION_GAP) -> DataFrame:
@@ -63,23 +77,37 @@ def track_sessions(events: DataFrame, run: StreamRun, gap: int = SESSION_GAP) ->
     end. Reading joins neighbouring spans. A late event thus updates one span and may bridge two
     sessions, and even the busiest user has only one row per period to be sorted.
     """
-    measures = {
-        "session_start": min_of("producer_ts"),
-        "session_end": max_of("producer_ts"),
-        **_activity(),
-    }
     known = distinct_valid_events(events.filter(F.col("user_id").isNotNull()))
     timed = known.withColumn("period", period_start(F.col("producer_ts"), gap))
-    spans = run.accumulate(timed, "session_spans", Summary(["period", "user_id"], measures))
+    run.accumulate(timed, "session_spans", _per_span())
+    return read_sessions(events.sparkSession, run.output, gap)
+
 
+def read_sessions(spark: SparkSession, output: str, gap: int = SESSION_GAP) -> DataFrame:
+    """The sessions so far, for the `gap` that `track_sessions` was given or any longer one."""
+    spans = SummaryTable(spark, f"{output}/session_spans", _per_span()).read()
     in_time = Window.partitionBy("user_id").orderBy("period")
     pause = seconds_between(F.lag("session_end").over(in_time), F.col("session_start"))
     marked = spans.withColumn("follows_gap", pause > gap)
     numbered = marked.withColumn("session", F.count_if("follows_gap").over(in_time))
-    sessions = Summary(["user_id", "session"], measures).merge(numbered)
+    sessions = Summary(["user_id", "session"], _per_span().measures).merge(numbered)
     return sessions.withColumn("avg_purchase", _mean_spend()).drop("session", "spend")
 
 
+def _per_user() -> Summary:
+    own = {"user_click_count": count_of("business_ts"), "last_producer_ts": max_of("producer_ts")}
+    return Summary(["user_id"], {**_activity(), **own})
+
+
+def _per_category() -> Summary:
+    return Summary(["window_start", "product_category"], _activity())
+
+
+def _per_span() -> Summary:
+    ends = {"session_start": min_of("producer_ts"), "session_end": max_of("producer_ts")}
+    return Summary(["period", "user_id"], {**ends, **_activity()})
+
+
 def _activity() -> dict[str, Measure]:
     return {
         "n_events": count_of(),

@@ -2,33 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField
 
 from featurelab.operators.cleaning import keep_valid_measures
-from featurelab.schemas import EVENT
+from featurelab.schemas import DOUBLE, EVENT, TIMESTAMP
+
+# The copies of one key are first merged by up to this many tasks.
+_SALTS = 256
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """One row per key, emitted in the micro-batch that first brings it. Needs update mode.
+    """One row per key, unchanged, emitted in the micro-batch that first brings it.
 
-    `dropDuplicates` would send every copy of a key to one task, so a client stuck resending
-    could stall the stream. An aggregate merges copies before the shuffle. A key is new when the
-    first and the last batch that held it are the same.
+    The state holds only keys, and of a key with text or fractions only its SHA-256. A client that
+    is stuck resending could swamp the task of its key, so copies are merged in two steps: among
+    those from the same input partition, and then among the few that remain.
     """
-    keys = keys or stream.columns
-    others = [name for name in stream.columns if name not in keys]
-    is_new = (F.min("_batch_ts") == F.max("_batch_ts")).alias("_is_new")
-    least = [F.min(F.struct(*others)).alias("_others")] if others else []
-    # With other columns the aggregate sorts. A leading hash makes that cheap, and leaves the result
-    # without a sort order, which Spark fails to carry into a cached micro-batch.
-    marked = stream.withColumns({"_hash": F.xxhash64(*keys), "_batch_ts": F.current_timestamp()})
-    seen = marked.groupBy("_hash", *keys).agg(is_new, *least)
-    return seen.filter("_is_new").select(
-        [name if name in keys else f"_others.{name}" for name in stream.columns]
-    )
+    fields = [stream.schema[name] for name in keys or stream.columns]
+    key = F.struct(*[_comparable(field).alias(field.name) for field in fields])
+    if not all(isinstance(f.dataType, IntegralType) or f.dataType == TIMESTAMP for f in fields):
+        key = F.unhex(F.sha2(F.to_json(key), 256))
+    marked = stream.withColumns({"_key": key, "_salt": F.spark_partition_id() % _SALTS})
+    return marked.dropDuplicates(["_key", "_salt"]).dropDuplicates(["_key"]).select(stream.columns)
 
 
 def distinct_valid_events(events: DataFrame) -> DataFrame:
     """The events with valid measures, without resends, which differ only in arrival time."""
     return first_arrivals(keep_valid_measures(events).select(*EVENT.names))
+
+
+def _comparable(field: StructField) -> Column:
+    """A value whose text is exact, and the same for both zeros."""
+    if field.dataType == TIMESTAMP:
+        return F.unix_micros(field.name)
+    return F.col(field.name) + 0.0 if field.dataType == DOUBLE else F.col(field.name)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.times import DAY, HOUR, MINUTE, period_start, seconds_between
 from featurelab.operators.summaries import Summary, count_where, max_of
+from featurelab.operators.upserts import KeyedTable
 from featurelab.sources.tables import stream_table
 from featurelab.streaming.runner import StreamRun
 
@@ -20,8 +21,13 @@ _QUANTILE_ACCURACY = 2_000
 def watch_bursts(messages: DataFrame, run: StreamRun) -> DataFrame:
     """Count records per minute in `minutes`, and compare each with the hour before it."""
     counts = messages.groupBy(period_start(F.col("broker_ts"), MINUTE).alias("minute_start"))
-    minutes = run.upsert(counts.agg(F.count("*").alias("n_messages")), "minutes", ["minute_start"])
+    run.upsert(counts.agg(F.count("*").alias("n_messages")), "minutes", ["minute_start"])
+    return read_bursts(messages.sparkSession, run.output)
 
+
+def read_bursts(spark: SparkSession, output: str) -> DataFrame:
+    """The minutes that `watch_bursts` has stored so far, with their rate and burst flag."""
+    minutes = KeyedTable(spark, f"{output}/minutes", None, ["minute_start"]).read()
     # Days are compared in parallel, so a day's last hour is also lent to the next day.
     start = F.unix_seconds("minute_start")
     own_day = F.floor(start / DAY)
@@ -39,7 +45,10 @@ def watch_bursts(messages: DataFrame, run: StreamRun) -> DataFrame:
 
 
 def route_late_events(events: DataFrame, run: StreamRun, late_after: int = LATE_AFTER) -> DataFrame:
-    """Append each row to `on_time` or `late` by its delay, and count both per hour of sending."""
+    """Append each row to `on_time` or `late` by its delay, and count both per hour of sending.
+
+    A row that lacks one of the two times has no delay, and goes to `untimed`.
+    """
     delay = _delay_seconds()
     is_late = delay > late_after
     measures = {
@@ -54,6 +63,7 @@ def route_late_events(events: DataFrame, run: StreamRun, late_after: int = LATE_
         events,
         on_time=lambda batch: batch.filter(~is_late),
         late=lambda batch: batch.filter(is_late),
+        untimed=lambda batch: batch.filter(delay.isNull()),
         batch_counts=lambda batch: hourly.of(batch.withColumn("hour_start", hour)),
     )
     return hourly.merge(counts)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from featurelab.operators.cleaning import keep_valid_measures
-from featurelab.operators.joins import Lookup, attach
+from featurelab.operators.joins import Lookup, attach, narrow, write_lookup
 from featurelab.plans.clicks.cleaning import cleaned_click_log
 from featurelab.plans.clicks.encoders import ENCODED_COLUMNS, ENCODER_INPUTS, ClickEncoder
 from featurelab.plans.clicks.features import by_product, by_user
 from featurelab.schemas import CLICK_KEY
-from featurelab.sources.tables import stream_table, write_parquet
+from featurelab.sources.tables import stream_table
 from featurelab.sources.workspace import new_folder, stage
 from featurelab.streaming.runner import StreamRun
 
@@ -27,8 +27,8 @@ ENRICHED_COLUMNS = (
 def save_serving_features(clicks: DataFrame, folder: str) -> None:
     """Fit and save the user and product features, codes and ranges of cleaned clicks."""
     clicks = stage(clicks.select(*CLICK_KEY, *ENCODER_INPUTS))
-    write_parquet(by_user().table(clicks), f"{folder}/users")
-    write_parquet(by_product().table(clicks), f"{folder}/products")
+    for name, grouping in (("users", by_user()), ("products", by_product())):
+        write_lookup(grouping.table(clicks), grouping.keys, f"{folder}/{name}")
     ClickEncoder.fit(clicks, folder)
 
 
@@ -40,12 +40,12 @@ def enrich_events(events: DataFrame, features_folder: str, run: StreamRun) -> Da
     products = Lookup.measured(spark.read.parquet(f"{features_folder}/products"), ["product_id"])
 
     def enrich(batch: DataFrame) -> DataFrame:
-        lookups = (users.narrowed_to(batch), products.narrowed_to(batch))
+        lookups = narrow([users, products], batch)
         joined = attach(encoder.transform(batch), *lookups, key_source=batch)
         counted = joined.fillna(0, ["user_click_count", "product_click_count"])
         return counted.select(*ENRICHED_COLUMNS)
 
-    return run.route(keep_valid_measures(events), enriched=enrich)[0]
+    return run.route(keep_valid_measures(events), cache=True, enriched=enrich)[0]
 
 
 def stream_enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.functions.columns import all_of, named
+from featurelab.functions.columns import all_of, first_unmet, named
 from featurelab.functions.numeric import is_positive
 from featurelab.operators.cleaning import POSITIVE_MEASURES
 from featurelab.operators.messages import (
@@ -46,11 +46,14 @@ def publish_events(events: DataFrame, run: StreamRun, topic_name: str = DEFAULT_
 
 
 def land_events(messages: DataFrame, run: StreamRun) -> list[DataFrame]:
-    """Append typed events to `events`, and set unreadable messages aside in `malformed`."""
-    is_ok = F.col("status") == OK
+    """Append typed events to `events`, and set unreadable messages aside in `malformed`.
+
+    An event's `arrived_ts` is when the topic took it, so `events` can feed the other streams.
+    """
+    is_ok, arrived = F.col("status") == OK, F.col("broker_ts").alias("arrived_ts")
     return run.route(
         decode_events(messages).withColumn("msg_value", F.when(~is_ok, F.col("msg_value"))),
-        events=lambda batch: batch.filter(is_ok).select(*POSITION, *EVENT.names),
+        events=lambda batch: batch.filter(is_ok).select(*POSITION, *EVENT.names, arrived),
         malformed=lambda batch: batch.filter(~is_ok).select(*POSITION, "msg_key", "msg_value"),
     )
 
@@ -58,7 +61,7 @@ def land_events(messages: DataFrame, run: StreamRun) -> list[DataFrame]:
 def land_clean_clicks(messages: DataFrame, run: StreamRun) -> list[DataFrame]:
     """Append each valid click once to `clicks`, and list the other messages in `rejected`."""
     is_rejected = F.col("reason").isNotNull()
-    checked = with_click_columns(decode_events(messages)).withColumn("reason", _rejection_reason())
+    checked = check_clicks(messages)
     # Only a rejected message keeps its position, which makes it a key of its own.
     positions = [F.when(is_rejected, F.col(name)).alias(name) for name in POSITION]
     return run.route(
@@ -68,15 +71,16 @@ def land_clean_clicks(messages: DataFrame, run: StreamRun) -> list[DataFrame]:
     )
 
 
-def _rejection_reason() -> Column:
-    """The first requirement that a decoded message fails; null if it is a valid click."""
+def check_clicks(messages: DataFrame) -> DataFrame:
+    """Add each message's click, and as `reason` the first requirement that it fails, if any."""
     requirements = {
         MALFORMED: F.col("status") == OK,
         "incomplete_key": all_of(F.col(name).isNotNull() for name in CLICK_KEY),
         "not_positive": all_of(is_positive(F.col(name)) for name in POSITIVE_MEASURES),
         "bad_views": F.col("page_views") >= 0,
     }
-    return F.coalesce(*[F.when(met, None).otherwise(name) for name, met in requirements.items()])
+    clicks = with_click_columns(decode_events(messages))
+    return clicks.withColumn("reason", first_unmet(requirements))
 
 
 def publish_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:

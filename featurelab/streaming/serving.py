@@ -8,6 +8,7 @@ from featurelab.models.registry import PRODUCTION, model_in_stage
 from featurelab.models.scoring import ANSWER, Model, answers, load_model, rejections
 from featurelab.operators.requests import validate_records
 from featurelab.operators.summaries import Summary, count_of, sum_of
+from featurelab.operators.upserts import SummaryTable
 from featurelab.plans.training.forests import run_forest_job
 from featurelab.schemas import BIGINT, DOUBLE, INT, TIMESTAMP, schema_of
 from featurelab.sources.tables import small_table, stream_table, table_path
@@ -36,10 +37,20 @@ def watch_answers(requests: DataFrame, model: Model, run: StreamRun) -> DataFram
     """
     hour = period_start(F.col("received_ts"), HOUR)
     scored = model.transform(_distinct_requests(requests, model)).withColumn("hour_start", hour)
-    measures = {"n_requests": count_of(), "confidence_sum": sum_of("confidence")}
-    hours = run.accumulate(scored, "hours", Summary(["hour_start", "prediction"], measures))
+    run.accumulate(scored, "hours", _per_hour_and_class())
+    return read_answer_hours(requests.sparkSession, run.output)
+
+
+def read_answer_hours(spark: SparkSession, output: str) -> DataFrame:
+    """The hours that `watch_answers` has stored so far."""
+    hours = SummaryTable(spark, f"{output}/hours", _per_hour_and_class()).read()
     mean_confidence = F.col("confidence_sum") / F.col("n_requests")
-    return hours.withColumn("avg_confidence", mean_confidence).to(HOURLY_ANSWERS)
+    return hours.withColumn("avg_confidence", mean_confidence).select(HOURLY_ANSWERS.names)
+
+
+def _per_hour_and_class() -> Summary:
+    measures = {"n_requests": count_of(), "confidence_sum": sum_of("confidence")}
+    return Summary(["hour_start", "prediction"], measures)
 
 
 def _distinct_requests(requests: DataFrame, model: Model) -> DataFrame:

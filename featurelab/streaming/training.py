@@ -10,6 +10,7 @@ from featurelab.operators.metrics import usable_scores
 from featurelab.operators.scaling import spread_of
 from featurelab.operators.splitting import SPLIT, TEST
 from featurelab.operators.summaries import Summary, count_of
+from featurelab.operators.upserts import SummaryTable
 from featurelab.schemas import FLOWER_MEASURES, LABEL
 from featurelab.sources.tables import stream_table
 from featurelab.streaming.arrivals import first_arrivals
@@ -18,9 +19,14 @@ from featurelab.streaming.runner import StreamRun
 
 def track_confusion(scores: DataFrame, run: StreamRun) -> DataFrame:
     """Keep each run's confusion counts on test rows in `confusion`; return them with accuracy."""
-    cells = Summary(["run_id", LABEL, "prediction"], {"n_rows": count_of()})
-    tested = usable_scores(scores.filter(F.col(SPLIT) == TEST)).select(*cells.keys, "row_no")
-    counts = run.accumulate(first_arrivals(tested), "confusion", cells)
+    tested = usable_scores(scores.filter(F.col(SPLIT) == TEST)).select(*_cells().keys, "row_no")
+    run.accumulate(first_arrivals(tested), "confusion", _cells())
+    return read_confusion(scores.sparkSession, run.output)
+
+
+def read_confusion(spark: SparkSession, output: str) -> DataFrame:
+    """The counts that `track_confusion` has stored so far, with each run's accuracy."""
+    counts = SummaryTable(spark, f"{output}/confusion", _cells()).read()
     # A run has one row per pair of classes.
     same_run = Window.partitionBy("run_id")
     correct = F.when(F.col(LABEL) == F.col("prediction"), F.col("n_rows")).otherwise(0)
@@ -28,6 +34,10 @@ def track_confusion(scores: DataFrame, run: StreamRun) -> DataFrame:
     return counts.withColumn("run_accuracy", accuracy)
 
 
+def _cells() -> Summary:
+    return Summary(["run_id", LABEL, "prediction"], {"n_rows": count_of()})
+
+
 def track_spreads(
     samples: DataFrame, run: StreamRun, columns: Sequence[str] = FLOWER_MEASURES
 ) -> DataFrame:
