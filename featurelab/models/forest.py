@@ -1,7 +1,9 @@
 """The random forest, fitted and scored by MLlib."""
 
+import math
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -16,15 +18,26 @@ from featurelab.schemas import CLASSES, LABEL
 from featurelab.session import task_count
 from featurelab.sources import files
 
+# Names the subfolder that holds the current forest, and the settings it was fitted with.
+FOREST_FILE = "forest.json"
+
+_ROWS_PER_PARTITION = 250_000
+_MIN_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The forest's size. Every further level of depth doubles what a pass has to count."""
+    """The forest's size, and all that its random draws depend on.
+
+    Rows are drawn within `n_partitions` parts, dealt by their hash; by default the number follows
+    that of the rows. The same rows and settings thus give the same forest on any cluster.
+    """
 
     n_trees: int = 100
     max_depth: int = 6
     max_bins: int = 32
     seed: int = DEFAULT_SEED
+    n_partitions: int | None = None
 
 
 @dataclass(frozen=True)
@@ -32,6 +45,7 @@ class ForestModel:
     """A forest together with the stage that fixes its feature order."""
 
     stages: PipelineModel
+    settings: ForestSettings
 
     @property
     def features(self) -> list[str]:
@@ -53,17 +67,24 @@ class ForestModel:
         return scored.withColumns({"prediction": prediction, "confidence": confidence})
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Save the model, replacing an earlier one but no other kind of content."""
-        if not set(files.list_names(spark, folder)) <= {"metadata", "stages"}:
+        """Save the model beside any earlier one, and then switch to it in one step.
+
+        A folder with other content is refused. Superseded forests are left to its owner.
+        """
+        if not all(name.startswith("forest") for name in files.list_names(spark, folder)):
             raise FileExistsError(f"{folder} holds something other than a saved forest")
-        self.stages.write().overwrite().save(folder)
+        current = {"stages": f"forest-{uuid.uuid4().hex}", "settings": asdict(self.settings)}
+        self.stages.save(f"{folder}/{current['stages']}")
+        files.write_json(spark, f"{folder}/{FOREST_FILE}", current)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ForestModel":
         """The inverse of `save`."""
-        if not files.exists(spark, f"{folder}/metadata"):
+        if not files.exists(spark, f"{folder}/{FOREST_FILE}"):
             raise FileNotFoundError(f"no saved model in {folder}")
-        return cls(PipelineModel.load(folder))
+        current = files.read_json(spark, f"{folder}/{FOREST_FILE}")
+        stages = PipelineModel.load(f"{folder}/{current['stages']}")
+        return cls(stages, ForestSettings(**current["settings"]))
 
 
 def spread_evenly(rows: DataFrame) -> DataFrame:
@@ -78,8 +99,11 @@ def fit_forest(
     n_classes: int = len(CLASSES),
 ) -> ForestModel:
     """Fit on rows with finite features and a label from 0 to `n_classes - 1`."""
-    if rows.isEmpty():
+    n_rows = rows.count()
+    if not n_rows:
         raise ValueError("there are no rows to fit a forest on")
+    by_size = max(math.ceil(n_rows / _ROWS_PER_PARTITION), _MIN_PARTITIONS)
+    settings = replace(settings, n_partitions=settings.n_partitions or by_size)
     assembler = VectorAssembler(
         inputCols=list(features), outputCol="_features", handleInvalid="keep"
     )
@@ -99,5 +123,5 @@ def fit_forest(
     nominal = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
     data = rows.select(*features, F.col(LABEL).cast("double").alias(LABEL, metadata=nominal))
     # Sorting gives a partition that is rebuilt after a lost executor the same bootstrap draws.
-    data = spread_evenly(data).sortWithinPartitions(data.columns)
-    return ForestModel(Pipeline(stages=[assembler, forest]).fit(data))
+    data = data.repartition(settings.n_partitions, *data.columns).sortWithinPartitions(data.columns)
+    return ForestModel(Pipeline(stages=[assembler, forest]).fit(data), settings)
