@@ -1,11 +1,9 @@
 """From per-class margins to probabilities and a predicted class.
 
-Each function takes one column per class. A null stands for a class that the model lacks.
+Lists have one column per class. A null stands for a class that the model lacks.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,9 +17,11 @@ def largest(values: Sequence[Column]) -> Column:
     return F.greatest(*values) if len(values) > 1 else values[0]
 
 
-def best_class(values: Sequence[Column], classes: Sequence[int]) -> Column:
-    """The class with the largest value, the first listed on ties."""
-    top = largest(values)
+def best_class(
+    values: Sequence[Column], classes: Sequence[int], top: Column | None = None
+) -> Column:
+    """The class with the largest value, which may be given as `top`; the first listed on ties."""
+    top = largest(values) if top is None else top
     return F.coalesce(*[F.when(value == top, label) for value, label in zip(values, classes)])
 
 
@@ -30,26 +30,18 @@ def sigmoid(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
-def scaled_sigmoids(margins: Sequence[Column]) -> list[Column]:
-    """Weights in proportion to the margins' sigmoids, which never all underflow to zero.
+def scaled_sigmoid(margin: Column, top: Column) -> Column:
+    """A weight in proportion to the margin's sigmoid, given the largest margin of all classes.
 
-    When every margin lies far in the tail, a common shift keeps their proportions.
+    When every margin lies far in the tail, a common shift keeps them from all underflowing.
     """
-    top = largest(margins)
-    in_tail = top < _EXPONENTIAL_TAIL
-    return [
-        sigmoid(F.when(in_tail, margin - top + _EXPONENTIAL_TAIL).otherwise(margin))
-        for margin in margins
-    ]
+    shifted = F.when(top < _EXPONENTIAL_TAIL, margin - top + _EXPONENTIAL_TAIL)
+    return sigmoid(shifted.otherwise(margin))
 
 
-def scaled_exponentials(margins: Sequence[Column]) -> list[Column]:
-    """Weights in proportion to e^margin, which neither overflow nor all underflow."""
-    top = largest(margins)
-    return [F.exp(margin - top) for margin in margins]
-
-
-def shares(weights: Sequence[Column]) -> list[Column]:
-    """Each weight divided by the sum of all."""
-    total = reduce(operator.add, [F.coalesce(weight, F.lit(0.0)) for weight in weights])
-    return [F.try_divide(weight, total) for weight in weights]
+def total(values: Sequence[Column]) -> Column:
+    """The sum of the values that are not null, as a shallow expression however many they are."""
+    if len(values) == 1:
+        return F.coalesce(values[0], F.lit(0.0))
+    half = (len(values) + 1) // 2
+    return total(values[:half]) + total(values[half:])

@@ -2,19 +2,13 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.functions.scores import (
-    best_class,
-    largest,
-    scaled_exponentials,
-    scaled_sigmoids,
-    shares,
-)
+from featurelab.functions.scores import best_class, largest, scaled_sigmoid, total
 from featurelab.operators.scaling import Scaler
 from featurelab.sources import files
 
@@ -26,13 +20,15 @@ class LinearModel:
     """For each class, an intercept followed by a weight per feature.
 
     Probabilities are the margins' sigmoids over their sum, or their softmax if `joint`. With a
-    `scaler`, the weights apply to standardized features, and the model takes raw ones.
+    `scaler`, the weights apply to standardized features, and the model takes raw ones. With
+    `class_names`, class `k` stands for the name at that position, and predictions are names.
     """
 
     features: Sequence[str]
     coefficients: Mapping[int, Sequence[float]]
     joint: bool = False
     scaler: Scaler | None = None
+    class_names: Sequence[str] | None = None
 
     @property
     def classes(self) -> list[int]:
@@ -41,7 +37,15 @@ class LinearModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `class_scores`, `prediction` and `confidence`; nulls where a feature is null."""
-        return score_with_models(rows, [self], F.lit(0))
+        scored = score_with_models(rows, [self], F.lit(0))
+        if self.class_names is None:
+            return scored
+        names = _literal(self.class_names, "array<string>")
+        return scored.withColumn("prediction", F.get(names, F.col("prediction")))
+
+    def for_standardized_rows(self) -> "LinearModel":
+        """The same model for rows that its scaler was already applied to."""
+        return replace(self, scaler=None)
 
     def raw_coefficients(self, label: int) -> list[float]:
         """A class's coefficients with the scaler folded in."""
@@ -59,6 +63,7 @@ class LinearModel:
             "coefficients": {label: list(row) for label, row in self.coefficients.items()},
             "joint": self.joint,
             "scaler": self.scaler and self.scaler.to_json(),
+            "class_names": self.class_names,
         }
         files.write_json(spark, f"{folder}/{MODEL_FILE}", document)
 
@@ -68,7 +73,8 @@ class LinearModel:
         document = files.read_json(spark, f"{folder}/{MODEL_FILE}")
         coefficients = {int(label): row for label, row in document["coefficients"].items()}
         scaler = document["scaler"] and Scaler.from_json(document["scaler"])
-        return cls(document["features"], coefficients, document["joint"], scaler)
+        names = document.get("class_names")
+        return cls(document["features"], coefficients, document["joint"], scaler, names)
 
 
 class ClassFit(NamedTuple):
@@ -99,26 +105,44 @@ def score_with_models(
     """
     classes = classes or sorted({label for model in models for label in model.classes})
 
-    def margin(label: int) -> Column:
+    def coefficients(label: int) -> Column:
         table = [m.raw_coefficients(label) if label in m.coefficients else None for m in models]
-        chosen = F.get(F.from_json(F.lit(json.dumps(table)), "array<array<double>>"), index)
-        terms = (F.get(chosen, i) * F.col(name) for i, name in enumerate(models[0].features, 1))
-        return sum(terms, start=F.get(chosen, 0))
-
-    margins = [F.col(f"_margin_{position}") for position in range(len(classes))]
-    weights = [F.col(f"_weight_{position}") for position in range(len(classes))]
-    unscaled = scaled_sigmoids(margins)
-    if joint := [position for position, model in enumerate(models) if model.joint]:
-        pairs = zip(scaled_exponentials(margins), unscaled)
-        unscaled = [F.when(index.isin(joint), soft).otherwise(apart) for soft, apart in pairs]
-    probabilities = shares(weights)
+        return F.get(_literal(table, "array<array<double>>"), index)
+
+    joint = [position for position, model in enumerate(models) if model.joint]
+    by_class = {label: coefficients(label) for label in classes}
+    return score_linear(rows, models[0].features, by_class, index.isin(joint) if joint else None)
+
+
+def score_linear(
+    rows: DataFrame,
+    features: Sequence[str],
+    coefficients: Mapping[int, Column],
+    is_joint: Column | None = None,
+) -> DataFrame:
+    """Score rows by an array per class, of its intercept and weights; null for a lacking class."""
+
+    def margin(own: Column) -> Column:
+        terms = (F.get(own, i) * F.col(name) for i, name in enumerate(features, 1))
+        return sum(terms, start=F.get(own, 0))
+
+    # Each step is named, so that the plan grows only in proportion to the number of classes.
+    margins = {f"_margin_{i}": margin(own) for i, own in enumerate(coefficients.values())}
+    top, weights = F.col("_top"), {}
+    for i, own in enumerate(map(F.col, margins)):
+        apart = scaled_sigmoid(own, top)
+        joint = apart if is_joint is None else F.when(is_joint, F.exp(own - top)).otherwise(apart)
+        weights[f"_weight_{i}"] = joint
+    probabilities = [F.try_divide(name, "_total") for name in weights]
     return (
-        rows.withColumns({f"_margin_{i}": margin(label) for i, label in enumerate(classes)})
-        .withColumns({f"_weight_{i}": weight for i, weight in enumerate(unscaled)})
+        rows.withColumns(margins)
+        .withColumn("_top", largest([*map(F.col, margins)]))
+        .withColumns(weights)
+        .withColumn("_total", total([*map(F.col, weights)]))
         .select(
             *rows.columns,
             F.array(*probabilities).alias("class_scores"),
-            best_class(margins, classes).alias("prediction"),
+            best_class([*map(F.col, margins)], list(coefficients), top).alias("prediction"),
             largest(probabilities).alias("confidence"),
         )
     )
@@ -130,3 +154,14 @@ def score_with_each(
     """Score every row with every model in one pass; `model_index` tells which."""
     repeated = rows.withColumn("model_index", F.explode(F.lit(list(range(len(models))))))
     return score_with_models(repeated, models, F.col("model_index"), classes)
+
+
+def class_number(name: Column, class_names: Sequence[str]) -> Column:
+    """A name's position among the class names; their number for a name that is not among them."""
+    position = F.array_position(_literal(class_names, "array<string>"), name)
+    return F.pmod(position - 1, F.lit(len(class_names) + 1)).cast("int")
+
+
+def _literal(values: Sequence, kind: str) -> Column:
+    """As JSON, a list of any length reaches the JVM in one call."""
+    return F.from_json(F.lit(json.dumps(values)), kind)

@@ -1,15 +1,14 @@
 """Model versions and their stages, and the linear models that a registry's weights describe."""
 
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from featurelab.models.linear import LinearModel
+from featurelab.models.linear import LinearModel, score_linear
 from featurelab.operators.gate import THRESHOLDS
 from featurelab.operators.upserts import KeyedTable
 from featurelab.schemas import BIGINT, DOUBLE, MODEL_VERSION, STRING, schema_of
@@ -26,9 +25,6 @@ REGISTRY_ENTRY = StructType(
     ]
 )
 
-# Weights become literals of the scoring plan. This many rows take about 5 MB.
-MAX_WEIGHT_ROWS = 100_000
-
 
 class ModelRegistry:
     """A stored table of model versions, with at most one each in Staging and Production."""
@@ -62,8 +58,10 @@ class ModelRegistry:
         self._enter(STAGING, small_table(self._spark, [entry], REGISTRY_ENTRY), f"run-{run_id}")
         return entry["model_version"]
 
-    def promote(self, version: int, description: str | None = None) -> None:
-        """Move a version into Production, archiving the one that was there."""
+    def promote(
+        self, version: int, description: str | None = None, label: str | None = None
+    ) -> None:
+        """Move a version into Production, archiving what was there; at most once per `label`."""
         entry = self.read().filter(F.col("model_version") == version)
         current = entry.first()
         if current is None:
@@ -76,7 +74,8 @@ class ModelRegistry:
             "promoted_ts": F.lit(now),
             "description": F.coalesce(F.lit(description), "description"),
         }
-        self._enter(PRODUCTION, entry.withColumns(changes), f"promote-{version}-{now.timestamp()}")
+        label = label or f"promote-{version}-{now.timestamp()}"
+        self._enter(PRODUCTION, entry.withColumns(changes), label)
 
     def _enter(self, stage: str, entry: DataFrame, label: str) -> None:
         """Store the entry and archive its predecessors in `stage`, as one atomic change."""
@@ -91,38 +90,39 @@ class RegisteredModel(NamedTuple):
     model: LinearModel
 
 
-def registered_models(weights: DataFrame) -> list[RegisteredModel]:
-    """The model of each version in a weights table, by ascending version."""
-    columns = [name for name in weights.columns if name.startswith("w_")]
-    features = [name.removeprefix("w_") for name in columns]
-    by_version: dict[int, dict[int, list[float]]] = defaultdict(dict)
-    for row in _load(weights):
-        by_version[row.model_version][row.class_id] = [row[c] for c in ("intercept", *columns)]
-    return [
-        RegisteredModel(version, LinearModel(features, by_version[version]))
-        for version in sorted(by_version)
-    ]
+def highest_in_stage(versions: DataFrame, weights: DataFrame, stage: str) -> int | None:
+    """The highest version in `stage` that has weights, if there is one."""
+    usable = versions.filter(F.col("stage") == stage).join(weights, "model_version", "left_semi")
+    return usable.agg(F.max("model_version")).first()[0]
 
 
 def model_in_stage(spark: SparkSession, data_dir: str, stage: str) -> RegisteredModel | None:
-    """A data folder's highest version in `stage` that has weights, if there is one."""
-    versions = load_table(spark, data_dir, "model_versions").filter(F.col("stage") == stage)
+    """A data folder's `highest_in_stage`, as a model. Only that version's weights are loaded."""
     weights = load_table(spark, data_dir, "model_weights")
-    candidates = registered_models(weights.join(versions, "model_version", "left_semi"))
-    return candidates[-1] if candidates else None
+    versions = load_table(spark, data_dir, "model_versions").filter(F.col("stage") == stage)
+    usable = coefficient_table(weights.join(versions, "model_version", "left_semi"))
+    found = usable.orderBy(F.desc("model_version")).first()
+    return found and RegisteredModel(found[0], LinearModel(_features(weights), found[1]))
 
 
-def production_history(spark: SparkSession, data_dir: str) -> list[tuple[int, int, LinearModel]]:
-    """Time in epoch microseconds, version and model of each promotion, oldest first."""
-    promoted = load_table(spark, data_dir, "model_versions").dropna(subset="promoted_ts")
-    weights = load_table(spark, data_dir, "model_weights")
-    models = dict(registered_models(weights.join(promoted, "model_version", "left_semi")))
-    promotions = sorted(_load(promoted.select(F.unix_micros("promoted_ts"), "model_version")))
-    return [(when, version, models[version]) for when, version in promotions if version in models]
+def coefficient_table(weights: DataFrame) -> DataFrame:
+    """A row per `model_version`, with its `coefficients`: a list per class, intercept first."""
+    values = F.array("intercept", *[f"w_{name}" for name in _features(weights)])
+    by_class = F.map_from_entries(F.collect_set(F.struct("class_id", values)))
+    return weights.groupBy("model_version").agg(by_class.alias("coefficients"))
+
+
+def weight_classes(weights: DataFrame, known: Sequence[int]) -> list[int]:
+    """The `known` classes and those of any version."""
+    listed = weights.select("class_id").distinct().collect()
+    return sorted({*known, *[row.class_id for row in listed]})
+
+
+def score_by_version(rows: DataFrame, weights: DataFrame, classes: Sequence[int]) -> DataFrame:
+    """Score rows that were joined with the `coefficient_table` of `weights`."""
+    by_class = {label: F.col("coefficients")[label] for label in classes}
+    return score_linear(rows, _features(weights), by_class).drop("coefficients")
 
 
-def _load(table: DataFrame) -> list[Row]:
-    rows = table.take(MAX_WEIGHT_ROWS + 1)
-    if len(rows) > MAX_WEIGHT_ROWS:
-        raise ValueError(f"more than {MAX_WEIGHT_ROWS} model rows; select the versions to load")
-    return rows
+def _features(weights: DataFrame) -> list[str]:
+    return [name.removeprefix("w_") for name in weights.columns if name.startswith("w_")]

@@ -39,11 +39,12 @@ def score_with_saved_model(rows: DataFrame, folder: str) -> DataFrame:
 
 def predict_proba(model: Model, rows: DataFrame) -> DataFrame:
     """A row per input row and `class_id`, with its `probability` and `is_predicted`."""
+    names = getattr(model, "class_names", None) or model.classes
     entries = [
         F.struct(
             F.lit(label).cast("bigint").alias("class_id"),
             F.get("class_scores", position).alias("probability"),
-            (F.col("prediction") == label).alias("is_predicted"),
+            (F.col("prediction") == names[position]).alias("is_predicted"),
         )
         for position, label in enumerate(model.classes)
     ]
@@ -55,7 +56,7 @@ def answers(model: Model, validated: DataFrame) -> DataFrame:
     return model.transform(validated).select(
         "request_id",
         F.col("error").isNull().alias("is_valid"),
-        F.col("prediction").cast("int"),
+        "prediction",
         "confidence",
     )
 

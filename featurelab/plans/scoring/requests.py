@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.models.linear import score_with_models
-from featurelab.models.registry import PRODUCTION, STAGING, model_in_stage, production_history
+from featurelab.models.registry import (
+    PRODUCTION,
+    STAGING,
+    coefficient_table,
+    model_in_stage,
+    score_by_version,
+    weight_classes,
+)
 from featurelab.models.scoring import answers, load_model, rejections
+from featurelab.operators.joins import Lookup, attach, fits_broadcast
+from featurelab.operators.ordered import count_until, numbered
 from featurelab.operators.requests import validate_records
 from featurelab.plans.training.forests import run_forest_job
-from featurelab.schemas import BIGINT, DOUBLE, INT, schema_of
+from featurelab.schemas import BIGINT, CLASSES, DOUBLE, INT, schema_of
 from featurelab.sources.tables import load_table, small_table, table_path, write_parquet
 from featurelab.sources.workspace import new_folder, stage
 
@@ -53,21 +61,20 @@ def score_requests_with_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_requests_as_served(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each valid request with the version that was in production when it arrived.
-
-    The promotion times are part of the plan, so this as-of lookup needs no join.
-    """
-    requests = _valid_requests(spark, data_dir)
-    history = production_history(spark, data_dir)
-    if not history:
-        return requests.to(SERVED_ANSWER)
-    promoted, versions, models = map(list, zip(*history))
-    received = F.unix_micros("received_ts")
-    n_earlier = F.size(F.filter(F.lit(promoted), lambda instant: instant <= received))
-    current = F.col("_current")
-    requests = requests.withColumn("_current", F.nullifzero(n_earlier) - 1)
-    scored = score_with_models(requests, models, current)
-    return scored.withColumn("model_version", F.get(F.lit(versions), current)).to(SERVED_ANSWER)
+    """Score each valid request with the version that was in production when it arrived."""
+    weights = load_table(spark, data_dir, "model_weights")
+    promoted = load_table(spark, data_dir, "model_versions").dropna(subset="promoted_ts")
+    models = stage(promoted.join(coefficient_table(weights), "model_version"))
+    in_order = numbered(models, F.struct("promoted_ts", "model_version"), "promotion")
+    history = Lookup(
+        in_order.select("promotion", "model_version", "coefficients"),
+        ["promotion"],
+        fits_broadcast(models),
+    )
+    times = models.select("promoted_ts")
+    requests = count_until(_valid_requests(spark, data_dir), "received_ts", times, "promotion")
+    classes = weight_classes(weights, CLASSES)
+    return score_by_version(attach(requests, history), weights, classes).to(SERVED_ANSWER)
 
 
 def compare_staging_with_production(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.models.linear import score_with_each
-from featurelab.models.registry import PRODUCTION, model_in_stage, registered_models
+from featurelab.models.registry import (
+    PRODUCTION,
+    coefficient_table,
+    model_in_stage,
+    score_by_version,
+    weight_classes,
+)
 from featurelab.models.scoring import predict_proba
 from featurelab.operators.cleaning import distinct_rows, drop_incomplete
 from featurelab.operators.gate import THRESHOLDS
+from featurelab.operators.joins import Lookup, attach, fits_broadcast
 from featurelab.operators.metrics import holdout_metrics
-from featurelab.plans.labelled.samples import SAMPLE_ID, load_usable_samples
-from featurelab.schemas import BIGINT, BOOLEAN, CLASSES, DOUBLE, FLOWER_MEASURES, INT, schema_of
+from featurelab.operators.ordered import numbered
+from featurelab.plans.labelled.samples import SAMPLE_ID, usable_samples
+from featurelab.schemas import BIGINT, BOOLEAN, CLASSES, DOUBLE, FLOWER_MEASURES, schema_of
 from featurelab.sources.tables import load_table, small_table
 from featurelab.sources.workspace import stage
 
@@ -34,19 +41,25 @@ def predict_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame
     return scored.withColumn("model_version", F.lit(production.version)).to(CLASS_PROBABILITY)
 
 
+def backtest(samples: DataFrame, weights: DataFrame) -> DataFrame:
+    """The metrics of every version in a weights table on the distinct usable samples."""
+    models = stage(coefficient_table(weights))
+    n_models = models.count()
+    if not n_models:
+        return small_table(samples.sparkSession, [], BACKTEST)
+    versions = numbered(models, F.col("model_version"), "turn")
+    rows = stage(distinct_rows(usable_samples(samples).drop(SAMPLE_ID)))
+    turns = F.sequence(F.lit(1).cast("bigint"), F.lit(n_models))
+    lookup = Lookup(versions, ["turn"], fits_broadcast(models))
+    classes = weight_classes(weights, CLASSES)
+    paired = attach(rows.withColumn("turn", F.explode(turns)), lookup)
+    scored = score_by_version(paired, weights, classes)
+    metrics = holdout_metrics(scored, ["model_version"], classes)
+    evaluated = models.join(metrics, "model_version", "left")
+    return evaluated.withColumn("n_rows", F.zeroifnull("n_test")).to(BACKTEST)
+
+
 def backtest_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every saved model version on the current distinct samples, in the same passes."""
-    registered = registered_models(load_table(spark, data_dir, "model_weights"))
-    if not registered:
-        return small_table(spark, [], BACKTEST)
-    models = [entry.model for entry in registered]
-    classes = sorted({*CLASSES, *[label for model in models for label in model.classes]})
-    samples = stage(distinct_rows(load_usable_samples(spark, data_dir).drop(SAMPLE_ID)))
-    metrics = holdout_metrics(score_with_each(samples, models, classes), ["model_index"], classes)
-    versions = small_table(
-        spark,
-        [{"model_index": i, "model_version": entry.version} for i, entry in enumerate(registered)],
-        schema_of(model_index=INT, model_version=BIGINT),
-    )
-    evaluated = versions.join(metrics, "model_index", "left")
-    return evaluated.withColumn("n_rows", F.zeroifnull("n_test")).to(BACKTEST)
+    samples = load_table(spark, data_dir, "flower_samples")
+    return backtest(samples, load_table(spark, data_dir, "model_weights"))

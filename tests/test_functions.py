@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featurelab.functions import draws, numeric, scores, times
+from featurelab.models.linear import LinearModel
 from tests.support import frame, records, utc
 
 
@@ -98,12 +99,11 @@ def test_the_lowest_class_wins_a_tie(spark):
     assert apply(spark, "array<double>", best, values) == [1, 0, 5, None]
 
 
-@pytest.mark.parametrize("weigh", [scores.scaled_sigmoids, scores.scaled_exponentials])
-def test_probabilities_survive_extreme_margins(spark, weigh):
-    def probabilities(x):
-        return F.array(*scores.shares(weigh([x[0], x[1]])))
-
+@pytest.mark.parametrize("joint", [False, True])
+def test_probabilities_survive_extreme_margins(spark, joint):
+    model = LinearModel(["a", "b"], {0: [0, 1, 0], 1: [0, 0, 1]}, joint)
     margins = [[-5000.0, -5000.0 - math.log(3)], [1e300, -1e300], [-1e300, -2e300]]
-    first, *others = apply(spark, "array<double>", probabilities, margins)
+    scored = model.transform(frame(spark, "a double, b double", margins))
+    first, *others = [row.class_scores for row in scored.collect()]
     assert first == pytest.approx([0.75, 0.25])
     assert others == [[1.0, 0.0], [1.0, 0.0]]
