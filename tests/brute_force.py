@@ -29,7 +29,7 @@ def design(x, fitted_on):
 
 
 def sigmoid(margin):
-    return 1 / (1 + np.exp(-margin))
+    return np.exp(-np.logaddexp(0, -margin))
 
 
 def softmax(margins):
@@ -50,6 +50,16 @@ def fit_one_against_rest(x, y, reg_c=1.0):
     return descend(lambda w: w + reg_c * (sigmoid(x @ w.T) - np.eye(3)[y]).T @ x, x, reg_c)
 
 
+def fit_exactly(x, positive, reg_c=1.0):
+    """One class's coefficients, by many short Newton steps."""
+    weights = np.zeros(x.shape[1])
+    for _ in range(200):
+        chance = sigmoid(x @ weights)
+        curvature = np.eye(len(weights)) + reg_c * (x.T * chance * (1 - chance)) @ x
+        weights -= np.linalg.solve(curvature, weights + reg_c * (chance - positive) @ x) / 4
+    return weights
+
+
 def one_against_rest_objectives(weights, x, y):
     signed = (2 * np.eye(3)[y] - 1) * (x @ weights.T)
     return (weights**2).sum(axis=1) / 2 + np.logaddexp(0, -signed).sum(axis=0)

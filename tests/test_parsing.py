@@ -10,12 +10,14 @@ import re
 
 from pyspark.sql import functions as F
 
-from featurelab.operators.labelled import number_lines, parse_lines
+from featurelab.operators.labelled import number_lines, parse_lines, prepare_labelled
 from featurelab.operators.messages import decode_events, encode_events
 from featurelab.operators.requests import validate_records
+from featurelab.plans.labelled.preparation import run_preparation_job
 from featurelab.schemas import DOUBLE, EVENT, INT, STRING, TIMESTAMP
+from featurelab.sources.snapshots import read_snapshot
 from featurelab.sources.tables import load_table
-from tests.support import assert_same_rows, frame, physical_plan, records, utc
+from tests.support import assert_same_rows, frame, physical_plan, records, tuples, utc
 
 DECIMAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 TRICKY_VALUES = [
@@ -115,6 +117,35 @@ def test_messages_are_typed_as_a_strict_parser_would(spark):
             assert row[field.name] == expected, row["msg_value"]
 
 
+HUGE_MEMBERS = [
+    '"x": ' + "[" * 5_000 + "]" * 5_000,
+    '"x": ' + '{"y":' * 5_000 + "null" + "}" * 5_000,
+    '"x": ' + "9" * 5_000,
+    '"x": 0.' + "9" * 5_000,
+    '"' + "n" * 60_000 + '": 1',
+    '"x": {"' + '\\"' * 40_000 + '" : "' + "v" * 60_000 + '"}',
+]
+
+
+def test_requests_may_have_other_fields_of_any_size(spark):
+    expected = {'{"' + "n" * 60_000 + '\\q": 1, "a": 1, "b": 2}': "malformed"}
+    for extra in HUGE_MEMBERS:
+        expected[f'{{{extra}, "a": 1, "b": 2}}'] = None
+        expected[f'{{{extra}, "a": 1}}'] = "missing_field"
+        expected[f'{{{extra}, "a": 1, "b": null}}'] = "bad_value"
+        expected[f'{{{extra}, "a": 1, "b": 2,}}'] = "malformed"
+    requests = frame(spark, "place int, body string", enumerate(expected))
+    errors = validate_records(requests, ["a", "b"]).select("place", "error")
+    assert tuples(errors) == list(enumerate(expected.values()))
+
+
+def test_messages_may_have_other_fields_of_any_size(spark):
+    device = "d" * 70_000
+    values = [(f'{{{extra}, "device_type": "{device}"}}'.encode(),) for extra in HUGE_MEMBERS]
+    decoded = decode_events(frame(spark, "msg_value binary", values))
+    assert tuples(decoded.select(F.col("device_type") == device)) == [(True,)] * len(values)
+
+
 def test_values_that_are_not_utf8_are_malformed(spark):
     values = [None, b'{"device_type": "\xff"}', b'{"a": "\xed\xa0\x80"}', "{}".encode("utf-16")]
     decoded = decode_events(frame(spark, "msg_value binary", [(value,) for value in values]))
@@ -155,10 +186,26 @@ def expected_line(line):
     return "incomplete" if any(missing) else "ok", *numbers
 
 
-def test_csv_lines_are_read_as_a_character_by_character_reader_would(spark):
+def damaged_lines():
     rng = random.Random(2)
     intact = ["1,2.5,-3e2", ' "1" ,NA,"2"', '"1,5",2,3', "1,null", '"","",""', "x" * 20_000]
-    lines = intact + [damaged(rng.choice(intact[:-1]), rng, '", e.\t') for _ in range(600)]
+    spoiled = [damaged(rng.choice(intact[:-1]), rng, '", e.\t') for _ in range(600)]
+    return [*intact, '2,3,"1', '5,"""3""",1', *spoiled]
+
+
+def test_the_preparation_job_keeps_exactly_the_complete_lines(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for part in range(2):
+        lines = ["a,b,target", *damaged_lines()[part::2]]
+        (tmp_path / "in" / f"{part}.csv").write_text("\n".join(lines))
+    run_preparation_job(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    complete = [values for status, *values in map(expected_line, damaged_lines()) if status == "ok"]
+    expected = prepare_labelled(frame(spark, "a double, b double, target double", complete))
+    assert_same_rows(read_snapshot(spark, f"{tmp_path}/out").rows, expected.rows)
+
+
+def test_csv_lines_are_read_as_a_character_by_character_reader_would(spark):
+    lines = damaged_lines()
     numbered = [(1, number, line) for number, line in enumerate(["a,b,c", *lines, "", "  "], 1)]
     table = frame(spark, "file_id bigint, line_no bigint, line_text string", numbered)
     result = records(parse_lines(table, ["a", "b", "c"]))
