@@ -114,3 +114,30 @@ SELECT model_version, coalesce(n_rows, 0) AS n_rows, accuracy, f1_macro, auc_ovr
 FROM (SELECT DISTINCT model_version FROM model_weights)
 LEFT JOIN ({holdout_metrics(_BACKTEST_SCORES)}) ON run_id = model_version
 """
+
+_ROUNDED_METRICS = ", ".join(
+    f"round_even(round(10000 * coalesce({name}, 0), 9), 0) / 10000 AS {name}"
+    for name in ("accuracy", "f1_macro", "auc_ovr")
+)
+
+PROMOTE_STAGING_MODEL = f"""
+WITH rounded AS (SELECT model_version, {_ROUNDED_METRICS} FROM ({BACKTEST_MODEL_VERSIONS})),
+candidate AS (FROM rounded WHERE model_version = {version_in_stage("Staging")}),
+incumbent AS (FROM rounded WHERE model_version = {version_in_stage("Production")}),
+verdict AS (
+    SELECT c.model_version, CASE
+        WHEN c.accuracy < 0.90 OR c.f1_macro < 0.85 OR c.auc_ovr < 0.95 THEN 'failed_gate'
+        WHEN c.accuracy < i.accuracy OR c.f1_macro < i.f1_macro OR c.auc_ovr < i.auc_ovr
+            THEN 'worse'
+        ELSE 'promoted' END AS decision
+    FROM candidate AS c LEFT JOIN incumbent AS i ON true
+)
+SELECT model_version, v.stage AS previous_stage,
+    CASE WHEN decision = 'promoted' THEN 'Production'
+        WHEN v.stage = 'Production' AND (SELECT decision FROM verdict) = 'promoted' THEN 'Archived'
+        ELSE v.stage END AS stage,
+    decision, accuracy, f1_macro, auc_ovr
+FROM model_versions AS v
+LEFT JOIN verdict USING (model_version)
+LEFT JOIN (FROM candidate UNION ALL FROM incumbent) USING (model_version)
+"""

@@ -2,7 +2,9 @@
 
 import json
 import math
+from contextlib import suppress
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -12,6 +14,7 @@ from featurelab.models.forest import ForestSettings, fit_forest
 from featurelab.models.logistic import Trial, fit_logistic
 from featurelab.models.multinomial import fit_multinomial
 from featurelab.models.project import Project
+from featurelab.models.registry import ModelRegistry
 from featurelab.models.runs import MULTINOMIAL, Parameters
 from featurelab.models.scoring import load_model, score_with_saved_model
 from featurelab.operators.cleaning import distinct_rows
@@ -22,18 +25,26 @@ from featurelab.plans.clicks import sql as clicks_sql
 from featurelab.plans.clicks.encoders import FIT_CUTOFF
 from featurelab.plans.labelled import sql as labelled_sql
 from featurelab.plans.labelled.preparation import run_preparation_job, save_prepared
-from featurelab.plans.labelled.samples import load_usable_samples, split_exact_size
+from featurelab.plans.labelled.samples import (
+    load_usable_samples,
+    split_exact_size,
+    write_model_inputs,
+)
 from featurelab.plans.runs.logged import quality_gate
 from featurelab.plans.scoring import sql as scoring_sql
-from featurelab.plans.scoring.requests import score_requests_with_forest
+from featurelab.plans.scoring.requests import run_scoring_job, score_requests_with_forest
 from featurelab.plans.training import experiments, workflow
+from featurelab.plans.training.categories import train_on_text_labels
 from featurelab.plans.training.coefficients import train_logistic, train_multinomial
 from featurelab.plans.training.forests import compare_forest_with_logistic, train_forest
+from featurelab.plans.training.promotion import run_promotion_job
 from featurelab.plans.training.spend import SpendModel, train_on_click_features
-from featurelab.schemas import CLICK_KEY, FLOWER_MEASURES
+from featurelab.schemas import CLICK_KEY, CLICK_MEASURES, FLOWER_MEASURES
+from featurelab.sources import files
 from featurelab.sources.snapshots import read_snapshot
 from featurelab.sources.synthetic import synthetic_clicks
 from featurelab.sources.tables import load_table
+from featurelab.sources.workspace import shared_folder
 from featurelab.streaming.serving import stream_forest_answers
 from tests import brute_force
 from tests.support import assert_same_rows, frame, records, run_sql, tuples, write_tables
@@ -51,6 +62,14 @@ def any_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def last_folder(spark):
+    """The folder that a query last made for a purpose."""
+    return lambda purpose: max(
+        Path(shared_folder(spark)).glob(f"{purpose}-*"), key=lambda path: path.stat().st_mtime_ns
+    )
+
+
 def columns(table, order, *names):
     data = table.orderBy(order).toArrow()
     return [np.array(data[name].to_pylist()) for name in names]
@@ -190,12 +209,66 @@ def test_solvers_are_compared_on_the_same_held_out_rows(spark, awkward_dir, flow
     assert {name: joint[name] for name in expected} == pytest.approx(expected, abs=0.005)
 
 
-def test_delivered_lines_train_a_model_that_holds_on_unseen_rows(spark, awkward_dir):
+def test_delivered_lines_train_as_a_brute_force_fit_does(spark, awkward_dir, last_folder):
     [row] = records(experiments.train_on_delivered_csv(spark, awkward_dir))
     kept = f"FROM ({labelled_sql.PREPARE_LABELLED_SNAPSHOT}) WHERE target IN (0, 1, 2)"
-    n_rows = run_sql(awkward_dir, kept).num_rows
-    assert row["n_train"] + row["n_test"] == n_rows and 0.13 < row["n_test"] / n_rows < 0.27
-    assert row["accuracy"] > 0.7
+    assert row["n_train"] + row["n_test"] == run_sql(awkward_dir, kept).num_rows
+    parts = last_folder("experiments").glob("snapshots/*/part-*")
+    lines = [line for part in parts for line in part.read_text().splitlines()[1:]]
+    table, held_out = np.loadtxt(lines, delimiter=","), brute_force.buckets(lines) < 20
+    x, y = brute_force.design(table[:, :-1], table[:, :-1]), table[:, -1].astype(int)
+    weights = brute_force.fit_one_against_rest(x[~held_out], y[~held_out])
+    assert_metrics_match(row, weights, x[held_out], y[held_out])
+
+
+def test_class_names_get_the_probabilities_of_an_exact_fit(spark, any_dir, last_folder):
+    clicks = run_sql(any_dir, f"{clicks_sql.CLEAN_CLICKS} ORDER BY user_id, product_id, click_ts")
+    kept = {}
+    for row in records(clicks):
+        if row["product_category"] not in (None, "", "NA", "N/A", "NaN", "nan", "NULL", "null"):
+            kept.setdefault(tuple(row[name] for name in (*CLICK_MEASURES, "product_category")), row)
+    raw, labels = np.array([key[:-1] for key in kept]), np.array([key[-1] for key in kept], object)
+    users = [row["user_id"] for row in kept.values()]
+    held_out = (brute_force.buckets(users) < 20) & [user is not None for user in users]
+    x, names = brute_force.design(raw, raw), sorted(set(labels[~held_out]))
+    weights = [brute_force.fit_exactly(x[~held_out], labels[~held_out] == name) for name in names]
+    expected = brute_force.probabilities(np.array(weights), x[held_out])
+    found = {row[:3]: row[3:] for row in tuples(train_on_text_labels(spark, any_dir))}
+    assert len(found) == held_out.sum() > 0
+    for row, chances in zip(np.array([*kept.values()])[held_out], expected):
+        target, prediction, *figures = found[tuple(row[name] for name in CLICK_KEY)]
+        assert (target, prediction) == (row["product_category"], names[chances.argmax()])
+        own = dict(zip(names, chances)).get(target, 0)
+        assert figures == pytest.approx([chances.max(), own], rel=0.002, abs=1e-5)
+    [record] = last_folder("category-model").glob("models/*/run.json")
+    accuracy = np.mean([target == prediction for target, prediction, *_ in found.values()])
+    assert json.loads(record.read_text())["accuracy"] == pytest.approx(accuracy, abs=1e-4)
+
+
+def test_no_class_names_without_training_rows(spark, empty_dir):
+    assert train_on_text_labels(spark, empty_dir).collect() == []
+
+
+def test_the_saved_scaler_is_that_of_the_train_side(spark, awkward_dir, flowers, tmp_path):
+    write_model_inputs(load_usable_samples(spark, awkward_dir), str(tmp_path))
+    scaler = Scaler.from_json(json.loads((tmp_path / "scaler.json").read_text()))
+    train = flowers[1][brute_force.buckets(flowers[0]) >= 20]
+    expected = np.transpose([figure(train, 0) for figure in (np.min, np.max, np.mean, np.std)])
+    assert np.array([scaler.spreads[name] for name in FLOWER_MEASURES]) == pytest.approx(expected)
+
+
+def test_the_saved_coefficients_are_the_listed_ones(spark, awkward_dir, last_folder):
+    listed = records(train_logistic(spark, awkward_dir))
+    saved = load_model(spark, str(last_folder("logistic-model")))
+    assert saved.coefficients == {row["class_id"]: [*map(row.get, COEFFICIENTS)] for row in listed}
+    assert list(saved.scaler.spreads) == saved.features == list(FLOWER_MEASURES)
+
+
+def test_batch_scoring_stores_its_rejects(spark, awkward_dir, tmp_path):
+    run_scoring_job(load_table(spark, awkward_dir, "scoring_requests"), awkward_dir, str(tmp_path))
+    errors = f"SELECT request_id, received_ts, error AS reason FROM ({scoring_sql.VALIDATED})"
+    expected = run_sql(awkward_dir, f"{errors} WHERE error IS NOT NULL")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/rejected"), expected)
 
 
 def test_each_fold_is_scored_by_a_fit_on_the_others(spark, awkward_dir, flowers):
@@ -251,6 +324,24 @@ def test_a_saved_forest_scores_the_same_and_replaces_only_a_forest(spark, tmp_pa
         fitted.save(spark, str(tmp_path))
 
 
+def test_one_seed_gives_one_forest_and_a_failed_save_keeps_it(
+    spark, awkward_dir, tmp_path, set_conf, monkeypatch
+):
+    samples, scores = load_usable_samples(spark, awkward_dir), []
+    for n_tasks in (3, 4):
+        set_conf("spark.sql.shuffle.partitions", str(n_tasks))
+        forest = fit_forest(samples.repartition(n_tasks), FLOWER_MEASURES, ForestSettings(5, 4))
+        scores.append(tuples(forest.transform(samples).drop("class_scores")))
+    assert scores[0] == scores[1]
+    forest.save(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "write_json", Mock(side_effect=OSError("power cut")))
+        fit_forest(samples, FLOWER_MEASURES, ForestSettings(1, 1)).save(spark, str(tmp_path))
+    loaded = load_model(spark, str(tmp_path))
+    assert loaded.settings == ForestSettings(5, 4, n_partitions=8)
+    assert tuples(loaded.transform(samples).drop("class_scores")) == scores[0]
+
+
 @pytest.mark.parametrize("query", [score_requests_with_forest, stream_forest_answers])
 def test_forest_answers_exactly_the_valid_requests(spark, awkward, awkward_dir, query):
     expected = records(run_sql(awkward_dir, f"{scoring_sql.VALIDATE_REQUESTS} ORDER BY request_id"))
@@ -263,7 +354,7 @@ def test_forest_answers_exactly_the_valid_requests(spark, awkward, awkward_dir,
     assert (prediction[valid] == brute_force.nearest_mean(x, y, asked)).mean() > 0.9
 
 
-def test_both_families_do_well_on_held_out_rows(spark, any_dir):
+def test_both_families_do_well_on_held_out_rows(spark, any_dir, last_folder):
     ids, raw, y = brute_force.usable(records(run_sql(any_dir, "FROM flower_samples")))
     x, held_out = brute_force.design(raw, raw), brute_force.buckets(ids) < 20
     baseline = brute_force.nearest_mean(x[~held_out], y[~held_out], x[held_out]) == y[held_out]
@@ -271,6 +362,9 @@ def test_both_families_do_well_on_held_out_rows(spark, any_dir):
     seen, *guesses = columns(result, "sample_id", "sample_id", "forest_class", "logistic_class")
     assert list(seen) == list(ids[held_out])
     assert all((guess == y[held_out]).mean() >= baseline.mean() - 0.02 for guess in guesses)
+    recorded = spark.read.parquet(f"{last_folder('model-comparison')}/metrics")
+    accuracies = [(guess == y[held_out]).mean() for guess in guesses]
+    assert columns(recorded, "model", "accuracy")[0] == pytest.approx(accuracies, abs=1e-4)
 
 
 def test_spend_model_ranks_later_clicks_as_well_as_product_means(spark, medium_dir):
@@ -356,3 +450,33 @@ def test_promotion_archives_the_model_it_replaces(spark, tmp_path):
     assert tuples(stages) == [(1, "Archived", True), (2, "Production", True)]
     with pytest.raises(LookupError):
         registry.promote(3)
+
+
+@pytest.mark.parametrize(("rival_c", "decision"), [(0.02, "promoted"), (100.0, "worse")])
+def test_staging_is_promoted_once_and_only_if_no_worse(
+    spark, awkward, flowers, tmp_path, monkeypatch, rival_c, decision
+):
+    _, raw, y = flowers
+    x, stages = np.column_stack([np.ones(len(raw)), raw]), ["Production", "Staging", "Staging"]
+    weights = [
+        {"model_version": version, "class_id": k, **dict(zip(COEFFICIENTS, fit))}
+        for version, reg_c in enumerate([rival_c, 100.0, 0.5])
+        for k, fit in enumerate(brute_force.fit_exactly(x, y == k, reg_c) for k in range(3))
+    ]
+    data_dir = write_tables(
+        tmp_path / "data",
+        flower_samples=awkward["flower_samples"],
+        model_versions=[{"model_version": v, "stage": stage} for v, stage in enumerate(stages)],
+        model_weights=weights,
+    )
+    arguments = (load_table(spark, data_dir, "flower_samples"), data_dir, str(tmp_path), "why", "a")
+    with monkeypatch.context() as patch, suppress(OSError):
+        patch.setattr(ModelRegistry, "promote", Mock(side_effect=OSError("power cut")))
+        run_promotion_job(*arguments)
+    for _ in range(2):
+        outcome, report = run_promotion_job(*arguments)
+        assert report["decision"] == decision and bool(report["failures"]) == (decision == "worse")
+        assert_same_rows(outcome, run_sql(data_dir, scoring_sql.PROMOTE_STAGING_MODEL))
+    promoted = ModelRegistry(spark, f"{tmp_path}/registry").read().dropna(subset="promoted_ts")
+    expected = [(2, "why")] if decision == "promoted" else []
+    assert tuples(promoted.select("model_version", "description")) == expected
