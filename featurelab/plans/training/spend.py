@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from featurelab.functions.scores import sigmoid
 from featurelab.models.linear import LinearModel
 from featurelab.models.logistic import fit_logistic
-from featurelab.operators.joins import Lookup, attach
-from featurelab.plans.clicks.cleaning import cleaned_click_log
+from featurelab.operators.joins import Lookup, attach, narrow, write_lookup
+from featurelab.plans.clicks.cleaning import clean_columns
 from featurelab.plans.clicks.encoders import ENCODER_INPUTS, FIT_CUTOFF, ClickEncoder
 from featurelab.schemas import CLICK_KEY, LABEL
 from featurelab.sources import files
-from featurelab.sources.tables import write_parquet
+from featurelab.sources.tables import load_table
 from featurelab.sources.workspace import new_folder, stage
 
 GROUP_KEYS = ("user_id", "product_id", "device_type_idx", "product_category_idx")
@@ -50,7 +50,8 @@ class SpendFeatures:
         )
         for key in GROUP_KEYS:
             rows = clicks if key in clicks.columns else encoder.transform(clicks)
-            write_parquet(rows.groupBy(key).agg(history.alias(f"{key}_history")), f"{folder}/{key}")
+            totals = rows.groupBy(key).agg(history.alias(f"{key}_history"))
+            write_lookup(totals, [key], f"{folder}/{key}")
         high_share = clicks.agg((F.count_if(is_high) + 1) / (F.count("*") + 2)).first()[0]
         files.write_json(clicks.sparkSession, f"{folder}/prior.json", {"high_share": high_share})
         return cls.load(clicks.sparkSession, folder)
@@ -58,8 +59,8 @@ class SpendFeatures:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SpendFeatures":
         """Load what `fit` saved."""
-        histories = [Lookup.measured(spark.read.parquet(f"{folder}/{k}"), [k]) for k in GROUP_KEYS]
         prior = files.read_json(spark, f"{folder}/prior.json")
+        histories = [Lookup.measured(spark.read.parquet(f"{folder}/{k}"), [k]) for k in GROUP_KEYS]
         return cls(ClickEncoder.load(spark, folder), histories, prior["high_share"])
 
     def transform(self, clicks: DataFrame, leave_own_out: bool = False) -> DataFrame:
@@ -80,7 +81,7 @@ class SpendFeatures:
                 (spend / mean_spend + _PRIOR_CLICKS) / (n_rows + _PRIOR_CLICKS)
             )
         encoded = self.encoder.transform(clicks)
-        return attach(encoded, *self.histories).withColumns(inputs)
+        return attach(encoded, *narrow(self.histories, encoded)).withColumns(inputs)
 
 
 @dataclass(frozen=True)
@@ -107,15 +108,18 @@ class SpendModel:
         """Load what `fit` saved."""
         return cls(SpendFeatures.load(spark, folder), LinearModel.load(spark, folder))
 
-    def score(self, clicks: DataFrame) -> DataFrame:
-        """Each cleaned click's actual `high_spend`, and a `score` that is blind to its amount."""
+    def with_score(self, rows: DataFrame) -> DataFrame:
+        """Add `score`, the chance of high spend. The rows need no purchase amount."""
         intercept, *weights = self.classifier.coefficients[1]
         terms = (weight * F.col(name) for name, weight in zip(self.classifier.features, weights))
-        return self.features.transform(clicks).select(
-            *CLICK_KEY,
-            _is_high(self.features.encoder).alias("high_spend"),
-            sigmoid(sum(terms, start=F.lit(intercept))).alias("score"),
-        )
+        score = sigmoid(sum(terms, start=F.lit(intercept)))
+        blind = rows.withColumn("purchase_amt", F.lit(None).cast("double"))
+        return self.features.transform(blind).select(*rows.columns, score.alias("score"))
+
+    def score(self, clicks: DataFrame) -> DataFrame:
+        """Each cleaned click's actual `high_spend`, and a `score` that is blind to its amount."""
+        is_high = _is_high(self.features.encoder).alias("high_spend")
+        return self.with_score(clicks).select(*CLICK_KEY, is_high, "score")
 
 
 def _mean_spend(encoder: ClickEncoder) -> float:
@@ -126,12 +130,21 @@ def _is_high(encoder: ClickEncoder) -> Column:
     return F.col("purchase_amt") > _mean_spend(encoder)
 
 
+def timed_clicks(raw: DataFrame) -> DataFrame:
+    """The cleaned clicks that have a time, stored with the columns that the model uses."""
+    clicks = clean_columns(raw, [*CLICK_KEY, *ENCODER_INPUTS])
+    return stage(clicks.filter(F.col("click_ts").isNotNull()))
+
+
+def fit_on_past_clicks(clicks: DataFrame, folder: str, cutoff: datetime = FIT_CUTOFF) -> SpendModel:
+    """Train on the `timed_clicks` before `cutoff`, and save the model in `folder`."""
+    return SpendModel.fit(clicks.filter(F.col("click_ts") < cutoff), folder)
+
+
 def train_on_click_features(
     spark: SparkSession, data_dir: str, cutoff: datetime = FIT_CUTOFF
 ) -> DataFrame:
     """Learn high spend from the clicks before `cutoff`, and score those from then on."""
-    clicks = cleaned_click_log(spark, data_dir, [*CLICK_KEY, *ENCODER_INPUTS])
-    clicks = stage(clicks.filter(F.col("click_ts").isNotNull()))
-    past = clicks.filter(F.col("click_ts") < cutoff)
-    model = SpendModel.fit(past, new_folder(spark, "spend-model"))
+    clicks = timed_clicks(load_table(spark, data_dir, "click_log"))
+    model = fit_on_past_clicks(clicks, new_folder(spark, "spend-model"), cutoff)
     return model.score(clicks.filter(F.col("click_ts") >= cutoff))

@@ -4,7 +4,15 @@ DuckDB's JSON reader tolerates NaN and trailing commas and keeps the first of a
 the statements on messages hold for values without those faults.
 """
 
-from featurelab.plans.clicks.sql import CLEAN_CLICKS, ENCODED, VALID_EVENTS
+from featurelab.plans.clicks.sql import (
+    CLEAN_CLICKS,
+    CLICK_KEY,
+    ENCODED,
+    FEATURES_OF_FITTED,
+    POSITIVE,
+    UTC_MONTH,
+    VALID_EVENTS,
+)
 from featurelab.plans.labelled.sql import FINITE_MEASURES, MEASURES
 from featurelab.plans.runs.sql import USABLE_SCORES
 from featurelab.plans.scoring.sql import VALIDATED, answers, version_in_stage
@@ -49,6 +57,23 @@ SELECT msg_partition, msg_offset, status, event_id, user_id, product_id, product
 FROM ({_DECODED})
 """
 
+REFRESH_FEATURES_FROM_TOPIC = f"""
+WITH accepted AS (
+    SELECT *, {UTC_MONTH} AS click_month
+    FROM (SELECT *, business_ts AS click_ts FROM ({CONSUME_EVENT_STREAM}))
+    JOIN click_messages USING (msg_partition, msg_offset)
+    WHERE {POSITIVE} AND page_views >= 0
+        AND user_id IS NOT NULL AND product_id IS NOT NULL AND click_ts IS NOT NULL
+), fitted AS (
+    SELECT * FROM (FROM ({CLEAN_CLICKS}) UNION ALL BY NAME FROM accepted)
+    QUALIFY row_number() OVER (
+        PARTITION BY {CLICK_KEY}
+        ORDER BY broker_ts DESC NULLS LAST, msg_partition DESC, msg_offset DESC
+    ) = 1
+)
+{FEATURES_OF_FITTED}
+"""
+
 AUDIT_MESSAGE_TOPIC = f"""
 SELECT msg_partition, count(*) AS n_messages,
     count(*) / (SELECT count(*) FROM click_messages) AS share, max(msg_offset) AS last_offset,

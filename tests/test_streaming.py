@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 import time
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -15,11 +16,22 @@ from pyspark.errors import StreamingQueryException
 from featurelab.models.scoring import load_model
 from featurelab.operators.joins import BROADCAST_LIMIT_SETTING
 from featurelab.plans.clicks.cleaning import cleaned_click_log
-from featurelab.plans.clicks.sql import POSITIVE, UTC_HOUR, UTC_MONTH, UTC_WEEKDAY
+from featurelab.plans.clicks.sql import (
+    CLEAN_CLICKS,
+    FIT_CUTOFF,
+    POSITIVE,
+    UTC_HOUR,
+    UTC_MONTH,
+    UTC_WEEKDAY,
+)
+from featurelab.plans.training.spend import fit_on_past_clicks, timed_clicks
 from featurelab.schemas import CLICK, EVENT, TABLES
-from featurelab.sources.tables import read_parquet, stream_parquet
+from featurelab.sources.tables import load_table, read_parquet, stream_parquet, stream_table
 from featurelab.streaming import activity, delivery, enrichment, messages, serving, sql, training
+from featurelab.streaming.inference import SCORED_INPUTS, score_click_stream, stream_score_clicks
+from featurelab.streaming.refresh import refresh_features
 from featurelab.streaming.runner import StreamRun
+from tests import brute_force
 from tests.support import add_file, assert_same_rows, records, run_sql, tuples, utc
 
 
@@ -27,17 +39,20 @@ from tests.support import add_file, assert_same_rows, records, run_sql, tuples,
 class CrashingRun(StreamRun):
     """Dies when the first table has taken a batch, but before the stream records its progress."""
 
-    def execute(self, stream, *sinks):
+    def execute(self, stream, *sinks, cache=False):
         def crash_after(batch, label):
             sinks[0](batch, label)
             raise OSError("power cut")
 
-        super().execute(stream, crash_after)
+        super().execute(stream, crash_after, cache=cache or len(sinks) > 1)
 
 
 @pytest.fixture
 def in_parts(spark, awkward, tmp_path, set_conf):
-    """Feed a job a table in three batches, with a crash and a restart during the second."""
+    """Feed a job a table in three batches, with a crash and a restart during the second.
+
+    The last file is dated a year back, as one that a backfill moves in would be.
+    """
     set_conf("spark.sql.shuffle.partitions", "2")
 
     def feed(table, job):
@@ -51,7 +66,10 @@ def in_parts(spark, awkward, tmp_path, set_conf):
         add_file(tmp_path / "source", table, rows[1::3])
         with pytest.raises(StreamingQueryException, match="power cut"):
             run(CrashingRun)
-        add_file(tmp_path / "source", table, rows[2::3])
+        add_file(tmp_path / "backfill", table, rows[2::3])
+        [old] = (tmp_path / "backfill").iterdir()
+        os.utime(old, (time.time() - 365 * 86_400,) * 2)
+        old.rename(tmp_path / "source" / old.name)
         return run(StreamRun)
 
     return feed
@@ -100,10 +118,112 @@ def test_enrichment_with_lookups_too_large_to_broadcast(
     enriched = in_parts("click_events", lambda s, run: enrichment.enrich_events(s, saved, run))
     assert_same_rows(enriched, run_sql(awkward_dir, sql.STREAM_ENRICH_EVENTS))
 
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    events = stream_table(spark, awkward_dir, "click_events")
+    run = StreamRun.in_workspace(spark, "counted")
+    enrichment.enrich_events(events.mapInArrow(counted, events.schema), saved, run)
+    assert n_read.value == load_table(spark, awkward_dir, "click_events").count()
+
+
+def test_features_follow_the_topic_in_any_order(spark, in_parts, awkward_dir, tmp_path):
+    click_log = load_table(spark, awkward_dir, "click_log")
+    features = in_parts("click_messages", lambda s, run: refresh_features(click_log, s, run))
+    assert_same_rows(features, run_sql(awkward_dir, sql.REFRESH_FEATURES_FROM_TOPIC))
+    checked = messages.check_clicks(load_table(spark, awkward_dir, "click_messages"))
+    rejected = spark.read.parquet(f"{tmp_path}/output/rejected").drop("batch")
+    assert_same_rows(rejected, checked.select(rejected.columns).dropna())
+
+
+def test_live_clicks_get_their_batch_scores(spark, in_parts, awkward_dir, tmp_path):
+    folder, events = f"{tmp_path}/model", load_table(spark, awkward_dir, "click_events")
+    with pytest.raises(FileNotFoundError):
+        score_click_stream(events, folder, StreamRun.in_workspace(spark, "unused"))
+    model = fit_on_past_clicks(timed_clicks(load_table(spark, awkward_dir, "click_log")), folder)
+    scores, rejected = in_parts("click_events", lambda s, run: score_click_stream(s, folder, run))
+    usable = events.filter("click_duration BETWEEN 1e-300 AND 1e308 AND page_views >= 0")
+    assert_same_rows(scores, model.with_score(usable.select("event_id", *SCORED_INPUTS)))
+    assert scores.filter("score BETWEEN 0 AND 1").count() + rejected.count() == events.count()
+    assert tuples(rejected.select("reason").distinct()) == [("bad_duration",), ("bad_views",)]
+
+
+def test_live_scores_rank_dear_products_first(spark, medium_dir):
+    past = run_sql(medium_dir, f"FROM ({CLEAN_CLICKS}) WHERE click_ts < {FIT_CUTOFF}").to_pandas()
+    products = past.groupby("product_id").purchase_amt.agg(["mean", "size"]).query("size >= 10")
+    scores = stream_score_clicks(spark, medium_dir).toArrow().to_pandas()
+    known = scores.join(products, "product_id", "inner")
+    is_dear = known["mean"] > past.purchase_amt.mean()
+    assert brute_force.auc(known.score.to_numpy(), is_dear.to_numpy()) >= 0.85
+
+
+def test_a_source_that_lacks_a_column_is_refused(spark, awkward_dir):
+    with pytest.raises(ValueError, match="lacks the columns event_id"):
+        stream_parquet(spark, f"{awkward_dir}/click_log.parquet", TABLES["click_events"])
+
+
+def test_every_landed_event_is_routed_by_its_delay(spark, awkward_dir):
+    consumer, router = (StreamRun.in_workspace(spark, name) for name in ("consumer", "router"))
+    events, _ = messages.land_events(stream_table(spark, awkward_dir, "click_messages"), consumer)
+    landed = stream_parquet(spark, f"{consumer.output}/events", TABLES["click_events"])
+    delivery.route_late_events(landed, router)
+    *timed, untimed = (
+        spark.read.parquet(f"{router.output}/{name}").count()
+        for name in ("on_time", "late", "untimed")
+    )
+    assert sum(timed) + untimed == events.count() and sum(timed) > untimed
+
+
+def test_distinct_events_come_out_unchanged(spark, tmp_path):
+    moment = utc("2025-02-01")
+    rows = [{"event_id": 1, "purchase_amt": -0.0}]
+    rows += [{"event_id": 2, "purchase_amt": amount} for amount in (0.0, -0.0)]
+    rows += [{"event_id": 3, "business_ts": moment + timedelta(microseconds=n)} for n in (1, 2)]
+    stream = stream_parquet(spark, add_file(tmp_path, "click_events", rows), EVENT)
+    events = activity.land_distinct_events(stream, StreamRun.in_workspace(spark, "distinct"))
+    ids, amounts = zip(*tuples(events.select("event_id", "purchase_amt")))
+    assert ids == (1, 2, 3, 3) and math.copysign(1, amounts[0]) == -1
+
+
+LIVE_TABLES = [
+    (activity.stream_user_features, activity.read_users),
+    (activity.stream_category_windows, activity.read_categories),
+    (activity.stream_sliding_device_activity, activity.read_devices),
+    (activity.stream_user_sessions, activity.read_sessions),
+    (delivery.stream_burst_minutes, delivery.read_bursts),
+    (training.stream_confusion_counts, training.read_confusion),
+    (serving.stream_scoring_monitor, serving.read_answer_hours),
+]
+
+
+@pytest.mark.parametrize(("query", "read"), LIVE_TABLES)
+def test_finished_figures_can_be_read_while_the_stream_runs(
+    spark, awkward_dir, monkeypatch, set_conf, query, read
+):
+    set_conf("spark.sql.shuffle.partitions", "2")
+    execute, seen = StreamRun.execute, []
+
+    def execute_and_look(run, stream, *sinks):
+        def look(batch, label):
+            seen.append((len(spark.streams.active), read(spark, run.output).toArrow()))
+
+        execute(run, stream, *sinks, look)
+
+    monkeypatch.setattr(StreamRun, "execute", execute_and_look)
+    query(spark, awkward_dir)
+    [(n_running, figures)] = seen
+    assert n_running == 1
+    assert_same_rows(figures, run_sql(awkward_dir, getattr(sql, query.__name__.upper())))
+
 
 def test_each_message_lands_once_and_malformed_ones_keep_their_bytes(in_parts, awkward_dir):
     events, malformed = in_parts("click_messages", messages.land_events)
-    decoded = f"({sql.CONSUME_EVENT_STREAM}) JOIN click_messages USING (msg_partition, msg_offset)"
+    raw = "(SELECT *, broker_ts AS arrived_ts FROM click_messages)"
+    decoded = f"({sql.CONSUME_EVENT_STREAM}) JOIN {raw} USING (msg_partition, msg_offset)"
     for table, status in ((events, "ok"), (malformed, "malformed")):
         statement = f"SELECT {', '.join(table.columns)} FROM {decoded} WHERE status = '{status}'"
         assert_same_rows(table, run_sql(awkward_dir, statement))
