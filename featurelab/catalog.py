@@ -54,6 +54,7 @@ from featurelab.plans.scoring.requests import (
     validate_requests,
 )
 from featurelab.plans.scoring.samples import backtest_model_versions, predict_class_probabilities
+from featurelab.plans.training.categories import train_on_text_labels
 from featurelab.plans.training.coefficients import train_logistic, train_multinomial
 from featurelab.plans.training.experiments import (
     compare_solvers,
@@ -63,6 +64,7 @@ from featurelab.plans.training.experiments import (
     train_on_delivered_csv,
 )
 from featurelab.plans.training.forests import compare_forest_with_logistic, train_forest
+from featurelab.plans.training.promotion import promote_staging_model
 from featurelab.plans.training.spend import train_on_click_features
 from featurelab.plans.training.workflow import prepare_train_register
 from featurelab.streaming.activity import (
@@ -78,12 +80,14 @@ from featurelab.streaming.delivery import (
     stream_late_events,
 )
 from featurelab.streaming.enrichment import stream_enrich_events
+from featurelab.streaming.inference import stream_score_clicks
 from featurelab.streaming.messages import (
     audit_message_topic,
     consume_event_stream,
     publish_event_stream,
     stream_clean_clicks,
 )
+from featurelab.streaming.refresh import refresh_features_from_topic
 from featurelab.streaming.serving import (
     score_request_stream,
     stream_forest_answers,
@@ -153,6 +157,8 @@ QUERIES = {
         compare_forest_with_logistic,
         train_on_click_features,
         prepare_train_register,
+        promote_staging_model,
+        train_on_text_labels,
         stream_dedupe_events,
         stream_user_features,
         stream_category_windows,
@@ -171,5 +177,7 @@ QUERIES = {
         stream_scoring_monitor,
         stream_confusion_counts,
         stream_scaler_statistics,
+        refresh_features_from_topic,
+        stream_score_clicks,
     )
 }

@@ -7,6 +7,7 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import UTC, datetime
 from itertools import product
 
 from pyspark.sql import SparkSession
@@ -31,15 +32,19 @@ from featurelab.plans.runs.logged import gate_failures
 from featurelab.plans.scoring.requests import run_scoring_job
 from featurelab.plans.training.experiments import run_experiments
 from featurelab.plans.training.forests import run_forest_job
+from featurelab.plans.training.promotion import PROMOTED, run_promotion_job
+from featurelab.plans.training.spend import fit_on_past_clicks, timed_clicks
 from featurelab.plans.training.workflow import register_run, run_training_workflow
 from featurelab.session import build_session
 from featurelab.sources import files
 from featurelab.sources.tables import read_parquet, stream_parquet, write_parquet
 from featurelab.sources.topics import DEFAULT_TOPIC, open_topic
 from featurelab.streaming import activity, delivery, training
+from featurelab.streaming.inference import score_click_stream
 from featurelab.streaming.messages import land_clean_clicks, land_events, publish_events
+from featurelab.streaming.refresh import refresh_features
 from featurelab.streaming.runner import StreamRun
-from featurelab.streaming.serving import score_stream
+from featurelab.streaming.serving import read_answer_hours, score_stream
 
 GATE_FAILED = 1
 BAD_INPUT = 2
@@ -55,6 +60,8 @@ _LOCATIONS = {
     "source": "a folder in which Parquet files arrive",
     "broker": "kafka://host:port, or a folder that stands in for the broker",
     "progress": "the folder in which the stream keeps its position and state",
+    "history": "the raw clicks that the stored history starts from",
+    "registry": "a folder with the tables model_versions and model_weights",
     "data": "a folder with the tables, each as <name>.parquet",
 }
 _LAYOUTS = {"by-user": write_by_user, "even": write_evenly, "train-test": write_train_and_test}
@@ -71,6 +78,15 @@ _TRACKERS = {
     "confusion": (training.track_confusion, "run_scores"),
     "spreads": (training.track_spreads, "flower_samples"),
 }
+_LIVE_TABLES = {
+    "users": activity.read_users,
+    "categories": activity.read_categories,
+    "devices": activity.read_devices,
+    "sessions": activity.read_sessions,
+    "bursts": delivery.read_bursts,
+    "confusion": training.read_confusion,
+    "answers": read_answer_hours,
+}
 
 
 def _generate(spark: SparkSession, args: Namespace) -> None:
@@ -109,14 +125,16 @@ def _check_csv(spark: SparkSession, args: Namespace) -> None:
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Turn labelled CSV files into a new standardized snapshot."""
     snapshots = Project(spark, args.project).snapshots
-    _report({"data_version": run_preparation_job(spark, args.input, snapshots)})
+    _report({"data_version": run_preparation_job(spark, args.input, snapshots, args.text_labels)})
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Fit, evaluate and record a logistic model for each given penalty and solver."""
     grid = [Parameters(c, args.max_iter, solver) for c, solver in product(args.reg_c, args.solver)]
     project = Project(spark, args.project)
-    runs = run_experiments(project, grid, args.data_version, args.seed)
+    runs = run_experiments(
+        project, grid, args.data_version, args.seed, max_classes=args.max_classes
+    )
     _report([run.figures() for run in runs])
 
 
@@ -141,6 +159,16 @@ def _promote(spark: SparkSession, args: Namespace) -> None:
     registry.read().orderBy("model_version", ascending=False).show(truncate=False)
 
 
+def _promote_staging(spark: SparkSession, args: Namespace) -> int:
+    """Promote Staging if it passes the gate and is no worse than Production; else exit with 1."""
+    samples = read_parquet(spark, args.input)
+    _, report = run_promotion_job(
+        samples, args.registry, args.output, args.description, args.execution
+    )
+    _report(report)
+    return 0 if report["decision"] == PROMOTED else GATE_FAILED
+
+
 def _workflow(spark: SparkSession, args: Namespace) -> int:
     """Prepare, train, gate and register; exit with 1 if the model fails the gate."""
     samples = read_parquet(spark, args.input)
@@ -157,6 +185,18 @@ def _train_forest(spark: SparkSession, args: Namespace) -> None:
     run_forest_job(spark, args.input, args.model, settings)
 
 
+def _train_spend(spark: SparkSession, args: Namespace) -> None:
+    """Learn from raw clicks which ones bring high spend, and save the model with its features."""
+    clicks = timed_clicks(read_parquet(spark, args.input, schemas.CLICK))
+    fit_on_past_clicks(clicks, args.model, args.before or datetime.now(UTC))
+
+
+def _score_clicks(spark: SparkSession, args: Namespace) -> None:
+    """Score click events with a saved spend model as they arrive."""
+    events = stream_parquet(spark, args.source, schemas.EVENT)
+    score_click_stream(events, args.model, StreamRun(args.output, args.progress, args.interval))
+
+
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Answer logged JSON requests with a saved model."""
     requests = read_parquet(spark, args.input, schemas.REQUEST)
@@ -185,6 +225,14 @@ def _consume(spark: SparkSession, args: Namespace) -> None:
     land(messages, StreamRun(args.output, args.progress, args.interval))
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Merge the topic's waiting clicks into the stored history, and rewrite the feature table."""
+    click_log = read_parquet(spark, args.history, schemas.CLICK)
+    messages = open_topic(spark, args.broker, args.topic).read_stream()
+    features = refresh_features(click_log, messages, StreamRun(args.output, args.progress))
+    _report({"output_rows": features.count()})
+
+
 def _track(spark: SparkSession, args: Namespace) -> None:
     """Keep a live feature table or monitor current, and show where it stands."""
     job, table = _TRACKERS[args.subject]
@@ -192,6 +240,11 @@ def _track(spark: SparkSession, args: Namespace) -> None:
     job(source, StreamRun(args.output, args.progress, args.interval)).show()
 
 
+def _show(spark: SparkSession, args: Namespace) -> None:
+    """Show a live table as it stands, also while its job is running."""
+    _LIVE_TABLES[args.subject](spark, args.input).show()
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a query on a data folder, and show or write its result."""
     if args.output:
@@ -212,6 +265,11 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _first_line(function: Callable) -> str:
     return function.__doc__.partition("\n")[0]
 
@@ -231,7 +289,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(handler=handler)
         for location in locations:
             sub.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
-        if "progress" in locations:
+        if "progress" in locations and handler is not _refresh:
             sub.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
         return sub
 
@@ -248,13 +306,15 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS)
 
     command("check-csv", _check_csv, "input", "output")
-    command("prepare", _prepare, "input", "project")
+    sub = command("prepare", _prepare, "input", "project")
+    sub.add_argument("--text-labels", action="store_true", help="the target holds class names")
     sub = command("train", _train, "project")
     sub.add_argument("--data-version", help="the snapshot to train on; by default the latest")
     sub.add_argument("--reg-c", type=float, nargs="+", default=[Parameters.reg_c])
     sub.add_argument("--solver", choices=SOLVERS, nargs="+", default=[Parameters.solver])
     sub.add_argument("--max-iter", type=int, default=Parameters.max_iter)
     sub.add_argument("--seed", type=int, default=DEFAULT_SEED, help="the seed of the split")
+    sub.add_argument("--max-classes", type=int, help="refuse a target with more distinct values")
 
     sub = command("gate", _gate, "project")
     sub.add_argument("--run-id", type=int, required=True)
@@ -268,6 +328,10 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--model-version", type=int, required=True)
     sub.add_argument("--description")
 
+    sub = command("promote-staging", _promote_staging, "input", "registry", "output")
+    sub.add_argument("--description", required=True)
+    sub.add_argument("--execution", required=True, help="a name; give it again to resume")
+
     sub = command("workflow", _workflow, "input", "project")
     sub.add_argument("--execution", required=True, help="a name; give it again to resume")
     sub.add_argument("--reg-c", type=float, default=Parameters.reg_c)
@@ -281,6 +345,10 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--max-bins", type=int, default=ForestSettings.max_bins)
     sub.add_argument("--seed", type=int, default=ForestSettings.seed)
 
+    sub = command("train-spend", _train_spend, "input", "model")
+    sub.add_argument("--before", type=_instant, help="learn from clicks before this UTC time")
+    command("score-clicks", _score_clicks, "source", "model", "output", "progress")
+
     command("score", _score, "input", "model", "output")
     command("serve", _serve, "source", "model", "output", "progress")
     sub = command("publish", _publish, "source", "broker", "progress")
@@ -290,6 +358,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--as-clicks", action="store_true", help="write input for the feature job")
     sub = command("track", _track, "source", "output", "progress")
     sub.add_argument("subject", choices=_TRACKERS)
+    command("show", _show, "input").add_argument("subject", choices=_LIVE_TABLES)
+    sub = command("refresh", _refresh, "history", "broker", "output", "progress")
+    sub.add_argument("--topic", default=DEFAULT_TOPIC)
 
     sub = command("query", _query, "data")
     sub.add_argument("name", choices=QUERIES, metavar="name")

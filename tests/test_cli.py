@@ -41,6 +41,7 @@ def test_events_travel_through_the_topic_into_features(run, sample_dir, tmp_path
     run(f"consume {topic} --as-clicks --output {tmp_path}/landed --progress {tmp_path}/c")
     tracked = f"--source {tmp_path}/broker/shop --output {tmp_path}/rate --progress {tmp_path}/t"
     assert "|       600|" in run(f"track bursts {tracked}")
+    assert "|       600|" in run(f"show bursts --input {tmp_path}/rate")
     outputs = f"--output {tmp_path}/features --metrics {tmp_path}/metrics.json"
     report = run(f"features --input {tmp_path}/landed/clicks {outputs}")
     assert report["removed_rows"] == 0 and 400 < report["output_rows"] <= report["kept_rows"] < 600
@@ -83,7 +84,29 @@ def test_both_model_families_train_from_sample_files(run, awkward_dir, tmp_path)
     outcome = run(f"workflow {samples} --project {tmp_path}/project --execution a --solver lbfgs")
     assert (outcome["solver"], outcome["model_version"]) == ("lbfgs", 1)
     run(f"train-forest {samples} --model {tmp_path}/forest --trees 2 --max-depth 2")
-    assert (tmp_path / "forest" / "metadata").exists()
+    assert (tmp_path / "forest" / "forest.json").exists()
+
+
+def test_csv_files_with_class_names_are_served_by_name(spark, run, tmp_path):
+    # Made-up plants, whose names differ in case, spaces and quotes.
+    names = {" fern": " fern", "Fern": "Fern", 'oak, "red"': '"oak, ""red"""'}
+    lines = [
+        f"{(k == 0) * 9 + n / 50},{(k == 1) * 9},{written}"
+        for k, written in enumerate(names.values())
+        for n in range(40)
+    ]
+    (tmp_path / "plants.csv").write_text("\n".join(["x,y,target", *lines, "1,1,NA", "1,1,"]))
+    bodies = ['{"x": 9, "y": 0}', '{"x": 0, "y": 9}', '{"x": 0, "y": 0}']
+    requests = [{"request_id": number, "body": body} for number, body in enumerate(bodies)]
+    source, project = add_file(tmp_path / "in", "scoring_requests", requests), tmp_path / "project"
+    run(f"prepare --input {tmp_path}/plants.csv --project {project} --text-labels")
+    assert "more than 2" in run(f"train --project {project} --max-classes 2", BAD_INPUT)
+    [trained] = run(f"train --project {project}")
+    assert (trained["n_train"] + trained["n_test"], trained["accuracy"]) == (120, 1)
+    model = f"{project}/models/{trained['run_id']}"
+    run(f"score --input {source} --model {model} --output {tmp_path}/scored")
+    answers = spark.read.parquet(f"{tmp_path}/scored/answers")
+    assert [row[2] for row in tuples(answers)] == list(names)
 
 
 def test_any_query_can_be_written_out(spark, run, sample_dir, tmp_path):
