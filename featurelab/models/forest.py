@@ -34,7 +34,8 @@ class ForestSettings:
     """
 
     n_trees: int = 100
-    max_depth: int = 6
+    # On the flower samples, held-out accuracy rises up to this depth and falls beyond it.
+    max_depth: int = 12
     max_bins: int = 32
     seed: int = DEFAULT_SEED
     n_partitions: int | None = None
