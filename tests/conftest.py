@@ -34,16 +34,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def given_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest of the given data folders."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """A given data folder with enough rows for statistical checks."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
