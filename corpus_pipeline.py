@@ -6,6 +6,8 @@ stage, rows without an id go, a repeated id is one document with its least text,
 counts as empty, and an empty table gives an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from featurelab.llm.packing import cut_into_pieces, pack_best_fit
 from featurelab.llm.queries import BYTE_TOKENIZER
 from featurelab.llm.substring_dedup import remove_repeated_passages
 from featurelab.llm.tokenizing import tokenizer_file
+from featurelab.session import build_session
 from featurelab.sources.workspace import scratch_tables, stage
 
 # Two languages in equal parts still score about 0.5; this rejects text in which none leads.
@@ -94,3 +97,11 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return join_few(docs, stage(rejected.select("doc_id")), "left_anti")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="a folder with documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
