@@ -11,11 +11,12 @@ from featurelab.llm.language_id import identify_languages, train_language_model
 from featurelab.llm.licence_scan import scan_licences, train_licence_model
 from featurelab.llm.packing import cut_into_pieces, pack_best_fit
 from featurelab.llm.substring_dedup import remove_repeated_passages
+from featurelab.llm.token_counts import TokenLedger
 from featurelab.llm.tokenizing import tokenizer_file
 from featurelab.llm.top_k import quantize, search_top_k
 from featurelab.llm.toxic_lexicon import learn_lexicon
 from featurelab.llm.toxicity import score_toxicity
-from featurelab.sources.workspace import stage
+from featurelab.sources.workspace import new_folder, stage
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -27,6 +28,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_top_k(items.filter(F.col("vec_id") % 100 == 0), items)
 
 
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and tokens by source and language, as the first commit of a new ledger."""
+    ledger = TokenLedger(spark, new_folder(spark, "token-ledger"))
+    ledger.commit("documents", tokenizer_file(BYTE_TOKENIZER), load(spark, data_dir, "documents"))
+    return ledger.totals()
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that are equal but for white space, and which one stays."""
     return find_exact_duplicates(load(spark, data_dir, "documents"))

@@ -4,6 +4,8 @@ from collections import Counter
 import pytest
 
 from featurelab.llm import token_counts
+from featurelab.llm.__main__ import main
+from featurelab.llm.corpus import load
 from featurelab.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from featurelab.llm.token_counts import TokenLedger
 from featurelab.llm.tokenizing import tokenizer_file
@@ -65,3 +67,14 @@ def test_an_interrupted_commit_counts_once_when_repeated(spark, tmp_path, monkey
     assert totals(ledger) == {}
     assert ledger.commit("first", tokenizer, rows)
     assert totals(ledger) == {("web", "en", BYTE_TOKENIZER): (1, 2)}
+
+
+def test_the_command_writes_the_totals_of_a_data_folder(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("featurelab.llm.__main__.build_session", lambda: spark)
+    command = ["token_totals", "--data", sample_dir, "--output", str(tmp_path / "totals")]
+    main(command)
+    texts = tuples(load(spark, sample_dir, "documents").select("text"))
+    expected = (len(texts), sum(len(library_ids(BYTE_TOKENIZER, text)) for (text,) in texts))
+    assert tuples(spark.read.parquet(command[-1]).groupBy().sum()) == [expected]
+    with pytest.raises(SystemExit):
+        main(command)
