@@ -71,11 +71,20 @@ class KeyedTable:
         """Replace or add rows, at most one per key. Return False if the label was applied."""
         if self.has(label):
             return False
-        self.parts.compact(self._max_pending, self._overlay, self._folders)
-        # Until it is merged, a change is too small to be worth a folder per day.
-        self.parts.add(self._with_day(rows), label, self._folders if self.parts.is_new() else ())
+        self.parts.compact(
+            self._max_pending, lambda parts: self._by_day(self._overlay(parts)), self._folders
+        )
+        if self.parts.is_new():
+            self.parts.add(self._by_day(self._with_day(rows)), label, self._folders)
+        else:
+            # Until it is merged, a change is too small to be worth a folder per day.
+            self.parts.add(self._with_day(rows), label)
         return True
 
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        """Gather each day's rows, so that a task writes to few folders. A crowded day is split."""
+        return rows.hint("rebalance", _DAY_NUMBER) if self._time_key else rows
+
     def _overlay(self, parts: Sequence[DataFrame]) -> DataFrame:
         oldest, *changes = parts
         if not changes:

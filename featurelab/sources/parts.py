@@ -94,8 +94,6 @@ class PartList:
         name = f"rows-{uuid.uuid4().hex}"
         folder = self._own.create(f"{self._path}/{name}")
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        if partition_by:
-            typed = typed.hint("rebalance", *partition_by)
         typed.write.parquet(folder, mode="append", partitionBy=list(partition_by))
         return {name: files.total_bytes(self._spark, folder)}
 
