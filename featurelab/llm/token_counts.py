@@ -1,43 +1,43 @@
 """Token totals by source, language and tokenizer version, maintained from signed changes.
 
-The ledger is a folder of commits. Each holds one batch's signed entries per document (+1 with the
-new count, -1 with the count it replaces or deletes) and the totals after adding them. A commit
-appears atomically under its batch's label, and a label is applied once. Only changed texts are
-tokenized, and reading the totals touches one small table. There is one writer at a time.
+Each commit stores one batch's signed entries per document (+1 with the new count, -1 with the count
+that it replaces or deletes) and, apart from them, their sums by group. It takes effect atomically,
+and once per label. Only changed texts are tokenized, and the totals are read from the sums alone.
+There is one writer at a time.
 """
 
-from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from featurelab.llm.corpus import Columns, join_few, map_texts, one_row_per_id, text_of
 from featurelab.llm.tokenizing import SharedTokenizer
-from featurelab.schemas import BIGINT, STRING, schema_of
-from featurelab.sources import files
-from featurelab.sources.appends import checked_label
-from featurelab.sources.tables import scan, small_table, write_parquet
+from featurelab.schemas import BIGINT, BOOLEAN, STRING, schema_of
+from featurelab.sources.parts import PartList
+from featurelab.sources.tables import small_table
 from featurelab.sources.workspace import scratch_tables
 
 KEYS = ("source", "lang", "tokenizer_version")
 MEASURES = ("n_docs", "n_tokens")
-TOTALS = schema_of(**dict.fromkeys(KEYS, STRING), **dict.fromkeys(MEASURES, BIGINT))
-ENTRIES = schema_of(doc_id=BIGINT, **{field.name: field.dataType for field in TOTALS})
+ENTRIES = schema_of(doc_id=BIGINT, **dict.fromkeys(KEYS, STRING), **dict.fromkeys(MEASURES, BIGINT))
+
+_IS_SUM = "is_sum"
 
 
-@dataclass(frozen=True)
 class TokenLedger:
     """Additive document and token totals, kept at `path`.
 
-    Every `settle_every` commits, the entries are netted into one per document and version, so
-    that looking up earlier counts does not get slower as the history grows.
+    Beyond `max_pending` commits, the newest are netted into one, so that neither reading nor
+    committing gets slower as the history grows.
     """
 
-    spark: SparkSession
-    path: str
-    settle_every: int = 32
+    def __init__(self, spark: SparkSession, path: str, max_pending: int = 16) -> None:
+        self._spark, self._max_pending = spark, max_pending
+        self._commits = PartList(spark, path, StructType([*ENTRIES]).add(_IS_SUM, BOOLEAN))
 
     def commit(
         self,
@@ -52,51 +52,36 @@ class TokenLedger:
         the tokenizer and replace what that version had counted for their ids. `deletes` (doc_id)
         leave the totals of all versions, before the upserts apply; unknown ids change nothing.
         A null text has no tokens, and a null source or language is a group of its own. Rows
-        without an id are skipped, and a repeated id counts once, with its least text.
+        without an id are skipped, a repeated id counts once, with its least text, and an empty
+        batch only uses up its label.
         """
-        commits = self._commits()
-        if checked_label(label) in (name.split("-", 2)[2] for name in commits):
+        if self._commits.has(label):
             return False
         if upserts is not None and tokenizer_path is None:
             raise ValueError("upserts need a tokenizer")
-        nothing = small_table(self.spark, [], ENTRIES)
-        history, before = self._entries(commits), self.totals()
-        settles = len(_since_settled(commits)) >= self.settle_every
-
-        def fill(folder: str) -> None:
-            with scratch_tables(self.spark) as store:
-                added = nothing if upserts is None else store(_count(upserts, tokenizer_path))
+        self._commits.compact(self._max_pending, _settle, [_IS_SUM])
+        nothing = small_table(self._spark, [], ENTRIES)
+        with scratch_tables(self._spark) as store:
+            changes = nothing if upserts is None else store(_count(upserts, tokenizer_path))
+            if not self._commits.is_new():
                 removed = nothing if deletes is None else store(deletes.select("doc_id"))
-                changes = added
-                if commits:
-                    signed = added.union(_reversals(history, added, removed))
-                    changes = store(_net(signed, "doc_id"))
-                entries = _net(history.union(changes), "doc_id") if settles else changes
-                write_parquet(entries, f"{folder}/entries")
-                write_parquet(_net(before.union(changes.drop("doc_id"))), f"{folder}/totals")
-
-        name = f"{len(commits):010d}-{'settled' if settles else 'changes'}-{label}"
-        return files.publish_once(self.spark, f"{self.path}/{name}", fill)
+                reversals = _reversals(self._stored(sums=False), changes, removed)
+                changes = store(_net(changes.union(reversals), "doc_id"))
+            entries = changes.withColumn(_IS_SUM, F.lit(False))
+            sums = _net(changes).withColumn(_IS_SUM, F.lit(True))
+            self._commits.add(entries.unionByName(sums, allowMissingColumns=True), label, [_IS_SUM])
+        return True
 
     def totals(self) -> DataFrame:
         """`KEYS` and `MEASURES` of every group that has a document; no rows for a new ledger."""
-        if commits := self._commits():
-            return scan(self.spark, f"{self.path}/{commits[-1]}/totals", TOTALS)
-        return small_table(self.spark, [], TOTALS)
-
-    def _commits(self) -> list[str]:
-        return files.list_names(self.spark, self.path)
+        return _net(self._stored(sums=True))
 
-    def _entries(self, commits: list[str]) -> DataFrame:
-        folders = [f"{self.path}/{name}/entries" for name in _since_settled(commits)]
-        if not folders:
-            return small_table(self.spark, [], ENTRIES)
-        return self.spark.read.schema(ENTRIES).parquet(*folders)
+    def _stored(self, sums: bool) -> DataFrame:
+        return reduce(DataFrame.union, self._commits.read()).filter(F.col(_IS_SUM) == sums)
 
 
-def _since_settled(commits: list[str]) -> list[str]:
-    settled = [place for place, name in enumerate(commits) if name.split("-")[1] == "settled"]
-    return commits[max(settled, default=0) :]
+def _settle(commits: list[DataFrame]) -> DataFrame:
+    return _net(reduce(DataFrame.union, commits), _IS_SUM, "doc_id")
 
 
 def _count(docs: DataFrame, tokenizer_path: str) -> DataFrame:

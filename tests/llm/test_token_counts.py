@@ -1,14 +1,15 @@
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
-from featurelab.llm import token_counts
 from featurelab.llm.__main__ import main
 from featurelab.llm.corpus import load
 from featurelab.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from featurelab.llm.token_counts import TokenLedger
 from featurelab.llm.tokenizing import tokenizer_file
+from featurelab.sources import files
 from tests.llm.support import ODD_TEXTS, library_ids
 from tests.support import frame, tuples
 
@@ -32,7 +33,7 @@ def recount(current):
 
 def test_totals_equal_a_recount_after_every_batch(spark, tmp_path):
     rng, current = random.Random(0), {}
-    ledger = TokenLedger(spark, str(tmp_path / "ledger"), settle_every=2)
+    ledger = TokenLedger(spark, str(tmp_path / "ledger"), max_pending=2)
     texts = [*ODD_TEXTS, "very long " * 20_000]
     for batch, tokenizer in enumerate([BYTE_TOKENIZER, WORD_TOKENIZER] + [BYTE_TOKENIZER] * 3):
         gone = rng.sample(range(45), 6)
@@ -53,16 +54,10 @@ def test_totals_equal_a_recount_after_every_batch(spark, tmp_path):
 
 def test_an_interrupted_commit_counts_once_when_repeated(spark, tmp_path, monkeypatch):
     ledger, tokenizer = TokenLedger(spark, str(tmp_path / "ledger")), tokenizer_file(BYTE_TOKENIZER)
-    rows, write = frame(spark, DOCS, [(1, "two words", "web", "en")]), token_counts.write_parquet
-
-    def fail_at_totals(table, path):
-        if path.endswith("totals"):
-            raise OSError("stopped")
-        write(table, path)
-
+    rows = frame(spark, DOCS, [(1, "two words", "web", "en")])
     assert ledger.commit("empty", tokenizer, frame(spark, DOCS, []))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(token_counts, "write_parquet", fail_at_totals)
+        patch.setattr(files, "write_json", Mock(side_effect=OSError("power cut")))
         ledger.commit("first", tokenizer, rows)
     assert totals(ledger) == {}
     assert ledger.commit("first", tokenizer, rows)
