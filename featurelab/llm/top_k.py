@@ -56,15 +56,12 @@ def search_top_k(
 
     Both inputs have `vec_id`, distinct integer `terms` and as many integer `weights`; products
     are summed in 64 bits. Items that share no term with a query score 0 and compete like any
-    other. Ties go to the smaller `vec_id`. Null lists are empty, rows without an id take no part,
-    a repeated id counts once, and an empty input gives no rows.
+    other. Ties go to the smaller `vec_id`. Null lists are empty. A row takes no part if it lacks
+    an id, a term or a weight. A repeated id counts once, and an empty input gives no rows.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    queries, items = (
-        one_row_per_id(rows.select("vec_id", "terms", "weights"), "vec_id")
-        for rows in (queries, items)
-    )
+    queries, items = _usable(queries), _usable(items)
     n_blocks, n_shards = (_part_count(table, postings_per_part) for table in (queries, items))
     schema = arrow_schema(_HITS)
 
@@ -94,6 +91,13 @@ def search_top_k(
     return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _usable(rows: DataFrame) -> DataFrame:
+    lists = [F.col("terms"), F.col("weights")]
+    sizes = [F.zeroifnull(F.array_size(own)) for own in (*lists, *map(F.array_compact, lists))]
+    complete = rows.select("vec_id", *lists).filter(F.least(*sizes) == F.greatest(*sizes))
+    return one_row_per_id(complete, "vec_id")
+
+
 def _part_count(rows: DataFrame, postings_per_part: int) -> int:
     [n_postings] = rows.agg(F.sum(F.zeroifnull(F.array_size("terms")) + 1)).first()
     return math.ceil((n_postings or 1) / postings_per_part)

@@ -27,7 +27,8 @@ def test_sparse_rows_with_ties_match_brute_force(spark, postings_per_part):
     }
     vectors |= {key: {0: 2, 1: 2} for key in range(130, 200)}
     rows = [(key, list(own), list(own.values()), "x", "x") for key, own in vectors.items()]
-    items = frame(spark, SPARSE, [*rows, rows[0], (None, [0], [9]), (500, None, None)])
+    unusable = [(None, [0], [9]), (510, [0, None], [9, 9]), (520, [0, 1], [9])]
+    items = frame(spark, SPARSE, [*rows, rows[0], *unusable, (500, None, None)])
     vectors[500] = {}
     expected = []
     for query in (key for key in vectors if key % 10 == 0):
