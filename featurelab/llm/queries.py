@@ -15,7 +15,7 @@ from featurelab.llm.token_counts import TokenLedger
 from featurelab.llm.tokenizing import tokenizer_file
 from featurelab.llm.top_k import quantize, search_top_k
 from featurelab.llm.toxic_lexicon import learn_lexicon
-from featurelab.llm.toxicity import score_toxicity
+from featurelab.llm.toxicity import calibrate, score_toxicity
 from featurelab.sources.workspace import new_folder, stage
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -80,7 +80,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a lexicon learned without the `held_out` third's labels."""
     docs, held_out = load(spark, data_dir, "documents"), _in_fold(1, n_folds=3)
     labels = load(spark, data_dir, "labels").filter(~held_out).select("doc_id", "toxic")
-    scored = score_toxicity(docs, learn_lexicon(join_few(docs, one_row_per_id(labels))))
+    labelled = join_few(docs, one_row_per_id(labels))
+    lexicon = learn_lexicon(labelled)
+    scored = score_toxicity(docs, lexicon, calibration=calibrate(labelled, lexicon))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

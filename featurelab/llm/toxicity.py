@@ -1,11 +1,13 @@
 """Toxicity scores from lexicon terms, also misspelled ones, weighed by the words around them."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from featurelab.llm.arrays import offsets_by_row, ranges, run_starts, to_lists
 from featurelab.llm.corpus import Columns, id_and_text, map_texts
@@ -25,6 +27,10 @@ _QUOTE_CLOSES = r"""^[^"„«]*["“”»’]"""
 # A text is judged by this many of its strongest terms, so that length alone does not add up.
 _TERMS_PER_TEXT = 3
 
+# Calibration counts labels at this many scores, which lie a fixed step of -log(1 - score) apart.
+_KNOTS = 32
+_KNOT_STEP = 0.25
+
 
 @dataclass(frozen=True)
 class Context:
@@ -36,6 +42,13 @@ class Context:
     addressed: float = 1.0
 
 
+class Calibration(NamedTuple):
+    """A rising, piecewise linear map from the hits' joint score to the share of toxic texts."""
+
+    scores: tuple[float, ...] = (0.0, 1.0)
+    shares: tuple[float, ...] = (0.0, 1.0)
+
+
 def score_toxicity(
     docs: DataFrame,
     lexicon: Lexicon,
@@ -43,14 +56,16 @@ def score_toxicity(
     text_col: str = "text",
     threshold: float = 0.7,
     context: Context = Context(),
+    calibration: Calibration = Calibration(),
 ) -> DataFrame:
     """Each row's `doc_id`, `score` from 0 to 1, `predicted` (1 from `threshold` on) and `hits`.
 
     A hit has the word's `position`, the `word` in lower case, its `term`, their edit `distance`
     and its own `score`: the lexicon's weight, lowered where the term is quoted or reported and
     raised where someone is addressed. The text's score is the chance that any of its strongest
-    terms is abuse. A null or empty text, or an empty lexicon, gives 0 and no hits. Every row is
-    answered on its own, also a repeated one or one without an id. Nothing is shuffled.
+    terms is abuse, mapped by `calibration`. A null or empty text, or an empty lexicon, gives no
+    hits and what 0 maps to. Every row is answered on its own, also a repeated one or one without
+    an id. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"lexicon": tuple(lexicon)})
 
@@ -72,7 +87,7 @@ def score_toxicity(
         names = pa.array([own_lexicon.terms[term] for term in terms], pa.string())
         fields = [found - spans.offsets[rows], words.take(found), names, distances, chances]
         hits = pa.StructArray.from_arrays(fields, ["position", "word", "term", "distance", "score"])
-        scores = _any_of_strongest(rows, terms, chances, len(batch))
+        scores = np.interp(_any_of_strongest(rows, terms, chances, len(batch)), *calibration)
         by_row = to_lists(hits, offsets_by_row(rows, len(batch)))
         return [batch["doc_id"], scores, (scores >= threshold).astype(np.int32), by_row]
 
@@ -81,6 +96,39 @@ def score_toxicity(
     return map_texts(id_and_text(docs, id_col, text_col), score, columns)
 
 
+def calibrate(
+    labelled: DataFrame,
+    lexicon: Lexicon,
+    text_col: str = "text",
+    label_col: str = "toxic",
+    context: Context = Context(),
+) -> Calibration:
+    """Learn from all labelled rows what a score is worth, such as that of a single weak term.
+
+    This is isotonic regression on a histogram. Each bar also holds one made-up text for which the
+    score is right, so scores that no labelled row has stay about as they are.
+    """
+    rows = labelled.select(text_col, F.col(label_col).cast("int")).toDF("text", "label")
+    # The label travels in place of an id, which spares a join.
+    scored = score_toxicity(rows.dropna(subset="label"), lexicon, id_col="label", context=context)
+    knot = F.least(F.round(-F.log1p(-F.col("score")) / _KNOT_STEP).cast("int"), F.lit(_KNOTS - 1))
+    bars = scored.groupBy(knot).agg(F.count_if(F.col("doc_id") == 1), F.count("*"))
+    scores = -np.expm1(-_KNOT_STEP * np.arange(_KNOTS))
+    counts = np.column_stack([scores, np.ones(_KNOTS)])
+    for place, *own in bars.collect():
+        counts[place] += own
+
+    def pooled(first: int, last: int) -> float:
+        return np.divide(*counts[first : last + 1].sum(axis=0))
+
+    shares = [
+        max(min(pooled(first, last) for last in range(place, _KNOTS)) for first in range(place + 1))
+        for place in range(_KNOTS)
+    ]
+    # A trace of the score itself keeps the order among texts whose bars were pooled.
+    return Calibration((*scores, 1.0), (*(0.99 * np.array(shares) + 0.01 * scores), 1.0))
+
+
 def _matcher(lexicon: Lexicon) -> WordMemo:
     """Gives each word's term and distance as one number, or -1."""
     trie, harmless = LexiconTrie(lexicon.terms), pa.array(lexicon.harmless, pa.large_string())

@@ -8,7 +8,7 @@ from featurelab.llm.corpus import load
 from featurelab.llm.levenshtein import LexiconTrie, allowed_edits
 from featurelab.llm.queries import document_toxicity
 from featurelab.llm.toxic_lexicon import Lexicon, learn_lexicon
-from featurelab.llm.toxicity import score_toxicity
+from featurelab.llm.toxicity import calibrate, score_toxicity
 from tests.llm.support import ODD_TEXTS, by_id, documents, edited, prose
 from tests.support import frame, records
 
@@ -78,6 +78,16 @@ def test_the_lexicon_is_not_misled_by_copies_of_one_toxic_text(spark):
     assert (lexicon.terms, lexicon.harmless) == (["idiot"], ["idiom"])
 
 
+def test_calibration_learns_whether_a_lone_term_is_enough(spark):
+    docs = documents(spark, enumerate([None, "scum", "idiot scum"]))
+    lone_is_harmless = [("pond scum", 0), ("idiot scum", 1), (None, 0), ("scum", None)] * 20
+    for rows, expected in (([], [0, 1, 1]), (lone_is_harmless, [0, 0, 1])):
+        calibration = calibrate(frame(spark, LABELLED, rows), LEXICON)
+        found = by_id(score_toxicity(docs, LEXICON, calibration=calibration))
+        assert [found[key]["predicted"] for key in range(3)] == expected
+        assert 0 <= found[0]["score"] < found[1]["score"] < found[2]["score"] <= 1
+
+
 def test_nothing_is_learned_without_both_labels(spark):
     for rows in ([], [("idiot", 1)]):
         lexicon = learn_lexicon(frame(spark, LABELLED, rows))
