@@ -28,41 +28,36 @@ def least_connected(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """From links between `node` and `root`, each node with the least node of its component.
 
-    That least node has no row of its own. Rounds of large-star and small-star rewiring (Kiveris
-    et al., 2014) flatten each component into a star, in a number of rounds that grows with the
-    logarithm of its size. A node's least neighbour is a partial aggregate, and is handed back to
-    its links by a join that spreads hot nodes.
+    That least node has no row of its own. Every link points to a lesser node, and the least that
+    a node points to is its parent. In each round nodes skip to their grandparents and hand their
+    other links to their parents, which flattens a component in about logarithmically many rounds.
+    A parent is a partial aggregate, and reaches its links by a join that spreads hot nodes.
     """
-    links = store(_flatten_batches(links.select("node", "root")).distinct())
-    while not _are_stars(links):
-        both_ways = links.union(links.select("root", "node"))
-        larger = _with_least_neighbour(both_ways, store).filter("root > node")
-        rewired = larger.select("root", F.least("least", "node")).toDF("node", "root")
-        links = store(rewired.distinct())
-        moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-        smaller = _with_least_neighbour(links, store).select(moved, "least").toDF("node", "root")
-        links = store(_flatten_batches(smaller).distinct())
+    links = store(_flatten(links.select("node", "root")))
+    while not (parents := store(_unsettled(links))).isEmpty():
+        own = Lookup.measured(parents, ["node"])
+        next_up = Lookup(parents.toDF("root", "grandparent"), ["root"], own.is_small)
+        handed_on = F.struct(F.col("root").alias("node"), F.col("parent").alias("root"))
+        skipping = F.struct("node", F.coalesce("grandparent", "root").alias("root"))
+        link = F.when(F.col("root") != F.col("parent"), handed_on).otherwise(skipping).alias("link")
+        links = store(_flatten(attach(links, own, next_up).select(link).select("link.*")))
     return links
 
 
-def _with_least_neighbour(links: DataFrame, store: Store) -> DataFrame:
-    least = store(links.groupBy("node").agg(F.min("root").alias("least")))
-    return attach(links, Lookup.measured(least, ["node"]))
-
-
-def _flatten_batches(links: DataFrame) -> DataFrame:
-    """Replace each batch of links by stars that connect the same nodes."""
+def _flatten(links: DataFrame) -> DataFrame:
+    """Replace every batch of links by stars that connect the same nodes, which saves rounds."""
 
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, roots = least_connected(np.asarray(batch["node"]), np.asarray(batch["root"]))
             yield pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
 
-    return links.mapInArrow(flatten, "node long, root long")
+    together = links.hint("rebalance", "node").sortWithinPartitions("node")
+    return together.mapInArrow(flatten, "node long, root long").distinct()
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node has one root, which has none."""
-    ends = links.select("node", F.lit(1).alias("up")).union(links.select("root", F.lit(0)))
-    degrees = ends.groupBy("node").agg(F.max("up").alias("up"), F.count("*").alias("n_links"))
-    return degrees.filter("up = 1 AND n_links > 1").isEmpty()
+def _unsettled(links: DataFrame) -> DataFrame:
+    """The nodes that have a `parent` and any further link. A star has none."""
+    ends = links.union(links.select("root", F.lit(None)))
+    nodes = ends.groupBy("node").agg(F.min("root").alias("parent"), F.count("*").alias("n_links"))
+    return nodes.filter("parent IS NOT NULL AND n_links > 1").drop("n_links")

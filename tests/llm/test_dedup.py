@@ -112,7 +112,7 @@ def test_no_link_is_lost_between_groups(
 
 
 def test_components_of_long_chains_spread_over_many_batches(spark, set_conf):
-    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     rng = random.Random(0)
     nodes = rng.sample(range(-500, 500), 120)
     chains = [nodes[:100], nodes[100:]]
