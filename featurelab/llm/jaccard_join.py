@@ -23,7 +23,7 @@ from featurelab.llm.arrays import offsets_of, to_lists
 from featurelab.llm.components import connected_components
 from featurelab.llm.corpus import Columns, distinct_documents, join_few, map_texts
 from featurelab.llm.shingles import shingle_sets
-from featurelab.llm.token_groups import TokenGroups, may_lack
+from featurelab.llm.token_groups import TokenGroups, least_overlap
 from featurelab.operators.joins import Lookup, attach
 from featurelab.sources.workspace import Store, scratch_tables, stage
 
@@ -106,7 +106,8 @@ def _not_isolated(sketches: DataFrame, classes: DataFrame, threshold: Fraction)
     alone = holders.agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).filter("n = 1")
     private = alone.groupBy("doc_id").agg(F.count("*").alias("n_private"))
     judged = classes.filter("doc_id = node AND n_shingles > 0").join(private, "doc_id", "left")
-    may_link = F.zeroifnull("n_private") <= may_lack(F.col("n_shingles"), threshold)
+    size = F.col("n_shingles")
+    may_link = size - F.zeroifnull("n_private") >= least_overlap(size, F.lit(0), threshold)
     return judged.filter(may_link).select("doc_id", "copies")
 
 

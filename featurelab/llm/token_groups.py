@@ -38,18 +38,22 @@ _VISITOR_WEIGHT_PER_STEP = 2**19
 Host = Callable[[pa.Table], Callable[[pa.RecordBatch], Columns]]
 
 
-def may_lack(n_tokens: Column, threshold: Fraction) -> Column:
-    """How many of a set's tokens can be missing from a set that it links with."""
-    slack = 1 - threshold
-    return F.call_function("div", n_tokens.cast("long") * slack.numerator, F.lit(slack.denominator))
+def least_overlap(size: Column, least_partner: Column, threshold: Fraction) -> Column:
+    """How many tokens a set must share with a partner of at least the given size to link with it.
+
+    That is the threshold share of their union, which is no smaller than the set itself.
+    """
+    size, (above, below) = size.cast("long"), threshold.as_integer_ratio()
+    bounds = ((size * above, below), ((size + least_partner) * above, above + below))
+    return F.greatest(*[F.call_function("div", n + d - 1, F.lit(d)) for n, d in bounds])
 
 
 @dataclass(frozen=True)
 class TokenGroups:
     """Sets partitioned into groups, with the token-group matrix that bounds their overlaps.
 
-    `members` has each set's `group` and `keys`. `matrix` has a `token` and a `group` for every
-    token of a group's union that another group holds too; the others cannot link two groups.
+    `members` has each set's `size`, `keys` and `group`. `matrix` has a `token` and a `group` for
+    every token of a group's union that another group holds too; the others cannot link groups.
     """
 
     sets: DataFrame
@@ -61,19 +65,19 @@ class TokenGroups:
     @classmethod
     def build(cls, sets: DataFrame, threshold: Fraction, group_size: int, store: Store) -> Self:
         """Group stored sets by the most popular of their keys, in parts of about `group_size`."""
-        weight = F.greatest(F.size("tokens"), F.lit(_LEAST_WEIGHT)).alias("weight")
         key = F.explode(F.slice("tokens", 1, _KEYS_PER_SET)).alias("key")
-        offers = store(sets.select("doc_id", weight, key))
+        offers = store(sets.select("doc_id", F.size("tokens").alias("size"), key))
         popularity = Lookup.measured(store(offers.groupBy("key").count()), ["key"])
-        choices = attach(offers, popularity).groupBy("doc_id", "weight")
+        choices = attach(offers, popularity).groupBy("doc_id", "size")
         best = F.min_by("key", F.struct(-F.col("count"), "key")).alias("key")
         chosen = store(choices.agg(best, F.collect_list("key").alias("keys")))
-        n_parts = F.ceil(F.sum("weight") / (group_size * _LEAST_WEIGHT)).alias("n_parts")
+        weight = F.greatest("size", F.lit(_LEAST_WEIGHT))
+        n_parts = F.ceil(F.sum(weight) / (group_size * _LEAST_WEIGHT)).alias("n_parts")
         crowded = store(chosen.groupBy("key").agg(n_parts).filter("n_parts > 1"))
         part = F.pmod(F.xxhash64("doc_id"), F.coalesce("n_parts", F.lit(1)))
         placed = attach(chosen, Lookup.measured(crowded, ["key"]))
         group = _group_id(F.col("key"), part)
-        members = store(placed.select("doc_id", "keys", group.alias("group")))
+        members = store(placed.select("doc_id", "size", "keys", group.alias("group")))
 
         union = F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("tokens")
         unions = store(sets.join(members, "doc_id").groupBy("group").agg(union))
@@ -96,26 +100,30 @@ class TokenGroups:
     def qualifying_visits(self, ranks: DataFrame) -> DataFrame:
         """All visits to other groups that could find a link with a set of higher `rank`.
 
-        A group's union must hold the threshold share of a query's tokens, so it must hold one of
-        the rarest few. The groups found under those are then bounded by their whole union.
+        A group's union must hold a query's `least_overlap`, so it must hold one of the query's
+        rarest few tokens. The groups found under those are then bounded by their whole union.
         """
-        ranked = self.store(self.own_visits().join(ranks, "doc_id"))
-        tops = ranked.groupBy("group").agg(F.max("rank").alias("top"))
-        by_token = self.matrix.join(tops, "group").groupBy("token")
-        reach = self.store(by_token.agg(F.count("*").alias("n_groups"), F.max("top").alias("top")))
-        tokens = self.sets.join(ranked, "doc_id").select(
-            *ranked.columns, F.size("tokens").alias("size"), F.explode("tokens").alias("token")
-        )
-        key_source = self.sets.select(F.explode("tokens").alias("token"))
-        held = attach(tokens, Lookup.measured(reach, ["token"]), key_source=key_source)
+        ranked = self.store(self.members.drop("keys").join(ranks, "doc_id"))
+        extremes = (F.max("rank").alias("top"), F.min("size").alias("least"))
+        groups = Lookup.measured(self.store(ranked.groupBy("group").agg(*extremes)), ["group"])
+        cells = attach(self.matrix, groups)
+        overall = (F.max("top").alias("top"), F.min("least").alias("least"))
+        reach = cells.groupBy("token").agg(F.count("*").alias("n_groups"), *overall)
+
+        token = F.explode("tokens").alias("token")
+        tokens = self.sets.join(ranked, "doc_id").select(*ranked.columns, token)
+        by_token = Lookup.measured(self.store(reach), ["token"])
+        held = attach(tokens, by_token, key_source=self.sets.select(token))
         rarest_first = F.sort_array(F.collect_list(F.struct("n_groups", "token"))).alias("found")
-        queries = held.filter("top > rank").groupBy(*ranked.columns, "size").agg(rarest_first)
-        n_lacking = F.col("size") - F.size("found")
-        n_probes = F.greatest(may_lack(F.col("size"), self.threshold) - n_lacking + 1, F.lit(0))
-        probe = F.explode(F.slice("found.token", 1, n_probes.cast("int"))).alias("token")
-        probes = queries.select("doc_id", F.col("group").alias("own"), "rank", probe)
-        met = probes.join(self.matrix.join(tops, "group").hint("merge"), "token")
-        candidates = met.filter("top > rank AND group != own").select("doc_id", "group").distinct()
+        by_query = held.filter("top > rank").groupBy(*ranked.columns)
+        queries = by_query.agg(rarest_first, F.min("least").alias("least"))
+
+        needed = least_overlap(F.col("size"), F.col("least"), self.threshold)
+        n_probes = F.greatest(F.size("found") - needed + 1, F.lit(0)).cast("int")
+        probe = F.explode(F.slice("found.token", 1, n_probes)).alias("token")
+        probes = queries.select("doc_id", "size", "rank", F.col("group").alias("own"), probe)
+        met = probes.join(cells.hint("merge"), "token").filter("top > rank AND group != own")
+        candidates = met.select("doc_id", "group", needed.alias("needed")).distinct()
         return self._bound(self.store(candidates))
 
     def open(self, visits: DataFrame) -> DataFrame:
@@ -154,8 +162,7 @@ class TokenGroups:
         return self._visit(hosts, visits, host, "node long, root long, n_links long")
 
     def _bound(self, visits: DataFrame) -> DataFrame:
-        """The visits in which the group's union holds the threshold share of the query."""
-        threshold = self.threshold
+        """The visits in which the group's union holds the overlap that is `needed`."""
 
         def host(column: pa.Table) -> Callable[[pa.RecordBatch], Columns]:
             union = np.sort(from_lists(column["tokens"])[0])
@@ -163,7 +170,7 @@ class TokenGroups:
             def admit(visitors: pa.RecordBatch) -> Columns:
                 tokens, offsets = from_lists(visitors["tokens"])
                 overlap = np.diff(offsets_of(find_sorted(union, tokens) >= 0)[offsets])
-                enough = overlap * threshold.denominator >= np.diff(offsets) * threshold.numerator
+                enough = overlap >= np.asarray(visitors["needed"])
                 return [np.asarray(visitors[name])[enough] for name in ("doc_id", "group")]
 
             return admit
