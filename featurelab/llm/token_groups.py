@@ -83,8 +83,8 @@ class TokenGroups:
         unions = store(sets.join(members, "doc_id").groupBy("group").agg(union))
         cells = unions.select("group", F.explode("tokens").alias("token"))
         shared = store(cells.groupBy("token").count().filter("count > 1"))
-        matrix = attach(cells, Lookup.measured(shared, ["token"])).filter("count > 1")
-        return cls(sets, members, store(matrix.select("token", "group")), threshold, store)
+        matrix = store(cells.join(shared.hint("merge"), "token", "left_semi"))
+        return cls(sets, members, matrix, threshold, store)
 
     def likely_visits(self) -> DataFrame:
         """Every set visits its own group, and a few scouts tie the parts of a crowd together."""
@@ -112,8 +112,7 @@ class TokenGroups:
 
         token = F.explode("tokens").alias("token")
         tokens = self.sets.join(ranked, "doc_id").select(*ranked.columns, token)
-        by_token = Lookup.measured(self.store(reach), ["token"])
-        held = attach(tokens, by_token, key_source=self.sets.select(token))
+        held = attach(tokens, Lookup(reach, ["token"], False), key_source=self.sets.select(token))
         rarest_first = F.sort_array(F.collect_list(F.struct("n_groups", "token"))).alias("found")
         by_query = held.filter("top > rank").groupBy(*ranked.columns)
         queries = by_query.agg(rarest_first, F.min("least").alias("least"))
