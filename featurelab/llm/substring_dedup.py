@@ -143,7 +143,7 @@ def _under_recurring_anchors(anchors: DataFrame, store: Store) -> DataFrame:
     """The documents that have stretches with a recurring anchor, and those stretches' numbers."""
     places = anchors.select("doc_id", F.posexplode("anchors").alias("stretch", "anchor"))
     recurring = store(places.groupBy("anchor").count().filter("count > 1"))
-    suspects = attach(places, Lookup.measured(recurring, ["anchor"])).filter("count > 1")
+    suspects = attach(places, Lookup(recurring, ["anchor"], is_small=False)).filter("count > 1")
     stretches = F.sort_array(F.collect_list("stretch"))
     return suspects.groupBy("doc_id").agg(stretches.alias("stretches"))
 
