@@ -113,8 +113,9 @@ class SpendModel:
         intercept, *weights = self.classifier.coefficients[1]
         terms = (weight * F.col(name) for name, weight in zip(self.classifier.features, weights))
         score = sigmoid(sum(terms, start=F.lit(intercept)))
-        blind = rows.withColumn("purchase_amt", F.lit(None).cast("double"))
-        return self.features.transform(blind).select(*rows.columns, score.alias("score"))
+        lacking = {} if "purchase_amt" in rows.columns else {"purchase_amt": F.lit(None)}
+        inputs = self.features.transform(rows.withColumns(lacking))
+        return inputs.select(*rows.columns, score.alias("score"))
 
     def score(self, clicks: DataFrame) -> DataFrame:
         """Each cleaned click's actual `high_spend`, and a `score` that is blind to its amount."""
