@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from featurelab.llm.arrays import offsets_of, ranges, rows_of, to_lists
 from featurelab.llm.corpus import Columns, arrow_schema, distinct_documents, map_texts, table_of
 from featurelab.llm.tokenizing import SharedTokenizer
-from featurelab.operators.ordered import Sums, running_totals
+from featurelab.operators.ordered import running_total
 from featurelab.sources.workspace import scratch_tables, stage
 
 # A round takes the pieces that are longer than the capacity divided by one of these.
@@ -111,9 +111,7 @@ def _match(
     offers = gaps.filter(room >= shortest).select("sequence_id", room, F.lit(1))
     rows = offers.union(due.select("item", "length", F.lit(-1))).toDF("id", "size", "step")
     largest_first = F.struct(-F.col("size"), -F.col("step"), "id")
-    depths = running_totals(
-        rows.withColumn("all", F.lit(0)), largest_first, Sums(["all"], {"depth": F.col("step")})
-    )
+    depths = running_total(rows, largest_first, "depth", F.col("step"))
     depth = F.col("depth") + (F.col("step") < 0).cast("long")
     n_lanes = max(1, math.ceil(rows.count() / lane_rows))
     lanes = depths.select(F.pmod(depth, F.lit(n_lanes)).cast("int").alias("lane"), *rows.columns)
