@@ -29,8 +29,8 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """From links between `node` and `root`, each node with the least node of its component.
 
     That least node has no row of its own. Every link points to a lesser node, and the least that
-    a node points to is its parent. In each round nodes skip to their grandparents and hand their
-    other links to their parents, which flattens a component in about logarithmically many rounds.
+    a node points to is its parent. In each pass nodes skip to their grandparents and hand their
+    other links to their parents, which flattens a component in about logarithmically many passes.
     A parent is a partial aggregate, and reaches its links by a join that spreads hot nodes.
     """
     links = store(_flatten(links.select("node", "root")))
@@ -45,7 +45,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
 
 
 def _flatten(links: DataFrame) -> DataFrame:
-    """Replace every batch of links by stars that connect the same nodes, which saves rounds."""
+    """Replace every batch of links by stars that connect the same nodes, which saves passes."""
 
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -105,10 +105,10 @@ def _not_isolated(sketches: DataFrame, classes: DataFrame, threshold: Fraction)
     holders = distinct.select("doc_id", F.explode("witnesses").alias("token")).groupBy("token")
     alone = holders.agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).filter("n = 1")
     private = alone.groupBy("doc_id").agg(F.count("*").alias("n_private"))
-    judged = classes.filter("doc_id = node AND n_shingles > 0").join(private, "doc_id", "left")
+    counted = classes.filter("doc_id = node AND n_shingles > 0").join(private, "doc_id", "left")
     size = F.col("n_shingles")
     may_link = size - F.zeroifnull("n_private") >= least_overlap(size, F.lit(0), threshold)
-    return judged.filter(may_link).select("doc_id", "copies")
+    return counted.filter(may_link).select("doc_id", "copies")
 
 
 def _whole_sets(docs: DataFrame, width: int) -> DataFrame:

@@ -80,7 +80,7 @@ def scan_licences(
     """
     names = pa.array(model.templates.families)
 
-    def judge(paragraphs: pa.Array, first: int) -> Columns:
+    def classify(paragraphs: pa.Array, first: int) -> Columns:
         features = model.templates.features(paragraphs.slice(first, _PARAGRAPHS_PER_STEP))
         chances = model.probabilities(features)
         found = np.flatnonzero(chances[:, -1] <= max_unknown)
@@ -94,7 +94,7 @@ def scan_licences(
         starts, ends, offsets = _paragraphs(texts)
         paragraphs = texts.slices(starts, ends)
         firsts = range(0, len(starts) + 1, _PARAGRAPHS_PER_STEP)
-        steps = [judge(paragraphs, first) for first in firsts]
+        steps = [classify(paragraphs, first) for first in firsts]
         found, families, chances, similarity = map(np.concatenate, zip(*steps))
         rows = rows_of(offsets)[found]
         span = [starts[found] - texts.offsets[rows], (ends - starts)[found]]

@@ -1,10 +1,10 @@
-"""Best-fit packing of tokenized documents into training sequences, in bulk-synchronous rounds.
+"""Best-fit packing of tokenized documents into training sequences, in bulk-synchronous steps.
 
-Rounds take the pieces from the longest to the shortest. In each, the pieces and the gaps left in
-all sequences are range-sorted together by size. Along that order, gaps minus pieces is a running
-depth, and a piece's tightest free gap is the last one before it at its own depth; equal claims
-are settled by rank, since each has another depth. Depths are dealt to lanes of bounded size. A
-lane sweeps its pieces into their successor gaps, and the updated gaps enter the next round.
+The supersteps take the pieces from the longest to the shortest. In each, the pieces and the gaps
+left in all sequences are range-sorted together by size. Along that order, gaps minus pieces is a
+running depth, and a piece's tightest free gap is the last one before it at its own depth; equal
+claims are settled by rank, since each has another depth. Depths are dealt to lanes of bounded size.
+A lane sweeps its pieces into their successor gaps, and the updated gaps enter the next superstep.
 """
 
 import math
@@ -23,8 +23,8 @@ from featurelab.llm.tokenizing import SharedTokenizer
 from featurelab.operators.ordered import running_total
 from featurelab.sources.workspace import scratch_tables, stage
 
-# A round takes the pieces that are longer than the capacity divided by one of these.
-_ROUND_DIVISORS = (4, 16, math.inf)
+# A superstep takes the pieces that are longer than the capacity divided by one of these.
+_LENGTH_DIVISORS = (4, 16, math.inf)
 
 # A row without an item is a gap, which begins at its offset.
 _PLACES = "item long, sequence_id long, offset long"
@@ -83,7 +83,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int = 2048, lane_rows: int = 2**1
         openers = items.filter(F.col("length") > longest).withColumn("sequence_id", F.col("item"))
         placed = openers.select("item", "sequence_id", F.lit(0).cast("long").alias("offset"))
         gaps = openers.select("sequence_id", F.col("length").alias("offset"))
-        for divisor in _ROUND_DIVISORS:
+        for divisor in _LENGTH_DIVISORS:
             shortest = int(capacity / divisor) + 1
             due = items.filter(F.col("length").between(shortest, longest))
             outcome = store(_match(due, gaps, shortest, capacity, lane_rows))
@@ -106,7 +106,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def _match(
     due: DataFrame, gaps: DataFrame, shortest: int, capacity: int, lane_rows: int
 ) -> DataFrame:
-    """One round: the places of the due items, and all gaps afterwards."""
+    """One superstep: the places of the due items, and all gaps afterwards."""
     room = capacity - F.col("offset")
     offers = gaps.filter(room >= shortest).select("sequence_id", room, F.lit(1))
     rows = offers.union(due.select("item", "length", F.lit(-1))).toDF("id", "size", "step")

@@ -42,14 +42,14 @@ WITH split AS (
             PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING
         ) AS content
     FROM placed
-), judged AS (
+), counted AS (
     SELECT doc_id, place, word, is_whole AND count(*) OVER (PARTITION BY content) > 1 AS recurs
     FROM windows
 ), covered AS (
     SELECT doc_id, place, word, bool_or(recurs) OVER (
         PARTITION BY doc_id ORDER BY place ROWS BETWEEN 34 PRECEDING AND CURRENT ROW
     ) AS removed
-    FROM judged
+    FROM counted
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256

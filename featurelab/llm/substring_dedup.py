@@ -189,8 +189,8 @@ def _confirmed_phrases(candidates: DataFrame, width: int, store: Store) -> DataF
     location = [F.min(name).alias(name) for name in ("passage", "place")]
     counts = by_window.agg(*location, F.sum("copies").alias("n"))
     lone = counts.filter("n = 1").groupBy("passage").agg(F.collect_list("place").alias("lone"))
-    judged = passages.join(lone.hint("merge"), "passage", "left").select("digest", "text", "lone")
-    phrases = map_texts(judged, trim, "digest binary, phrases array<string>")
+    marked = passages.join(lone.hint("merge"), "passage", "left").select("digest", "text", "lone")
+    phrases = map_texts(marked, trim, "digest binary, phrases array<string>")
     routed = candidates.select("shard", "digest").distinct().join(phrases.hint("merge"), "digest")
     return routed.select("shard", F.explode("phrases").alias("phrase"))
 

@@ -24,7 +24,7 @@ _ADDRESSING = "you your yourself du dich dein tu toi vous tú eres usted"
 _QUOTE_OPENED = r"""(^|[\s:(])["“„«‘][^"“”»]*$"""
 _QUOTE_CLOSES = r"""^[^"„«]*["“”»’]"""
 
-# A text is judged by this many of its strongest terms, so that length alone does not add up.
+# A text is scored by this many of its strongest terms, so that length alone does not add up.
 _TERMS_PER_TEXT = 3
 
 # Calibration counts labels at this many scores, which lie a fixed step of -log(1 - score) apart.
