@@ -22,7 +22,7 @@ logger = logging.getLogger(__name__)
 PROMOTED = "promoted"
 
 _STAGES_BEFORE = schema_of(model_version=BIGINT, previous_stage=STRING)
-_JUDGED = schema_of(model_version=BIGINT, decision=STRING, **dict.fromkeys(THRESHOLDS, DOUBLE))
+_RIVALS = schema_of(model_version=BIGINT, decision=STRING, **dict.fromkeys(THRESHOLDS, DOUBLE))
 
 
 def run_promotion_job(
@@ -44,7 +44,7 @@ def run_promotion_job(
         versions, weights = registry.read(), load_table(spark, registry_dir, "model_weights")
         before = versions.select("model_version", "stage").toDF(*_STAGES_BEFORE.names)
         write_parquet(before, f"{pending}/stages")
-        files.write_json(spark, f"{pending}/report.json", _judge(samples, versions, weights))
+        files.write_json(spark, f"{pending}/report.json", _compare(samples, versions, weights))
 
     files.publish_once(spark, record, decide)
     report = files.read_json(spark, f"{record}/report.json")
@@ -52,16 +52,16 @@ def run_promotion_job(
     candidate, incumbent = report["candidate"], report["incumbent"]
     if report["decision"] == PROMOTED:
         registry.promote(candidate["model_version"], description, f"promotion-{execution}")
-    judged = [candidate and {**candidate, "decision": report["decision"]}, incumbent]
+    rivals = [candidate and {**candidate, "decision": report["decision"]}, incumbent]
     outcome = (
         scan(spark, f"{record}/stages", _STAGES_BEFORE)
         .join(registry.read().select("model_version", "stage"), "model_version")
-        .join(small_table(spark, [*filter(None, judged)], _JUDGED), "model_version", "left")
+        .join(small_table(spark, [*filter(None, rivals)], _RIVALS), "model_version", "left")
     )
     return outcome, report
 
 
-def _judge(samples: DataFrame, versions: DataFrame, weights: DataFrame) -> dict[str, Any]:
+def _compare(samples: DataFrame, versions: DataFrame, weights: DataFrame) -> dict[str, Any]:
     rivals = [highest_in_stage(versions, weights, stage) for stage in (STAGING, PRODUCTION)]
     evaluated = backtest(samples, weights.filter(F.col("model_version").isin(rivals)))
     rounded = as_logged(evaluated).fillna(0.0, list(THRESHOLDS))
