@@ -37,9 +37,10 @@ def encode_documents(
     """Each document's `doc_id` and `ids`, as the tokenizer gives them for its whole text.
 
     No special tokens are added. Chunks average `chunk_bytes`, which affects only the cost.
-    `with_decoded` adds `decoded`, the text that the ids decode to, in the same pass. A null text
-    is empty and has no ids. Rows without an id are left out, a repeated id is one document with
-    its least text, and an empty table gives no rows.
+    `with_decoded` adds `decoded`, the text that the ids decode to, in the same pass. A null text is
+    empty and has no ids. Rows without an id are left out, a repeated id is one document with its
+    least text, and an empty table gives no rows. Texts of any length are read whole, and other
+    columns are ignored.
     """
     docs = distinct_documents(docs, id_col, text_col)
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)

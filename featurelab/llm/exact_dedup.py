@@ -32,9 +32,10 @@ def find_exact_duplicates(
     """Each document's group of equal texts: doc_id, keep_id, group_size, kept, text_sha256.
 
     Texts are equal if their bytes are after `normalize`, and the smallest id of a group is kept.
-    The content hash is the first `hash_bytes` of `text_sha256`; its length affects only the cost.
-    A null text equals the empty one. Rows without an id are left out, a repeated id is one
-    document with its least text, and an empty table gives no rows.
+    The content hash is the first `hash_bytes` of `text_sha256`; its length affects only the cost. A
+    null text equals the empty one. Rows without an id are left out, a repeated id is one document
+    with its least text, and an empty table gives no rows. Texts of any length are read whole, and
+    other columns are ignored.
     """
     docs = distinct_documents(docs, id_col, text_col)
     content = normalize(F.col("text"))

@@ -48,8 +48,9 @@ def find_near_duplicates(
     hashes. `count_links` adds `n_links`, each document's number of partners; every qualifying
     pair must then be compared, which for a family of near copies takes quadratic time.
 
-    A null or blank text has no shingles and links with nothing. Rows without an id are left out,
-    a repeated id is one document with its least text, and an empty table gives no rows.
+    A null or blank text has no shingles and links with nothing. Rows without an id are left out, a
+    repeated id is one document with its least text, and an empty table gives no rows. Texts of any
+    length are read whole, and other columns are ignored.
     """
     if not (0 < threshold <= 1 and shingle_words >= 1):
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs at least one word")

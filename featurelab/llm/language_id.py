@@ -83,9 +83,10 @@ def identify_languages(
     """Each row's `doc_id`, its likeliest language `lang_pred`, and that one's `score` from 0 to 1.
 
     The score is the mean probability over all windows of the text, weighted by their bytes, so it
-    also falls for a text that mixes languages. Ties go to the first language by code point. A
-    null text, one without a letter, or a model without languages gives `und` and 0. Every row is
-    answered on its own, also a repeated one or one without an id. Nothing is shuffled.
+    also falls for a text that mixes languages. Ties go to the first language by code point. A null
+    text, one without a letter, or a model without languages gives `und` and 0. Every row is
+    answered on its own, also a repeated one or one without an id. Nothing is shuffled. Texts of any
+    length are read whole, and other columns are ignored. An empty table gives no rows.
     """
     names = pa.array([*model.languages, UNDETERMINED])
 

@@ -71,12 +71,13 @@ def scan_licences(
 ) -> DataFrame:
     """Each row's `doc_id`, `licence`, `probability`, all confirmed `licences`, and `findings`.
 
-    A finding is a paragraph whose probability of being unknown is at most `max_unknown`. It has
-    its `start` and `length` in bytes, its likeliest `family` with that one's `probability`, and
-    its `similarity` to the family's closest template, which confirms it from `min_similarity` on.
-    `licence` is the most probable confirmed family. Without one, as for a null or empty text, it
-    is "unknown" with a null probability. Every row is answered on its own, also a repeated one or
-    one without an id. Nothing is shuffled.
+    A finding is a paragraph whose probability of being unknown is at most `max_unknown`. It has its
+    `start` and `length` in bytes, its likeliest `family` with that one's `probability`, and its
+    `similarity` to the family's closest template, which confirms it from `min_similarity` on.
+    `licence` is the most probable confirmed family. Without one, as for a null or empty text, it is
+    "unknown" with a null probability. Every row is answered on its own, also a repeated one or one
+    without an id. Nothing is shuffled. Texts of any length are read whole, and other columns are
+    ignored. An empty table gives no rows.
     """
     names = pa.array(model.templates.families)
 

@@ -42,9 +42,10 @@ def cut_into_pieces(
     """Each document's ids and `end_id` in pieces: doc_id, piece, start, length, ids_crc32, ids.
 
     Only a document longer than `capacity` is cut; all its pieces but the first are full. `start`
-    counts the document's ids before the piece, and the checksum is over little-endian 32-bit ids.
-    A null or empty text is `end_id` alone. Rows without an id are left out, a repeated id is one
-    document with its least text, and an empty table gives no rows.
+    counts the document's ids before the piece, and the checksum is over little-endian 32-bit ids. A
+    null or empty text is `end_id` alone. Rows without an id are left out, a repeated id is one
+    document with its least text, and an empty table gives no rows. Texts of any length are read
+    whole, and other columns are ignored.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
 
@@ -69,8 +70,9 @@ def pack_best_fit(pieces: DataFrame, capacity: int = 2048, lane_rows: int = 2**1
     """Add or replace each row's `sequence_id` and its `offset` there, by best fit decreasing.
 
     A sequence holds at most `capacity` of `length`, without holes. Repeated rows are separate
-    pieces, and a row whose length is null or not from 1 to `capacity` gets nulls. Lanes hold
-    about `lane_rows`; each may leave one sequence partly filled.
+    pieces, and a row whose length is null or not from 1 to `capacity` gets nulls. Lanes hold about
+    `lane_rows`; each may leave one sequence partly filled. Equal lengths go in stored order, other
+    columns pass through, and an empty table gives no rows.
     """
     length = F.col("row.length").cast("long")
     with scratch_tables(pieces.sparkSession) as store:

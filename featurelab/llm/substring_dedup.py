@@ -64,10 +64,9 @@ def remove_repeated_passages(
     Elsewhere includes the same document, and all occurrences go. Words are runs of anything but
     ASCII white space, compared unchanged. The result has `doc_id`, `n_words`, `n_removed`, the
     `removed` runs of word positions, and `kept_text`: the text without those words and the white
-    space after them.
-    A null or blank text has no words, and one shorter than a window loses none. Rows without an
-    id are left out, a repeated id is one document with its least text, and an empty table gives
-    no rows.
+    space after them. A null or blank text has no words, and one shorter than a window loses none.
+    Rows without an id are left out, a repeated id is one document with its least text, and an empty
+    table gives no rows. Texts of any length are read whole, and other columns are ignored.
     """
     if window < 1:
         raise ValueError(f"a window needs at least one word, got {window}")

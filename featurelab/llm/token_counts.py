@@ -50,10 +50,10 @@ class TokenLedger:
 
         `upserts` (doc_id, text, source, lang) are new or revised documents. They are counted with
         the tokenizer and replace what that version had counted for their ids. `deletes` (doc_id)
-        leave the totals of all versions, before the upserts apply; unknown ids change nothing.
-        A null text has no tokens, and a null source or language is a group of its own. Rows
-        without an id are skipped, a repeated id counts once, with its least text, and an empty
-        batch only uses up its label.
+        leave the totals of all versions, before the upserts apply; unknown ids change nothing. A
+        null text has no tokens, and a null source or language is a group of its own. Rows without
+        an id are skipped, a repeated id counts once, with its least text, and an empty batch only
+        uses up its label. Texts of any length are read whole, and other columns are ignored.
         """
         if self._commits.has(label):
             return False

@@ -54,10 +54,11 @@ def search_top_k(
 ) -> DataFrame:
     """Each query's `k` best items, or all if there are fewer: query_id, rank, vec_id, score.
 
-    Both inputs have `vec_id`, distinct integer `terms` and as many integer `weights`; products
-    are summed in 64 bits. Items that share no term with a query score 0 and compete like any
-    other. Ties go to the smaller `vec_id`. Null lists are empty. A row takes no part if it lacks
-    an id, a term or a weight. A repeated id counts once, and an empty input gives no rows.
+    Both inputs have `vec_id`, distinct integer `terms` and as many integer `weights`; products are
+    summed in 64 bits. Items that share no term with a query score 0 and compete like any other.
+    Ties go to the smaller `vec_id`. Null lists are empty. A row takes no part if it lacks an id, a
+    term or a weight. A repeated id counts once, and an empty input gives no rows. Other columns are
+    ignored.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")

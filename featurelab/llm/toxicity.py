@@ -60,12 +60,13 @@ def score_toxicity(
 ) -> DataFrame:
     """Each row's `doc_id`, `score` from 0 to 1, `predicted` (1 from `threshold` on) and `hits`.
 
-    A hit has the word's `position`, the `word` in lower case, its `term`, their edit `distance`
-    and its own `score`: the lexicon's weight, lowered where the term is quoted or reported and
-    raised where someone is addressed. The text's score is the chance that any of its strongest
-    terms is abuse, mapped by `calibration`. A null or empty text, or an empty lexicon, gives no
-    hits and what 0 maps to. Every row is answered on its own, also a repeated one or one without
-    an id. Nothing is shuffled.
+    A hit has the word's `position`, the `word` in lower case, its `term`, their edit `distance` and
+    its own `score`: the lexicon's weight, lowered where the term is quoted or reported and raised
+    where someone is addressed. The text's score is the chance that any of its strongest terms is
+    abuse, mapped by `calibration`. A null or empty text, or an empty lexicon, gives no hits and
+    what 0 maps to. Every row is answered on its own, also a repeated one or one without an id.
+    Nothing is shuffled. Texts of any length are read whole, and other columns are ignored. An empty
+    table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"lexicon": tuple(lexicon)})
 
