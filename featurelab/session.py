@@ -11,7 +11,11 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+# A batch of long texts is held several times over, outside the heap, on its way to a Python task.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20)}
+
 SETTINGS = {
+    **SMALL_ARROW_BATCHES,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # The default, INT96, is slower to decode and has no statistics to skip row groups with.

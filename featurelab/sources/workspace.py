@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurelab.session import is_local, using_settings
+from featurelab.session import SMALL_ARROW_BATCHES, is_local, using_settings
 from featurelab.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -58,6 +58,6 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 
 def _store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
-    with using_settings(spark, _RELEASE_SHUFFLES):
+    with using_settings(spark, _RELEASE_SHUFFLES | SMALL_ARROW_BATCHES):
         rows.write.parquet(folder, mode="append", partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(folder)
