@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SCRAMBLERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+Ragged = tuple[np.ndarray, np.ndarray]
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row begins when rows of these lengths lie end to end, and where the last ends."""
@@ -66,7 +68,7 @@ def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def from_lists(lists: pa.Array | pa.ChunkedArray) -> Ragged:
     """The values and offsets of an Arrow column of number lists. A null list is empty."""
     lengths = pc.list_value_length(lists).fill_null(0)
     return np.asarray(pc.list_flatten(lists)), offsets_of(np.asarray(lengths))

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.llm.arrays import GOLDEN, from_lists, offsets_of, ranges, rows_of, to_lists
+from featurelab.llm.arrays import GOLDEN, Ragged, from_lists, offsets_of, ranges, rows_of, to_lists
 from featurelab.llm.corpus import Columns, distinct_documents, join_few, map_texts
 from featurelab.llm.texts import Spans, Texts
 from featurelab.llm.tokenizing import Codec, SharedTokenizer
@@ -23,8 +23,6 @@ from featurelab.sources.workspace import scratch_tables, stage
 
 _HASHED_BYTES = 8
 
-Ragged = tuple[np.ndarray, np.ndarray]
-
 
 def encode_documents(
     docs: DataFrame,

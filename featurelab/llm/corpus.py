@@ -21,7 +21,7 @@ TABLES = {
 }
 
 # Working arrays take some tens of bytes per byte of text, so tasks go through small slices.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 
 # The bitmap that tells which rows may have a join partner has at most this many 64-bit words.
 BITMAP_WORDS = 2**20
@@ -87,7 +87,7 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], ddl
             sizes = np.asarray(pc.binary_length(batch["text"]).fill_null(0))
             for part in bounded_slices(sizes, SLICE_BYTES):
                 yield from table_of(compute(batch[part]), schema).to_batches()
-        pa.default_memory_pool().release_unused()
+                pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(in_slices, ddl)
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from featurelab.llm.arrays import GOLDEN, find_sorted, offsets_of, ranges, scramble
+from featurelab.llm.arrays import GOLDEN, Ragged, from_lists, offsets_of, ranges, scramble, to_lists
 
 
 class Spans(NamedTuple):
@@ -105,40 +105,70 @@ def join_words(words: pa.LargeStringArray, offsets: np.ndarray) -> pa.LargeStrin
 
 
 class WordMemo:
-    """Remembers what a costly function gives for each word, and starts afresh at `max_bytes`."""
+    """Remembers the list of numbers that a costly function gives for each word.
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 48 * 2**20):
-        self._compute, self._max_bytes = compute, max_bytes
-        self._forget()
+    It is a hash table over buffers that are filled in place, so it takes about 35 bytes a word and
+    no more while it grows. Beyond `max_words` it starts afresh.
+    """
 
-    def __call__(self, words: pa.LargeStringArray) -> pa.Array:
-        if self._words.nbytes + self._values.nbytes > self._max_bytes:
-            self._forget()
+    def __init__(
+        self, compute: Callable[[pa.Array], Ragged], dtype: type, max_words: int = 1_400_000
+    ):
+        self._compute, self._dtype, self._max_words = compute, dtype, max_words
+        self._start(max_words)
+
+    def __call__(self, words: pa.LargeStringArray) -> Ragged:
         coded = words.dictionary_encode()
         entries = self._entries(coded.dictionary)
-        return self._values.take(entries).take(coded.indices)
+        return from_lists(to_lists(*self._values.rows()).take(entries).take(coded.indices))
 
     def _entries(self, distinct: pa.Array) -> np.ndarray:
         """Each word's place in the memo, after adding the new ones."""
-        texts = Texts(distinct)
-        hashes = texts.hashes(texts.offsets[:-1], texts.offsets[1:])
-        order = np.argsort(hashes)
-        places = find_sorted(self._hashes, hashes[order])
-        seen, stored = order[places >= 0], self._entry_by_hash[places[places >= 0]]
-        same = np.asarray(pc.equal(distinct.take(seen), self._words.take(stored)))
-        entries = np.full(len(distinct), -1, np.int32)
-        entries[seen[same]] = stored[same]
-        new = order[entries[order] < 0]
-        if len(new):
-            entries[new] = len(self._words) + np.arange(len(new))
-            slots = np.searchsorted(self._hashes, hashes[new])
-            self._values = pa.concat_arrays([self._values, self._compute(distinct.take(new))])
-            self._words = pa.concat_arrays([self._words, distinct.take(new)])
-            self._hashes = np.insert(self._hashes, slots, hashes[new])
-            self._entry_by_hash = np.insert(self._entry_by_hash, slots, entries[new])
+        if self._words.is_full or self._words.n_rows + len(distinct) > self._max_words:
+            self._start(max(self._max_words, len(distinct)))
+        texts, last_slot = Texts(distinct), len(self._slots) - 1
+        hashes = texts.hashes(texts.offsets[:-1], texts.offsets[1:]).view(np.int64)
+        slots, strides = hashes & last_slot, (hashes >> 32) | 1
+        data, offsets = map(pa.py_buffer, self._words.rows())
+        known = pa.StringArray.from_buffers(self._words.n_rows, offsets, data)
+        seeking = np.arange(len(distinct))
+        while len(seeking := seeking[self._slots[slots[seeking]] >= 0]):
+            met = known.take(self._slots[slots[seeking]])
+            seeking = seeking[np.asarray(pc.not_equal(met, distinct.take(seeking)))]
+            slots[seeking] = (slots[seeking] + strides[seeking]) & last_slot
+
+        entries = self._slots[slots]
+        new = np.flatnonzero(entries < 0)
+        entries[new] = self._words.n_rows + np.arange(len(new))
+        self._values.extend(*self._compute(distinct.take(new)))
+        added = Texts(distinct.take(new))
+        self._words.extend(added.data, added.offsets)
+        while len(new):
+            claiming = new[self._slots[slots[new]] < 0]
+            self._slots[slots[claiming]] = entries[claiming]
+            new = new[self._slots[slots[new]] != entries[new]]
+            slots[new] = (slots[new] + strides[new]) & last_slot
         return entries
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._values = self._compute(self._words)
-        self._hashes, self._entry_by_hash = np.empty(0, np.uint64), np.empty(0, np.int32)
+    def _start(self, n_words: int) -> None:
+        self._slots = np.full(2 ** (n_words * 4 // 3).bit_length(), -1, np.int32)
+        self._words, self._values = _Rows(n_words, np.uint8), _Rows(n_words, self._dtype)
+
+
+class _Rows:
+    """A ragged array to append to. Its room takes no memory until it is written."""
+
+    def __init__(self, max_rows: int, dtype: type):
+        self._values, self._offsets = np.empty(16 * max_rows, dtype), np.zeros(max_rows + 1, "i4")
+        self.n_rows, self.is_full = 0, False
+
+    def rows(self) -> Ragged:
+        return self._values[: self._offsets[self.n_rows]], self._offsets[: self.n_rows + 1]
+
+    def extend(self, values: np.ndarray, offsets: np.ndarray) -> None:
+        used = int(self._offsets[self.n_rows])
+        if used + len(values) > len(self._values):
+            self._values, self.is_full = np.resize(self._values, used + len(values)), True
+        self._values[used : used + len(values)] = values
+        self._offsets[self.n_rows : self.n_rows + len(offsets)] = used + offsets
+        self.n_rows += len(offsets) - 1

@@ -4,7 +4,7 @@ import hashlib
 import json
 import os
 import re
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from featurelab.llm.arrays import from_lists, offsets_by_row, offsets_of, to_lists
+from featurelab.llm.arrays import Ragged, from_lists, offsets_by_row, offsets_of, to_lists
 from featurelab.llm.texts import Texts, WordMemo, join_words, strings
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -49,13 +49,14 @@ class Codec:
     """
 
     def __init__(self, definition: str):
+        by_word, self._n_ids = _inspect(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        by_word = _keeps_words_apart(json.loads(definition))
-        self._memo = WordMemo(self._encode_words) if by_word else None
+        id_type = np.uint16 if self._n_ids <= 2**16 else np.int32
+        self._memo = WordMemo(partial(_encode_words, self._tokenizer), id_type) if by_word else None
 
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, column: pa.Array) -> Ragged:
         """The ids of all texts end to end, and the offsets that divide them."""
         if self._memo is None:
             encode = self._tokenizer.encode
@@ -63,12 +64,12 @@ class Codec:
             return from_lists(pa.array(ids, pa.list_(pa.int32())))
         texts = Texts(column)
         cuts = _word_cuts(texts)
-        ids, offsets = from_lists(self._memo(strings(texts.data, cuts)))
-        return ids, offsets[np.searchsorted(cuts, texts.offsets)]
+        ids, offsets = self._memo(strings(texts.data, cuts))
+        return ids.astype(np.int32), offsets[np.searchsorted(cuts, texts.offsets)]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The text of each row of ids, special tokens included. Unknown ids are skipped."""
-        known = (ids >= 0) & (ids < len(self._tokens))
+        known = (ids >= 0) & (ids < self._n_ids)
         if not known.all():
             ids, offsets = ids[known], offsets_of(known)[offsets]
         if self._tokenizer.decoder is None and not self._tokens.null_count:
@@ -78,17 +79,7 @@ class Codec:
 
     @cached_property
     def _tokens(self) -> pa.Array:
-        n_ids = max(self._tokenizer.get_vocab().values()) + 1
-        return pa.array(map(self._tokenizer.id_to_token, range(n_ids)), pa.large_string())
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = offsets_by_row(np.array(found.word_ids, np.int64), len(some))
-            parts.append(to_lists(np.array(found.ids, np.int32), offsets))
-        return pa.concat_arrays(parts)
+        return pa.array(map(self._tokenizer.id_to_token, range(self._n_ids)), pa.large_string())
 
 
 class SharedTokenizer:
@@ -110,6 +101,16 @@ class SharedTokenizer:
         return state["codec"]
 
 
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Ragged:
+    parts = [pa.array([], pa.list_(pa.int32()))]
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        some = words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+        found = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        offsets = offsets_by_row(np.array(found.word_ids, np.int64), len(some))
+        parts.append(to_lists(np.array(found.ids, np.int32), offsets))
+    return from_lists(pa.concat_arrays(parts))
+
+
 def _word_cuts(texts: Texts) -> np.ndarray:
     """Positions that no token spans: where white space begins, or `,` or `.` follows a letter."""
     data, space = texts.data, texts.is_space()
@@ -122,6 +123,14 @@ def _word_cuts(texts: Texts) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def _inspect(definition: dict) -> tuple[bool, int]:
+    """Whether a tokenizer can be applied word by word, and the number of its ids."""
+    vocabulary = definition["model"]["vocab"]
+    ids = [*vocabulary.values()] if isinstance(vocabulary, dict) else [len(vocabulary) - 1]
+    ids += [token["id"] for token in definition.get("added_tokens", [])]
+    return _keeps_words_apart(definition), max(ids) + 1
+
+
 def _keeps_words_apart(definition: dict) -> bool:
     """Whether cutting at `_word_cuts` is known to leave this tokenizer's ids unchanged."""
 

@@ -9,9 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.llm.arrays import offsets_by_row, ranges, run_starts, to_lists
+from featurelab.llm.arrays import Ragged, offsets_by_row, offsets_of, ranges, run_starts, to_lists
 from featurelab.llm.corpus import Columns, id_and_text, map_texts
-from featurelab.llm.levenshtein import MAX_EDITS, LexiconTrie
+from featurelab.llm.levenshtein import LexiconTrie
 from featurelab.llm.texts import Spans, Texts, WordMemo
 from featurelab.llm.toxic_lexicon import Lexicon
 
@@ -78,9 +78,8 @@ def score_toxicity(
         texts = Texts(pc.utf8_lower(batch["text"]))
         spans = texts.bare_words()
         words = texts.slices(spans.starts, spans.ends)
-        matches = np.asarray(state["matcher"](words))
-        found = np.flatnonzero(matches >= 0)
-        terms, distances = np.divmod(matches[found], MAX_EDITS + 1)
+        matches, offsets = state["matcher"](words)
+        found, (terms, distances) = np.flatnonzero(np.diff(offsets)), matches.reshape(-1, 2).T
         rows = np.searchsorted(spans.offsets, found, side="right") - 1
         weights = own_lexicon.weights[terms, distances]
         odds = weights / (1 - weights) * np.exp(_cues(texts, spans, found, rows, context))
@@ -131,15 +130,15 @@ def calibrate(
 
 
 def _matcher(lexicon: Lexicon) -> WordMemo:
-    """Gives each word's term and distance as one number, or -1."""
+    """Gives each word's term and distance as a list, which is empty if it has none."""
     trie, harmless = LexiconTrie(lexicon.terms), pa.array(lexicon.harmless, pa.large_string())
 
-    def match(words: pa.Array) -> pa.Array:
+    def match(words: pa.Array) -> Ragged:
         terms, distances = trie.nearest(words)
         counts = (terms >= 0) & ~np.asarray(pc.is_in(words, harmless))
-        return pa.array(np.where(counts, terms * (MAX_EDITS + 1) + distances, -1), pa.int32())
+        return np.column_stack([terms, distances])[counts].ravel(), offsets_of(2 * counts)
 
-    return WordMemo(match)
+    return WordMemo(match, np.int32)
 
 
 def _cues(

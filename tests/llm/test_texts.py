@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from featurelab.llm import corpus
+from featurelab.llm.arrays import from_lists, to_lists
 from featurelab.llm.texts import Texts, WordMemo
 from tests.llm.support import ODD_TEXTS, documents, words_of
 from tests.support import frame, tuples
@@ -33,11 +34,16 @@ def test_bare_words_leave_out_punctuation_of_any_width():
 def test_memo_stays_right_when_it_overflows(monkeypatch, hashes_collide):
     if hashes_collide:
         monkeypatch.setattr(Texts, "hashes", lambda _, start, end: (end - start).view(np.uint64))
-    memo = WordMemo(lambda words: pa.array([w[::-1] for w in words.to_pylist()], pa.string()), 900)
+
+    def digits(words):
+        return [list(map(int, word)) for word in words.to_pylist()]
+
+    memo = WordMemo(lambda new: from_lists(pa.array(digits(new), pa.list_(pa.int8()))), np.int8, 90)
     rng = random.Random(0)
-    for _ in range(30):
-        words = [str(rng.randrange(150)) for _ in range(40)]
-        assert memo(pa.array(words, pa.large_string())).to_pylist() == [w[::-1] for w in words]
+    for size in [40, 40, 40, 0, 300] * 8:
+        numbers = [str(rng.randrange(150)) * rng.choice([1] * 20 + [500]) for _ in range(size)]
+        words = pa.array(numbers, pa.large_string())
+        assert to_lists(*memo(words)).to_pylist() == digits(words)
 
 
 @pytest.mark.parametrize("bitmap_words", [1, corpus.BITMAP_WORDS])
