@@ -47,6 +47,34 @@ def test_events_travel_through_the_topic_into_features(run, sample_dir, tmp_path
     assert report["removed_rows"] == 0 and 400 < report["output_rows"] <= report["kept_rows"] < 600
 
 
+def test_a_topic_refreshes_features_and_a_saved_model_scores_events(spark, run, tmp_path):
+    def click(user, amount):
+        times = dict.fromkeys(("click_ts", "business_ts"), utc("2024-01-01"))
+        measures = {"click_duration": 1.0, "page_views": 1, "purchase_amt": amount}
+        return {"user_id": user, "product_id": 1, **times, **measures}
+
+    history = add_file(tmp_path / "history", "click_log", [click(1, 2.0), click(2, 9.0)])
+    events = add_file(tmp_path / "events", "click_events", [click(2, 4.0), click(3, 5.0)])
+    run(f"publish --source {events} --broker {tmp_path}/broker --progress {tmp_path}/p")
+    places = f"--broker {tmp_path}/broker --output {tmp_path}/fresh --progress {tmp_path}/r"
+    for _ in range(2):
+        assert run(f"refresh --history {history} {places}") == {"output_rows": 3}
+
+    model = f"--model {tmp_path}/model"
+    score = f"score-clicks --source {events} {model} --output {tmp_path}/o --progress {tmp_path}/s"
+    assert "not found" in run(score, BAD_INPUT)
+    run(f"train-spend --input {history} {model} --before 2024-06-01")
+    run(score)
+    assert spark.read.parquet(f"{tmp_path}/o/scores").filter("score BETWEEN 0 AND 1").count() == 2
+
+
+def test_a_poor_staging_model_is_not_promoted(run, awkward_dir, tmp_path):
+    inputs = f"--input {awkward_dir}/flower_samples.parquet --registry {awkward_dir}"
+    command = f"promote-staging {inputs} --output {tmp_path} --description new --execution a"
+    report = run(command, GATE_FAILED)
+    assert report["decision"] == "failed_gate" and report["failures"][0].endswith("below 0.9")
+
+
 def test_csv_files_become_a_served_model(spark, run, tmp_path):
     # Made-up flowers, and a request for one at the centre of class 2.
     rng = random.Random(5)
