@@ -33,26 +33,30 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     other links to their parents, which flattens a component in about logarithmically many passes.
     A parent is a partial aggregate, and reaches its links by a join that spreads hot nodes.
     """
-    links = store(_flatten(links.select("node", "root")))
+    links = store(as_stars(links.select("node", "root")))
     while not (parents := store(_unsettled(links))).isEmpty():
         own = Lookup.measured(parents, ["node"])
         next_up = Lookup(parents.toDF("root", "grandparent"), ["root"], own.is_small)
         handed_on = F.struct(F.col("root").alias("node"), F.col("parent").alias("root"))
         skipping = F.struct("node", F.coalesce("grandparent", "root").alias("root"))
         link = F.when(F.col("root") != F.col("parent"), handed_on).otherwise(skipping).alias("link")
-        links = store(_flatten(attach(links, own, next_up).select(link).select("link.*")))
+        links = store(as_stars(attach(links, own, next_up).select(link).select("link.*")))
     return links
 
 
-def _flatten(links: DataFrame) -> DataFrame:
-    """Replace every batch of links by stars that connect the same nodes, which saves passes."""
+def as_stars(links: DataFrame) -> DataFrame:
+    """Replace every batch of links by stars that connect the same nodes, which saves passes.
+
+    Links are sorted in full, so a retried task makes the very same stars. After an executor is
+    lost, the next step may read some rows from each attempt, and unequal stars would come apart.
+    """
 
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, roots = least_connected(np.asarray(batch["node"]), np.asarray(batch["root"]))
             yield pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
 
-    together = links.hint("rebalance", "node").sortWithinPartitions("node")
+    together = links.hint("rebalance", "node").sortWithinPartitions("node", "root")
     return together.mapInArrow(flatten, "node long, root long").distinct()
 
 

@@ -190,7 +190,8 @@ class TokenGroups:
         rows = self.sets.join(visits, "doc_id").unionByName(hosts, allowMissingColumns=True)
         dealt = rows.drop("n_lanes").repartition(task_count(rows.sparkSession), "group", "lane")
         schema = arrow_schema(ddl)
-        in_order = dealt.sortWithinPartitions("group", "lane", "visits")
+        # Sorting by id as well gives a retried task the same batches, and so the same rows.
+        in_order = dealt.sortWithinPartitions("group", "lane", "visits", "doc_id")
         return in_order.mapInArrow(lambda batches: _receive(batches, host, schema), ddl)
 
 

@@ -1,13 +1,15 @@
 import random
 import re
 from collections import defaultdict
+from dataclasses import replace
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from featurelab.llm import phrase_automata, sql, token_groups
-from featurelab.llm.components import connected_components
+from featurelab.llm.components import as_stars, connected_components
 from featurelab.llm.corpus import load
 from featurelab.llm.exact_dedup import find_exact_duplicates
 from featurelab.llm.jaccard_join import find_near_duplicates
@@ -121,3 +123,27 @@ def test_components_of_long_chains_spread_over_many_batches(spark, set_conf):
     found = connected_components(frame(spark, "node long, root long", links), stage)
     expected = [(node, min(chain)) for chain in chains for node in chain if node != min(chain)]
     assert tuples(found) == sorted(expected)
+
+
+def test_a_retried_task_makes_the_same_stars(spark, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    links = [(node, root) for node in range(20, 24) for root in range(10)]
+    first, retried = (
+        tuples(as_stars(frame(spark, "node long, root long", fetched)))
+        for fetched in (links, links[::-1])
+    )
+    assert first == retried
+
+
+def test_a_retried_task_finds_the_same_links_in_a_group(spark, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    chain = [(key, 1, [*range(4), *range(10 + key, 30 + key)]) for key in range(20)]
+
+    def links(fetched):
+        sets = frame(spark, "doc_id long, copies long, tokens array<long>", fetched)
+        groups = token_groups.TokenGroups.build(sets, Fraction(4, 5), 512, stage)
+        # Broadcast visits leave the sets in the order in which they were fetched.
+        in_fetch_order = replace(groups, store=lambda rows: stage(rows).hint("broadcast"))
+        return tuples(in_fetch_order.open(groups.own_visits()))
+
+    assert links(chain) == links(random.Random(0).sample(chain, len(chain)))
