@@ -96,10 +96,14 @@ def join_few(docs: DataFrame, few: DataFrame, how: str = "inner") -> DataFrame:
     """Join documents on `doc_id` with a stored table that names only some of them.
 
     A bitmap of hashed ids, of fixed greatest size, is broadcast. Documents that it rules out
-    bypass the shuffle; a fuller bitmap only sends more of them through the exact join. `how` is
-    "inner", "left" or "left_anti".
+    bypass the shuffle; a fuller bitmap only sends more of them through the exact join. With more
+    ids than bits it would not repay the second scan that this takes, so all go through that join.
+    `how` is "inner", "left" or "left_anti".
     """
-    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(64 * BITMAP_WORDS))
+    n_bits = 64 * BITMAP_WORDS
+    if few.count() > n_bits:
+        return docs.join(few.hint("merge"), "doc_id", how)
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(n_bits))
     word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
     bitmap = few.groupBy(word.alias("word")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")

@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 from featurelab.llm import corpus
 from featurelab.llm.arrays import from_lists, to_lists
 from featurelab.llm.texts import Texts, WordMemo
+from featurelab.sources.workspace import stage
 from tests.llm.support import ODD_TEXTS, documents, words_of
-from tests.support import frame, tuples
+from tests.support import frame, physical_plan, tuples
 
 
 @settings(deadline=None, database=None)
@@ -55,6 +56,14 @@ def test_join_few_is_exact_however_full_its_bitmap(spark, monkeypatch, how, bitm
     assert tuples(corpus.join_few(docs, few, how)) == tuples(docs.join(few, "doc_id", how))
 
 
+def test_join_few_scans_once_when_there_are_more_ids_than_bits(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "BITMAP_WORDS", 1)
+    docs = stage(documents(spark, enumerate(["text"] * 70)))
+    kept = corpus.join_few(docs, spark.range(65).toDF("doc_id"), "left_anti").select("doc_id")
+    assert physical_plan(kept).count("FileScan") == 1 and "Broadcast" not in physical_plan(kept)
+    assert tuples(kept) == [(key,) for key in range(65, 70)]
+
+
 def test_a_repeated_id_keeps_its_least_row(spark):
     rows = frame(spark, "place string, doc_id long", [(None, 1), ("b", 1), ("a", 1), ("c", None)])
     assert tuples(corpus.one_row_per_id(rows)) == [("a", 1)]
