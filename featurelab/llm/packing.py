@@ -76,8 +76,8 @@ def pack_best_fit(pieces: DataFrame, capacity: int = 2048, lane_rows: int = 2**1
     """
     length = F.col("row.length").cast("long")
     with scratch_tables(pieces.sparkSession) as store:
-        whole_row = F.struct(*pieces.drop("sequence_id", "offset").columns).alias("row")
-        numbered = store(pieces.select(whole_row, F.monotonically_increasing_id().alias("item")))
+        whole_rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+        numbered = store(whole_rows.withColumn("item", F.monotonically_increasing_id()))
         fitting = numbered.filter(length.between(1, capacity))
         items = store(fitting.select("item", length.alias("length")))
         # No two pieces of over half the capacity fit together, so each opens a sequence.

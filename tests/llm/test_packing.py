@@ -58,12 +58,12 @@ def test_as_few_sequences_as_sequential_best_fit(spark, lane_rows, excess):
 
 
 def test_unusable_lengths_get_no_place_and_other_columns_stay(spark):
-    rows = [(length, "mine", "old", "too") for length in (None, 0, 5, 2, 2)]
-    pieces = frame(spark, "length int, item string, offset string, row string", rows)
+    rows = [(length, "mine", "old", "too", 7) for length in (None, 0, 5, 2, 2)]
+    pieces = frame(spark, "length int, item string, offset string, row string, `a.b` int", rows)
     packed = records(pack_best_fit(pieces, capacity=4))
     places = {(piece["length"], piece["offset"]) for piece in packed}
     assert places == {(None, None), (0, None), (5, None), (2, 0), (2, 2)}
-    assert {(piece["item"], piece["row"]) for piece in packed} == {("mine", "too")}
+    assert {(piece["item"], piece["row"], piece["a.b"]) for piece in packed} == {("mine", "too", 7)}
 
 
 def test_an_empty_table_gives_no_rows(spark):
