@@ -75,7 +75,8 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic. The spark-sql-kafka connector must be on the class path.
 
-    The connector publishes at least once: a retried task sends its records again, so consumers
+    With a `receipts` folder, a batch that was sent in full is not sent again. The connector itself
+    publishes at least once: a retried task or an interrupted batch repeats records, so consumers
     should drop resends.
     """
 
@@ -83,10 +84,16 @@ class KafkaTopic:
     bootstrap_servers: str
     name: str
     max_records_per_batch: int = 50_000_000
+    receipts: str | None = None
 
     def publish(self, messages: DataFrame, label: str) -> bool:
+        receipt = self.receipts and f"{self.receipts}/{self.name}/{checked_label(label)}.json"
+        if receipt and files.exists(self.spark, receipt):
+            return False
         options = {"kafka.bootstrap.servers": self.bootstrap_servers, "topic": self.name}
         to_kafka_records(messages).write.format("kafka").options(**options).save()
+        if receipt:
+            files.write_json(self.spark, receipt, options)
         return True
 
     def read_stream(self) -> DataFrame:
@@ -112,8 +119,13 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     return records.select(*position, "key", "value", "timestamp").toDF(*MESSAGE.names)
 
 
-def open_topic(spark: SparkSession, broker: str, name: str = DEFAULT_TOPIC) -> Topic:
-    """The topic `name` at `kafka://host:port[,host:port]`, or below any other path."""
+def open_topic(
+    spark: SparkSession, broker: str, name: str = DEFAULT_TOPIC, receipts: str | None = None
+) -> Topic:
+    """The topic `name` at `kafka://host:port[,host:port]`, or below any other path.
+
+    Kafka keeps no labels, so a producer names a `receipts` folder for them.
+    """
     if broker.startswith(KAFKA_SCHEME):
-        return KafkaTopic(spark, broker.removeprefix(KAFKA_SCHEME), name)
+        return KafkaTopic(spark, broker.removeprefix(KAFKA_SCHEME), name, receipts=receipts)
     return FolderTopic(spark, f"{broker.rstrip('/')}/{name}")

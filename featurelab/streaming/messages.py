@@ -29,7 +29,7 @@ POSITION = ("msg_partition", "msg_offset")
 
 def publish_events(events: DataFrame, run: StreamRun, topic_name: str = DEFAULT_TOPIC) -> int:
     """Publish a message per event to the broker `run.output`; return how many this run sent."""
-    topic = open_topic(events.sparkSession, run.output, topic_name)
+    topic = open_topic(events.sparkSession, run.output, topic_name, f"{run.progress}/_receipts")
     n_published = 0
 
     def send(messages: DataFrame, label: str) -> bool:

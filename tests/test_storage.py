@@ -217,3 +217,17 @@ def test_kafka_columns_map_to_the_message_layout(spark):
     assert messages.schema == MESSAGE
     assert tuples(messages) == [(9, 3, b"k", b"v", utc("2025-02-01"))]
     assert records(to_kafka_records(messages)) == [{"key": b"k", "value": b"v"}]
+
+
+def test_a_batch_goes_to_kafka_again_only_if_it_was_interrupted(spark, tmp_path, monkeypatch):
+    send = Mock(side_effect=[ConnectionError, None, None])
+    monkeypatch.setattr("pyspark.sql.DataFrameWriter.save", send)
+    batch = frame(spark, "msg_key binary, msg_value binary", [(b"k", b"v")])
+
+    def publish(label):
+        return open_topic(spark, "kafka://a:1", receipts=str(tmp_path)).publish(batch, label)
+
+    with pytest.raises(ConnectionError):
+        publish("one")
+    assert [publish("one"), publish("one"), publish("two")] == [True, False, True]
+    assert send.call_count == 3
