@@ -46,6 +46,7 @@ def rebalance(rows: DataFrame, n_partitions: int) -> DataFrame:
     """Add a partition number by cutting the stored rows, as they lie, into equally long runs.
 
     A first pass counts each task's rows. None is shuffled, and most tasks write a single file.
+    Both passes must have the same tasks, so call this and use its result in `fixed_file_splits`.
     """
     check_partition_count(n_partitions)
     turn = F.monotonically_increasing_id() % _ROWS_PER_TASK

@@ -10,6 +10,7 @@ from featurelab.operators.partitioning import (
     rebalance,
 )
 from featurelab.operators.splitting import SPLIT, split_by_key
+from featurelab.session import fixed_file_splits
 from featurelab.sources.tables import load_table, write_parquet
 from featurelab.sources.workspace import new_folder, stage
 
@@ -23,7 +24,8 @@ def write_by_user(
 
 def write_evenly(clicks: DataFrame, path: str, n_partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
     """Store clicks in evenly filled partitions, and return what is stored."""
-    return write_parquet(rebalance(clicks, n_partitions), path, [PARTITION])
+    with fixed_file_splits(clicks.sparkSession):
+        return write_parquet(rebalance(clicks, n_partitions), path, [PARTITION])
 
 
 def write_train_and_test(clicks: DataFrame, path: str) -> DataFrame:

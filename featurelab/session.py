@@ -4,7 +4,7 @@ Every job also gives the same results in a session built elsewhere, whatever its
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -57,6 +57,13 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
+def fixed_file_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, cut files into the same tasks however many executors are alive."""
+    setting = "spark.sql.files.minPartitionNum"
+    n_tasks = spark.conf.get(setting, None) or str(spark.sparkContext.defaultParallelism)
+    return using_settings(spark, {setting: n_tasks})
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

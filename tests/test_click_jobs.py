@@ -38,6 +38,7 @@ from featurelab.schemas import CLICK, CLICK_KEY, CLICK_MEASURES, EVENT
 from featurelab.sources.synthetic import CATEGORIES, DEVICES, synthetic_clicks
 from featurelab.sources.tables import load_table, small_table
 from featurelab.sources.topics import FolderTopic
+from featurelab.sources.workspace import stage
 from tests.support import (
     add_file,
     assert_same_rows,
@@ -195,6 +196,19 @@ def test_rebalancing_evens_out_copies_in_uneven_files(spark, tmp_path, file_size
     assert (set(total_rows), set(total_views)) == ({total}, {2 * total})
 
 
+def test_rebalancing_stays_even_when_the_cluster_shrinks(spark, tmp_path, monkeypatch, set_conf):
+    def stage_and_shrink(rows):
+        staged = stage(rows)
+        set_conf("spark.sql.leafNodeDefaultParallelism", "2")
+        return staged
+
+    for _ in range(8):
+        add_file(tmp_path / "click_log.parquet", "click_log", [WORKED_CLICKS[3]] * 5)
+    set_conf("spark.sql.leafNodeDefaultParallelism", "8")
+    monkeypatch.setattr("featurelab.operators.partitioning.stage", stage_and_shrink)
+    assert [row["n_rows"] for row in records(rebalance_clicks(spark, str(tmp_path)))] == [5] * 8
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
 def test_generated_clicks_follow_their_distributions(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
