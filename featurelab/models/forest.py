@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.columns import all_of
 from featurelab.functions.draws import DEFAULT_SEED
+from featurelab.operators.bins import WEIGHT, bundle_equal_rows, fit_bins
 from featurelab.schemas import CLASSES, LABEL
 from featurelab.session import task_count
 from featurelab.sources import files
+from featurelab.sources.workspace import scratch_tables
 
 # Names the subfolder that holds the current forest, and the settings it was fitted with.
 FOREST_FILE = "forest.json"
@@ -31,6 +33,10 @@ class ForestSettings:
 
     Rows are drawn within `n_partitions` parts, dealt by their hash; by default the number follows
     that of the rows. The same rows and settings thus give the same forest on any cluster.
+
+    A tree sees only a row's bins and label. From twice `min_draws` rows on, rows that agree in
+    these are drawn in weighted bundles, none with more than one `min_draws`-th of all rows.
+    Every row still counts. With None, rows are drawn one by one however many they are.
     """
 
     n_trees: int = 100
@@ -39,6 +45,7 @@ class ForestSettings:
     max_bins: int = 32
     seed: int = DEFAULT_SEED
     n_partitions: int | None = None
+    min_draws: int | None = 250_000
 
 
 @dataclass(frozen=True)
@@ -103,12 +110,46 @@ def fit_forest(
     n_rows = rows.count()
     if not n_rows:
         raise ValueError("there are no rows to fit a forest on")
+    # Declaring the classes keeps a score for one that the rows happen to lack.
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
+    label = F.col(LABEL).cast("double").alias(LABEL, metadata=nominal)
+    forest = _classifier(settings)
+    bundle_size = n_rows // (settings.min_draws or n_rows)
+    if bundle_size <= 1:
+        return _grow(forest, rows.select(*features, label), features, n_rows, settings)
+
+    binner = fit_bins(rows, features, settings.max_bins)
+    # Left as they are marked, the bins would be taken for categories without an order.
+    names, ordered = binner.getOutputCols(), {"ml_attr": {"type": "numeric"}}
+    bins = [F.col(name).alias(name, metadata=ordered) for name in names]
+    # MLlib may set one bin aside for zeros, though there are none.
+    forest.setWeightCol(WEIGHT).setMaxBins(settings.max_bins + 1)
+    with scratch_tables(rows.sparkSession) as store:
+        binned = binner.transform(rows).select(*names, LABEL)
+        bundles = store(bundle_equal_rows(binned, bundle_size)).select(*bins, label, WEIGHT)
+        model = _grow(forest, bundles, names, bundles.count(), settings)
+    return replace(model, stages=PipelineModel([binner, *model.stages.stages]))
+
+
+def _grow(
+    forest: RandomForestClassifier,
+    data: DataFrame,
+    features: Sequence[str],
+    n_rows: int,
+    settings: ForestSettings,
+) -> ForestModel:
     by_size = max(math.ceil(n_rows / _ROWS_PER_PARTITION), _MIN_PARTITIONS)
     settings = replace(settings, n_partitions=settings.n_partitions or by_size)
     assembler = VectorAssembler(
         inputCols=list(features), outputCol="_features", handleInvalid="keep"
     )
-    forest = RandomForestClassifier(
+    # Sorting gives a partition that is rebuilt after a lost executor the same bootstrap draws.
+    data = data.repartition(settings.n_partitions, *data.columns).sortWithinPartitions(data.columns)
+    return ForestModel(PipelineModel([assembler, forest.fit(assembler.transform(data))]), settings)
+
+
+def _classifier(settings: ForestSettings) -> RandomForestClassifier:
+    return RandomForestClassifier(
         featuresCol="_features",
         labelCol=LABEL,
         rawPredictionCol="",
@@ -120,9 +161,3 @@ def fit_forest(
         featureSubsetStrategy="sqrt",
         seed=settings.seed,
     )
-    # Declaring the classes keeps a score for one that the rows happen to lack.
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
-    data = rows.select(*features, F.col(LABEL).cast("double").alias(LABEL, metadata=nominal))
-    # Sorting gives a partition that is rebuilt after a lost executor the same bootstrap draws.
-    data = data.repartition(settings.n_partitions, *data.columns).sortWithinPartitions(data.columns)
-    return ForestModel(Pipeline(stages=[assembler, forest]).fit(data), settings)
