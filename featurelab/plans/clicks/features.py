@@ -5,7 +5,6 @@ import time
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from fractions import Fraction
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from featurelab.functions.columns import named
 from featurelab.functions.numeric import interaction, smoothed_ratio
 from featurelab.operators.encoding import ordinal_encode
-from featurelab.operators.groups import Grouping, group_features
+from featurelab.operators.groups import Grouping, Step, group_features
 from featurelab.operators.joins import Lookup, attach, fits_broadcast
 from featurelab.operators.ordered import Sums, totals_before
 from featurelab.operators.partitioning import DEFAULT_PARTITIONS, PARTITION, partition_by_key
@@ -134,17 +133,24 @@ class FeatureTable(NamedTuple):
     n_clean: int
 
 
-def build_features(raw: DataFrame) -> FeatureTable:
+def _clean_inputs(raw: DataFrame) -> DataFrame:
+    return clean_columns(raw, FEATURE_INPUTS)
+
+
+def build_features(raw: DataFrame, cleaning: Step = _clean_inputs) -> FeatureTable:
     """The feature table of stored raw clicks: a row per cleaned click, equal rows once.
 
     A click is shuffled twice. The shuffle by product serves cleaning and the product features,
     and the one by user serves the user features and the final distinct. Everything else reaches
     the rows as literals or as lookups of checked size.
+
+    Another `cleaning` must work within click keys, and leave the `FEATURE_INPUTS` of valid clicks.
     """
     n_raw = raw.count()
     hot_users, hot_products = find_hot_keys(raw, ["user_id"], ["product_id"], n_rows=n_raw)
-    cleaning = partial(clean_columns, columns=FEATURE_INPUTS)
     cleaned = group_features(raw, by_product(), hot=hot_products, before=cleaning)
+    # From here on times are only counted, and they would be the largest column to store and move.
+    cleaned = cleaned.withColumn("click_ts", F.when(F.col("click_ts").isNotNull(), True))
     clicks, hot_users = hot_users.stage_apart(cleaned)
     categories, ranges, n_clean = _table_wide_figures(clicks)
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from featurelab.operators.cleaning import dedupe_by_key, keep_valid_measures
+from featurelab.operators.cleaning import clean, dedupe_by_key, keep_valid_measures
 from featurelab.operators.joins import join_null_safe
 from featurelab.operators.messages import with_click_columns
 from featurelab.operators.summaries import Measure, Summary, count_of, sum_of
 from featurelab.operators.upserts import KeyedTable, SummaryTable
-from featurelab.plans.clicks.cleaning import clean_columns, cleaned_click_log
+from featurelab.plans.clicks.cleaning import clean_columns
 from featurelab.schemas import (
     BIGINT,
     CLICK,
@@ -43,8 +43,9 @@ class ClickStore:
         return self._table.read()
 
     def start_from(self, clicks: DataFrame) -> None:
-        """Store the first cleaned clicks; only the first call has an effect."""
-        self._table.upsert(clicks.withColumn("merge_action", F.lit("kept")), "initial")
+        """Clean and store the first clicks; only the first call has an effect."""
+        kept = {"merge_action": F.lit("kept")}
+        self._table.load(clicks, lambda raw: clean(raw).withColumns(kept), "initial")
 
     def merge(self, events: DataFrame, label: str) -> None:
         """Let each key's latest valid event replace or add a click.
@@ -106,7 +107,7 @@ class UserFeatureStore:
 def merge_events_into_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned clicks, upsert new and corrected ones from the events, return the table."""
     store = ClickStore(spark, new_folder(spark, "click-store"))
-    store.start_from(cleaned_click_log(spark, data_dir))
+    store.start_from(load_table(spark, data_dir, "click_log"))
     store.merge(load_table(spark, data_dir, "click_events"), "click_events")
     return store.read()
 

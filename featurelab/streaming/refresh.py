@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from featurelab.functions.columns import all_of
 from featurelab.operators.cleaning import clean, dedupe_by_key
 from featurelab.operators.upserts import KeyedTable
-from featurelab.plans.clicks.features import build_features, write_features
+from featurelab.plans.clicks.features import FEATURE_INPUTS, build_features, write_features
 from featurelab.schemas import BIGINT, CLICK, CLICK_KEY, MESSAGE, STRING, schema_of
+from featurelab.session import DENSE_PARQUET, using_settings
 from featurelab.sources.appends import AppendTable
 from featurelab.sources.tables import load_table, stream_table
-from featurelab.sources.workspace import scratch_tables
 from featurelab.streaming.messages import POSITION, check_clicks
 from featurelab.streaming.runner import StreamRun
 
@@ -32,23 +33,30 @@ def refresh_features(click_log: DataFrame, messages: DataFrame, run: StreamRun)
     spark = messages.sparkSession
     history = KeyedTable(spark, f"{run.output}/history", _HISTORY, CLICK_KEY, time_key="click_ts")
     rejected = AppendTable(spark, f"{run.output}/rejected", _REJECTED)
-    history.upsert(clean(click_log.select(CLICK.names)).to(_HISTORY), "click-log")
     is_valid = F.col("reason").isNull()
+    is_logged = all_of(F.col(name).isNull() for name in _PRECEDENCE)
 
     def merge(batch: DataFrame, label: str) -> bool:
         if history.has(label):
             return False
         clicks = batch.filter(is_valid).select(_HISTORY.names)
-        rivals = clicks.unionByName(history.rows_for(clicks.select(*CLICK_KEY).distinct()))
+        # A logged click loses to any message, so the bulk of the history stays out of the join.
+        earlier = history.rows_for(clicks.select(*CLICK_KEY).distinct(), among=~is_logged)
+        rivals = clicks.unionByName(earlier)
         return history.upsert(dedupe_by_key(rivals, CLICK_KEY, [*map(F.desc, _PRECEDENCE)]), label)
 
     def set_aside(batch: DataFrame, label: str) -> bool:
         return rejected.append(batch.filter(~is_valid), label)
 
-    run.execute(check_clicks(messages).select(*_HISTORY.names, "reason"), merge, set_aside)
-    with scratch_tables(spark) as store:
-        features = build_features(store(history.read().select(CLICK.names))).rows
-        return write_features(features, f"{run.output}/features")
+    def current_clicks(versions: DataFrame) -> DataFrame:
+        return history.current(versions).select(*FEATURE_INPUTS)
+
+    with using_settings(spark, DENSE_PARQUET):
+        logged = click_log.select(CLICK.names)
+        history.load(logged, lambda raw: clean(raw).to(_HISTORY), "click-log")
+        run.execute(check_clicks(messages).select(*_HISTORY.names, "reason"), merge, set_aside)
+        features = build_features(history.versions(), current_clicks).rows
+    return write_features(features, f"{run.output}/features")
 
 
 def refresh_features_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
