@@ -62,8 +62,12 @@ class ClickEncoder:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `ENCODED_COLUMNS`. An unseen value has no code, and measures are not clipped."""
+        return self.scaler.minmax_scale(self.with_codes(rows))
+
+    def with_codes(self, rows: DataFrame) -> DataFrame:
+        """Add only the category codes."""
         lookups = code_lookups(self.dictionary, rows, CLICK_CATEGORIES, self.dictionary_is_small)
-        return self.scaler.minmax_scale(attach(rows, *lookups))
+        return attach(rows, *lookups)
 
 
 class CodeBook:

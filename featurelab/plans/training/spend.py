@@ -13,6 +13,7 @@ from featurelab.operators.joins import Lookup, attach, narrow, write_lookup
 from featurelab.plans.clicks.cleaning import clean_columns
 from featurelab.plans.clicks.encoders import ENCODER_INPUTS, FIT_CUTOFF, ClickEncoder
 from featurelab.schemas import CLICK_KEY, LABEL
+from featurelab.session import DENSE_PARQUET, using_settings
 from featurelab.sources import files
 from featurelab.sources.tables import load_table
 from featurelab.sources.workspace import new_folder, stage
@@ -80,8 +81,10 @@ class SpendFeatures:
             inputs[f"{key}_spend_lift"] = F.log(
                 (spend / mean_spend + _PRIOR_CLICKS) / (n_rows + _PRIOR_CLICKS)
             )
-        encoded = self.encoder.transform(clicks)
-        return attach(encoded, *narrow(self.histories, encoded)).withColumns(inputs)
+        # Large histories shuffle the rows, so whatever widens them comes afterwards.
+        coded = self.encoder.with_codes(clicks)
+        histories = sorted(narrow(self.histories, coded), key=lambda lookup: lookup.is_small)
+        return self.encoder.scaler.minmax_scale(attach(coded, *histories)).withColumns(inputs)
 
 
 @dataclass(frozen=True)
@@ -119,8 +122,8 @@ class SpendModel:
 
     def score(self, clicks: DataFrame) -> DataFrame:
         """Each cleaned click's actual `high_spend`, and a `score` that is blind to its amount."""
-        is_high = _is_high(self.features.encoder).alias("high_spend")
-        return self.with_score(clicks).select(*CLICK_KEY, is_high, "score")
+        labelled = clicks.withColumn("high_spend", _is_high(self.features.encoder))
+        return self.with_score(labelled).select(*CLICK_KEY, "high_spend", "score")
 
 
 def _mean_spend(encoder: ClickEncoder) -> float:
@@ -134,7 +137,8 @@ def _is_high(encoder: ClickEncoder) -> Column:
 def timed_clicks(raw: DataFrame) -> DataFrame:
     """The cleaned clicks that have a time, stored with the columns that the model uses."""
     clicks = clean_columns(raw, [*CLICK_KEY, *ENCODER_INPUTS])
-    return stage(clicks.filter(F.col("click_ts").isNotNull()))
+    with using_settings(raw.sparkSession, DENSE_PARQUET):
+        return stage(clicks.filter(F.col("click_ts").isNotNull()))
 
 
 def fit_on_past_clicks(clicks: DataFrame, folder: str, cutoff: datetime = FIT_CUTOFF) -> SpendModel:

@@ -149,3 +149,15 @@ def test_codes_follow_value_order_and_not_frequency(spark):
     encoded = ordinal_encode(frame(spark, "device string, id bigint", values), ["device", "id"])
     expected = [(None, None, 0, 0), ("mobile", -1, 1, 1), ("pc", 9, 2, 2), ("pc", 10, 2, 3)]
     assert tuples(encoded) == expected
+
+
+def test_unread_columns_are_not_shuffled_between_two_salted_joins(spark, skewed):
+    names = frame(spark, "key bigint, name string", [(None, "none"), (0, "zero"), (5, "five")])
+    sizes = frame(spark, "part bigint, size int", [(None, 0), (3, 30)])
+    wanted = ("id", "name", "size")
+    lookups = Lookup(names, ["key"], is_small=False), Lookup(sizes, ["part"], is_small=False)
+    attached = attach(skewed, *lookups).select(*wanted)
+    after_first_shuffle, shuffle, _ = physical_plan(attached).partition("partitioning(coalesce(key")
+    assert shuffle and "amount" not in after_first_shuffle
+    expected = join_null_safe(join_null_safe(skewed, names, ["key"]), sizes, ["part"])
+    assert_same_and_spread(attached, expected.select(*wanted))
