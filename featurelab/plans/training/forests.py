@@ -38,12 +38,14 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(SAMPLE_ID, LABEL, "prediction", "confidence", *probabilities)
 
 
-def compare_model_families(samples: DataFrame, folder: str) -> DataFrame:
+def compare_model_families(
+    samples: DataFrame, folder: str, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Fit both families on one split; store their test `answers` and `metrics` in `folder`."""
     rows = split_by_key(prepare_labelled(samples, [SAMPLE_ID]).rows, F.col(SAMPLE_ID))
     train = rows.filter(F.col(SPLIT) == TRAIN)
     models = {
-        "forest": fit_forest(train, FLOWER_MEASURES),
+        "forest": fit_forest(train, FLOWER_MEASURES, settings),
         "logistic": fit_logistic(train, FLOWER_MEASURES)[0].model,
     }
     test = rows.filter(F.col(SPLIT) == TEST)

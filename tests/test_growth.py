@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from featurelab.models.forest import ForestSettings, fit_forest
 from featurelab.models.scoring import load_model
 from featurelab.operators.bins import WEIGHT, fit_bins
+from featurelab.plans.training.forests import compare_model_families
 from tests.support import frame, tuples
 
 
@@ -52,3 +53,19 @@ def test_bins_follow_exact_ranks_and_keep_a_rare_value_apart(spark):
     splits = fit_bins(rows, rows.columns, 4).getSplitsArray()
     expected = [[999.5, 1999.5, 2999.5], [5.0], []]
     assert [cuts[2:-1] for cuts in splits] == [*map(pytest.approx, expected)]
+
+
+def test_the_comparison_bundles_all_train_rows_and_no_test_row(spark, forest_weights, tmp_path):
+    samples = spark.range(6_000).selectExpr(
+        "id AS sample_id",
+        "id / 10 AS sepal_length",
+        "sin(id) AS sepal_width",
+        "id / 20 AS petal_length",
+        "double(id div 2000) AS petal_width",
+        "int(id div 2000) AS target",
+    )
+    settings = ForestSettings(5, 6, max_bins=6, min_draws=200)
+    answers = compare_model_families(samples, str(tmp_path), settings)
+    [weights], n_test = forest_weights, answers.count()
+    assert weights.sum() == pytest.approx(6_000 - n_test) and len(weights) < 300
+    assert answers.filter("forest.prediction = target").count() > 0.99 * n_test
