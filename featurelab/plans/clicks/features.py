@@ -22,7 +22,7 @@ from featurelab.operators.skew import find_hot_keys
 from featurelab.operators.summaries import Summary, count_of, max_of, min_of
 from featurelab.plans.clicks.cleaning import clean_columns, cleaned_click_log
 from featurelab.schemas import CLICK, CLICK_CATEGORIES, CLICK_KEY, CLICK_MEASURES
-from featurelab.session import SHUFFLE_PARTITIONS_SETTING
+from featurelab.session import SHUFFLE_PARTITIONS_SETTING, tasks_sized_for
 from featurelab.sources import files
 from featurelab.sources.tables import check_partition_count, read_parquet, table_path, write_parquet
 from featurelab.sources.workspace import new_folder, stage
@@ -142,7 +142,8 @@ def build_features(raw: DataFrame, cleaning: Step = _clean_inputs) -> FeatureTab
 
     A click is shuffled twice. The shuffle by product serves cleaning and the product features,
     and the one by user serves the user features and the final distinct. Everything else reaches
-    the rows as literals or as lookups of checked size.
+    the rows as literals or as lookups of checked size. Call this and write its rows in
+    `tasks_sized_for(raw)`, or a large table is spilled at each of its sorts.
 
     Another `cleaning` must work within click keys, and leave the `FEATURE_INPUTS` of valid clicks.
     """
@@ -198,12 +199,15 @@ def run_feature_job(
     started = time.monotonic()
     check_partition_count(n_partitions)
     files.require_apart(spark, input_path, output_path)
-    features, raw_rows, kept_rows = build_features(read_parquet(spark, input_path, CLICK))
-    removed_rows = raw_rows - kept_rows
-    removed_pct = float(round(Fraction(100 * removed_rows, raw_rows), 2))
-    logger.info("kept %d clicks, removed %d (%.2f%%)", kept_rows, removed_rows, removed_pct)
-
-    stored = write_features(features, output_path, n_partitions)
+    raw = read_parquet(spark, input_path, CLICK)
+    with tasks_sized_for(raw):
+        features, raw_rows, kept_rows = build_features(raw)
+        removed_rows = raw_rows - kept_rows
+        removed_pct = float(round(Fraction(100 * removed_rows, raw_rows), 2))
+        logger.info("kept %d clicks, removed %d (%.2f%%)", kept_rows, removed_rows, removed_pct)
+
+        stored = write_features(features, output_path, n_partitions)
+        shuffle_partitions = int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
     output_rows = stored.count()
     runtime = time.monotonic() - started
     report = FeatureJobReport(
@@ -215,7 +219,7 @@ def run_feature_job(
         runtime_seconds=round(runtime, 2),
         rows_per_second=round(output_rows / runtime, 2),
         n_partitions=n_partitions,
-        shuffle_partitions=int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)),
+        shuffle_partitions=shuffle_partitions,
         parallelism=spark.sparkContext.defaultParallelism,
         finished_at=datetime.now(UTC).isoformat(timespec="seconds"),
     )

@@ -9,7 +9,7 @@ from featurelab.operators.cleaning import clean, dedupe_by_key
 from featurelab.operators.upserts import KeyedTable
 from featurelab.plans.clicks.features import FEATURE_INPUTS, build_features, write_features
 from featurelab.schemas import BIGINT, CLICK, CLICK_KEY, MESSAGE, STRING, schema_of
-from featurelab.session import DENSE_PARQUET, using_settings
+from featurelab.session import DENSE_PARQUET, MICROSECOND_TIMES, tasks_sized_for, using_settings
 from featurelab.sources.appends import AppendTable
 from featurelab.sources.tables import load_table, stream_table
 from featurelab.streaming.messages import POSITION, check_clicks
@@ -40,10 +40,12 @@ def refresh_features(click_log: DataFrame, messages: DataFrame, run: StreamRun)
         if history.has(label):
             return False
         clicks = batch.filter(is_valid).select(_HISTORY.names)
-        # A logged click loses to any message, so the bulk of the history stays out of the join.
-        earlier = history.rows_for(clicks.select(*CLICK_KEY).distinct(), among=~is_logged)
-        rivals = clicks.unionByName(earlier)
-        return history.upsert(dedupe_by_key(rivals, CLICK_KEY, [*map(F.desc, _PRECEDENCE)]), label)
+        with tasks_sized_for(clicks):
+            # A logged click loses to any message, so the bulk of the history stays out of the join.
+            earlier = history.rows_for(clicks.select(*CLICK_KEY).distinct(), among=~is_logged)
+            rivals = clicks.unionByName(earlier)
+            winners = dedupe_by_key(rivals, CLICK_KEY, [*map(F.desc, _PRECEDENCE)])
+            return history.upsert(winners, label)
 
     def set_aside(batch: DataFrame, label: str) -> bool:
         return rejected.append(batch.filter(~is_valid), label)
@@ -51,12 +53,14 @@ def refresh_features(click_log: DataFrame, messages: DataFrame, run: StreamRun)
     def current_clicks(versions: DataFrame) -> DataFrame:
         return history.current(versions).select(*FEATURE_INPUTS)
 
-    with using_settings(spark, DENSE_PARQUET):
+    with using_settings(spark, DENSE_PARQUET | MICROSECOND_TIMES):
         logged = click_log.select(CLICK.names)
         history.load(logged, lambda raw: clean(raw).to(_HISTORY), "click-log")
         run.execute(check_clicks(messages).select(*_HISTORY.names, "reason"), merge, set_aside)
-        features = build_features(history.versions(), current_clicks).rows
-    return write_features(features, f"{run.output}/features")
+        versions = history.versions()
+        with tasks_sized_for(versions):
+            features = build_features(versions, current_clicks).rows
+            return write_features(features, f"{run.output}/features")
 
 
 def refresh_features_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
